@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.session import materialize
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
     """Add `component`, a label that two rows share exactly if a chain of `edges` joins their `node`s.
 
     `edges` has the columns `a` and `b`. Uses randomised contraction (Bögeholz, Brand and Todor, 2020):
-    every node merges into whichever of itself and its neighbours has the lowest hash. A pass removes
-    a constant share of the nodes, so even a long chain takes only a logarithmic number of passes,
-    each on a smaller graph. No node's neighbours are ever gathered in one place.
+    every node merges into the one with the lowest hash that it is known to be connected to. A pass
+    removes a constant share of the nodes at least, so even a long chain takes a logarithmic number of
+    passes. It takes far fewer if neighbours sort close together, because tasks follow whole chains
+    within each `chunk_edges` consecutive edges. No node's neighbours are ever gathered in one place.
     """
-    edges = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     merges: list[DataFrame] = []
-    while not (edges := materialize(edges.where(F.col("a") != F.col("b")).distinct())).isEmpty():
-        lowest = F.least(_shuffled("a", len(merges)), F.min(_shuffled("b", len(merges))))
-        merges.append(materialize(edges.groupBy("a").agg(lowest["node"].alias("into")).toDF("merged", "into")))
+    while not (edges := materialize(_in_order(edges))).isEmpty():
+        merges.append(materialize(_merges(edges, seed=len(merges), chunk_edges=chunk_edges)))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     labelled = rows.withColumn("component", F.col(node))
@@ -33,8 +36,45 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(labelled, "component", combined)
 
 
-def _shuffled(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+def _in_order(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, sorted on both ends, which splits a hub's edges."""
+    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return undirected.where(F.col("a") != F.col("b")).distinct().sort("a", "b")
+
+
+def _merges(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Each node, as `merged`, and the node of lowest hash that any chunk connects it to, as `into`."""
+
+    def stars(chunk: pa.Table) -> list[pa.RecordBatch]:
+        ends = pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks)
+        parts = pa.table({"end": ends}).flatten().flatten().to_pandas()
+        ranks = parts.groupby(list(parts)).ngroup().to_numpy()
+        nodes = ends.take(np.unique(ranks, return_index=True)[1])
+        (a, b), root = np.split(ranks, 2), np.arange(len(nodes))
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.table({"a": nodes, "b": nodes.take(root)}).to_batches(max_chunksize=10_000)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk_edges):
+                held.append(batch.slice(start, chunk_edges))
+                if sum(map(len, held)) >= chunk_edges:
+                    yield from stars(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield from stars(pa.Table.from_batches(held))
+
+    hashed = edges.select(
+        F.struct(F.xxhash64(F.lit(seed), "a").alias("hash"), F.col("a").alias("node")).alias("a"),
+        F.struct(F.xxhash64(F.lit(seed), "b").alias("hash"), F.col("b").alias("node")).alias("b"),
+    )
+    proposals = hashed.mapInArrow(contract, hashed.schema)
+    return proposals.groupBy(F.col("a.node").alias("merged")).agg(F.min("b")["node"].alias("into"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obslake.functions.numbers import sentinel_to_null
 from obslake.functions.weather import MISSING, WIND_CODE, compass_point, is_wet
 from obslake.operators.latest import latest_per_key
+from obslake.operators.lookup import left_lookup
 
 STATION_ATTRIBUTES = ("station_name", "longitude", "latitude")
 
@@ -48,16 +49,10 @@ def hourly_facts(observations: DataFrame) -> DataFrame:
 
 
 def enriched_facts(hourly: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Hourly facts with name, coordinates, compass point and rain flag. Unlisted stations stay.
-
-    The dimension grows with the network, so it carries no broadcast hint: Spark broadcasts it while
-    its size allows, and beyond that shuffles and splits the partition of a very busy station.
-    """
-    return hourly.join(dimension.select("station_id", *STATION_ATTRIBUTES), "station_id", "left").select(
-        *hourly.columns,
-        *STATION_ATTRIBUTES,
-        compass_point(F.col(WIND_CODE)).alias("wind_dir_label"),
-        is_wet(F.col("prec_acumulada")).alias("has_precip"),
+    """Hourly facts with name, coordinates, compass point and rain flag. Unlisted stations stay."""
+    stations = dimension.select("station_id", *STATION_ATTRIBUTES)
+    return left_lookup(hourly, stations, "station_id", grouped_by=["dt"]).withColumns(
+        {"wind_dir_label": compass_point(F.col(WIND_CODE)), "has_precip": is_wet(F.col("prec_acumulada"))}
     )
 
 

@@ -54,7 +54,7 @@ class CuratedModel:
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """A table that is derived from published tables; `row_by_row` if that takes no shuffle."""
+    """A table that is derived from published tables; `row_by_row` if its rows stay grouped as they were read."""
 
     table: TableSpec
     derive: Callable[..., DataFrame]
@@ -78,7 +78,7 @@ MODELS: tuple[Model, ...] = (
     CuratedModel(STG_STATIONS, curated_stations, publish_stations, "stations", (_HAS_DATE,)),
     DeliveryModel(DIM_STATION, delivery.station_dimension, (STG_STATIONS,), ONE_ROW_PER_STATION),
     DeliveryModel(FACT_HOURLY, delivery.hourly_facts, (STG_OBSERVATIONS,), (_HAS_STATION, _HAS_TIME), row_by_row=True),
-    DeliveryModel(FACT_ENRICHED, delivery.enriched_facts, (FACT_HOURLY, DIM_STATION), ()),
+    DeliveryModel(FACT_ENRICHED, delivery.enriched_facts, (FACT_HOURLY, DIM_STATION), (), row_by_row=True),
     DeliveryModel(FACT_DAILY, delivery.daily_facts, (FACT_HOURLY,), (_HAS_STATION, _HAS_DATE)),
     DeliveryModel(FACT_LATEST, delivery.latest_facts, (FACT_ENRICHED,), ONE_ROW_PER_STATION),
 )

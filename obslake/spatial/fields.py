@@ -80,7 +80,7 @@ def connected_rain(station_hours: DataFrame, positions: DataFrame, radius_km: fl
     stretches = (
         wet.groupBy("clique", hour_no)
         .agg(F.bool_or("was_wet").alias("continues"))
-        .select("clique", hour_no, F.struct("clique", start.alias("start")).alias("stretch"))
+        .select("clique", hour_no, F.struct(start.alias("start"), "clique").alias("stretch"))
     )
     wet = materialize(wet.join(stretches, ["clique", "hour_no"]))
     per_station = (
