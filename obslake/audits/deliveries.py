@@ -58,6 +58,24 @@ def delay_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def faulty_clocks(log: DataFrame, max_delay_days: int = 365) -> DataFrame:
+    """Per station and date of arrival, the readings whose time cannot be right, and by how many seconds.
+
+    A clock is `ahead` if a reading first arrived before it was taken, and `reset` if it arrived more
+    than `max_delay_days` after. An offset is the reading's time minus that first arrival.
+    """
+    arrived, offset = F.col("arrived"), F.col("offset")
+    fault = F.when(offset > 0, "ahead").when(offset < -max_delay_days * 86_400, "reset")
+    return (
+        log.groupBy(*READING_KEY)
+        .agg(F.min("ingested_at").alias("arrived"))
+        .withColumn("offset", seconds_between(arrived, F.col("observation_ts")))
+        .where(fault.isNotNull())
+        .groupBy("station_id", arrived.cast("date").alias("ingest_dt"), fault.alias("fault"))
+        .agg(F.count("*").alias("n_readings"), F.min(offset).alias("offset_min_s"), F.max(offset).alias("offset_max_s"))
+    )
+
+
 def daily_completeness(readings: DataFrame) -> DataFrame:
     """Hours reported per station and date, over all dates in the station's life on which anyone reported."""
     hour_bit = F.call_function("shiftleft", F.lit(1), F.col("hour_of_day"))
@@ -117,6 +135,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_profile(READING_LOG.read(spark, data_dir))
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose clocks ran ahead or were reset, which puts wrong rows into the latest and daily tables."""
+    return faulty_clocks(READING_LOG.read(spark, data_dir))
+
+
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each station reported each day, silent days included."""
     return daily_completeness(read_current_readings(spark, data_dir))

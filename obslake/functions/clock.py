@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime.datetime(1970, 1, 1)
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?\z"
+_OFFSET = r"(Z|[+-](0\d|1[0-8]):[0-5]\d)\z"
 
 
 def timestamp(value: datetime.date) -> Column:
@@ -25,6 +26,12 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_offset_time(text: Column) -> Column:
+    """As `parse_iso_time`, but a time may end in `Z` or an offset such as `+01:00`, and is then moved to UTC."""
+    offset = F.regexp_extract(text, _OFFSET, 1).try_cast("interval hour to minute")
+    return parse_iso_time(F.regexp_replace(text, _OFFSET, "")) - F.coalesce(offset, hours(0))
+
+
 def format_iso_time(ts: Column) -> Column:
     """The time as `yyyy-MM-ddTHH:mm:ss`, with a fraction only if it has one."""
     return F.translate(ts.cast("string"), " ", "T")

@@ -16,6 +16,11 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
+def is_on_globe(longitude: Column, latitude: Column) -> Column:
+    """Whether both coordinates, in degrees, lie within their ranges."""
+    return (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
+
+
 def point(longitude: Column, latitude: Column) -> Column:
     """A position as a struct of `lon` and `lat` in radians and `x`, `y` and `z` in km, none negative.
 

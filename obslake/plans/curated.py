@@ -41,11 +41,13 @@ class CurationRules:
     strict: fail, before publishing anything, if something had to be quarantined.
     keep_null_entries: take a JSON null for a reading without measures, which blanks an earlier one.
     keep_bad_station_keys: keep entries under invalid station keys, with a null station id.
+    accept_offsets: convert time keys with an offset, such as `+01:00`, to UTC.
     """
 
     strict: bool = False
     keep_null_entries: bool = False
     keep_bad_station_keys: bool = False
+    accept_offsets: bool = False
 
 
 DEFAULT_RULES = CurationRules()
@@ -91,7 +93,7 @@ def quarantine(table: Table, rejected: DataFrame, strict: bool) -> None:
 
 def publish_observations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:
     """Replace the curated observations and their quarantine, parsing every document once."""
-    with cached(unpack_log(raw)) as unpacked:
+    with cached(unpack_log(raw, rules.accept_offsets)) as unpacked:
         quarantine(warehouse.table(OBSERVATION_FAULTS), list_faults(unpacked), rules.strict)
         entries = unpacked.where(is_entry(rules.keep_null_entries, rules.keep_bad_station_keys))
         warehouse.table(STG_OBSERVATIONS).replace(with_curated_columns(newest_entries(entries)))

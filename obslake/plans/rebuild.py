@@ -102,6 +102,13 @@ def rebuild(
     return outcomes
 
 
+def check_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None:
+    """Test the published tables of `models` as they are, and raise `DataQualityError` naming all that fail."""
+    results = {model.table.name: run_checks(warehouse.table(model.table).read(), model.checks) for model in models}
+    if failed := [describe_failures(name, failures) for name, failures in results.items() if failures]:
+        raise DataQualityError("; ".join(failed))
+
+
 def rebuild_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     """One row per outcome, with figures measured on the written table. They are null for a skipped model."""
     rows = [

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import hour_date, hour_number, hour_start
+from obslake.functions.geo import is_on_globe
 from obslake.functions.weather import MEASURES, measured
 from obslake.operators.latest import latest_per_key
 from obslake.plans.curated import READING_KEY
@@ -44,11 +45,10 @@ def station_hours(log: DataFrame) -> DataFrame:
     Also gives the hour's start, `ts_hour`, and its date, `dt`. However often a station reports, it
     has at most 24 rows a day here, which is what makes windows over a station's series safe.
     """
-    version = F.struct("observation_ts", "ingested_at")
-    hours = log.groupBy("station_id", hour_number(F.col("observation_ts")).alias("hour_no")).agg(
-        *(F.max_by(name, version).alias(name) for name in MEASURES)
-    )
     hour_no = F.col("hour_no")
+    numbered = log.withColumn("hour_no", hour_number(F.col("observation_ts")))
+    last = latest_per_key(numbered, ["station_id", "hour_no"], ["observation_ts", "ingested_at"])
+    hours = last.select("station_id", hour_no, *MEASURES)
     return only_measured(hours).withColumns({"ts_hour": hour_start(hour_no), "dt": hour_date(hour_no)})
 
 
@@ -64,7 +64,7 @@ def last_listings(log: DataFrame) -> DataFrame:
 
 def station_positions(log: DataFrame) -> DataFrame:
     """Each station's last listed position that lies on the globe. Stations without one are left out."""
-    on_globe = log.where((F.abs("longitude") <= 180) & (F.abs("latitude") <= 90))
+    on_globe = log.where(is_on_globe(F.col("longitude"), F.col("latitude")))
     last = latest_per_key(on_globe, ["station_id"], ["dt", "ingested_at", "longitude", "latitude"])
     return last.select("station_id", "longitude", "latitude")
 

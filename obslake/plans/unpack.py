@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.clock import parse_iso_time
+from obslake.functions.clock import parse_iso_time, parse_offset_time
 from obslake.functions.json_values import ARRAY, OBJECT, json_number, json_text
 from obslake.functions.numbers import finite, whole_int
 from obslake.functions.weather import MEASURE_FIELDS, MEASURES, WIND_CODE
@@ -22,7 +22,7 @@ def parse_station_key(key: Column) -> Column:
     return F.when(key.rlike(_STATION_KEY), key.try_cast("bigint"))
 
 
-def unpack_observations(documents: DataFrame) -> DataFrame:
+def unpack_observations(documents: DataFrame, accept_offsets: bool = False) -> DataFrame:
     """Unnest `{time: {station: entry}}` payloads as far as each is valid, without ever failing.
 
     Gives a row per station key, and one for every document or time key that leads to none, so that
@@ -33,7 +33,10 @@ def unpack_observations(documents: DataFrame) -> DataFrame:
     the eight measures: each a finite number or null.
     bad_fields: the comma-separated fields that hold something other than a usable number.
     fault: the outermost thing that is wrong with the document or the keys.
+
+    A time key with an offset from UTC is a fault, unless `accept_offsets` is set.
     """
+    parse_time = parse_offset_time if accept_offsets else parse_iso_time
     time_key, observation_ts, stations = F.col("time_key"), F.col("observation_ts"), F.col("stations")
     entry, fault = F.col("entry"), F.col("fault")
     carried = [name for name in documents.columns if name != "payload"]
@@ -48,7 +51,7 @@ def unpack_observations(documents: DataFrame) -> DataFrame:
     return (
         _type_documents(documents)
         .select(*carried, fault, "is_regular", F.explode_outer("times").alias("time_key", "stations"))
-        .withColumn("observation_ts", parse_iso_time(time_key))
+        .withColumn("observation_ts", parse_time(time_key))
         .withColumn("fault", F.coalesce(fault, time_fault))
         .select("*", F.explode_outer(F.when(fault.isNull(), stations)).alias("station_key", "entry"))
         .withColumns({"station_id": parse_station_key(F.col("station_key")), **measures})
@@ -136,9 +139,9 @@ def with_curated_columns(readings: DataFrame) -> DataFrame:
     )
 
 
-def unpack_log(raw: DataFrame) -> DataFrame:
+def unpack_log(raw: DataFrame, accept_offsets: bool = False) -> DataFrame:
     """`unpack_observations` for a raw log or stream, on all cores, keeping only `ingested_at`."""
-    return unpack_observations(spread(raw.select("ingested_at", "payload")))
+    return unpack_observations(spread(raw.select("ingested_at", "payload")), accept_offsets)
 
 
 def observation_entries(raw: DataFrame, keep_null_entries: bool = False) -> DataFrame:

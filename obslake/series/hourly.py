@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,23 @@ def wet_spells(station_hours: DataFrame) -> DataFrame:
     )
 
 
+def heaviest_rain(station_hours: DataFrame, durations: Sequence[int] = (1, 3, 6, 12, 24)) -> DataFrame:
+    """Per station, month and duration in hours, the most rain that fell in such a span, and its `last_hour`.
+
+    A span ends with a rainy hour and belongs to that hour's month. The earliest of equal ones counts.
+    """
+    in_order, depth = Window.partitionBy("station_id").orderBy("hour_no"), F.col("depth")
+    totals = {str(n): F.round(F.sum("prec_acumulada").over(in_order.rangeBetween(1 - n, 0)), 3) for n in durations}
+    spans = (F.struct(F.lit(n).alias("duration_h"), F.col(str(n)).alias("depth")) for n in durations)
+    return (
+        station_hours.where(F.col("prec_acumulada") > 0)
+        .withColumns(totals)
+        .select("station_id", F.trunc("dt", "month").alias("month_start"), "ts_hour", F.inline(F.array(*spans)))
+        .groupBy("station_id", "month_start", "duration_h")
+        .agg(F.max(depth).alias("prec_max"), F.min_by("ts_hour", F.struct(-depth, "ts_hour")).alias("last_hour"))
+    )
+
+
 def compare_with_normal(station_hours: DataFrame) -> DataFrame:
     """Each temperature beside its station's mean and spread for that calendar month and hour of day."""
     peers = Window.partitionBy("station_id", F.month("dt"), hour_of_day(F.col("hour_no")))
@@ -100,6 +119,11 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return wet_spells(read_station_hours(spark, data_dir))
 
 
+def rain_depth_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly maxima of rain within 1 to 24 hours, which daily totals cut in two at midnight."""
+    return heaviest_rain(read_station_hours(spark, data_dir))
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly temperature, marked where it is unusually warm or cold for its station, month and hour."""
     return compare_with_normal(read_station_hours(spark, data_dir))

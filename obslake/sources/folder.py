@@ -38,13 +38,18 @@ class Folder:
 
     def add_note(self, name: str, content: dict[str, Any]) -> None:
         """Store a new note, which appears whole or not at all. An existing one is never replaced."""
-        draft, path = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._fs.exists(path) or not self._fs.rename(draft, path):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must not be taken."""
+        path = self._child(new_name)
+        if self._fs.exists(path) or not self._fs.rename(self._child(name), path):
             raise FileExistsError(f"Another job has already written {path.toString()}")
 
     def _child(self, name: str) -> Any:

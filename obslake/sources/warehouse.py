@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obslake.session import new_scratch_folder
+from obslake.sources.catalog import register_view
 from obslake.sources.folder import Folder
 
 DEFAULT_LAYER = "analytics"
@@ -60,8 +61,9 @@ class Batch(NamedTuple):
 class Table:
     """One published table."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, in_catalog: bool = False) -> None:
         self.spark, self.path, self.spec = spark, path, spec
+        self._in_catalog = in_catalog and spec.file_format == "parquet"
         self._notes = Folder(spark, f"{path}/_published")
 
     def version(self) -> int:
@@ -158,14 +160,21 @@ class Table:
             "batches": before["batches"] | ({batch.stream: batch.number} if batch else {}),
         }
         self._notes.add_note(f"{version + 1}.json", note)
+        if self._in_catalog:
+            database, name = layer_name(self.spec.layer), self.spec.name
+            register_view(self.spark, database, name, self.path, rows.schema, self.spec.by_day, note["folders"])
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folder that holds all layers, the streams' checkpoints and the record of each rebuild."""
+    """The folder that holds all layers, the streams' checkpoints and the record of each rebuild.
+
+    With `in_catalog`, every table that is published also becomes the SQL view `<layer>.<table>`.
+    """
 
     spark: SparkSession
     root: str
+    in_catalog: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -178,7 +187,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, published or not."""
-        return Table(self.spark, self.path(spec), spec)
+        return Table(self.spark, self.path(spec), spec, self.in_catalog)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress and state."""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from obslake.functions.clock import hour_number, hour_start
 from obslake.session import new_scratch_folder
+from obslake.sources.folder import Folder
 from obslake.sources.warehouse import Batch, TableSpec, Warehouse
 
 _REPLAY_ROWS_PER_CORE = 2_000_000
@@ -36,25 +37,29 @@ def read_appended(warehouse: Warehouse, table: TableSpec) -> DataFrame:
     return warehouse.spark.read.parquet(warehouse.path(table))
 
 
-def replay_in_order(log: DataFrame, min_deliveries: int = 2) -> Iterator[DataFrame]:
+def replay_in_order(log: DataFrame, min_slices: int = 2) -> Iterator[DataFrame]:
     """Deliver a stored log in slices of rising `ingested_at`, yielding the same stream after each.
 
     This is how a job that depends on arrival order is brought up to date from history, whose files
     may be in any order. The caller runs its stream to the end before it asks for the next slice.
-    Slices end on whole hours and are sized to the cluster.
+    Slices end on whole hours, are sized to the cluster, and are all cut in one pass over the log.
     """
-    spark, ingested_at = log.sparkSession, F.col("ingested_at")
-    landing = new_scratch_folder(spark, "replay")
-    rows_per_slice = _REPLAY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_slices = max(min_deliveries, math.ceil(log.count() / rows_per_slice))
-    shares = [step / n_slices for step in range(1, n_slices)]
-    cuts = log.select(hour_number(ingested_at).alias("hour_no")).approxQuantile("hour_no", shares, 0.1 / n_slices)
-    bounds = [None, *(hour_start(F.lit(int(cut))) for cut in sorted(set(cuts))), None]
-    for start, end in itertools.pairwise(bounds):
-        delivery = log if start is None else log.where(ingested_at >= start)
-        delivery = delivery if end is None else delivery.where(ingested_at < end)
-        delivery.write.mode("append").parquet(landing)
-        yield spark.readStream.schema(log.schema).parquet(landing)
+    spark, cores = log.sparkSession, log.sparkSession.sparkContext.defaultParallelism
+    path, n_rows = new_scratch_folder(spark, "replay"), log.count()
+    n_slices = max(min_slices, math.ceil(n_rows / (_REPLAY_ROWS_PER_CORE * cores)))
+    timed = log.withColumn("hour_no", hour_number(F.col("ingested_at")))
+    cuts = timed.approxQuantile("hour_no", [step / n_slices for step in range(n_slices)], 0.1 / n_slices)
+    if cuts:
+        slicer = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="hour_no", outputCol="slice")
+        sliced = slicer.transform(timed).select(*log.columns, F.col("slice").cast("int"))
+        sliced.write.option("maxRecordsPerFile", math.ceil(n_rows / n_slices / cores)).parquet(path, partitionBy="slice")
+    else:
+        log.write.parquet(f"{path}/slice=0")
+
+    folder = Folder(spark, path)
+    for number in sorted(int(name.removeprefix("slice=")) for name in folder.names("slice=*")):
+        folder.rename(f"slice={number}", f"delivered-{number}")
+        yield spark.readStream.schema(log.schema).parquet(f"{path}/delivered-*")
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
