@@ -11,7 +11,7 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.operators.checks import DataQualityError
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        args.job(Warehouse(build_session(), args.warehouse, args.catalog), args)
+        args.job(Warehouse(SparkSession.getActiveSession() or build_session(), args.warehouse, args.catalog), args)
     except DataQualityError as error:
         _log.error("%s", error)
         return CHECK_FAILED

@@ -18,7 +18,7 @@ from obslake.operators.merge import label_changes, merge_rows
 from obslake.plans.curated import READING_KEY, STG_OBSERVATIONS, curated_observations, curated_stations, newest_entries
 from obslake.plans.delivery import STATION_ATTRIBUTES, daily_facts, hourly_facts
 from obslake.plans.models import FACT_DAILY, FACT_HOURLY, ONE_ROW_PER_STATION
-from obslake.plans.typed_logs import current_readings, last_listings, newest_readings
+from obslake.plans.typed_logs import current_readings, last_listings, newest_readings, with_observation_date
 from obslake.plans.unpack import observation_entries
 from obslake.session import cached, materialize
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG, STATIONS_RAW
@@ -47,9 +47,9 @@ def merge_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     Returns the stored table with the `action` that this merge took on each row.
     """
-    table = warehouse.table(STG_OBSERVATIONS)
-    before = table.read()
-    is_touched = F.col("dt").isin(upsert_days(table, curated_observations(raw), READING_KEY, ["ingested_at"]))
+    table, source = warehouse.table(STG_OBSERVATIONS), curated_observations(raw)
+    before = table.read() if table.exists() else source.limit(0)
+    is_touched = F.col("dt").isin(upsert_days(table, source, READING_KEY, ["ingested_at"]))
     after = table.read()
     touched = label_changes(before.where(is_touched), after.where(is_touched), READING_KEY, ["ingested_at"])
     return touched.unionByName(after.where(~is_touched).withColumn("action", F.lit("kept")))
@@ -60,9 +60,9 @@ def merge_stations(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
 
     Returns the stored table with the `action` that this merge took on each row.
     """
-    table = warehouse.table(MERGED_DIMENSION)
-    before = table.read()
-    upsert(table, _as_dimension(listings), ["station_id"], _LISTING_VERSION)
+    table, source = warehouse.table(MERGED_DIMENSION), _as_dimension(listings)
+    before = table.read() if table.exists() else source.limit(0)
+    upsert(table, source, ["station_id"], _LISTING_VERSION)
     after = table.read()
     require(after, ONE_ROW_PER_STATION, MERGED_DIMENSION.name)
     return label_changes(before, after, ["station_id"], _LISTING_VERSION)
@@ -99,11 +99,6 @@ def backfill_hourly(warehouse: Warehouse, raw: DataFrame, first: datetime.date,
     warehouse.table(FACT_HOURLY).replace_days(hourly_facts(newest_entries(entries)), days)
 
 
-def with_observation_date(readings: DataFrame) -> DataFrame:
-    """Add `dt`, the date of the observation."""
-    return readings.withColumn("dt", F.col("observation_ts").cast("date"))
-
-
 def merge_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the curated table from the typed history, merge the raw documents in, and label each row."""
     warehouse = Warehouse.scratch(spark)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from obslake.functions.clock import as_instant, hour_number, hours, seconds_between
 from obslake.functions.weather import MEASURES
 from obslake.plans.curated import READING_KEY
-from obslake.plans.incremental import refresh_daily, with_observation_date
+from obslake.plans.incremental import refresh_daily
 from obslake.plans.models import FACT_DAILY
+from obslake.plans.typed_logs import with_observation_date
 from obslake.session import cached
 from obslake.sources.inputs import READING_LOG
 from obslake.sources.warehouse import Batch, TableSpec, Warehouse
