@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import hour_number, hour_start, seconds_between
 from obslake.functions.weather import MEASURES
 from obslake.operators.ranks import exact_percentiles
-from obslake.operators.sequences import with_adjacent
+from obslake.operators.sequences import with_previous
 from obslake.plans.curated import READING_KEY
 from obslake.plans.typed_logs import only_measured, read_current_readings
 from obslake.session import materialize
@@ -17,7 +19,7 @@ from obslake.sources.inputs import READING_LOG
 
 def revised_values(log: DataFrame) -> DataFrame:
     """One row per measure that a delivery `filled`, `corrected` or marked as `withdrawn`."""
-    versions = with_adjacent(only_measured(log.distinct()), READING_KEY, "ingested_at", MEASURES)
+    versions = with_previous(_versions_of_changed_readings(only_measured(log)), READING_KEY, "ingested_at", MEASURES)
     pairs = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -37,6 +39,16 @@ def revised_values(log: DataFrame) -> DataFrame:
     )
 
 
+def _versions_of_changed_readings(deliveries: DataFrame) -> DataFrame:
+    """Few readings ever change. They are found from a 64-bit hash, so that only their versions are sorted."""
+    # The hash would skip a null, so NaN, which cleaned deliveries never hold, stands in for it.
+    content = F.xxhash64(*(F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in MEASURES))
+    compared = deliveries.groupBy(*READING_KEY).agg((F.min(content) != F.max(content)).alias("has_changed"))
+    changed = materialize(compared.where("has_changed").select(*READING_KEY))
+    # Dealing the joined rows anew leaves Spark free to split a hot key in the join.
+    return deliveries.join(changed, list(READING_KEY), "left_semi").hint("rebalance").distinct()
+
+
 def delay_profile(log: DataFrame) -> DataFrame:
     """Per station, exact percentiles of the seconds until a reading first arrives, and the longest re-sending."""
     first_seen, last_seen = F.col("first_seen"), F.col("last_seen")

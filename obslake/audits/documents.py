@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from obslake.functions.clock import hour_number, hour_start, parse_iso_time, two_digit_hour
 from obslake.functions.json_values import ARRAY, OBJECT, document_fault, json_type
 from obslake.functions.weather import MEASURE_FIELDS
-from obslake.operators.documents import explode_json, parse_documents, spread
+from obslake.operators.documents import explode_json, parse_documents
+from obslake.operators.parallelism import spread
 from obslake.plans.curated import (
     ENTRY_VERSION,
     OBSERVATION_FAULTS,

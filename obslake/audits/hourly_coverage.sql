@@ -1,7 +1,8 @@
 -- Every hour of the raw log's life, with its documents and the stations observed in it.
 -- uses: station_members
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(ingested_at)), max(ingested_at), INTERVAL 1 HOUR)) AS hour_start
+    SELECT unnest(generate_series(date_trunc('hour', min(ingested_at)), max(ingested_at), INTERVAL 1 HOUR))
+        AS hour_start
     FROM observations_raw
 ),
 fetched AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,29 +17,34 @@ WIND_UNIT_TOLERANCE_KMH = 0.55
 SPIKE_DEGREES = 8.05
 
 
-def out_of_range(readings: DataFrame) -> DataFrame:
-    """One row per value outside its plausible range, and per reading whose two wind speeds disagree."""
-
-    def finding(rule: str, is_broken: Column, measure: str) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), F.when(is_broken, F.col(measure)).cast("double").alias("value"))
+def broken_rules(readings: DataFrame) -> DataFrame:
+    """One row per reading and `rule` that it breaks, with the offending `value`.
 
+    A range rule is named after its measure. `wind_units` means that the two wind speeds disagree, and
+    `spike` that a temperature lies far above, or far below, both adjacent ones within an hour.
+    """
     wind_gap = F.abs(F.col("intensidade_vento_km") - KMH_PER_MS * F.col("intensidade_vento"))
-    findings = [finding(name, ~F.col(name).between(*limits), name) for name, limits in PLAUSIBLE_RANGES.items()]
-    findings.append(finding("wind_units", wind_gap > WIND_UNIT_TOLERANCE_KMH, "intensidade_vento_km"))
-    return readings.select(*READING_KEY, F.inline(F.array(*findings))).where(F.isnotnull("value"))
-
-
-def temperature_spikes(readings: DataFrame) -> DataFrame:
-    """Temperatures far above, or far below, both adjacent ones, each at most an hour away."""
-    known = readings.where(F.isnotnull("temperatura")).select(*READING_KEY, "temperatura")
-    ts, value = F.col("observation_ts"), F.col("temperatura")
-    is_close = (F.col("previous.observation_ts") >= ts - hours(1)) & (F.col("next.observation_ts") <= ts + hours(1))
-    adjacent = ("previous.temperatura", "next.temperatura")
-    stands_out = (value - F.greatest(*adjacent) > SPIKE_DEGREES) | (F.least(*adjacent) - value > SPIKE_DEGREES)
+    offending = {name: F.when(~F.col(name).between(*limits), F.col(name)) for name, limits in PLAUSIBLE_RANGES.items()}
+    offending["wind_units"] = F.when(wind_gap > WIND_UNIT_TOLERANCE_KMH, F.col("intensidade_vento_km"))
+    # These findings travel in one column that is nearly always null, which keeps the sort for spikes narrow.
+    findings = F.when(F.coalesce(*offending.values()).isNotNull(), _findings(offending)).alias("findings")
+    checked = readings.select(*READING_KEY, "temperatura", F.isnotnull("temperatura").alias("is_known"), findings)
+
+    value = F.col("temperatura")
+    rise, fall = value - F.col("previous"), value - F.col("next")
+    is_spike = ((rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES)) | ((rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES))
+    all_findings = F.concat(F.coalesce("findings", F.array()), _findings({"spike": F.when(is_spike, value)}))
     return (
-        with_adjacent(known, ["station_id"], "observation_ts", ["temperatura"])
-        .where(is_close & stands_out)
-        .select(*READING_KEY, F.lit("spike").alias("rule"), value.alias("value"))
+        with_adjacent(checked, ["station_id", "is_known"], "observation_ts", "temperatura", reach=hours(1))
+        .where(is_spike | F.isnotnull("findings"))
+        .select(*READING_KEY, F.inline(all_findings))
+        .where(F.isnotnull("value"))
+    )
+
+
+def _findings(offending: Mapping[str, Column]) -> Column:
+    return F.array(
+        *(F.struct(F.lit(rule).alias("rule"), value.cast("double").alias("value")) for rule, value in offending.items())
     )
 
 
@@ -59,8 +66,7 @@ def constant_runs(station_hours: DataFrame, measure: str = "temperatura", min_ho
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that survive the cleaning but cannot be true, one row per reading and broken rule."""
-    readings = read_current_readings(spark, data_dir)
-    return out_of_range(readings).unionByName(temperature_spikes(readings))
+    return broken_rules(read_current_readings(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ gaps AS (
         coalesce(resumed - INTERVAL 1 HOUR, max(ts_hour) OVER ()) AS last_hour
     FROM covered
 )
-SELECT station_id, first_hour, last_hour, date_diff('hour', first_hour, last_hour) + 1 AS n_hours, resumed IS NULL AS ongoing
+SELECT station_id, first_hour, last_hour, date_diff('hour', first_hour, last_hour) + 1 AS n_hours,
+    resumed IS NULL AS ongoing
 FROM gaps
 WHERE first_hour <= last_hour

@@ -41,7 +41,6 @@ STREAMS = {
     "daily": (readings.start_daily_summaries, READING_LOG),
     "silences": (readings.start_silence_alerts, READING_LOG),
     "final": (readings.start_final_readings, READING_LOG),
-    "late": (readings.start_late_readings, READING_LOG),
 }
 
 _log = logging.getLogger("obslake")

@@ -95,6 +95,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
         shares = np.eye(len(centres))[distances.argmin(axis=1)] * weights[:, None]
         moved = shares.T @ points / shares.sum(axis=0)[:, None]
         after = _squared_distances(points, moved)
-        if len(set(after.argmin(axis=1))) < len(moved) or weights @ after.min(axis=1) >= weights @ distances.min(axis=1):
+        is_cheaper = weights @ after.min(axis=1) < weights @ distances.min(axis=1)
+        if not is_cheaper or len(set(after.argmin(axis=1))) < len(moved):
             return centres
         centres, distances = moved, after

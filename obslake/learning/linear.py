@@ -1,4 +1,4 @@
-"""Linear and logistic models: fitted by MLlib, stored as a table, scored as a column expression."""
+"""Linear and logistic models: fitted on the cluster, stored as a table, scored as a column expression."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,8 @@ class LinearModel:
     def store(self, table: Table) -> None:
         """Publish the model as the one row of `table`."""
         weights = F.create_map(*(F.lit(item) for pair in self.weights.items() for item in pair))
-        row = table.spark.range(1, numPartitions=1)
-        table.replace(row.select(F.lit(self.intercept), weights.cast("map<string, double>")).toDF("intercept", "weights"))
+        row = table.spark.range(1, numPartitions=1).select(F.lit(self.intercept), weights.cast("map<string, double>"))
+        table.replace(row.toDF("intercept", "weights"))
 
     @classmethod
     def load(cls, table: Table) -> LinearModel:
@@ -47,11 +47,15 @@ class LinearModel:
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit a numeric `label`, from sums gathered in one pass. Without examples the model predicts 0."""
-    if examples.isEmpty():
-        return LinearModel(0.0, {})
-    fitted = LinearRegression(labelCol=label, solver="normal", regParam=_RIDGE).fit(_assembled(examples, features))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    """Fit a numeric `label`. Without examples the model predicts 0.
+
+    One aggregate gives the normal equations, a row per feature, which is all that has to be solved.
+    """
+    terms = [F.lit(1.0), *map(F.col, features)]
+    rows = (F.array(*(F.avg(term * other) for other in (*terms, F.col(label)))) for term in terms)
+    equations = np.nan_to_num(np.array(examples.agg(*rows).first(), dtype=float))
+    intercept, *weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1]).tolist()
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -65,9 +69,5 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     if len(outcomes) < 2:
         return LinearModel(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)), {})
     solver = LogisticRegression(labelCol=label, weightCol="count", regParam=_RIDGE, tol=1e-4)
-    fitted = solver.fit(_assembled(merged, features))
+    fitted = solver.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(merged))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
-
-
-def _assembled(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)

@@ -27,7 +27,8 @@ def climate_types(station_hours: DataFrame, count: int = 4) -> DataFrame:
         "range_avg": F.avg("range"),
         "hum_avg": F.try_divide(F.sum("hum_sum"), F.sum("hum_hours")),
     }
-    stations = materialize(days.groupBy("station_id").agg(*(mean.alias(name) for name, mean in traits.items())).dropna())
+    means = days.groupBy("station_id").agg(*(mean.alias(name) for name, mean in traits.items()))
+    stations = materialize(means.dropna())
     return stations.withColumn("cluster", cluster_number(stations, standardised(stations, list(traits)), count))
 
 

@@ -8,18 +8,6 @@ from pyspark.sql import functions as F
 from obslake.functions.json_values import document_fault, parse_sealed, seal_is_intact
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal a scan's rows to all cores if it has fewer splits than cores.
-
-    JSON compresses so well that a few small files hold minutes of parsing. Large scans are left
-    alone. The splits of a stream are not known beforehand, so its batches are always dealt.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or documents.rdd.getNumPartitions() < cores:
-        return documents.repartition(cores)
-    return documents
-
-
 def explode_json(rows: DataFrame, container: Column, **names: str) -> DataFrame:
     """One row per member of the VARIANT object or array `container`.
 

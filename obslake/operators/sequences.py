@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from obslake.operators.latest import top_per_key
 
 
-def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """Add the structs `previous` and `next`: the `time` and `values` of the key's adjacent rows.
+def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Add the struct `previous`: the `time` and `values` of the key's preceding row, however long ago.
 
     `time` must be unique within a key. A key may have any number of rows: each of its days is
     ordered on its own, and only the first and last row of every day meet in one task.
@@ -19,15 +19,26 @@ def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, values: Seque
     item = F.struct(time, *values)
     within_day = Window.partitionBy(*keys, F.col(time).cast("date")).orderBy(time)
     across_days = Window.partitionBy(*keys).orderBy(time)
-    linked = rows.withColumns({"previous": F.lag(item).over(within_day), "next": F.lead(item).over(within_day)})
-    is_edge = F.isnull("previous") | F.isnull("next")
-    edges = linked.where(is_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(item).over(across_days)),
-            "next": F.coalesce("next", F.lead(item).over(across_days)),
-        }
-    )
-    return linked.where(~is_edge).unionByName(edges)
+    linked = rows.withColumns({"previous": F.lag(item).over(within_day), "_next": F.lead(time).over(within_day)})
+    is_edge = F.isnull("previous") | F.isnull("_next")
+    edges = linked.where(is_edge).withColumn("previous", F.coalesce("previous", F.lag(item).over(across_days)))
+    return linked.where(~is_edge).unionByName(edges).drop("_next")
+
+
+def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: str, reach: Column) -> DataFrame:
+    """Add `previous` and `next`: the `value` of the key's adjacent rows, if they are within the interval `reach`.
+
+    `time` must be unique within a key. A key may have any number of rows: each of its days is
+    ordered on its own, together with copies of the rows that lie within reach of it.
+    """
+    ts, in_order = F.col(time), Window.partitionBy(*keys, "_day").orderBy(time)
+    first_day, own_day, last_day = (F.unix_date(moment.cast("date")) for moment in (ts - reach, ts, ts + reach))
+    adjacent = {
+        name: F.when(F.abs(step(time).over(in_order) - ts) <= reach, step(value).over(in_order))
+        for name, step in (("previous", F.lag), ("next", F.lead))
+    }
+    copies = rows.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    return copies.withColumns(adjacent).where(F.col("_day") == own_day).drop("_day")
 
 
 def with_run_start(rows: DataFrame, keys: Sequence[str], step: str, same: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,9 @@ WITH tallies AS (
     WHERE origin.entry_type <> 'NULL'
     GROUP BY ALL
 ),
-documents AS (SELECT ingested_at, sha256(payload) AS payload_sha256, count(*) AS n_copies FROM observations_raw GROUP BY ALL)
+documents AS (
+    SELECT ingested_at, sha256(payload) AS payload_sha256, count(*) AS n_copies FROM observations_raw GROUP BY ALL
+)
 SELECT documents.*, coalesce(n_entries, 0) // n_copies AS n_entries, coalesce(n_current, 0) // n_copies AS n_current,
     coalesce(n_current, 0) > 0 AS keep
 FROM documents LEFT JOIN tallies USING (ingested_at, payload_sha256)

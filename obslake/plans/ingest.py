@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obslake.functions.clock import two_digit_hour
 from obslake.functions.json_values import ARRAY, OBJECT, document_fault
-from obslake.operators.documents import spread
+from obslake.operators.parallelism import spread
 from obslake.plans.models import RawLogs
 from obslake.session import cached
 from obslake.sources.inputs import FEED_RESPONSES

@@ -24,14 +24,19 @@ def with_observation_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("dt", F.col("observation_ts").cast("date"))
 
 
-def newest_readings(log: DataFrame) -> DataFrame:
-    """The last delivery of each station and time, unchanged, in the curated layout.
+def last_deliveries(log: DataFrame) -> DataFrame:
+    """The last delivery of each station and time, unchanged.
 
     Rows of one load with the same station and time are copies. Each measure can therefore be chosen
     on its own, in a hash aggregate from which Spark drops the measures that a job does not use.
     """
     measures = (F.max_by(name, "ingested_at").alias(name) for name in MEASURES)
-    return with_curated_columns(log.groupBy(*READING_KEY).agg(*measures, F.max("ingested_at").alias("ingested_at")))
+    return log.groupBy(*READING_KEY).agg(*measures, F.max("ingested_at").alias("ingested_at"))
+
+
+def newest_readings(log: DataFrame) -> DataFrame:
+    """`last_deliveries` in the curated layout."""
+    return with_curated_columns(last_deliveries(log))
 
 
 def only_measured(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from obslake.functions.clock import parse_iso_time, parse_offset_time
 from obslake.functions.json_values import ARRAY, OBJECT, json_number, json_text
 from obslake.functions.numbers import finite, whole_int
 from obslake.functions.weather import MEASURE_FIELDS, MEASURES, WIND_CODE
-from obslake.operators.documents import explode_json, parse_documents, spread
+from obslake.operators.documents import explode_json, parse_documents
+from obslake.operators.parallelism import spread
 
 # Up to 18 digits always fit a bigint.
 _STATION_KEY = r"\A[0-9]{1,18}\z"

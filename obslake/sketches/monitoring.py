@@ -15,8 +15,8 @@ from obslake.sources.warehouse import TableSpec, Warehouse
 DELIVERY_SKETCHES = TableSpec("delivery_sketches")
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# A percentile's rank is off by about one part in this many.
-_RANK_ACCURACY = 2000
+# With a KLL sketch of this size, a percentile's rank has a standard error of about 0.1 percent.
+_QUANTILE_SKETCH_SIZE = 1000
 # 2**15 HyperLogLog registers give a standard error of 0.6 percent.
 _REGISTER_BITS = 15
 # With this many counters, a station's count is off by less than 0.1 percent of the day's rows.
@@ -32,7 +32,7 @@ def daily_quantiles(readings: DataFrame) -> DataFrame:
             F.count(name).alias("n_values"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
-            F.percentile_approx(name, list(QUANTILES.values()), _RANK_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
     return (
@@ -40,8 +40,8 @@ def daily_quantiles(readings: DataFrame) -> DataFrame:
         .agg(F.array(*map(summary, CONTINUOUS_MEASURES)).alias("summaries"))
         .select("dt", F.inline("summaries"))
         .where(F.col("n_values") > 0)
-        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()})
+        .drop("sketch")
     )
 
 
@@ -58,7 +58,9 @@ def store_delivery_sketches(warehouse: Warehouse, log: DataFrame) -> None:
 def distinct_deliveries(sketches: DataFrame) -> DataFrame:
     """Estimated distinct stations and readings per ingest date and trailing week, from the summaries alone."""
     counted = ("stations", "readings")
-    days = sketches.select("ingest_dt", "n_rows", *(F.hll_sketch_estimate(name).alias(f"{name}_day") for name in counted))
+    days = sketches.select(
+        "ingest_dt", "n_rows", *(F.hll_sketch_estimate(name).alias(f"{name}_day") for name in counted)
+    )
     weeks = (
         sketches.withColumn("age", F.explode(F.lit(list(range(7)))))
         .groupBy(F.date_add("ingest_dt", "age").alias("ingest_dt"))

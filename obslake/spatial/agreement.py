@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obslake.functions.clock import hour_of_day, hour_start
 from obslake.functions.geo import great_circle_km
 from obslake.functions.numbers import clamp
+from obslake.operators.parallelism import spread
 from obslake.plans.typed_logs import read_station_hours, read_station_positions
 from obslake.session import materialize
 from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, find_neighbourhoods
@@ -82,7 +83,8 @@ def _with_neighbour_median(suspects: DataFrame, departures: DataFrame, neighbour
         .where(F.abs("off_centre") <= 1)
     )
     without_own = F.when(F.col("at_place") < F.col("departure"), F.col("at_place")).otherwise(F.col("after_place"))
-    return suspects.join(middle, _AREA_HOUR).groupBy(*suspects.columns).agg(F.avg(without_own).alias("neighbour_median"))
+    median = F.avg(without_own).alias("neighbour_median")
+    return suspects.join(middle, _AREA_HOUR).groupBy(*suspects.columns).agg(median)
 
 
 def pair_correlations(
@@ -107,13 +109,15 @@ def pair_correlations(
     )
     day = F.array(*(F.max(F.when(F.col("slot") == slot, F.col("temperatura"))) for slot in range(24)))
     known = station_hours.where(F.isnotnull("temperatura")).withColumn("slot", hour_of_day(F.col("hour_no")))
-    days = materialize(known.groupBy("station_id", "dt").agg(day.alias("day")))
+    days = spread(materialize(known.groupBy("station_id", "dt").agg(day.alias("day"))))
 
     a, b = F.col("a"), F.col("b")
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    # Told from the extremes, because merging partial sums can leave a constant series a tiny variance.
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
     return (
         days.toDF("station_a", "dt", "a")
-        .join(pairs, "station_a")
+        .join(spread(materialize(pairs)), "station_a")
         .join(days.toDF("station_b", "dt", "b"), ["station_b", "dt"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .where(a.isNotNull() & b.isNotNull())

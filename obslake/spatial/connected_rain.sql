@@ -7,10 +7,14 @@ WITH RECURSIVE wet AS (
 ),
 touching AS MATERIALIZED (
     SELECT a.node, b.node AS other
-    FROM wet AS a JOIN station_distances USING (station_id) JOIN wet AS b ON b.station_id = neighbour_id AND b.ts_hour = a.ts_hour
+    FROM wet AS a
+    JOIN station_distances USING (station_id)
+    JOIN wet AS b ON b.station_id = neighbour_id AND b.ts_hour = a.ts_hour
     WHERE distance_km <= 30
     UNION ALL
-    SELECT a.node, b.node FROM wet AS a JOIN wet AS b USING (station_id) WHERE abs(date_diff('hour', a.ts_hour, b.ts_hour)) = 1
+    SELECT a.node, b.node
+    FROM wet AS a JOIN wet AS b USING (station_id)
+    WHERE abs(date_diff('hour', a.ts_hour, b.ts_hour)) = 1
 ),
 reached AS (
     SELECT node AS origin, node FROM wet WHERE node NOT IN (SELECT node FROM touching WHERE other < node)

@@ -17,4 +17,6 @@ splits AS (
 SELECT station_id, n_days, break_dt, shift
 FROM splits
 WHERE n_days >= 10 AND k BETWEEN 3 AND n_days - 3
-QUALIFY 1 = row_number() OVER (PARTITION BY station_id ORDER BY round(k * (n_days - k) * shift * shift, 9) DESC, break_dt)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY station_id ORDER BY round(k * (n_days - k) * shift * shift, 9) DESC, break_dt
+)

@@ -121,7 +121,8 @@ def find_neighbourhoods(points: DataFrame, radius_km: float, crowd: int = 64) ->
 def _nearby_cubes(points: DataFrame, reach: float, top_edge: float, crowd: int) -> tuple[DataFrame, int]:
     """Pair each station with the cubes that are `is_inside` its reach or cut by it; also count the levels used."""
     point, box = F.col("point"), F.col("box")
-    searching = points.withColumn("parent", F.explode(geo.cubes_around(point, reach + _MARGIN_KM, top_edge * _SUBDIVISION)))
+    parents = geo.cubes_around(point, reach + _MARGIN_KM, top_edge * _SUBDIVISION)
+    searching = points.withColumn("parent", F.explode(parents))
     found = []
     for level in itertools.count():
         edge = top_edge / _SUBDIVISION**level

@@ -5,24 +5,21 @@ Time in these jobs is `ingested_at`, never the wall clock, so a replay of histor
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obslake.functions.clock import as_instant, hour_number, hours, seconds_between
-from obslake.functions.weather import MEASURES
-from obslake.plans.curated import READING_KEY
+from obslake.functions.clock import hour_number, hours, seconds_between, timestamp
 from obslake.plans.incremental import refresh_daily
 from obslake.plans.models import FACT_DAILY
-from obslake.plans.typed_logs import with_observation_date
+from obslake.plans.typed_logs import last_deliveries, with_observation_date
 from obslake.session import cached
 from obslake.sources.inputs import READING_LOG
 from obslake.sources.warehouse import Batch, TableSpec, Warehouse
-from obslake.streaming.running import read_appended, replay_in_order, start_appending, start_batches
+from obslake.streaming.running import advance_clock, replay_in_order, start_batches
 
 DELIVERED_READINGS = TableSpec("reading_deliveries", "curated", by_day=True)
+OPEN_READINGS = TableSpec("open_readings", "curated")
 FINAL_READINGS = TableSpec("final_readings", "curated")
 LATE_READINGS = TableSpec("late_readings", "quarantine")
 LAST_HEARD = TableSpec("last_heard", "alerts")
@@ -86,40 +83,30 @@ def _alerts(pauses: DataFrame, until: Column) -> DataFrame:
     return pauses.where(_is_long(until)).withColumn("silent_seconds", seconds_between(F.col("last_heard"), until))
 
 
-def start_final_readings(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = None, disorder: str = "0 seconds"
-) -> StreamingQuery:
+def start_final_readings(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each reading once, in its last on-time version, as soon as its correction period has passed.
 
-    Every on-time delivery opens a session that lasts until the reading's deadline. All versions of a
-    reading thus share one session, which Spark emits and forgets when the watermark passes its end.
-    Batches must come in the order of `ingested_at`, give or take `disorder`.
-    """
-    arrived, deadline = F.col("arrived"), as_instant(_deadline())
-    seconds_left = (F.unix_micros(deadline) - F.unix_micros(arrived) + 1).cast("decimal(18,0)") / 1_000_000
-    newest = (
-        readings.withColumn("arrived", as_instant(F.col("ingested_at")))
-        .withWatermark("arrived", disorder)
-        .where(arrived <= deadline)
-        .groupBy(*READING_KEY, F.session_window(arrived, F.make_interval(secs=seconds_left)))
-        .agg(F.max(F.struct("ingested_at", *MEASURES)).alias("newest"))
-    )
-    return start_appending(warehouse, FINAL_READINGS, newest.select(*READING_KEY, "newest.*"), every)
-
-
-def start_late_readings(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Set aside every delivery that came after its reading's correction period."""
-    return start_appending(warehouse, LATE_READINGS, readings.where(F.col("ingested_at") > _deadline()), every)
-
+    Later deliveries go to a table of their own. Batches should come in the order of `ingested_at`;
+    a row that is handed over only after its reading was closed counts as late too.
 
-def open_readings(warehouse: Warehouse) -> DataFrame:
-    """The readings that `start_final_readings` still holds because their correction period is running."""
-    state = warehouse.spark.read.format("statestore").load(warehouse.checkpoint_path(FINAL_READINGS.name))
-    return state.select(*(f"key.{name}" for name in READING_KEY), "value.max.*")
+    The only state is the table of readings whose period is still running. A watermark lags one batch
+    behind and would pass every reading of a backlog through the state store, at several times the cost.
+    """
+    still_open, final, late = map(warehouse.table, (OPEN_READINGS, FINAL_READINGS, LATE_READINGS))
+    deadline = F.col("observation_ts") + hours(CORRECTION_HOURS)
 
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        before, now = map(timestamp, advance_clock(warehouse, rows, batch))
+        is_late = deadline < F.greatest("ingested_at", before)
+        on_time = rows.where(~is_late)
+        if still_open.exists():
+            on_time = on_time.unionByName(still_open.read())
+        late.append(rows.where(is_late), batch)
+        final.append(last_deliveries(on_time.where(deadline < now)), batch)
+        # Written last: until then, a repeated batch still starts from the same state.
+        still_open.replace(last_deliveries(on_time.where(deadline >= now)))
 
-def _deadline() -> Column:
-    return F.col("observation_ts") + hours(CORRECTION_HOURS)
+    return start_batches(warehouse, FINAL_READINGS.name, readings, apply, every)
 
 
 def stream_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +126,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_final_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reading log into `final` readings and `late` rows. Those open at its end count as final."""
-    warehouse, log = Warehouse.scratch(spark), READING_LOG.read(spark, data_dir)
-    for readings in replay_in_order(log):
-        for query in (start_final_readings(warehouse, readings), start_late_readings(warehouse, readings)):
-            query.awaitTermination()
-    final = read_appended(warehouse, FINAL_READINGS).unionByName(open_readings(warehouse))
-    routes = {"final": final, "late": read_appended(warehouse, LATE_READINGS)}
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("route"), *log.columns) for name, rows in routes.items()))
+    warehouse = Warehouse.scratch(spark)
+    for readings in replay_in_order(READING_LOG.read(spark, data_dir)):
+        start_final_readings(warehouse, readings).awaitTermination()
+
+    def routed(spec: TableSpec, route: str) -> DataFrame:
+        return warehouse.table(spec).read().select(F.lit(route).alias("route"), "*")
+
+    final = routed(FINAL_READINGS, "final").unionByName(routed(OPEN_READINGS, "final"))
+    return final.unionByName(routed(LATE_READINGS, "late"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Callable, Iterator
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from obslake.functions.clock import hour_number, hour_start
+from obslake.functions.clock import hour_number
 from obslake.session import new_scratch_folder
 from obslake.sources.folder import Folder
 from obslake.sources.warehouse import Batch, TableSpec, Warehouse
@@ -22,8 +22,8 @@ def start_batches(
     warehouse: Warehouse, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], every: str | None
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch's new or changed rows. It must be harmless to repeat for a batch."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, Batch(name, number)))
-    return _start(writer, warehouse, name, every)
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Batch(name, number)))
+    return _start(writer.outputMode("update"), warehouse, name, every)
 
 
 def start_appending(warehouse: Warehouse, table: TableSpec, rows: DataFrame, every: str | None) -> StreamingQuery:
@@ -37,22 +37,39 @@ def read_appended(warehouse: Warehouse, table: TableSpec) -> DataFrame:
     return warehouse.spark.read.parquet(warehouse.path(table))
 
 
+def advance_clock(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> tuple[datetime.datetime, datetime.datetime]:
+    """The greatest `ingested_at` that a stream had seen before this batch, and that it has seen with it.
+
+    The time is noted in the stream's checkpoint, so a repeated batch gets the same answer.
+    """
+    notes = Folder(warehouse.spark, f"{warehouse.checkpoint_path(batch.stream)}/clock")
+
+    def noted(number: int) -> datetime.datetime | None:
+        note = notes.read_note(f"{number}.json")
+        return note and datetime.datetime.fromisoformat(note["time"])
+
+    before, after = noted(batch.number - 1) or datetime.datetime.min, noted(batch.number)
+    if after is None:
+        after = max(before, rows.agg(F.max("ingested_at")).first()[0] or before)
+        notes.add_note(f"{batch.number}.json", {"time": after.isoformat()})
+    return before, after
+
+
 def replay_in_order(log: DataFrame, min_slices: int = 2) -> Iterator[DataFrame]:
     """Deliver a stored log in slices of rising `ingested_at`, yielding the same stream after each.
 
     This is how a job that depends on arrival order is brought up to date from history, whose files
     may be in any order. The caller runs its stream to the end before it asks for the next slice.
-    Slices end on whole hours, are sized to the cluster, and are all cut in one pass over the log.
+    Slices span equally many hours, are sized to the cluster, and are all cut in one pass over the log.
     """
     spark, cores = log.sparkSession, log.sparkSession.sparkContext.defaultParallelism
-    path, n_rows = new_scratch_folder(spark, "replay"), log.count()
-    n_slices = max(min_slices, math.ceil(n_rows / (_REPLAY_ROWS_PER_CORE * cores)))
-    timed = log.withColumn("hour_no", hour_number(F.col("ingested_at")))
-    cuts = timed.approxQuantile("hour_no", [step / n_slices for step in range(n_slices)], 0.1 / n_slices)
-    if cuts:
-        slicer = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="hour_no", outputCol="slice")
-        sliced = slicer.transform(timed).select(*log.columns, F.col("slice").cast("int"))
-        sliced.write.option("maxRecordsPerFile", math.ceil(n_rows / n_slices / cores)).parquet(path, partitionBy="slice")
+    path, hour_no = new_scratch_folder(spark, "replay"), hour_number(F.col("ingested_at"))
+    n_rows, first, last = log.agg(F.count("*"), F.min(hour_no), F.max(hour_no)).first()
+    if n_rows:
+        n_slices = max(min_slices, math.ceil(n_rows / (_REPLAY_ROWS_PER_CORE * cores)))
+        sliced = log.withColumn("slice", F.floor((hour_no - first) * n_slices / (last - first + 1)))
+        rows_per_file = math.ceil(n_rows / n_slices / cores)
+        sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="slice")
     else:
         log.write.parquet(f"{path}/slice=0")
 

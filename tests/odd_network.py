@@ -107,7 +107,8 @@ def _observation_documents(chance: random.Random) -> list[tuple]:
     documents += [observation_document(at(23, hour + 0.25), document(hour, 0.3)) for hour in hours[::2]]
     documents += [observation_document(at(23, 7), text) for text in _BROKEN_TEXTS]
     documents += [observation_document(at(23, 8), text) for text in _EMPTY_TEXTS]
-    documents.append(observation_document(at(25, 3), '{"2024-03-23T03:00": {"1": {"pressao": 1e999, "humidade": 5E1}}}'))
+    exponents = '{"2024-03-23T03:00": {"1": {"pressao": 1e999, "humidade": 5E1}}}'
+    documents.append(observation_document(at(25, 3), exponents))
     return documents + chance.sample(documents, 12)
 
 
@@ -169,7 +170,8 @@ def _readings(chance: random.Random) -> list[tuple]:
                 again = chance.choice([values, measures(station, hour), {}])
                 rows.append(reading(station, time, at(8, hour, delay), **again))
     rows += [reading(BUSY_STATION, at(21, 20, 61.5 * step + 0.25), **measures(1, 20)) for step in range(3000)]
-    for station, time in ((2, datetime.datetime(2000, 1, 1)), (5, datetime.datetime(1969, 12, 31, 23, 30)), (6, at(28))):
+    wrong_clocks = {2: datetime.datetime(2000, 1, 1), 5: datetime.datetime(1969, 12, 31, 23, 30), 6: at(28)}
+    for station, time in wrong_clocks.items():
         rows.append(reading(station, time, at(15, 0, 0.5), **measures(station, 0)))
     rows += [reading(100, at(24, hour), temperatura=1.0) for hour in (0, 3, 6 + 1e-9)]
     rows += chance.sample(rows, 200)

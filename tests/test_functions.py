@@ -44,7 +44,7 @@ def test_clock_hours_ignore_the_session_zone_and_reach_before_1970(check):
     cases = {at(10, 2.99): at(10, 2), at(10, 3): at(10, 3), early.replace(minute=59): early}
     check(lambda ts: clock.hour_start(clock.hour_number(ts)), "timestamp_ntz", cases)
     check(lambda ts: clock.hour_date(clock.hour_number(ts)), "timestamp_ntz", {ts: ts.date() for ts in cases})
-    check(lambda ts: clock.as_wall_clock(clock.as_instant(ts)), "timestamp_ntz", {ts: ts for ts in cases})
+    check(lambda text: clock.as_wall_clock(text.cast("timestamp")), "string", {f"{ts}Z": ts for ts in cases})
 
 
 def test_seconds_are_rounded_down_on_both_sides_of_zero(check):

@@ -103,7 +103,8 @@ def test_an_export_is_one_feature_per_line_and_replaces_the_one_before(spark, wa
         "temperatura double, wind_dir_label string, has_precip boolean"
     )
     export_features(warehouse, frame(spark, schema, [(9, "Closed", None, None, at(1), None, None, False)]))
-    folder = export_features(warehouse, frame(spark, schema, [(1, 'Praça\n"A"', -9.0, 38.5, at(1, 8), None, "N", True)]))
+    latest = frame(spark, schema, [(1, 'Praça\n"A"', -9.0, 38.5, at(1, 8), None, "N", True)])
+    folder = export_features(warehouse, latest)
     lines = [line for file in Path(folder).glob("part-*") for line in file.read_text(encoding="utf-8").splitlines()]
     assert list(map(json.loads, lines)) == [
         {

@@ -7,7 +7,7 @@ from obslake.audits.documents import pending_changes
 from obslake.plans.curated import curated_observations
 from obslake.plans.ingest import DESTINATIONS, QUARANTINE, ingest
 from obslake.plans.publish import ingest_then_rebuild
-from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, read_landed_files
+from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, STATIONS_RAW, read_landed_files
 from obslake.sql_statements import statement
 from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import at, frame, observation_document, on, write_inputs
@@ -64,12 +64,13 @@ def test_a_dry_run_tells_what_each_reading_would_change(spark):
 
 
 def test_the_hourly_cycle_equals_a_rebuild_from_the_extended_logs(spark, odd_data, tmp_path):
-    def extended(log, columns, accepted):
-        return rows_of(run_sql(f"FROM {log} UNION ALL SELECT {columns} FROM ({statement(accepted)})", odd_data))
+    def extended(log, accepted):
+        columns = ", ".join(log.read(spark, odd_data).columns)
+        return rows_of(run_sql(f"FROM {log.name} UNION ALL SELECT {columns} FROM ({statement(accepted)})", odd_data))
 
     extended_data = write_inputs(
         tmp_path,
-        observations_raw=extended("observations_raw", "ingested_at, dt, hour, payload", "accepted_observation_documents"),
-        stations_raw=extended("stations_raw", "ingested_at, dt, payload", "accepted_station_lists"),
+        observations_raw=extended(OBSERVATIONS_RAW, "accepted_observation_documents"),
+        stations_raw=extended(STATIONS_RAW, "accepted_station_lists"),
     )
     assert_same(ingest_then_rebuild(spark, odd_data), run_sql(statement("latest_facts"), extended_data))

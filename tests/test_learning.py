@@ -48,7 +48,13 @@ def test_estimated_humidity_beats_the_stations_mean(spark, medium_data):
 @pytest.mark.parametrize(
     ("job", "given", "later", "needed", "limits"),
     [
-        (prediction.temperature_forecast, "own.temperatura, later.temperatura AS actual", 3, "temperatura", (-200, 200)),
+        (
+            prediction.temperature_forecast,
+            "own.temperatura, later.temperatura AS actual",
+            3,
+            "temperatura",
+            (-200, 200),
+        ),
         (
             prediction.rain_next_hour,
             "own.prec_acumulada > 0 AS has_precip, later.prec_acumulada > 0 AS actual",
@@ -63,7 +69,8 @@ def test_every_recent_hour_of_the_odd_network_gets_a_prediction(spark, odd_data,
     sql = f"""
         {HOURS} SELECT own.station_id, own.ts_hour, {given}
         FROM hours AS own
-        LEFT JOIN hours AS later ON later.station_id = own.station_id AND later.ts_hour = own.ts_hour + to_hours({later})
+        LEFT JOIN hours AS later
+            ON later.station_id = own.station_id AND later.ts_hour = own.ts_hour + to_hours({later})
         WHERE own.dt >= '{SCORE_FROM}' AND own.{needed} IS NOT NULL
     """
     scored = job(spark, odd_data).toArrow()
@@ -73,20 +80,25 @@ def test_every_recent_hour_of_the_odd_network_gets_a_prediction(spark, odd_data,
 
 @pytest.mark.parametrize(
     ("job", "model"),
-    [(prediction.forecast_temperature, prediction.TEMPERATURE_MODEL), (prediction.forecast_rain, prediction.RAIN_MODEL)],
+    [
+        (prediction.forecast_temperature, prediction.TEMPERATURE_MODEL),
+        (prediction.forecast_rain, prediction.RAIN_MODEL),
+    ],
 )
 def test_later_hours_change_neither_the_stored_model_nor_a_forecast(spark, warehouse, small_data, job, model):
     hours, is_known = read_station_hours(spark, small_data), F.col("ts_hour") <= timestamp(at(21, 1))
-    with_future = job(warehouse, hours, SCORE_FROM).where(is_known)
+    # `actual` is the later measurement itself, so it is the one column that has to change.
+    with_future = job(warehouse, hours, SCORE_FROM).where(is_known).drop("actual")
     weights = LinearModel.load(warehouse.table(model)).weights
-    assert_same(job(warehouse, hours.where(is_known), SCORE_FROM), with_future)
+    assert_same(job(warehouse, hours.where(is_known), SCORE_FROM).drop("actual"), with_future)
     assert weights and LinearModel.load(warehouse.table(model)).weights == pytest.approx(weights)
 
 
 def test_the_humidity_estimate_uses_no_recent_humidity(spark, warehouse, small_data):
     hours = read_station_hours(spark, small_data)
     blanked = hours.withColumn("humidade", F.when(F.col("dt") < SCORE_FROM, F.col("humidade")))
-    assert_same(*(prediction.estimate_humidity(warehouse, rows, SCORE_FROM).drop("humidade") for rows in (hours, blanked)))
+    estimates = [prediction.estimate_humidity(warehouse, rows, SCORE_FROM) for rows in (hours, blanked)]
+    assert_same(*(rows.drop("humidade") for rows in estimates))
 
 
 @pytest.mark.parametrize(
@@ -112,7 +124,8 @@ def clustering_cost(points, labels):
 
 def cluster(spark, points, **options):
     rows = frame(spark, "x double, y double", points.tolist())
-    return np.array([row[0] for row in rows.select(cluster_number(rows, standardised(rows, "xy"), 4, **options)).collect()])
+    labels = rows.select(cluster_number(rows, standardised(rows, "xy"), 4, **options))
+    return np.array([row[0] for row in labels.collect()])
 
 
 def test_clusters_are_as_good_as_the_best_of_all_assignments(spark):
@@ -151,7 +164,11 @@ def test_planted_sensor_faults_are_the_only_suspects(spark, tmp_path):
             "intensidade_vento": wind,
             "intensidade_vento_km": 3.6 * wind,
         }
-        planted = {(0, 5): {"temperatura": 9.9}, (1, 9): {"intensidade_vento_km": wind}, (2, 2): {"pressao": 900.0 + wave}}
+        planted = {
+            (0, 5): {"temperatura": 9.9},
+            (1, 9): {"intensidade_vento_km": wind},
+            (2, 2): {"pressao": 900.0 + wave},
+        }
         return values | planted.get((station, day), {})
 
     slots = itertools.product(range(6), range(1, 21), range(24))

@@ -48,7 +48,11 @@ def test_ties_go_to_the_greatest_measures_in_column_order(documents):
 
 
 def test_a_json_null_blanks_a_reading_only_if_asked_to(documents):
-    raw = documents((1, {EVENING: {"7": {"temperatura": 1}}}), (2, {EVENING: {"7": None, "8": None}}), (3, {EVENING: None}))
+    raw = documents(
+        (1, {EVENING: {"7": {"temperatura": 1}}}),
+        (2, {EVENING: {"7": None, "8": None}}),
+        (3, {EVENING: None}),
+    )
     assert rows_of(curated_observations(raw).select("station_id", "temperatura")) == [(7, 1.0)]
     kept = curated_observations(raw, keep_null_entries=True)
     assert rows_of(kept.select("station_id", "temperatura")) == [(7, None), (8, None)]
@@ -62,7 +66,11 @@ def test_a_document_of_many_megabytes_is_read_whole(documents):
 
 def test_faults_are_quarantined_from_the_outside_in(warehouse, documents):
     # The broken documents are made up for the test.
-    entries = {"7": {"humidade": "wet", "idDireccVento": 1.5, "pressao": 1e3, "other": "x"}, "x": {"pressao": "?"}, "y": None}
+    entries = {
+        "7": {"humidade": "wet", "idDireccVento": 1.5, "pressao": 1e3, "other": "x"},
+        "x": {"pressao": "?"},
+        "y": None,
+    }
     raw = documents((1, "{cut"), (1, []), (1, {"soon": {"x": 1}, "2024-03-01T22:00": [], EVENING: entries}))
     with pytest.raises(DataQualityError, match="7 faults"):
         publish_observations(warehouse, raw, CurationRules(strict=True))
@@ -124,9 +132,10 @@ def test_the_facts_of_one_day(documents, lists):
         (on(1), 1, 3, 11.0, 8.0, 14.0, 3.0, *[None] * 4),
         (on(1), 2**32 + 1, 1, *[None] * 8),
     ]
-    dimension = delivery.station_dimension(curated_stations(lists(station_list(at(1), [feature(1, "One"), feature(2)]))))
-    latest = delivery.latest_facts(delivery.enriched_facts(hourly, dimension))
-    assert rows_of(latest.select("station_id", "hour", "temperatura", "station_name", "wind_dir_label", "has_precip")) == [
+    stations = curated_stations(lists(station_list(at(1), [feature(1, "One"), feature(2)])))
+    latest = delivery.latest_facts(delivery.enriched_facts(hourly, delivery.station_dimension(stations)))
+    shown = latest.select("station_id", "hour", "temperatura", "station_name", "wind_dir_label", "has_precip")
+    assert rows_of(shown) == [
         (1, 11, None, "One", None, True),
         (2**32 + 1, 10, None, None, "N", False),
     ]

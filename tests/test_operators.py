@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from obslake.functions.clock import hours
 from obslake.operators.checks import DataQualityError, NotNull, Unique, failing_rows, require, run_checks
 from obslake.operators.clipping import sigma_clip
 from obslake.operators.components import with_component
@@ -15,7 +16,7 @@ from obslake.operators.latest import latest_per_key
 from obslake.operators.lookup import left_lookup, size_in_memory
 from obslake.operators.merge import label_changes, merge_rows
 from obslake.operators.ranks import exact_percentiles
-from obslake.operators.sequences import best_split, join_as_of, with_adjacent, with_run_start
+from obslake.operators.sequences import best_split, join_as_of, with_adjacent, with_previous, with_run_start
 from tests.compare import rows_of
 from tests.rows import at, frame, on
 
@@ -65,7 +66,10 @@ def test_checks_count_and_list_the_failing_rows(spark):
     rows = frame(spark, "id int, name string", [(1, "a"), (1, None), (2, "b"), (None, "c"), (None, "d")])
     checks = [NotNull("name"), Unique(("id",)), Unique(("name",))]
     assert run_checks(rows, checks) == {"not_null(name)": 1, "unique(id)": 2}
-    assert rows_of(failing_rows(rows, checks)) == [(1, None, ["not_null(name)", "unique(id)"]), (1, "a", ["unique(id)"])]
+    assert rows_of(failing_rows(rows, checks)) == [
+        (1, None, ["not_null(name)", "unique(id)"]),
+        (1, "a", ["unique(id)"]),
+    ]
     with pytest.raises(DataQualityError, match=r"people failed not_null\(id\) on 2 rows"):
         require(rows, [NotNull("id")], "people")
 
@@ -75,12 +79,21 @@ def test_a_conditional_key_needs_exactly_one_marked_row(spark):
     assert rows_of(Unique(("id",), where="marked").offending_keys(rows)) == [(2, 1), (3, 2)]
 
 
-def test_adjacent_rows_are_found_across_days_of_any_size(spark):
-    times = [at(1, 23), at(2, 0), at(2, 5), at(2, 6), at(2, 7), at(9, 1), at(10, 1), at(10, 2)]
-    rows = frame(spark, "id int, ts timestamp_ntz, place int", [(1, ts, place) for place, ts in enumerate(times)])
-    linked = with_adjacent(rows, ["id"], "ts", ["place"]).select("place", F.array("previous.place", "next.place"))
-    padded = [None, *range(len(times)), None]
-    assert rows_of(linked) == [(place, [padded[place], padded[place + 2]]) for place in range(len(times))]
+@pytest.fixture
+def timeline(spark):
+    times = [at(1, 23), at(2, 0), at(2, 5), at(2, 6), at(2, 7), at(9, 1), at(10, 1), at(10, 2, 0.5)]
+    return frame(spark, "id int, ts timestamp_ntz, place int", [(1, ts, place) for place, ts in enumerate(times)])
+
+
+def test_the_previous_row_is_found_across_days_of_any_size(timeline):
+    linked = with_previous(timeline, ["id"], "ts", ["place"]).select("place", F.col("previous.place").alias("before"))
+    assert rows_of(linked) == list(enumerate([None, *range(7)]))
+
+
+def test_adjacent_rows_count_across_midnight_but_not_beyond_their_reach(timeline):
+    linked = with_adjacent(timeline, ["id"], "ts", "place", hours(1))
+    close = [(None, 1), (0, None), (None, 3), (2, 4), (3, None)]
+    assert [row[3:] for row in rows_of(linked)] == close + [(None, None)] * 3
 
 
 def test_a_run_ends_at_a_gap_or_a_new_value(spark):

@@ -26,7 +26,8 @@ def wide_data(spark, tmp_path_factory):
         F.exp(F.randn(1)).alias("temperatura"),
         (timestamp(at(2)) + F.make_dt_interval(days=(row / 50_000).cast("int") * 4)).alias("ingested_at"),
     ).write.parquet(str(folder / "partial"))
-    spark.read.schema(READING_LOG.schema).parquet(str(folder / "partial")).write.parquet(f"{folder}/reading_log.parquet")
+    with_all_measures = spark.read.schema(READING_LOG.schema).parquet(str(folder / "partial"))
+    with_all_measures.write.parquet(f"{folder}/reading_log.parquet")
     return str(folder)
 
 
@@ -38,7 +39,8 @@ def data(request):
 def test_percentiles_are_real_values_within_one_percent_of_their_rank(spark, data):
     unpivoted = f"({statement('current_readings')}) UNPIVOT (value FOR measure IN ({', '.join(CONTINUOUS_MEASURES)}))"
     exact = rows_of(run_sql(f"SELECT dt, measure, list(value ORDER BY value) FROM {unpivoted} GROUP BY ALL", data))
-    for row, (dt, measure, values) in zip(rows_of(monitoring.approx_measure_quantiles(spark, data)), exact, strict=True):
+    estimates = rows_of(monitoring.approx_measure_quantiles(spark, data))
+    for row, (dt, measure, values) in zip(estimates, exact, strict=True):
         assert row[:5] == (dt, measure, len(values), values[0], values[-1])
         for estimate, share in zip(row[5:], monitoring.QUANTILES.values(), strict=True):
             below, up_to = bisect.bisect_left(values, estimate), bisect.bisect_right(values, estimate)
@@ -50,7 +52,9 @@ def test_distinct_counts_are_within_five_percent(spark, data):
         SELECT day, count(*) FILTER (age = 0), count(DISTINCT station_id) FILTER (age = 0),
             count(DISTINCT (station_id, observation_ts)) FILTER (age = 0),
             count(DISTINCT station_id), count(DISTINCT (station_id, observation_ts))
-        FROM (SELECT *, ingested_at::DATE + age::INTEGER AS day FROM (SELECT *, unnest(range(7)) AS age FROM reading_log))
+        FROM (
+            SELECT *, ingested_at::DATE + age::INTEGER AS day FROM (SELECT *, unnest(range(7)) AS age FROM reading_log)
+        )
         GROUP BY day HAVING min(age) = 0
     """
     estimates = rows_of(monitoring.approx_distinct_deliveries(spark, data))
@@ -77,4 +81,5 @@ def test_summaries_stored_on_different_days_combine(spark, warehouse):
         log = frame(spark, READING_LOG.schema, [reading(station, at(1), at(day)) for station in stations])
         monitoring.store_delivery_sketches(warehouse, log)
     counts = monitoring.distinct_deliveries(warehouse.table(monitoring.DELIVERY_SKETCHES).read())
-    assert rows_of(counts.select("ingest_dt", "n_rows", "stations_week")) == [(on(1), 2, 2), (on(7), 2, 3), (on(8), 2, 2)]
+    weeks = counts.select("ingest_dt", "n_rows", "stations_week")
+    assert rows_of(weeks) == [(on(1), 2, 2), (on(7), 2, 3), (on(8), 2, 2)]

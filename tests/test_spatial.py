@@ -91,3 +91,15 @@ def test_planted_breaks_are_found_and_removed_and_sound_stations_left_alone(spar
             assert row.temp_homogenised == pytest.approx(weather[day] + sensor_offset(row.station_id, n_days), abs=0.5)
         else:
             assert row.temp_homogenised == row.temp_avg
+
+
+def test_a_constant_series_has_no_correlation_however_its_sums_are_split(spark, tmp_path):
+    chance = random.Random(13)
+    constants = [round(chance.uniform(-30, 30), 1) for _ in range(12)]
+    readings = [
+        reading(station, at(1, hour), temperatura=chance.gauss(10, 5) if value is None else value)
+        for station, value in enumerate([None, *constants])
+        for hour in chance.sample(range(240), 200)
+    ]
+    data = write_inputs(tmp_path, station_log=listings([(10.0, 45.0)] * 13), reading_log=readings)
+    assert [row.correlation for row in agreement.neighbour_correlation(spark, data).collect()] == [None] * 78

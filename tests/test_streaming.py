@@ -22,18 +22,17 @@ from tests.stops import stopped_while_writing
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
-    """Lands rows as a new file and runs streams over it, after first stopping them at the table `stop_at`."""
+    """Lands rows as a new file and runs a stream over it, after first stopping it at the table `stop_at`."""
     numbers = itertools.count()
 
-    def land_and_run(source, rows, *starters, stop_at=None):
+    def land_and_run(source, rows, start, stop_at=None):
         folder = tmp_path / f"{source.name}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(arrow_table(source.schema, rows), folder / f"{next(numbers)}.parquet")
-        for start in starters:
-            if stop_at:
-                with stopped_while_writing(stop_at):
-                    start(warehouse, source.stream(spark, str(tmp_path))).awaitTermination()
-            start(warehouse, source.stream(spark, str(tmp_path))).awaitTermination()
+        if stop_at:
+            with stopped_while_writing(stop_at):
+                start(warehouse, source.stream(spark, str(tmp_path))).awaitTermination()
+        start(warehouse, source.stream(spark, str(tmp_path))).awaitTermination()
 
     return land_and_run
 
@@ -51,6 +50,14 @@ def deliver_shuffled(deliver):
     return run
 
 
+def forget_last_commit(warehouse, stream):
+    """As if the stream had stopped after all the writes of its last batch, but before Spark recorded that."""
+    commits = Path(warehouse.checkpoint_path(stream), "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def test_every_response_lands_exactly_once(warehouse, deliver_shuffled):
     deliver_shuffled(FEED_RESPONSES, documents.start_ingest, stop_at=DESTINATIONS["stations"])
     stored = [row.fetch_id for spec in DESTINATIONS.values() for row in warehouse.table(spec).read().collect()]
@@ -59,8 +66,7 @@ def test_every_response_lands_exactly_once(warehouse, deliver_shuffled):
 
 def test_a_batch_that_is_unpacked_again_is_not_appended_again(warehouse, deliver, deliver_shuffled, odd_data):
     deliver_shuffled(OBSERVATIONS_RAW, documents.start_unpacking)
-    for commit in Path(warehouse.checkpoint_path(documents.OBSERVATION_VERSIONS.name), "commits").glob("*1*"):
-        commit.unlink()
+    forget_last_commit(warehouse, documents.OBSERVATION_VERSIONS.name)
     deliver(OBSERVATIONS_RAW, [], documents.start_unpacking)
     assert_same(read_appended(warehouse, documents.OBSERVATION_VERSIONS), run_sql(statement("typed_entries"), odd_data))
 
@@ -107,14 +113,18 @@ def test_an_alert_is_open_during_the_silence_and_closed_once(warehouse, deliver)
 
 
 def test_a_reading_is_held_only_until_its_correction_period_ends(warehouse, deliver):
-    def send(*rows):
-        deliver(READING_LOG, rows, readings.start_final_readings, readings.start_late_readings)
-        tables = [read_appended(warehouse, spec) for spec in (readings.FINAL_READINGS, readings.LATE_READINGS)]
-        return [sorted(row.temperatura for row in table.collect()) for table in (readings.open_readings(warehouse), *tables)]
+    def send(*rows, stop_at=None):
+        deliver(READING_LOG, rows, readings.start_final_readings, stop_at=stop_at)
+        tables = map(warehouse.table, (readings.OPEN_READINGS, readings.FINAL_READINGS, readings.LATE_READINGS))
+        return [sorted(row.temperatura for row in table.read().collect()) for table in tables]
 
     def version(station, day, seconds_later, value):
         return reading(station, at(day), at(day, 0, seconds_later), temperatura=value)
 
-    assert send(version(1, 1, 60, 1.0), version(2, 9, -8 * 86_400, 7.0), version(3, 2, 0, 8.0)) == [[1, 7, 8], [], []]
+    early = version(2, 9, -8 * 86_400, 7.0)
+    assert send(version(1, 1, 60, 1.0), early, version(3, 2, 0, 8.0)) == [[1, 7, 8], [], []]
     assert send(version(1, 1, 86_400, 2.0)) == [[2, 7, 8], [], []]
-    assert send(*[version(1, 1, 86_401, 3.0)] * 2) == [[7, 8], [2], [3, 3]]
+    assert send(*[version(1, 1, 86_401, 3.0)] * 2, stop_at=readings.OPEN_READINGS) == [[7, 8], [2], [3, 3]]
+    forget_last_commit(warehouse, readings.FINAL_READINGS.name)
+    out_of_order = version(1, 1, 120, 4.0)
+    assert send(out_of_order) == [[7, 8], [2], [3, 3, 4]]

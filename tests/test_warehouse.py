@@ -69,7 +69,8 @@ def test_a_repeated_batch_is_appended_once(warehouse, days):
 
 @pytest.mark.parametrize("by_day", [False, True])
 def test_sql_sees_the_current_rows_under_layer_and_name(spark, tmp_path, days, by_day):
-    table = Warehouse(spark, str(tmp_path / "it's here"), in_catalog=True).table(TableSpec("shown", " delivery", by_day))
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"), in_catalog=True)
+    table = warehouse.table(TableSpec("shown", " delivery", by_day))
     table.replace(days((1, 1)))
     table.replace(days((1, 2), (2, 3)))
     table.append(days((2, 4)))
