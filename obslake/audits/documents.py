@@ -10,20 +10,11 @@ from obslake.functions.json_values import ARRAY, OBJECT, document_fault, json_ty
 from obslake.functions.weather import MEASURE_FIELDS
 from obslake.operators.documents import explode_json, parse_documents
 from obslake.operators.parallelism import spread
-from obslake.plans.curated import (
-    ENTRY_VERSION,
-    OBSERVATION_FAULTS,
-    READING_KEY,
-    curated_observations,
-    newest_elements,
-    newest_list_per_day,
-    quarantine,
-)
+from obslake.plans.curated import OBSERVATION_FAULTS, READING_KEY, newest_elements, newest_list_per_day, quarantine
 from obslake.plans.delivery import STATION_ATTRIBUTES
-from obslake.plans.ingest import route_responses
 from obslake.plans.unpack import list_faults, parse_station_key, station_elements, unpack_log
 from obslake.session import materialize
-from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, STATIONS_RAW
+from obslake.sources.inputs import OBSERVATIONS_RAW, STATIONS_RAW
 from obslake.sources.warehouse import Warehouse
 
 
@@ -122,28 +113,6 @@ def entry_balance(raw: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(responses: DataFrame, curated: DataFrame) -> DataFrame:
-    """What ingesting `responses` would do to the `curated` observations: readings and stations per date and effect.
-
-    A reading is `new`, `stale` if the curated version would stay, `confirmed` if a newer version has
-    the same measures, and otherwise `revised`. Nothing is written.
-    """
-    accepted = route_responses(spread(responses)).where(F.col("destination") == "observations")
-    offered = curated_observations(materialize(accepted.select("ingested_at", "payload")))
-    version, held = F.struct(*ENTRY_VERSION), F.col("held")
-    effect = (
-        F.when(held.isNull(), "new")
-        .when(version <= held, "stale")
-        .when(version.dropFields("ingested_at") == held.dropFields("ingested_at"), "confirmed")
-        .otherwise("revised")
-    )
-    return (
-        offered.join(curated.select("dt", *READING_KEY, version.alias("held")), ["dt", *READING_KEY], "left")
-        .groupBy("dt", effect.alias("effect"))
-        .agg(F.count("*").alias("n_readings"), F.count_distinct("station_id").alias("n_stations"))
-    )
-
-
 def element_fates(raw: DataFrame) -> DataFrame:
     """Every element of every distinct station list, with what became of it.
 
@@ -197,12 +166,6 @@ def entry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_balance(OBSERVATIONS_RAW.read(spark, data_dir))
 
 
-def ingest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the ingest: how many curated readings the landed responses would add, confirm or revise."""
-    curated = curated_observations(OBSERVATIONS_RAW.read(spark, data_dir))
-    return pending_changes(FEED_RESPONSES.read(spark, data_dir), curated)
-
-
 def _raw_entries(raw: DataFrame) -> DataFrame:
     """Unnest usable documents without typing them, leaving each `entry` a VARIANT.
 

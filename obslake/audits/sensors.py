@@ -1,4 +1,4 @@
-"""Rule-based audits of the values themselves: impossible readings and stuck thermometers."""
+"""Audits of the values themselves: impossible readings, and stuck or missing sensors."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import hours
-from obslake.functions.weather import KMH_PER_MS, PLAUSIBLE_RANGES
+from obslake.functions.weather import KMH_PER_MS, MEASURES, PLAUSIBLE_RANGES
 from obslake.operators.sequences import with_adjacent, with_run_start
 from obslake.plans.curated import READING_KEY
 from obslake.plans.typed_logs import read_current_readings, read_station_hours
@@ -64,6 +64,29 @@ def constant_runs(station_hours: DataFrame, measure: str = "temperatura", min_ho
     )
 
 
+def sensor_states(readings: DataFrame, lapse_hours: int = 24) -> DataFrame:
+    """Per station and measure: its values, their share of the readings, their first and last time, and a `state`.
+
+    A sensor is `absent` without any value, `lapsed` if the station went on reporting for more than
+    `lapse_hours` after its last value, and otherwise `active`.
+    """
+
+    def summary(name: str) -> Column:
+        measured_at = F.when(F.isnotnull(name), F.col("observation_ts"))
+        has_lapsed = F.max("observation_ts") > F.max(measured_at) + hours(lapse_hours)
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n_values"),
+            (F.count(name) / F.count("*")).alias("share"),
+            F.min(measured_at).alias("first_ts"),
+            F.max(measured_at).alias("last_ts"),
+            F.when(F.count(name) == 0, "absent").when(has_lapsed, "lapsed").otherwise("active").alias("state"),
+        )
+
+    summaries = readings.groupBy("station_id").agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+    return summaries.select("station_id", F.inline("summaries"))
+
+
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that survive the cleaning but cannot be true, one row per reading and broken rule."""
     return broken_rules(read_current_readings(spark, data_dir))
@@ -72,3 +95,8 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thermometers that repeat one value for six hours or more."""
     return constant_runs(read_station_hours(spark, data_dir))
+
+
+def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors each station has and which have fallen silent, neither of which the station lists tell."""
+    return sensor_states(read_current_readings(spark, data_dir))

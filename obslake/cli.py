@@ -18,9 +18,9 @@ from obslake.operators.checks import DataQualityError
 from obslake.plans.compaction import compact
 from obslake.plans.curated import CurationRules
 from obslake.plans.export import export_features
-from obslake.plans.incremental import backfill_hourly, merge_observations
-from obslake.plans.ingest import FEEDS, adopt_raw_logs, ingest, stored_raw_logs
-from obslake.plans.models import FACT_LATEST, MODEL_NAMES, RawLogs, raw_logs_in, select_models
+from obslake.plans.incremental import backfill_hourly, merge_observations, refresh_daily_since
+from obslake.plans.ingest import DESTINATIONS, FEEDS, adopt_raw_logs, ingest, stored_raw_logs
+from obslake.plans.models import FACT_LATEST, MODEL_NAMES, MODELS, RawLogs, raw_logs_in, select_models
 from obslake.plans.publish import run_hourly_cycle
 from obslake.plans.rebuild import check_models, rebuild
 from obslake.reports import REPORTS
@@ -90,6 +90,11 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     merge_observations(warehouse, _raw_logs(warehouse, args)("observations").where(F.col("dt") >= args.since))
 
 
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Recompute the daily summaries that recent deliveries in the reading log touch."""
+    refresh_daily_since(warehouse, READING_LOG.read(warehouse.spark, args.data), args.since)
+
+
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a range of dates in the hourly facts from the raw log."""
     backfill_hourly(warehouse, _raw_logs(warehouse, args)("observations"), args.first, args.last)
@@ -100,6 +105,14 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     compact(warehouse, _raw_logs(warehouse, args)("observations"))
 
 
+def _tidy(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Merge the small files of the raw logs, and print the folders that logs and models no longer use."""
+    for table in map(warehouse.table, (*DESTINATIONS.values(), *(model.table for model in MODELS))):
+        table.consolidate()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the published current conditions as GeoJSON lines and print their folder."""
     print(export_features(warehouse, warehouse.table(FACT_LATEST).read()))
@@ -166,10 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, models)
     add(_cycle, landed, rules)
     add(_merge, raw).add_argument("--since", help="the first ingest date to merge", **date)
+    add(_refresh, data).add_argument("--since", help="the first ingest date to apply", **date)
     command = add(_backfill, raw)
     command.add_argument("--first", help="the first observation date to replace", **date)
     command.add_argument("--last", help="the last observation date to replace", **date)
     add(_compact, raw)
+    add(_tidy)
     add(_export)
     command = add(_stream, data)
     command.add_argument("name", choices=STREAMS)

@@ -7,6 +7,7 @@ zone, which moves the hours around a change to summer time. Nothing here depends
 from __future__ import annotations
 
 import datetime
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +68,14 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(count))
 
 
+def falls_on(ts: Column, days: Collection[datetime.date]) -> Column:
+    """Whether `ts` lies on one of `days`. Their span is stated too, because only that reaches a Parquet scan."""
+    if not days:
+        return F.lit(False)
+    end = datetime.datetime.combine(max(days), datetime.time.max)
+    return ts.between(timestamp(min(days)), timestamp(end)) & ts.cast("date").isin(list(days))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from `start` to `end`, rounded down, also when negative."""
     return F.floor((end - start).cast("decimal(19,6)")).cast("bigint")

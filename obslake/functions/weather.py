@@ -59,6 +59,11 @@ def compass_point(code: Column) -> Column:
     return F.try_element_at(points, code)
 
 
+def wind_bearing(code: Column) -> Column:
+    """The direction of a wind code in degrees clockwise from north; null for calm and for unknown codes."""
+    return F.when(code.isin(*COMPASS_POINTS), F.pmod(code - 1, F.lit(8)) * 45)
+
+
 def is_wet(amount: Column) -> Column:
     """Whether any rain fell. An unknown amount counts as dry."""
     return F.coalesce(amount > 0, F.lit(False))

@@ -58,6 +58,11 @@ def newest_entries(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, READING_KEY, ENTRY_VERSION)
 
 
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The newest version of each station's latest reading. Older readings never reach the shuffle."""
+    return latest_per_key(entries, ["station_id"], ["observation_ts", *ENTRY_VERSION])
+
+
 def curated_observations(raw: DataFrame, keep_null_entries: bool = False) -> DataFrame:
     """The newest typed entry of each station and time in a raw log. The missing marker stays."""
     return newest_entries(observation_entries(raw, keep_null_entries))

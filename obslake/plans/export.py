@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import format_iso_time, parse_iso_time
-from obslake.plans.models import FACT_LATEST, derive_model, raw_logs_in
+from obslake.plans.curated import latest_entries
+from obslake.plans.delivery import enriched_facts, hourly_facts
+from obslake.plans.models import DIM_STATION, derive_model, raw_logs_in
+from obslake.plans.unpack import observation_entries
+from obslake.session import materialize
 from obslake.sources.warehouse import TableSpec, Warehouse
 
 FEATURE_EXPORT = TableSpec("latest_features", "export", file_format="text")
@@ -64,5 +68,7 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every station's current conditions as a map feature; return the files as read back."""
-    latest = derive_model(FACT_LATEST, raw_logs_in(spark, data_dir))
+    raw = raw_logs_in(spark, data_dir)
+    hourly = hourly_facts(latest_entries(observation_entries(raw("observations"))))
+    latest = enriched_facts(hourly, materialize(derive_model(DIM_STATION, raw)))
     return read_features(spark, export_features(Warehouse.scratch(spark), latest))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,24 @@ from obslake.operators.merge import label_changes, merge_rows
 from obslake.plans.curated import READING_KEY, STG_OBSERVATIONS, curated_observations, curated_stations, newest_entries
 from obslake.plans.delivery import STATION_ATTRIBUTES, daily_facts, hourly_facts
 from obslake.plans.models import FACT_DAILY, FACT_HOURLY, ONE_ROW_PER_STATION
-from obslake.plans.typed_logs import current_readings, last_listings, newest_readings, with_observation_date
+from obslake.plans.typed_logs import (
+    current_readings,
+    last_listings,
+    newest_readings,
+    observed_on,
+    with_observation_date,
+)
 from obslake.plans.unpack import observation_entries
 from obslake.session import cached, materialize
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG, STATIONS_RAW
 from obslake.sources.warehouse import Table, TableSpec, Warehouse, days_of
 
 MERGED_DIMENSION = TableSpec("dim_station_merged", "delivery")
+
+# The dates on which the typed history and the raw log overlap, and where the history's last increment begins.
+FIRST_BACKFILL_DAY, LAST_BACKFILL_DAY = datetime.date(2024, 3, 23), datetime.date(2024, 3, 24)
+INCREMENT_START = datetime.datetime(2024, 3, 22)
+
 _LISTING_VERSION = ("valid_from_dt", "ingested_at")
 _STATION_DAY = ["dt", "station_id"]
 
@@ -86,17 +98,30 @@ def refresh_daily(
     return touched
 
 
-def backfill_hourly(warehouse: Warehouse, raw: DataFrame, first: datetime.date, last: datetime.date) -> None:
-    """Replace the hourly facts from `first` through `last` by what the raw documents say of those dates.
+def refresh_daily_since(warehouse: Warehouse, log: DataFrame, since: datetime.date) -> DataFrame:
+    """`refresh_daily` for what a reading log has received from the date or time `since` on."""
+    return refresh_daily(warehouse, log.where(F.col("ingested_at") >= timestamp(since)), partial(observed_on, log))
 
-    Rows that the documents lack disappear. The whole log is read, because a catch-up document may
-    correct any earlier date, but other dates' entries are dropped before the shuffle.
-    """
+
+def days_from(first: datetime.date, last: datetime.date) -> list[datetime.date]:
+    """The dates from `first` through `last`."""
     if first > last:
         raise ValueError(f"The first date, {first}, is after the last, {last}")
-    days = [first + datetime.timedelta(days=offset) for offset in range((last - first).days + 1)]
-    entries = observation_entries(raw).where(F.col("dt").between(first, last))
-    warehouse.table(FACT_HOURLY).replace_days(hourly_facts(newest_entries(entries)), days)
+    return [first + datetime.timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def hourly_facts_between(raw: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """What the raw documents say of the dates from `first` through `last`.
+
+    The whole log is read, because a catch-up document may correct any earlier date, but other dates'
+    entries are dropped before the shuffle.
+    """
+    return hourly_facts(newest_entries(observation_entries(raw).where(F.col("dt").between(first, last))))
+
+
+def backfill_hourly(warehouse: Warehouse, raw: DataFrame, first: datetime.date, last: datetime.date) -> None:
+    """Replace the hourly facts from `first` through `last` from the raw log. Rows that it lacks disappear."""
+    warehouse.table(FACT_HOURLY).replace_days(hourly_facts_between(raw, first, last), days_from(first, last))
 
 
 def merge_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +138,12 @@ def merge_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_stations(warehouse, curated_stations(STATIONS_RAW.read(spark, data_dir)))
 
 
-def refresh_touched_days(
-    spark: SparkSession, data_dir: str, since: datetime.datetime = datetime.datetime(2024, 3, 22)
-) -> DataFrame:
+def refresh_touched_days(spark: SparkSession, data_dir: str, since: datetime.datetime = INCREMENT_START) -> DataFrame:
     """Publish the daily table as of `since`, apply all later deliveries, and mark the `refreshed` rows."""
-    warehouse, log = Warehouse.scratch(spark), with_observation_date(READING_LOG.read(spark, data_dir))
-    table, is_new = warehouse.table(FACT_DAILY), F.col("ingested_at") >= timestamp(since)
-    table.replace(daily_facts(current_readings(log.where(~is_new))))
-    touched = refresh_daily(warehouse, log.where(is_new), lambda days: log.where(F.col("dt").isin(list(days))))
+    warehouse, log = Warehouse.scratch(spark), READING_LOG.read(spark, data_dir)
+    table = warehouse.table(FACT_DAILY)
+    table.replace(daily_facts(current_readings(log.where(F.col("ingested_at") < timestamp(since)))))
+    touched = refresh_daily_since(warehouse, log, since)
     marked = table.read().join(touched.withColumn("refreshed", F.lit(True)), _STATION_DAY, "left")
     return marked.fillna({"refreshed": False})
 
@@ -128,8 +151,8 @@ def refresh_touched_days(
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
-    first: datetime.date = datetime.date(2024, 3, 23),
-    last: datetime.date = datetime.date(2024, 3, 24),
+    first: datetime.date = FIRST_BACKFILL_DAY,
+    last: datetime.date = LAST_BACKFILL_DAY,
 ) -> DataFrame:
     """Start the hourly facts from the typed history, then backfill a range of dates from the raw log."""
     warehouse = Warehouse.scratch(spark)

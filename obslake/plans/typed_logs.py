@@ -6,10 +6,13 @@ a station's readings together, so neither a very busy station nor a much repeate
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.functions.clock import hour_date, hour_number, hour_start
+from obslake.functions.clock import falls_on, hour_date, hour_number, hour_start
 from obslake.functions.geo import is_on_globe
 from obslake.functions.weather import MEASURES, measured
 from obslake.operators.latest import latest_per_key
@@ -24,6 +27,11 @@ def with_observation_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("dt", F.col("observation_ts").cast("date"))
 
 
+def observed_on(log: DataFrame, days: Collection[datetime.date]) -> DataFrame:
+    """The deliveries of some observation dates, with `dt`. The scan skips files that hold none of them."""
+    return with_observation_date(log.where(falls_on(F.col("observation_ts"), days)))
+
+
 def last_deliveries(log: DataFrame) -> DataFrame:
     """The last delivery of each station and time, unchanged.
 

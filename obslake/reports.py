@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.audits import deliveries, documents, keys, positions, sensors
+from obslake.audits import deliveries, documents, freshness, keys, positions, previews, sensors
 from obslake.learning import faults, prediction, profiles
 from obslake.plans import history
 from obslake.series import climate, hourly
@@ -17,12 +17,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
     for report in (
         documents.ingest_metrics,
-        documents.ingest_preview,
         documents.fetch_hour_coverage,
         documents.observation_faults,
         documents.payload_field_census,
         documents.entry_reconciliation,
         documents.station_feature_lineage,
+        previews.ingest_preview,
+        previews.backfill_preview,
+        freshness.current_conditions_freshness,
         keys.not_null_audit,
         keys.unique_key_audit,
         keys.station_reference_audit,
@@ -34,6 +36,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         deliveries.station_outages,
         sensors.implausible_readings,
         sensors.stuck_sensor_runs,
+        sensors.sensor_inventory,
         history.station_history,
         history.enrich_as_of,
         history.replay_latest_by_day,
@@ -43,6 +46,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         hourly.rain_depth_maxima,
         hourly.temperature_anomalies,
         climate.wind_rose,
+        climate.daily_wind_vector,
+        climate.degree_days,
         climate.monthly_climate_rollup,
         climate.daily_extremes,
         climate.clipped_station_statistics,

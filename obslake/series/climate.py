@@ -1,4 +1,4 @@
-"""Climate summaries: wind roses, monthly figures, daily records and robust statistics."""
+"""Climate summaries: wind, monthly figures, degree days, daily records and robust statistics."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obslake.functions.weather import WIND_CODE, compass_point
+from obslake.functions.weather import WIND_CODE, compass_point, plausible, wind_bearing
 from obslake.operators.clipping import sigma_clip
 from obslake.operators.latest import top_per_key
 from obslake.plans.typed_logs import last_listings, read_current_readings, read_station_hours
 from obslake.sources.inputs import STATION_LOG
 
+# A daily mean of fewer hours than this is biased by the time of day.
+MIN_HOURS_PER_DAY = 20
+
 
 def wind_by_direction(readings: DataFrame) -> DataFrame:
     """Per station and compass point: readings, their share, wind speeds, and whether it prevails."""
@@ -38,6 +41,28 @@ def wind_by_direction(readings: DataFrame) -> DataFrame:
     )
 
 
+def mean_wind_vectors(station_hours: DataFrame) -> DataFrame:
+    """Per station and date, the mean of the hourly wind vectors: its speed and the `bearing` it blows from.
+
+    `steadiness` is that speed over the plain mean speed: 1 if the wind never turned, and 0, with a
+    null bearing, if the hours cancel out. Calm hours and those with an unusable speed or code are left out.
+    """
+    speed, angle = plausible("intensidade_vento"), F.radians(wind_bearing(F.col(WIND_CODE)))
+    # Rounding removes the noise of the sines, so that opposite winds cancel and north is 0 and not 360.
+    east, north = (F.round(F.avg(speed * part(angle)), 12) for part in (F.sin, F.cos))
+    vector_speed = F.hypot(east, north)
+    return (
+        station_hours.where((speed > 0) & angle.isNotNull())
+        .groupBy("station_id", "dt")
+        .agg(
+            F.count("*").alias("n_hours"),
+            vector_speed.alias("vector_speed"),
+            F.when(vector_speed > 0, F.pmod(F.degrees(F.atan2(east, north)), F.lit(360))).alias("bearing"),
+            (vector_speed / F.avg(speed)).alias("steadiness"),
+        )
+    )
+
+
 def station_days(station_hours: DataFrame) -> DataFrame:
     """Temperature and rain per station and date, in which every hour weighs the same."""
     return station_hours.groupBy("station_id", "dt").agg(
@@ -50,6 +75,28 @@ def station_days(station_hours: DataFrame) -> DataFrame:
     )
 
 
+def full_day_means(station_hours: DataFrame) -> DataFrame:
+    """The `temp_avg` of each station and date that has at least `MIN_HOURS_PER_DAY` temperatures."""
+    days = station_days(station_hours).where(F.col("temp_hours") >= MIN_HOURS_PER_DAY)
+    return days.select("station_id", "dt", "temp_avg")
+
+
+def degree_day_sums(station_hours: DataFrame, comfort: float = 18.0, growth: float = 10.0) -> DataFrame:
+    """Per station and month, by how many degrees its `n_days` full days fell short of or exceeded a base.
+
+    `heating` adds up the daily means below `comfort`, `cooling` those above it, and `growing` those
+    above `growth`. Impossible temperatures count as missing.
+    """
+    mean = F.col("temp_avg")
+    gaps = {"heating": comfort - mean, "cooling": mean - comfort, "growing": mean - growth}
+    sums = (F.sum(F.greatest(gap, F.lit(0.0))).alias(name) for name, gap in gaps.items())
+    return (
+        full_day_means(station_hours.withColumn("temperatura", plausible("temperatura")))
+        .groupBy("station_id", F.trunc("dt", "month").alias("month_start"))
+        .agg(F.count("*").alias("n_days"), *sums)
+    )
+
+
 def monthly_figures(days: DataFrame) -> DataFrame:
     """`station_days` rolled up at the levels `station_month`, `month` and `all`."""
     level = F.get(F.array(F.lit("station_month"), F.lit("month"), F.lit("all")), F.bit_count(F.grouping_id()))
@@ -100,6 +147,16 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind_by_direction(read_current_readings(spark, data_dir))
 
 
+def daily_wind_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily wind direction and steadiness, which an average of direction codes cannot give."""
+    return mean_wind_vectors(read_station_hours(spark, data_dir))
+
+
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly heating, cooling and growing degree days, for energy and crop planning."""
+    return degree_day_sums(read_station_hours(spark, data_dir))
+
+
 def monthly_climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly climate figures per station, with network totals per month and overall."""
     return monthly_figures(station_days(read_station_hours(spark, data_dir)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -116,6 +117,12 @@ class Table:
         if batch is None or self._note(self.version())["batches"].get(batch.stream, -1) < batch.number:
             self._publish(self._grouped(rows), keep=lambda folder: True, batch=batch)
 
+    def consolidate(self) -> None:
+        """Rewrite the days that appends have scattered over several folders, which merges their small files."""
+        counts = Counter(folder.rpartition("/dt=")[2] for folder in self.folders())
+        if days := [datetime.date.fromisoformat(day) for day, n_folders in counts.items() if n_folders > 1]:
+            self.replace_days(self.read(days), days)
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives few files per day, and unlike repartitioning it splits a large day.
         return rows.hint("rebalance", "dt") if self.spec.by_day else rows

@@ -13,17 +13,15 @@ from obslake.functions.weather import plausible
 from obslake.operators.latest import top_per_key
 from obslake.operators.sequences import best_split
 from obslake.plans.typed_logs import read_station_hours, read_station_positions
-from obslake.series.climate import station_days
+from obslake.series.climate import full_day_means
 from obslake.session import materialize
 from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, find_neighbourhoods
 
-MIN_HOURS_PER_DAY = 20
-
 
 def likeliest_shifts(station_hours: DataFrame, positions: DataFrame, min_days: int = 10) -> DataFrame:
     """Per station with `min_days` comparable days, the date and size of its best single step against its neighbours."""
     neighbourhoods = find_neighbourhoods(as_points(positions), NEARBY_KM)
-    compared = _with_neighbour_mean(materialize(_full_days(station_hours)), neighbourhoods, F.col("temp_avg"))
+    compared = _with_neighbour_mean(materialize(full_day_means(station_hours)), neighbourhoods, F.col("temp_avg"))
     differences = compared.where(F.col("n_neighbours") > 0).withColumn(
         "difference", F.col("temp_avg") - F.col("neighbour_mean")
     )
@@ -53,7 +51,7 @@ def homogenise(
     from them; all others are returned unadjusted.
     """
     neighbourhoods = find_neighbourhoods(as_points(positions), NEARBY_KM)
-    days = materialize(_full_days(station_hours.withColumn("temperatura", plausible("temperatura"))))
+    days = materialize(full_day_means(station_hours.withColumn("temperatura", plausible("temperatura"))))
     series = _without_station_offsets(days, neighbourhoods).withColumns({"segment": F.lit(0), "adjustment": F.lit(0.0)})
     while True:
         series = materialize(_level_segments(materialize(series), neighbourhoods))
@@ -88,11 +86,6 @@ def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
     return homogenise(read_station_hours(spark, data_dir), read_station_positions(spark, data_dir))
 
 
-def _full_days(station_hours: DataFrame) -> DataFrame:
-    days = station_days(station_hours).where(F.col("temp_hours") >= MIN_HOURS_PER_DAY)
-    return days.select("station_id", "dt", "temp_avg")
-
-
 def _with_neighbour_mean(days: DataFrame, neighbourhoods: Neighbourhoods, value: Column) -> DataFrame:
     """Add the number of other nearby stations that have the same date, and their mean `value`."""
     sums = neighbourhoods.combine(days, ["dt"], {"n": F.lit(1), "total": value})

@@ -3,7 +3,7 @@
 import datetime
 import os
 
-from obslake.audits.documents import pending_changes
+from obslake.audits.previews import pending_changes
 from obslake.plans.curated import curated_observations
 from obslake.plans.ingest import DESTINATIONS, QUARANTINE, ingest
 from obslake.plans.publish import ingest_then_rebuild

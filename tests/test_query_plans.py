@@ -7,9 +7,11 @@ import pytest
 from obslake.audits import deliveries, documents, keys, positions, sensors
 from obslake.operators.lookup import left_lookup
 from obslake.plans import history, publish
+from obslake.plans.typed_logs import observed_on
 from obslake.series import climate, hourly
 from obslake.sources.inputs import READING_LOG, STATION_LOG
 from obslake.spatial import fields, layout
+from tests.rows import on
 
 
 @pytest.fixture
@@ -74,3 +76,8 @@ def test_facts_are_shuffled_only_if_the_dimension_is_too_large_to_broadcast(spar
     assert "Exchange hashpartitioning" not in plan(left_lookup(facts, names, "station_id"))
     text = plan(left_lookup(facts, names, "station_id", max_broadcast_bytes=100))
     assert "SortMergeJoin" in text and re.search(r"BroadcastExchange.*\n.*Filter.*station_id#\d+L IN", text)
+
+
+def test_the_dates_of_a_refresh_reach_the_scan(spark, small_data, plan):
+    text = plan(observed_on(READING_LOG.read(spark, small_data), [on(20), on(22)]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observation_ts,2024-03-20.*LessThan.*2024-03-22T23", text)

@@ -67,6 +67,18 @@ def test_a_repeated_batch_is_appended_once(warehouse, days):
     assert values(table.read()) == [0, 2, 3, 4]
 
 
+def test_consolidating_rewrites_only_scattered_days_and_remembers_batches(warehouse, days):
+    table = warehouse.table(DAILY)
+    table.append(days((1, 1), (2, 2)), Batch("a", 0))
+    table.append(days((2, 3)), Batch("a", 1))
+    whole_day, first_part, second_part = table.folders()
+    table.consolidate()
+    table.append(days((2, 3)), Batch("a", 1))
+    assert values(table.read()) == [1, 2, 3]
+    assert len(table.folders()) == 2 and whole_day in table.folders()
+    assert table.unused_folders() == [first_part, str(Path(second_part).parent)]
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_sql_sees_the_current_rows_under_layer_and_name(spark, tmp_path, days, by_day):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), in_catalog=True)
