@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from obslake.operators.checks import DataQualityError
 from obslake.plans.compaction import compact
 from obslake.plans.curated import CurationRules
+from obslake.plans.cycle import run_full_cycle, run_incremental_cycle
 from obslake.plans.export import export_features
 from obslake.plans.incremental import backfill_hourly, merge_observations, refresh_daily_since
 from obslake.plans.ingest import DESTINATIONS, FEEDS, adopt_raw_logs, ingest, stored_raw_logs
 from obslake.plans.models import FACT_LATEST, MODEL_NAMES, MODELS, RawLogs, raw_logs_in, select_models
-from obslake.plans.publish import run_hourly_cycle
 from obslake.plans.rebuild import check_models, rebuild
 from obslake.reports import REPORTS
 from obslake.session import build_session
@@ -34,6 +34,7 @@ CHECK_FAILED = 3
 # Each stream's starter and the input table that it follows.
 STREAMS = {
     "ingest": (documents.start_ingest, FEED_RESPONSES),
+    "cycle": (documents.start_cycles, FEED_RESPONSES),
     "unpack": (documents.start_unpacking, OBSERVATIONS_RAW),
     "curate": (documents.start_curating, OBSERVATIONS_RAW),
     "dimension": (documents.start_station_dimension, STATIONS_RAW),
@@ -81,8 +82,9 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ingest landed responses, then rebuild and test all models."""
-    run_hourly_cycle(warehouse, _responses(warehouse, args), _rules(args))
+    """Ingest landed responses, then bring all models up to date and test them."""
+    run_cycle = run_incremental_cycle if args.incremental else run_full_cycle
+    run_cycle(warehouse, _responses(warehouse, args), _rules(args))
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -177,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--with-upstream", action="store_true", help="first build what the selected models read")
     command.add_argument("--run-id", help="give the same id again to resume a rebuild that was stopped")
     add(_check, models)
-    add(_cycle, landed, rules)
+    command = add(_cycle, landed, rules)
+    command.add_argument("--incremental", action="store_true", help="rewrite only the dates that the responses affect")
     add(_merge, raw).add_argument("--since", help="the first ingest date to merge", **date)
     add(_refresh, data).add_argument("--since", help="the first ingest date to apply", **date)
     command = add(_backfill, raw)

@@ -40,6 +40,11 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def straight_km(a: Column, b: Column) -> Column:
+    """The length of the straight line between two `point`s."""
+    return _length(a[axis] - b[axis] for axis in AXES)
+
+
 def chord_km(distance_km: float) -> float:
     """The length of the straight line between two points that are `distance_km` apart on the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

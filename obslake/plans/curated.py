@@ -11,14 +11,7 @@ from obslake.functions.json_values import ARRAY, document_fault
 from obslake.functions.weather import MEASURES
 from obslake.operators.checks import DataQualityError
 from obslake.operators.latest import latest_per_key
-from obslake.plans.unpack import (
-    is_entry,
-    list_faults,
-    observation_entries,
-    station_elements,
-    unpack_log,
-    with_curated_columns,
-)
+from obslake.plans.unpack import is_entry, list_faults, station_elements, unpack_log, with_curated_columns
 from obslake.session import cached
 from obslake.sources.warehouse import Table, TableSpec, Warehouse
 
@@ -63,9 +56,15 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["station_id"], ["observation_ts", *ENTRY_VERSION])
 
 
+def curate_unpacked(unpacked: DataFrame, rules: CurationRules) -> DataFrame:
+    """The curated rows of documents that `unpack_log` has unpacked."""
+    entries = unpacked.where(is_entry(rules.keep_null_entries, rules.keep_bad_station_keys))
+    return with_curated_columns(newest_entries(entries))
+
+
 def curated_observations(raw: DataFrame, keep_null_entries: bool = False) -> DataFrame:
     """The newest typed entry of each station and time in a raw log. The missing marker stays."""
-    return newest_entries(observation_entries(raw, keep_null_entries))
+    return curate_unpacked(unpack_log(raw), CurationRules(keep_null_entries=keep_null_entries))
 
 
 def newest_list_per_day(raw: DataFrame) -> DataFrame:
@@ -100,8 +99,7 @@ def publish_observations(warehouse: Warehouse, raw: DataFrame, rules: CurationRu
     """Replace the curated observations and their quarantine, parsing every document once."""
     with cached(unpack_log(raw, rules.accept_offsets)) as unpacked:
         quarantine(warehouse.table(OBSERVATION_FAULTS), list_faults(unpacked), rules.strict)
-        entries = unpacked.where(is_entry(rules.keep_null_entries, rules.keep_bad_station_keys))
-        warehouse.table(STG_OBSERVATIONS).replace(with_curated_columns(newest_entries(entries)))
+        warehouse.table(STG_OBSERVATIONS).replace(curate_unpacked(unpacked, rules))
 
 
 def publish_stations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:

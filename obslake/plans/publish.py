@@ -6,8 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.plans.curated import DEFAULT_RULES, STG_OBSERVATIONS, STG_STATIONS, CurationRules, curated_observations
-from obslake.plans.ingest import adopt_raw_logs, ingest, stored_raw_logs
+from obslake.plans.curated import STG_OBSERVATIONS, STG_STATIONS, CurationRules, curated_observations
 from obslake.plans.models import (
     DIM_STATION,
     FACT_DAILY,
@@ -19,21 +18,13 @@ from obslake.plans.models import (
     raw_logs_in,
     select_models,
 )
-from obslake.plans.rebuild import Outcome, RebuildBlocked, rebuild, rebuild_report
-from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW
+from obslake.plans.rebuild import RebuildBlocked, rebuild, rebuild_report
+from obslake.sources.inputs import OBSERVATIONS_RAW
 from obslake.sources.warehouse import TableSpec, Warehouse
 
 _log = logging.getLogger(__name__)
 
 
-def run_hourly_cycle(
-    warehouse: Warehouse, responses: DataFrame, rules: CurationRules = DEFAULT_RULES
-) -> list[Outcome]:
-    """Ingest landed responses and, only once that has succeeded, rebuild all models from the whole history."""
-    ingest(warehouse, responses)
-    return rebuild(warehouse, stored_raw_logs(warehouse), rules=rules)
-
-
 def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest typed version of each station and time, quarantining what is unusable."""
     return _publish(spark, data_dir, STG_OBSERVATIONS)
@@ -81,14 +72,6 @@ def rebuild_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("model", "layer", "row_count", "n_stations", "null_cells", "checks_run", "checks_failed")
 
 
-def ingest_then_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly cycle on top of the existing raw history; return the current conditions."""
-    warehouse = Warehouse.scratch(spark)
-    adopt_raw_logs(warehouse, raw_logs_in(spark, data_dir))
-    run_hourly_cycle(warehouse, FEED_RESPONSES.read(spark, data_dir))
-    return warehouse.table(FACT_LATEST).read()
-
-
 def rebuild_blocked_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild while letting invalid station keys through; report how far the checks allowed it to go."""
     warehouse = Warehouse.scratch(spark)

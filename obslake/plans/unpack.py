@@ -145,9 +145,9 @@ def unpack_log(raw: DataFrame, accept_offsets: bool = False) -> DataFrame:
     return unpack_observations(spread(raw.select("ingested_at", "payload")), accept_offsets)
 
 
-def observation_entries(raw: DataFrame, keep_null_entries: bool = False) -> DataFrame:
+def observation_entries(raw: DataFrame) -> DataFrame:
     """Every entry of a raw observation log or stream as a typed row: all versions, repeats included."""
-    return with_curated_columns(unpack_log(raw).where(is_entry(keep_null_entries)))
+    return with_curated_columns(unpack_log(raw).where(is_entry()))
 
 
 def station_elements(documents: DataFrame) -> DataFrame:

@@ -107,10 +107,11 @@ class Table:
         """
         self._publish(rows if grouped_by_day else self._grouped(rows), keep=lambda folder: False)
 
-    def replace_days(self, rows: DataFrame, days: Collection[datetime.date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[datetime.date], *, grouped_by_day: bool = False) -> None:
         """Make `rows`, which must all belong to `days`, the content of those days. Others stay unwritten."""
         is_replaced = self._holds_any(days)
-        self._publish(self._grouped(rows), keep=lambda folder: not is_replaced(folder), expect=is_replaced)
+        grouped = rows if grouped_by_day else self._grouped(rows)
+        self._publish(grouped, keep=lambda folder: not is_replaced(folder), expect=is_replaced)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` to the table, unless they are those of a `batch` that it has already taken."""

@@ -49,6 +49,7 @@ def nearest_neighbours(positions: DataFrame, count: int = 5) -> DataFrame:
     candidates = (
         searches.join(others, ["level", "cube"])
         .where(F.col("station_id") != F.col("neighbour_id"))
+        .where(geo.straight_km(point, F.col("other")) <= F.col("reach"))
         .select("station_id", "neighbour_id", geo.great_circle_km(point, F.col("other")).alias("distance_km"))
     )
     order = [F.round("distance_km", _MILLIMETRE_DIGITS), F.col("neighbour_id")]

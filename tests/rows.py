@@ -71,6 +71,11 @@ def station_list(ingested_at: datetime.datetime, payload: Any, dt: datetime.date
     return ingested_at, dt or ingested_at.date(), _as_text(payload)
 
 
+def response(fetch_id: int, fetched_at: datetime.datetime, document: dict | list) -> tuple:
+    """A successful download from the feed whose shape the document has."""
+    return fetch_id, "stations" if isinstance(document, list) else "observations", fetched_at, 200, _as_text(document)
+
+
 def feature(station: Any, name: Any = "Somewhere", coordinates: Any = (-9.0, 38.0)) -> dict[str, Any]:
     """An element of a station list."""
     return {"properties": {"idEstacao": station, "localEstacao": name}, "geometry": {"coordinates": coordinates}}

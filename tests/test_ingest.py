@@ -1,4 +1,4 @@
-"""Ingesting responses: routing, retries, landed files, the dry run and the whole hourly cycle."""
+"""Ingesting responses: routing, retries, landed files and the dry run."""
 
 import datetime
 import os
@@ -6,11 +6,9 @@ import os
 from obslake.audits.previews import pending_changes
 from obslake.plans.curated import curated_observations
 from obslake.plans.ingest import DESTINATIONS, QUARANTINE, ingest
-from obslake.plans.publish import ingest_then_rebuild
-from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, STATIONS_RAW, read_landed_files
-from obslake.sql_statements import statement
-from tests.compare import assert_same, rows_of, run_sql
-from tests.rows import at, frame, observation_document, on, write_inputs
+from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, read_landed_files
+from tests.compare import rows_of
+from tests.rows import at, frame, observation_document, on
 from tests.stops import stopped_while_writing
 
 # The refused bodies are made up for the tests.
@@ -61,16 +59,3 @@ def test_a_dry_run_tells_what_each_reading_would_change(spark):
     changes = pending_changes(frame(spark, FEED_RESPONSES.schema, responses), curated)
     expected = {"confirmed": 1, "new": 1, "revised": 2, "stale": 1}
     assert rows_of(changes) == [(on(1), effect, count, count) for effect, count in expected.items()]
-
-
-def test_the_hourly_cycle_equals_a_rebuild_from_the_extended_logs(spark, odd_data, tmp_path):
-    def extended(log, accepted):
-        columns = ", ".join(log.read(spark, odd_data).columns)
-        return rows_of(run_sql(f"FROM {log.name} UNION ALL SELECT {columns} FROM ({statement(accepted)})", odd_data))
-
-    extended_data = write_inputs(
-        tmp_path,
-        observations_raw=extended(OBSERVATIONS_RAW, "accepted_observation_documents"),
-        stations_raw=extended(STATIONS_RAW, "accepted_station_lists"),
-    )
-    assert_same(ingest_then_rebuild(spark, odd_data), run_sql(statement("latest_facts"), extended_data))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from obslake.session import materialize, shared_folder
+from obslake.session import SQL_DEFAULTS, materialize, shared_folder
 from obslake.sources.folder import Folder
 from obslake.sources.warehouse import Batch, TableSpec, Warehouse
 from tests.compare import rows_of
@@ -103,3 +103,8 @@ def test_a_note_is_never_replaced(spark, tmp_path):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_recommended_settings_apply_only_where_nothing_else_is_set(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != SQL_DEFAULTS["spark.sql.session.timeZone"]
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
