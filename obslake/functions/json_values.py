@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 OBJECT, ARRAY = "{", "["
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# The JSON type behind each SQL type that parsing gives, by the first three letters of its name.
+_JSON_TYPES = {
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse `text` as the first element of an array whose second element is the text's hash.
@@ -46,12 +58,8 @@ def document_fault(text: Column, shape: Column | str, readable: Column | None =
 
 def json_type(value: Column) -> Column:
     """The JSON type of a VARIANT: number, string, boolean, null, object or array."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "object", "array"), kind)
-        .when(F.is_variant_null(value), "null")
-        .when(value.isNotNull(), "number")
-    )
+    types = F.create_map(*(F.lit(item) for pair in _JSON_TYPES.items() for item in pair))
+    return F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_number(container: Column, path: str) -> Column:

@@ -21,7 +21,15 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On one machine the data is small, and Spark's usual task sizes would leave most cores idle.
+_LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 _STARTUP_SETTINGS = {
+    # A cycle has more distinct stages than the usual cache holds, and would compile them all again every hour.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,7 +42,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     The jobs give the same results on any other session.
     """
     spark = SparkSession.builder.appName("obslake").config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if _is_local(spark):
+        defaults |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -48,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="obslake-"))
     return folder or context.getCheckpointDir()
@@ -80,3 +91,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -67,6 +67,12 @@ def test_numbers_may_be_quoted_but_must_be_written_as_json_writes_them(check):
     check(number, "string", {"12.30": 12.3, '"-1e2"': -100.0, "1" + "0" * 40: 1e40} | dict.fromkeys(refused))
 
 
+def test_every_json_value_has_its_type(check):
+    cases = {'"1"': "string", "false": "boolean", "null": "null", "{}": "object", '[1, "a"]': "array", None: None}
+    spellings = ["1", "1.5", "1e3", "9" * 20, "9" * 50]
+    check(lambda text: json_values.json_type(F.parse_json(text)), "string", cases | dict.fromkeys(spellings, "number"))
+
+
 def test_only_scalars_are_read_as_text(check):
     cases = {'" a "': " a ", '"{}"': "{}", "12": "12", "true": "true", "null": None, "{}": None, "[1]": None}
     check(lambda text: json_values.json_text(F.parse_json(text), "$"), "string", cases)
