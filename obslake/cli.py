@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import datetime
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -43,6 +44,12 @@ STREAMS = {
     "silences": (readings.start_silence_alerts, READING_LOG),
     "final": (readings.start_final_readings, READING_LOG),
 }
+# The dates that some reports take.
+_REPORT_DATES = {
+    "score_from": "for predictions: train on what came before this date and score the rest",
+    "first": "for the backfill preview: its first date",
+    "last": "for the backfill preview: its last date",
+}
 
 _log = logging.getLogger("obslake")
 
@@ -129,7 +136,10 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish audits or analyses of a data folder, each as a table of its name."""
     for name in args.names:
-        warehouse.table(TableSpec(name, args.layer)).replace(REPORTS[name](warehouse.spark, args.data))
+        report = REPORTS[name]
+        taken = _REPORT_DATES.keys() & inspect.signature(report).parameters.keys()
+        dates = {option: getattr(args, option) for option in taken if getattr(args, option)}
+        warehouse.table(TableSpec(name, args.layer)).replace(report(warehouse.spark, args.data, **dates))
 
 
 def _responses(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -195,4 +205,6 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_report, data)
     command.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command.add_argument("--layer", help="the layer to publish in; analytics by default")
+    for option, purpose in _REPORT_DATES.items():
+        command.add_argument(f"--{option.replace('_', '-')}", help=purpose, **date | {"required": False})
     return parser

@@ -1,7 +1,7 @@
 """K-means that reliably finds a near-best clustering in a few passes over the data.
 
 One run from a random start often ends in a poor local optimum, and many runs over all points are
-slow. So the points are first summed into a grid with a fixed number of cells. The many starts are
+slow. So the points are first summed into a grid with a bounded number of cells. The many starts are
 tried on that summary, and only the best is then refined on the points themselves.
 """
 
@@ -57,7 +57,7 @@ def _finest_width(rows: DataFrame, axes: Sequence[Column], max_cells: int) -> fl
     sizes = (
         rows.withColumn("_width", F.explode(F.lit(list(_CELL_WIDTHS))))
         .groupBy("_width")
-        .agg(F.count_distinct(F.xxhash64(_cell(axes, F.col("_width")))).alias("n_cells"))
+        .agg(F.approx_count_distinct(F.xxhash64(_cell(axes, F.col("_width")))).alias("n_cells"))
     )
     return sizes.where(F.col("n_cells") <= max_cells).agg(F.zeroifnull(F.min("_width"))).first()[0]
 

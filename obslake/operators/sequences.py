@@ -7,22 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obslake.functions.clock import hour_number
 from obslake.operators.latest import top_per_key
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """Add the struct `previous`: the `time` and `values` of the key's preceding row, however long ago.
 
-    `time` must be unique within a key. A key may have any number of rows: each of its days is
-    ordered on its own, and only the first and last row of every day meet in one task.
+    `time` must be unique within a key. A key may have any number of rows: each of its hours is
+    ordered on its own, and only the first and last row of every hour meet in one task.
     """
     item = F.struct(time, *values)
-    within_day = Window.partitionBy(*keys, F.col(time).cast("date")).orderBy(time)
-    across_days = Window.partitionBy(*keys).orderBy(time)
-    linked = rows.withColumns({"previous": F.lag(item).over(within_day), "_next": F.lead(time).over(within_day)})
+    within_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
+    across_hours = Window.partitionBy(*keys).orderBy(time)
+    linked = rows.withColumn("_hour", hour_number(F.col(time))).withColumns(
+        {"previous": F.lag(item).over(within_hour), "_next": F.lead(time).over(within_hour)}
+    )
     is_edge = F.isnull("previous") | F.isnull("_next")
-    edges = linked.where(is_edge).withColumn("previous", F.coalesce("previous", F.lag(item).over(across_days)))
-    return linked.where(~is_edge).unionByName(edges).drop("_next")
+    edges = linked.where(is_edge).withColumn("previous", F.coalesce("previous", F.lag(item).over(across_hours)))
+    return linked.where(~is_edge).unionByName(edges).drop("_hour", "_next")
 
 
 def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: str, reach: Column) -> DataFrame:

@@ -15,12 +15,13 @@ from obslake.plans.unpack import is_entry, list_faults, station_elements, unpack
 from obslake.session import cached
 from obslake.sources.warehouse import Table, TableSpec, Warehouse
 
-STG_OBSERVATIONS = TableSpec("stg_observations", "curated", by_day=True)
+READING_KEY = ("station_id", "observation_ts")
+
+STG_OBSERVATIONS = TableSpec("stg_observations", "curated", by_day=True, clustered_by=READING_KEY)
 STG_STATIONS = TableSpec("stg_stations", "curated")
 OBSERVATION_FAULTS = TableSpec("observation_faults", "quarantine")
 UNUSABLE_STATION_LISTS = TableSpec("station_lists", "quarantine")
 
-READING_KEY = ("station_id", "observation_ts")
 # The measures only break ties between documents of one instant, so that every run picks the same row.
 ENTRY_VERSION = ("ingested_at", *MEASURES)
 STATION_LIST_VERSION = ("ingested_at", "payload")

@@ -79,7 +79,7 @@ def adopt_raw_logs(warehouse: Warehouse, history: RawLogs) -> None:
         table = warehouse.table(DESTINATIONS[feed])
         if not table.exists():
             rows = history(feed).withColumn("fetch_id", F.lit(None).cast("bigint"))
-            table.append(rows.select(*_STORED_COLUMNS[feed]))
+            table.replace(rows.select(*_STORED_COLUMNS[feed]), grouped_by_day=True)
 
 
 def stored_raw_logs(warehouse: Warehouse) -> RawLogs:

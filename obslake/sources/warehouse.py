@@ -44,11 +44,16 @@ def days_of(rows: DataFrame) -> list[datetime.date]:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layer, and whether it is stored in one folder per value of `dt`."""
+    """A table's name and layer, and whether it is stored in one folder per value of `dt`.
+
+    A day that needs several files is split by ranges of the columns `clustered_by`. Aggregates on
+    those columns then shrink their rows before they shuffle, and filters on them skip files.
+    """
 
     name: str
     layer: str | None = None
     by_day: bool = False
+    clustered_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
 
@@ -103,7 +108,7 @@ class Table:
     def replace(self, rows: DataFrame, *, grouped_by_day: bool = False) -> None:
         """Make `rows` the table's whole content.
 
-        `grouped_by_day` saves a shuffle for rows that come straight from another table stored by day.
+        `grouped_by_day` saves a shuffle for rows that come straight from a log or a table stored by day.
         """
         self._publish(rows if grouped_by_day else self._grouped(rows), keep=lambda folder: False)
 
@@ -118,13 +123,15 @@ class Table:
         if batch is None or self._note(self.version())["batches"].get(batch.stream, -1) < batch.number:
             self._publish(self._grouped(rows), keep=lambda folder: True, batch=batch)
 
-    def consolidate(self) -> None:
-        """Rewrite the days that appends have scattered over several folders, which merges their small files."""
+    def consolidate(self, max_folders: int = 1) -> None:
+        """Rewrite the days that appends have scattered over more than `max_folders`, merging their small files."""
         counts = Counter(folder.rpartition("/dt=")[2] for folder in self.folders())
-        if days := [datetime.date.fromisoformat(day) for day, n_folders in counts.items() if n_folders > 1]:
+        if days := [datetime.date.fromisoformat(day) for day, count in counts.items() if count > max_folders]:
             self.replace_days(self.read(days), days)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
+        if self.spec.clustered_by:
+            return rows.repartitionByRange("dt", *self.spec.clustered_by)
         # Rebalancing gives few files per day, and unlike repartitioning it splits a large day.
         return rows.hint("rebalance", "dt") if self.spec.by_day else rows
 

@@ -17,6 +17,9 @@ from obslake.series.climate import full_day_means
 from obslake.session import materialize
 from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, find_neighbourhoods
 
+# A step is a station's own if it is this many times what its neighbours' steps could cause together.
+_ECHO_MARGIN = 3.0
+
 
 def likeliest_shifts(station_hours: DataFrame, positions: DataFrame, min_days: int = 10) -> DataFrame:
     """Per station with `min_days` comparable days, the date and size of its best single step against its neighbours."""
@@ -43,8 +46,9 @@ def homogenise(
 
     Each pass compares every station with its neighbours as adjusted so far, re-estimates the level of
     all its segments, and splits at most one of them. A step counts if it is at least `min_shift`
-    degrees and `min_t_value` standard errors, and the strongest in its neighbourhood: the weaker ones
-    around it are usually its echo, and vanish once it is removed. Passes end when none finds a step.
+    degrees and `min_t_value` standard errors. A step also echoes, weakly, in the stations around it.
+    So it must be the strongest in its neighbourhood, or too large to be the echo of all others there,
+    which lets a dense site settle in as few passes as a sparse one. Passes end when none finds a step.
 
     Returns `station_id`, `dt`, `temp_avg`, `adjustment`, `temp_homogenised`, `segment` (from 0) and
     `is_break`, true on a later segment's first day. A station needs two neighbours to be told apart
@@ -52,15 +56,18 @@ def homogenise(
     """
     neighbourhoods = find_neighbourhoods(as_points(positions), NEARBY_KM)
     days = materialize(full_day_means(station_hours.withColumn("temperatura", plausible("temperatura"))))
-    series = _without_station_offsets(days, neighbourhoods).withColumns({"segment": F.lit(0), "adjustment": F.lit(0.0)})
+    series = materialize(_without_station_offsets(days, neighbourhoods))
+    series = series.withColumns({"segment": F.lit(0), "adjustment": F.lit(0.0)})
     while True:
-        series = materialize(_level_segments(materialize(series), neighbourhoods))
-        breaks = materialize(_new_breaks(series, neighbourhoods, min_shift, min_t_value, min_segment_days))
-        if breaks.isEmpty():
+        series = materialize(_level_segments(series, neighbourhoods))
+        steps = materialize(_significant_steps(series, min_shift, min_t_value, min_segment_days))
+        if steps.isEmpty():
             break
-        after_break = F.zeroifnull((F.col("dt") >= F.col("break_dt")).cast("int"))
-        series = series.join(breaks, "station_id", "left").withColumn("segment", F.col("segment") + after_break)
-        series = series.drop("break_dt")
+        segment = F.col("segment") + F.zeroifnull((F.col("dt") >= F.col("break_dt")).cast("int"))
+        breaks = materialize(_without_echoes(steps, neighbourhoods))
+        series = series.join(breaks, "station_id", "left").withColumn("segment", segment).drop("break_dt")
+        # The new segments get their levels first, so that the next comparison no longer hears their echo.
+        series = materialize(_with_adjustment(series))
 
     previous_segment = F.lag("segment", default=0).over(Window.partitionBy("station_id").orderBy("dt"))
     return (
@@ -105,28 +112,45 @@ def _without_station_offsets(days: DataFrame, neighbourhoods: Neighbourhoods) ->
 
 
 def _level_segments(series: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Recompute each day's `difference` from the adjusted neighbours, and from that its segment's `adjustment`."""
-    station = Window.partitionBy("station_id")
+    """Recompute each day's `difference` from the adjusted neighbours, and from that its `adjustment`."""
+    compared = _with_neighbour_mean(series, neighbourhoods, F.col("value") + F.col("adjustment"))
     difference = F.when(F.col("n_neighbours") >= 2, F.col("value") - F.col("neighbour_mean"))
     return (
-        _with_neighbour_mean(series, neighbourhoods, F.col("value") + F.col("adjustment"))
-        .repartition("station_id")
-        .withColumn("difference", difference)
-        .withColumn("segment_level", F.avg("difference").over(Window.partitionBy("station_id", "segment")))
-        .withColumn("latest_level", F.max_by("segment_level", "segment").over(station))
-        .withColumn("adjustment", F.zeroifnull(F.col("latest_level") - F.col("segment_level")))
-        .select("station_id", "dt", "value", "segment", "difference", "adjustment")
+        _with_adjustment(compared.withColumn("difference", difference))
+        .withColumn("usual_neighbours", F.avg("n_neighbours").over(Window.partitionBy("station_id")))
+        .drop("n_neighbours", "neighbour_mean")
     )
 
 
-def _new_breaks(
-    series: DataFrame, neighbourhoods: Neighbourhoods, min_shift: float, min_t_value: float, min_days: int
-) -> DataFrame:
-    explained = F.col("explained")
+def _with_adjustment(series: DataFrame) -> DataFrame:
+    """Set the `adjustment` that moves each segment's mean `difference` to that of the station's latest segment."""
+    latest_level = F.max_by("level", "segment").over(Window.partitionBy("station_id"))
+    return (
+        series.repartition("station_id")
+        .withColumn("level", F.avg("difference").over(Window.partitionBy("station_id", "segment")))
+        .withColumn("adjustment", F.zeroifnull(latest_level - F.col("level")))
+        .drop("level")
+    )
+
+
+def _significant_steps(series: DataFrame, min_shift: float, min_t_value: float, min_days: int) -> DataFrame:
+    """Each station's best split of any of its segments, if it is large and clear enough."""
+    explained, size = F.col("explained"), F.abs("shift")
     is_significant = explained * (F.col("n_rows") - 2) >= min_t_value**2 * F.col("unexplained")
-    splits = best_split(series.dropna(subset=["difference"]), ["station_id", "segment"], "dt", "difference", min_days)
-    steps = splits.where(is_significant & (F.abs("shift") >= min_shift))
-    steps = materialize(top_per_key(steps, ["station_id"], [explained.desc(), F.asc("dt")], 1, "place"))
-    strongest = neighbourhoods.combine(steps, [], {"strongest": explained}, how=F.max)
-    leading = neighbourhoods.locate(steps).join(strongest, "area").where(explained == F.col("strongest"))
-    return leading.select("station_id", F.col("dt").alias("break_dt"))
+    segment = ["station_id", "usual_neighbours", "segment"]
+    splits = best_split(series.dropna(subset=["difference"]), segment, "dt", "difference", min_days)
+    steps = splits.where(is_significant & (size >= min_shift))
+    return top_per_key(steps, ["station_id"], [explained.desc(), F.asc("dt")], 1, "place")
+
+
+def _without_echoes(steps: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
+    """The `station_id` and `break_dt` of the steps that are surely a station's own. The strongest always is."""
+    explained, size = F.col("explained"), F.abs("shift")
+    around = neighbourhoods.combine(steps, [], sums={"total_size": size}, maxima={"strongest": explained})
+    echo = (F.col("total_size") - size) / F.col("usual_neighbours")
+    return (
+        neighbourhoods.locate(steps)
+        .join(around, "area")
+        .where((explained == F.col("strongest")) | (size > _ECHO_MARGIN * echo))
+        .select("station_id", F.col("dt").alias("break_dt"))
+    )

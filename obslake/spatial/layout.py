@@ -28,7 +28,9 @@ def nearest_neighbours(positions: DataFrame, count: int = 5) -> DataFrame:
     points, point, edge = as_points(positions), F.col("point"), F.pow(F.lit(2.0), "level")
 
     def in_every_level(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("level", F.explode(F.lit(list(_LEVELS)))).withColumn("cube", geo.cube_of(point, edge))
+        levels = rows.withColumn("level", F.explode(F.lit(list(_LEVELS))))
+        # Spark's size estimate ignores the explosion, so the hint keeps it from broadcasting the result.
+        return levels.withColumn("cube", geo.cube_of(point, edge)).hint("merge")
 
     # Of the stations on one spot, only the lowest ids can ever be among anyone's nearest.
     eligible = in_every_level(top_per_key(points, ["point"], [F.asc("station_id")], count + 1, "on_spot"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,11 +50,13 @@ class Neighbourhoods:
         return rows.join(self.stations, "station_id")
 
     def combine(
-        self, rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], how: Callable[[str], Column] = F.sum
+        self, rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
     ) -> DataFrame:
-        """Per `area` and `by`, the sum (or `F.max`, `F.min`) of each of `values` over the rows in that area."""
-        combined = [how(name).alias(name) for name in values]
-        per_block = rows.withColumns(dict(values)).join(self.members, "station_id").groupBy(*_BLOCK, *by).agg(*combined)
+        """Per `area` and `by`, the sum of each of `sums` and the greatest of each of `maxima` over the area's rows."""
+        maxima = maxima or {}
+        combined = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
+        in_blocks = rows.withColumns({**sums, **maxima}).join(self.members, "station_id")
+        per_block = in_blocks.groupBy(*_BLOCK, *by).agg(*combined)
         return per_block.join(self.cover, _BLOCK).groupBy("area", *by).agg(*combined)
 
     def rows_in(self, wanted: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

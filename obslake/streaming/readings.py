@@ -28,6 +28,8 @@ CLOSED_SILENCES = TableSpec("closed_silences", "alerts")
 
 SILENCE_HOURS = 3
 CORRECTION_HOURS = 24
+# Every batch reads the days it touches, so their small appends are merged from time to time.
+_MAX_FOLDERS_PER_DAY = 32
 
 
 def start_daily_summaries(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,6 +42,7 @@ def start_daily_summaries(warehouse: Warehouse, readings: DataFrame, every: str
 
     def apply(increment: DataFrame, batch: Batch) -> None:
         deliveries.append(with_observation_date(increment), batch)
+        deliveries.consolidate(_MAX_FOLDERS_PER_DAY)
         refresh_daily(warehouse, increment, deliveries.read)
 
     return start_batches(warehouse, FACT_DAILY.name, readings, apply, every)

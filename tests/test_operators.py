@@ -79,19 +79,19 @@ def test_a_conditional_key_needs_exactly_one_marked_row(spark):
     assert rows_of(Unique(("id",), where="marked").offending_keys(rows)) == [(2, 1), (3, 2)]
 
 
-@pytest.fixture
-def timeline(spark):
-    times = [at(1, 23), at(2, 0), at(2, 5), at(2, 6), at(2, 7), at(9, 1), at(10, 1), at(10, 2, 0.5)]
+def timeline(spark, times):
     return frame(spark, "id int, ts timestamp_ntz, place int", [(1, ts, place) for place, ts in enumerate(times)])
 
 
-def test_the_previous_row_is_found_across_days_of_any_size(timeline):
-    linked = with_previous(timeline, ["id"], "ts", ["place"]).select("place", F.col("previous.place").alias("before"))
-    assert rows_of(linked) == list(enumerate([None, *range(7)]))
+def test_the_previous_row_is_found_across_hours_of_any_size(spark):
+    times = [at(1, 23), *(at(2, 0, second) for second in range(4)), at(9, 1), at(10, 1), at(10, 1.5)]
+    linked = with_previous(timeline(spark, times), ["id"], "ts", ["place"])
+    assert rows_of(linked.select("ts", "previous.place")) == list(zip(times, [None, *range(7)], strict=True))
 
 
-def test_adjacent_rows_count_across_midnight_but_not_beyond_their_reach(timeline):
-    linked = with_adjacent(timeline, ["id"], "ts", "place", hours(1))
+def test_adjacent_rows_count_across_midnight_but_not_beyond_their_reach(spark):
+    times = [at(1, 23), at(2, 0), at(2, 5), at(2, 6), at(2, 7), at(9, 1), at(10, 1), at(10, 2, 0.5)]
+    linked = with_adjacent(timeline(spark, times), ["id"], "ts", "place", hours(1))
     close = [(None, 1), (0, None), (None, 3), (2, 4), (3, None)]
     assert [row[3:] for row in rows_of(linked)] == close + [(None, None)] * 3
 

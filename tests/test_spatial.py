@@ -1,7 +1,9 @@
 """The spatial jobs against brute force where stations crowd together, and the removal of planted breaks."""
 
+import itertools
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,17 @@ def test_a_constant_series_has_no_correlation_however_its_sums_are_split(spark,
     ]
     data = write_inputs(tmp_path, station_log=listings([(10.0, 45.0)] * 13), reading_log=readings)
     assert [row.correlation for row in agreement.neighbour_correlation(spark, data).collect()] == [None] * 78
+
+
+def test_all_breaks_of_a_dense_site_are_found_in_a_single_pass(spark, tmp_path):
+    chance, n_stations = random.Random(14), 80
+    planted = {station: chance.randint(6, 10) for station in range(0, n_stations, 8)}
+    readings = [
+        reading(station, at(day, hour), temperatura=chance.gauss(10, 0.5) + 3 * (day >= planted.get(station, math.inf)))
+        for station, day, hour in itertools.product(range(n_stations), range(1, 15), range(24))
+    ]
+    data = write_inputs(tmp_path, station_log=listings([(10.0, 45.0)] * n_stations), reading_log=readings)
+    with mock.patch.object(breaks, "_without_echoes", wraps=breaks._without_echoes) as passes:
+        series = breaks.homogenise_temperature_series(spark, data)
+    assert rows_of(series.where("is_break").select("station_id", F.day("dt"))) == list(planted.items())
+    assert passes.call_count == 1
