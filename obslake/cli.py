@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from obslake.operators.checks import DataQualityError
 from obslake.plans.compaction import compact
 from obslake.plans.curated import CurationRules
-from obslake.plans.cycle import run_full_cycle, run_incremental_cycle
+from obslake.plans.cycle import run_cycle
 from obslake.plans.export import export_features
 from obslake.plans.incremental import backfill_hourly, merge_observations, refresh_daily_since
 from obslake.plans.ingest import DESTINATIONS, FEEDS, adopt_raw_logs, ingest, stored_raw_logs
@@ -90,8 +90,7 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Ingest landed responses, then bring all models up to date and test them."""
-    run_cycle = run_incremental_cycle if args.incremental else run_full_cycle
-    run_cycle(warehouse, _responses(warehouse, args), _rules(args))
+    run_cycle(warehouse, _responses(warehouse, args), _rules(args), args.incremental)
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.functions.clock import timestamp
 from obslake.operators.checks import require
 from obslake.plans.curated import (
     DEFAULT_RULES,
@@ -26,7 +26,7 @@ from obslake.plans.curated import (
 )
 from obslake.plans.delivery import STATION_ATTRIBUTES, daily_facts, enriched_facts, hourly_facts, latest_facts
 from obslake.plans.incremental import upsert_days
-from obslake.plans.ingest import adopt_raw_logs, ingest, stored_raw_logs
+from obslake.plans.ingest import DESTINATIONS, adopt_raw_logs, ingest, stored_raw_logs
 from obslake.plans.models import (
     DIM_STATION,
     FACT_DAILY,
@@ -44,36 +44,46 @@ from obslake.sources.inputs import FEED_RESPONSES
 from obslake.sources.warehouse import Table, Warehouse, days_of
 
 
-def run_full_cycle(warehouse: Warehouse, responses: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:
-    """Ingest landed responses and, only once that has succeeded, rebuild all models from the whole history."""
+def run_cycle(
+    warehouse: Warehouse, responses: DataFrame, rules: CurationRules = DEFAULT_RULES, incremental: bool = False
+) -> None:
+    """Ingest landed responses and, only once that has succeeded, apply the raw logs to the models."""
     ingest(warehouse, responses)
-    rebuild(warehouse, stored_raw_logs(warehouse), rules=rules)
+    apply_raw_logs(warehouse, rules, incremental)
 
 
-def run_incremental_cycle(warehouse: Warehouse, responses: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:
-    """Ingest landed responses and apply them with `update_models`. A warehouse's first cycle is a full one.
+def apply_raw_logs(warehouse: Warehouse, rules: CurationRules = DEFAULT_RULES, incremental: bool = False) -> None:
+    """Rebuild all models from the stored raw logs or, if `incremental`, update them from what is new there.
 
-    After a stop, run it again with at least the same responses.
+    Each success notes how far the log had come, so whatever a stopped run left undone counts as new
+    for the next. Without such a note, or if the rules have changed since, the rebuild is a full one.
     """
-    if not warehouse.table(FACT_LATEST).exists():
-        run_full_cycle(warehouse, responses, rules)
-    elif since := responses.agg(F.min("fetched_at")).first()[0]:
-        ingest(warehouse, responses)
-        update_models(warehouse, stored_raw_logs(warehouse), since, rules)
+    raw, log = stored_raw_logs(warehouse), warehouse.table(DESTINATIONS["observations"])
+    record, progress = warehouse.run_folder("cycles"), {"log_version": log.version(), "rules": asdict(rules)}
+    n_cycles = record.count("*.json")
+    last = record.read_note(f"{n_cycles}.json")
+    if incremental and last and last["rules"] == progress["rules"]:
+        added = log.read(written_after=last["log_version"])
+        documents = log.read(days_of(added)).join(added.select("ingested_at").distinct(), "ingested_at", "left_semi")
+        update_models(warehouse, raw, materialize(documents), rules)
+    else:
+        rebuild(warehouse, raw, rules=rules)
+    record.add_note(f"{n_cycles + 1}.json", progress)
 
 
 def update_models(
-    warehouse: Warehouse, raw: RawLogs, since: datetime.datetime, rules: CurationRules = DEFAULT_RULES
+    warehouse: Warehouse, raw: RawLogs, documents: DataFrame, rules: CurationRules = DEFAULT_RULES
 ) -> None:
-    """Make the models equal to a full rebuild, given that they hold all that was ingested before `since`.
+    """Make the models equal to a full rebuild, given the observation `documents` that they do not hold yet.
 
-    Whatever is written is tested before the next table is touched. The two station tables come from
-    one list per day and are simply rebuilt.
+    Faults are filed by `ingested_at`, so documents of one instant must be given together. Whatever is
+    written is tested before the next table is touched. The two station tables come from one list per
+    day and are simply rebuilt.
     """
     specs = (STG_OBSERVATIONS, FACT_HOURLY, FACT_ENRICHED, FACT_DAILY, FACT_LATEST)
     curated, hourly, enriched, daily, latest = map(warehouse.table, specs)
 
-    days = _merge_documents(warehouse, raw("observations"), since, rules)
+    days = _merge_documents(warehouse, documents, rules)
     _check(curated, days)
     rebuild(warehouse, raw, select_models([DIM_STATION.name], with_upstream=True), rules)
     dimension = warehouse.table(DIM_STATION).read()
@@ -101,7 +111,7 @@ def ingest_then_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full cycle on top of the existing raw history; return the current conditions."""
     warehouse = Warehouse.scratch(spark)
     adopt_raw_logs(warehouse, raw_logs_in(spark, data_dir))
-    run_full_cycle(warehouse, FEED_RESPONSES.read(spark, data_dir))
+    run_cycle(warehouse, FEED_RESPONSES.read(spark, data_dir))
     return warehouse.table(FACT_LATEST).read()
 
 
@@ -109,19 +119,17 @@ def ingest_then_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models from the existing raw history, run an incremental cycle, and return the daily table."""
     warehouse = Warehouse.scratch(spark)
     adopt_raw_logs(warehouse, raw_logs_in(spark, data_dir))
-    rebuild(warehouse, stored_raw_logs(warehouse))
-    run_incremental_cycle(warehouse, FEED_RESPONSES.read(spark, data_dir))
+    apply_raw_logs(warehouse)
+    run_cycle(warehouse, FEED_RESPONSES.read(spark, data_dir), incremental=True)
     return warehouse.table(FACT_DAILY).read()
 
 
-def _merge_documents(
-    warehouse: Warehouse, log: DataFrame, since: datetime.datetime, rules: CurationRules
-) -> list[datetime.date]:
-    """Merge the documents ingested `since` into the curated table and its quarantine. Returns the dates written."""
-    faults, is_new = warehouse.table(OBSERVATION_FAULTS), F.col("ingested_at") >= timestamp(since)
-    documents = log.where((F.col("dt") >= since.date()) & is_new)
+def _merge_documents(warehouse: Warehouse, documents: DataFrame, rules: CurationRules) -> list[datetime.date]:
+    """Merge documents into the curated table and its quarantine. Returns the dates written."""
+    faults = warehouse.table(OBSERVATION_FAULTS)
+    other_faults = faults.read().join(documents.select("ingested_at").distinct(), "ingested_at", "left_anti")
     with cached(unpack_log(documents, rules.accept_offsets)) as unpacked:
-        quarantine(faults, faults.read().where(~is_new).unionByName(list_faults(unpacked)), rules.strict)
+        quarantine(faults, other_faults.unionByName(list_faults(unpacked)), rules.strict)
         readings = curate_unpacked(unpacked, rules)
         return upsert_days(warehouse.table(STG_OBSERVATIONS), readings, READING_KEY, ENTRY_VERSION)
 

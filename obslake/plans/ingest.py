@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from obslake.operators.parallelism import spread
 from obslake.plans.models import RawLogs
 from obslake.session import cached
 from obslake.sources.inputs import FEED_RESPONSES
-from obslake.sources.warehouse import TableSpec, Warehouse, days_of
+from obslake.sources.warehouse import Table, TableSpec, Warehouse, days_of
 
 FEEDS = ("observations", "stations")
 QUARANTINE = "quarantine"
@@ -58,19 +59,25 @@ def route_responses(responses: DataFrame) -> DataFrame:
 def ingest(warehouse: Warehouse, responses: DataFrame, feed: str | None = None) -> None:
     """Append responses, or only those of one `feed`, to the raw logs and the quarantine.
 
-    A fetch id that a table holds already is not appended again, so a stopped ingest can simply be
-    run once more. Only the ids of the responses' own dates are read for that.
+    A fetch id that a table holds already is neither parsed nor appended again, so a stopped ingest can
+    simply be run once more. Only the ids of the responses' own dates are read for that.
     """
     destinations: Sequence[str] = tuple(DESTINATIONS)
     if feed is not None:
         responses, destinations = responses.where(F.col("feed") == feed), (feed, QUARANTINE)
-    with cached(route_responses(spread(responses))) as routed:
-        for destination in destinations:
-            table = warehouse.table(DESTINATIONS[destination])
-            rows = routed.where(F.col("destination") == destination).select(*_STORED_COLUMNS[destination])
-            if table.exists():
-                rows = rows.join(table.read(days_of(rows)).select("fetch_id"), "fetch_id", "left_anti")
-            table.append(rows)
+    tables = {destination: warehouse.table(DESTINATIONS[destination]) for destination in destinations}
+    with cached(route_responses(_not_yet_stored(responses, tables.values()))) as routed:
+        for destination, table in tables.items():
+            table.append(routed.where(F.col("destination") == destination).select(*_STORED_COLUMNS[destination]))
+
+
+def _not_yet_stored(responses: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    existing = [table for table in tables if table.exists()]
+    if not existing:
+        return spread(responses)
+    days = days_of(responses.select(F.col("fetched_at").cast("date").alias("dt")))
+    stored = reduce(DataFrame.union, (table.read(days).select("fetch_id") for table in existing))
+    return spread(responses).join(stored, "fetch_id", "left_anti")
 
 
 def adopt_raw_logs(warehouse: Warehouse, history: RawLogs) -> None:

@@ -93,13 +93,18 @@ class Table:
             stored += [f"{write}/{day}" for day in Folder(self.spark, write).names("dt=*")]
         return sorted(set(stored) - current)
 
-    def read(self, days: Collection[datetime.date] | None = None) -> DataFrame:
-        """The current rows, or only those of `days`. Later writes do not change the result."""
+    def read(self, days: Collection[datetime.date] | None = None, written_after: int = 0) -> DataFrame:
+        """The current rows, or only those of `days` or those `written_after` a version.
+
+        Later writes do not change the result.
+        """
         note = self._note(self.version())
         if note["schema"] is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(note["schema"])
-        folders = note["folders"] if days is None else list(filter(self._holds_any(days), note["folders"]))
+        schema, older = StructType.fromJson(note["schema"]), set(self._note(written_after)["folders"])
+        folders = [name for name in note["folders"] if name not in older]
+        if days is not None:
+            folders = list(filter(self._holds_any(days), folders))
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.format(self.spec.file_format).schema(schema).option("basePath", self.path)

@@ -22,7 +22,7 @@ from obslake.plans.curated import (
     newest_list_per_day,
     stations_of,
 )
-from obslake.plans.cycle import run_incremental_cycle
+from obslake.plans.cycle import run_cycle
 from obslake.plans.delivery import enriched_facts, hourly_facts, latest_facts, station_dimension
 from obslake.plans.incremental import upsert, upsert_days
 from obslake.plans.ingest import DESTINATIONS, ingest
@@ -44,7 +44,11 @@ def start_ingest(warehouse: Warehouse, responses: DataFrame, every: str | None =
 
 def start_cycles(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Run an incremental cycle for each batch of landed responses, which keeps the logs and all models current."""
-    return start_batches(warehouse, "cycle", responses, lambda rows, _: run_incremental_cycle(warehouse, rows), every)
+
+    def apply(rows: DataFrame, _batch: Batch) -> None:
+        run_cycle(warehouse, rows, incremental=True)
+
+    return start_batches(warehouse, "cycle", responses, apply, every)
 
 
 def start_unpacking(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

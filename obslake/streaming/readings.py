@@ -51,13 +51,16 @@ def start_daily_summaries(warehouse: Warehouse, readings: DataFrame, every: str
 def start_silence_alerts(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Open an alert once a station has been silent for more than three hours; close it when data resumes.
 
-    Batches must come in the order of `ingested_at`. The only state is when each station was last heard.
+    The only state is when each station was last heard. Batches should come in the order of `ingested_at`;
+    a row from before that time neither raises nor withdraws an alert.
     """
     last_heard, open_silences, closed_silences = map(warehouse.table, (LAST_HEARD, OPEN_SILENCES, CLOSED_SILENCES))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        heard = rows.select("station_id", "ingested_at")
-        with cached(_pauses(heard.unionByName(last_heard.read()) if last_heard.exists() else heard)) as pauses:
+        heard = rows.select("station_id", "ingested_at", F.lit(None).cast("timestamp_ntz").alias("settled_until"))
+        if last_heard.exists():
+            heard = heard.unionByName(last_heard.read().withColumn("settled_until", F.col("ingested_at")))
+        with cached(_pauses(heard)) as pauses:
             ongoing = pauses.where(F.isnull("resumed_at"))
             closed_silences.append(_alerts(pauses, until=F.col("resumed_at")), batch)
             open_silences.replace(_alerts(ongoing, until=ongoing.agg(F.max("last_heard")).scalar()))
@@ -69,12 +72,19 @@ def start_silence_alerts(warehouse: Warehouse, readings: DataFrame, every: str |
 
 def _pauses(heard: DataFrame) -> DataFrame:
     """Each station's long pauses and its last contact. Only an hour's first and last contact can border one."""
-    resumed_at = F.lead("first_heard").over(Window.partitionBy("station_id").orderBy("hour_no"))
+    in_order = Window.partitionBy("station_id").orderBy("hour_no")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_settled = F.col("last_heard") < F.max("settled_until").over(whole)
     return (
         heard.groupBy("station_id", hour_number(F.col("ingested_at")).alias("hour_no"))
-        .agg(F.min("ingested_at").alias("first_heard"), F.max("ingested_at").alias("last_heard"))
-        .select("station_id", "last_heard", resumed_at.alias("resumed_at"))
-        .where(F.isnull("resumed_at") | _is_long(until=F.col("resumed_at")))
+        .agg(
+            F.min("ingested_at").alias("first_heard"),
+            F.max("ingested_at").alias("last_heard"),
+            F.max("settled_until").alias("settled_until"),
+        )
+        .withColumns({"resumed_at": F.lead("first_heard").over(in_order), "is_settled": is_settled.eqNullSafe(True)})
+        .where(~F.col("is_settled") & (F.isnull("resumed_at") | _is_long(until=F.col("resumed_at"))))
+        .select("station_id", "last_heard", "resumed_at")
     )
 
 

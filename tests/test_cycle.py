@@ -1,12 +1,13 @@
 """The hourly cycle, full or incremental, gives what a rebuild from the extended raw logs gives."""
 
+import re
+
 import pytest
 
-from obslake.plans.curated import OBSERVATION_FAULTS, STG_OBSERVATIONS, STG_STATIONS
-from obslake.plans.cycle import ingest_then_rebuild, ingest_then_update, run_incremental_cycle
-from obslake.plans.ingest import adopt_raw_logs, stored_raw_logs
+from obslake.plans.curated import OBSERVATION_FAULTS, STG_OBSERVATIONS, STG_STATIONS, CurationRules
+from obslake.plans.cycle import apply_raw_logs, ingest_then_rebuild, ingest_then_update, run_cycle
+from obslake.plans.ingest import adopt_raw_logs, ingest
 from obslake.plans.models import DIM_STATION, FACT_DAILY, FACT_ENRICHED, FACT_HOURLY, FACT_LATEST, raw_logs_in
-from obslake.plans.rebuild import rebuild
 from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, STATIONS_RAW
 from obslake.sql_statements import statement
 from obslake.streaming.documents import start_cycles
@@ -48,7 +49,7 @@ def test_a_cycle_equals_a_rebuild_from_the_extended_logs(spark, odd_data, extend
 
 def test_streamed_cycles_reach_the_same_tables_despite_a_stop(spark, warehouse, odd_data, extended_data):
     adopt_raw_logs(warehouse, raw_logs_in(spark, odd_data))
-    rebuild(warehouse, stored_raw_logs(warehouse))
+    apply_raw_logs(warehouse)
     with stopped_while_writing(FACT_ENRICHED):
         start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
     start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
@@ -61,7 +62,7 @@ def test_old_dates_are_rewritten_only_for_stations_that_were_renamed_or_withdraw
         observations = {f"{on(day)}T00:00": {station: {}} for day, station in station_by_day.items()}
         stations = [feature(station, name) for station, name in names.items()]
         responses = [response(2 * hour, at(9, hour), observations), response(2 * hour + 1, at(9, hour), stations)]
-        run_incremental_cycle(warehouse, frame(spark, FEED_RESPONSES.schema, responses))
+        run_cycle(warehouse, frame(spark, FEED_RESPONSES.schema, responses), incremental=True)
 
     def untouched_days(spec):
         return [int(folder[-2:]) for folder in warehouse.table(spec).folders() if "/write=1-" in folder]
@@ -73,3 +74,21 @@ def test_old_dates_are_rewritten_only_for_stations_that_were_renamed_or_withdraw
     shown = [(on(1), 1, None), (on(2), 2, "New name"), (on(3), 3, None), (on(4), 4, None), (on(5), 1, None)]
     for spec, expected in ((FACT_ENRICHED, shown), (FACT_LATEST, shown[1:])):
         assert rows_of(warehouse.table(spec).read().select("dt", "station_id", "station_name")) == expected
+
+
+def test_a_cycle_finds_out_for_itself_what_is_left_to_do(spark, warehouse):
+    def land(number, entry):
+        document = {f"{on(number)}T00:00": {"1": entry}}
+        ingest(warehouse, frame(spark, FEED_RESPONSES.schema, [response(number, at(9, -number), document)]))
+
+    def writes_after_cycle(**rules):
+        apply_raw_logs(warehouse, CurationRules(**rules), incremental=True)
+        return [int(re.search(r"write=(\d+)", folder)[1]) for folder in warehouse.table(FACT_DAILY).folders()]
+
+    land(1, {})
+    assert writes_after_cycle() == [1]
+    land(2, {})
+    land(3, None)
+    assert writes_after_cycle() == [1, 2]
+    assert writes_after_cycle() == [1, 2]
+    assert writes_after_cycle(keep_null_entries=True) == [4, 4, 4]

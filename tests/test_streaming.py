@@ -110,6 +110,8 @@ def test_an_alert_is_open_during_the_silence_and_closed_once(warehouse, deliver)
     assert hear((1, 0), (2, 3)) == [[], []]
     assert hear((2, 4)) == [[(1, at(1), None, 4 * 3600)], []]
     assert hear((1, 5), (1, 5), stop_at=readings.LAST_HEARD) == [[], [(1, at(1), at(1, 5), 5 * 3600)]]
+    out_of_order = (2, 0.5)
+    assert hear(out_of_order) == [[], [(1, at(1), at(1, 5), 5 * 3600)]]
 
 
 def test_a_reading_is_held_only_until_its_correction_period_ends(warehouse, deliver):
