@@ -17,6 +17,10 @@ class Folder:
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, even if it was given relative to the working folder."""
+        return self._fs.makeQualified(self._path).toString()
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))

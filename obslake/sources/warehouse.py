@@ -181,8 +181,8 @@ class Table:
         }
         self._notes.add_note(f"{version + 1}.json", note)
         if self._in_catalog:
-            database, name = layer_name(self.spec.layer), self.spec.name
-            register_view(self.spark, database, name, self.path, rows.schema, self.spec.by_day, note["folders"])
+            database, path = layer_name(self.spec.layer), Folder(self.spark, self.path).full_path()
+            register_view(self.spark, database, self.spec.name, path, rows.schema, self.spec.by_day, note["folders"])
 
 
 @dataclass(frozen=True)

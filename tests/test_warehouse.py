@@ -1,5 +1,6 @@
 """Publishing tables: all or nothing, day by day, and into the catalog."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -81,7 +82,7 @@ def test_consolidating_rewrites_only_scattered_days_and_remembers_batches(wareho
 
 @pytest.mark.parametrize("by_day", [False, True])
 def test_sql_sees_the_current_rows_under_layer_and_name(spark, tmp_path, days, by_day):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), in_catalog=True)
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"), in_catalog=True)
     table = warehouse.table(TableSpec("shown", " delivery", by_day))
     table.replace(days((1, 1)))
     table.replace(days((1, 2), (2, 3)))
