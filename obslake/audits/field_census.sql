@@ -1,13 +1,17 @@
 -- The fields and JSON types of the observation entries.
 -- uses: station_members
-SELECT member.key AS field,
-    CASE WHEN member.type = 'VARCHAR' THEN 'string'
-        WHEN member.type IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(member.type)
+WITH members AS (
+    SELECT station_id, ingested_at, unnest(json_keys(entry)) AS field, unnest(json_type(entry, '$.*')) AS kind
+    FROM station_members
+    WHERE station_id IS NOT NULL AND entry_type = 'OBJECT'
+)
+SELECT field,
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(kind)
         ELSE 'number' END AS json_type,
     count(*) AS n_values, count(DISTINCT station_id) AS n_stations,
     min(ingested_at) AS first_seen, max(ingested_at) AS last_seen,
-    member.key IN ('intensidadeVentoKM', 'temperatura', 'radiacao', 'idDireccVento',
+    field IN ('intensidadeVentoKM', 'temperatura', 'radiacao', 'idDireccVento',
         'precAcumulada', 'intensidadeVento', 'humidade', 'pressao') AS is_known
-FROM station_members, json_each(entry) AS member
-WHERE station_id IS NOT NULL AND entry_type = 'OBJECT'
+FROM members
 GROUP BY ALL

@@ -1,5 +1,5 @@
 -- The JSON type of every distinct text that is strict JSON with no key twice in any object.
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT payload FROM observations_raw
     UNION SELECT payload FROM stations_raw
     UNION SELECT body FROM feed_responses
@@ -11,12 +11,15 @@ parsed AS (
     ) THEN payload END AS document
     FROM texts
 ),
-repeating AS (
-    SELECT hash(payload) AS text_id
-    FROM parsed, json_tree(document) AS node
-    GROUP BY text_id, node.parent, node.key
-    HAVING count(*) > 1
-)
+containers AS (
+    SELECT hash(payload) AS text_id, document::JSON AS node FROM parsed
+    UNION ALL
+    SELECT * FROM (
+        SELECT text_id, unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child FROM containers
+    )
+    WHERE json_type(child) IN ('OBJECT', 'ARRAY')
+),
+repeating AS (SELECT text_id FROM containers WHERE list_unique(json_keys(node)) < len(json_keys(node)))
 SELECT payload, document, json_type(document) AS shape
 FROM parsed
 WHERE document IS NOT NULL AND hash(payload) NOT IN (SELECT text_id FROM repeating)
