@@ -1,4 +1,4 @@
-"""Streams of typed readings: daily summaries, silence alerts and readings that have become final.
+"""Streams of typed readings: daily summaries, feed volume, silence alerts and readings that have become final.
 
 Time in these jobs is `ingested_at`, never the wall clock, so a replay of history gives the same rows.
 """
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obslake.functions.clock import hour_number, hours, seconds_between, timestamp
-from obslake.plans.incremental import refresh_daily
+from obslake.functions.clock import as_instant, as_wall_clock, hour_number, hours, seconds_between, timestamp
+from obslake.plans.incremental import refresh_daily, upsert
 from obslake.plans.models import FACT_DAILY
 from obslake.plans.typed_logs import last_deliveries, with_observation_date
 from obslake.session import cached
@@ -22,6 +22,7 @@ DELIVERED_READINGS = TableSpec("reading_deliveries", "curated", by_day=True)
 OPEN_READINGS = TableSpec("open_readings", "curated")
 FINAL_READINGS = TableSpec("final_readings", "curated")
 LATE_READINGS = TableSpec("late_readings", "quarantine")
+DELIVERY_VOLUME = TableSpec("delivery_volume")
 LAST_HEARD = TableSpec("last_heard", "alerts")
 OPEN_SILENCES = TableSpec("open_silences", "alerts")
 CLOSED_SILENCES = TableSpec("closed_silences", "alerts")
@@ -48,6 +49,33 @@ def start_daily_summaries(warehouse: Warehouse, readings: DataFrame, every: str
     return start_batches(warehouse, FACT_DAILY.name, readings, apply, every)
 
 
+def start_delivery_volume(
+    warehouse: Warehouse, readings: DataFrame, every: str | None = None, disorder: str = "1 day"
+) -> StreamingQuery:
+    """Keep a row per ingest hour: its deliveries, those past their correction period and those dated in the future.
+
+    Spark forgets an hour once the stream has moved on by `disorder`, and no longer counts rows for it.
+    """
+    arrived, observed = F.col("ingested_at"), F.col("observation_ts")
+    figures = {
+        "n_rows": F.count("*"),
+        "n_late": F.count_if(arrived > observed + hours(CORRECTION_HOURS)),
+        "n_future": F.count_if(arrived < observed),
+    }
+    volume = (
+        readings.withColumn("instant", as_instant(arrived))
+        .withWatermark("instant", disorder)
+        .groupBy(F.window("instant", "1 hour"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(as_wall_clock(F.col("window.start")).alias("ingest_hour"), *figures)
+    )
+
+    def publish(changed: DataFrame, _batch: Batch) -> None:
+        upsert(warehouse.table(DELIVERY_VOLUME), changed, ["ingest_hour"])
+
+    return start_batches(warehouse, DELIVERY_VOLUME.name, volume, publish, every)
+
+
 def start_silence_alerts(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Open an alert once a station has been silent for more than three hours; close it when data resumes.
 
@@ -129,6 +157,14 @@ def stream_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(FACT_DAILY).read()
 
 
+def stream_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the reading log into the hourly count of its deliveries, which shows floods, lulls and catch-ups."""
+    warehouse = Warehouse.scratch(spark)
+    for readings in replay_in_order(READING_LOG.read(spark, data_dir).select("observation_ts", "ingested_at")):
+        start_delivery_volume(warehouse, readings).awaitTermination()
+    return warehouse.table(DELIVERY_VOLUME).read()
+
+
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reading log through the silence watch; return its closed and its still open alerts."""
     warehouse = Warehouse.scratch(spark)

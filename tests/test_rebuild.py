@@ -1,5 +1,6 @@
 """The gated rebuild: order, blocking and resuming."""
 
+import json
 import os
 
 import pytest
@@ -45,6 +46,13 @@ def test_a_failed_check_keeps_the_evidence_and_writes_no_later_model(spark, ware
         check_models(warehouse, MODELS[:4])
 
 
+def test_a_station_list_without_a_date_keeps_the_whole_delivery_layer_from_starting(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path, stations_raw=[(at(1), None, json.dumps([feature(1)]))])
+    with pytest.raises(RebuildBlocked, match=r"stg_stations failed not_null\(dt\) on 1 rows"):
+        rebuild(warehouse, raw_logs_in(spark, data))
+    assert not os.path.exists(f"{warehouse.root}/delivery")
+
+
 def test_a_stopped_rebuild_resumes_at_the_half_written_table(spark, warehouse, odd_data):
     with stopped_while_writing(FACT_ENRICHED):
         rebuild(warehouse, raw_logs_in(spark, odd_data), run_id="night")

@@ -101,6 +101,13 @@ def test_daily_summaries_do_not_depend_on_arrival_order(warehouse, deliver_shuff
     assert_same(warehouse.table(FACT_DAILY).read(), run_sql(statement("daily_readings"), odd_data))
 
 
+def test_an_hour_that_spans_batches_counts_each_delivery_once(warehouse, deliver):
+    deliver(READING_LOG, [reading(1, at(10, 2)), reading(1, at(1), at(10, 2.5))], readings.start_delivery_volume)
+    second = [reading(1, at(11), at(10, 2.1)), reading(1, at(10, 3))]
+    deliver(READING_LOG, second, readings.start_delivery_volume, stop_at=readings.DELIVERY_VOLUME)
+    assert rows_of(warehouse.table(readings.DELIVERY_VOLUME).read()) == [(at(10, 2), 3, 1, 1), (at(10, 3), 1, 0, 0)]
+
+
 def test_an_alert_is_open_during_the_silence_and_closed_once(warehouse, deliver):
     def hear(*contacts, stop_at=None):
         rows = [reading(station, at(1), at(1, hour)) for station, hour in contacts]
