@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT, ARRAY = "{", "["
-_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_ANYTHING_BUT_A_NUMBER = rf"(?s)\A(?!{_JSON_NUMBER}\z).*"
 
 # The JSON type behind each SQL type that parsing gives, by the first three letters of its name.
 _JSON_TYPES = {
@@ -68,7 +67,7 @@ def json_number(container: Column, path: str) -> Column:
     A plain cast would also take `true`, `" 1"` and `"1d"` for numbers.
     """
     text = F.try_variant_get(container, path, "string")
-    return F.when(text.rlike(_JSON_NUMBER), text.cast("double")).when(text.isNotNull(), math.nan)
+    return F.regexp_replace(text, _ANYTHING_BUT_A_NUMBER, "NaN").cast("double")
 
 
 def json_text(container: Column, path: str) -> Column:

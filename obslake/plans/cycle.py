@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Collection
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ from obslake.plans.models import (
     FACT_ENRICHED,
     FACT_HOURLY,
     FACT_LATEST,
-    RawLogs,
     raw_logs_in,
     select_models,
 )
@@ -43,6 +42,16 @@ from obslake.session import cached, materialize
 from obslake.sources.inputs import FEED_RESPONSES
 from obslake.sources.warehouse import Table, Warehouse, days_of
 
+_RAW_LOG = DESTINATIONS["observations"]
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The versions that the raw observation log and the enriched facts had when a cycle last succeeded."""
+
+    log_version: int
+    enriched_version: int
+
 
 def run_cycle(
     warehouse: Warehouse, responses: DataFrame, rules: CurationRules = DEFAULT_RULES, incremental: bool = False
@@ -55,45 +64,42 @@ def run_cycle(
 def apply_raw_logs(warehouse: Warehouse, rules: CurationRules = DEFAULT_RULES, incremental: bool = False) -> None:
     """Rebuild all models from the stored raw logs or, if `incremental`, update them from what is new there.
 
-    Each success notes how far the log had come, so whatever a stopped run left undone counts as new
-    for the next. Without such a note, or if the rules have changed since, the rebuild is a full one.
+    Each success notes its `Progress`, so whatever a stopped run left undone counts as new for the next.
+    Without such a note, or if the rules have changed since, the rebuild is a full one.
     """
-    raw, log = stored_raw_logs(warehouse), warehouse.table(DESTINATIONS["observations"])
-    record, progress = warehouse.run_folder("cycles"), {"log_version": log.version(), "rules": asdict(rules)}
+    record = warehouse.run_folder("cycles")
     n_cycles = record.count("*.json")
     last = record.read_note(f"{n_cycles}.json")
-    if incremental and last and last["rules"] == progress["rules"]:
-        added = log.read(written_after=last["log_version"])
-        documents = log.read(days_of(added)).join(added.select("ingested_at").distinct(), "ingested_at", "left_semi")
-        update_models(warehouse, raw, materialize(documents), rules)
+    if incremental and last and last["rules"] == asdict(rules):
+        update_models(warehouse, Progress(**last["progress"]), rules)
     else:
-        rebuild(warehouse, raw, rules=rules)
-    record.add_note(f"{n_cycles + 1}.json", progress)
+        rebuild(warehouse, stored_raw_logs(warehouse), rules=rules)
+    progress = Progress(warehouse.table(_RAW_LOG).version(), warehouse.table(FACT_ENRICHED).version())
+    record.add_note(f"{n_cycles + 1}.json", {"progress": asdict(progress), "rules": asdict(rules)})
 
 
-def update_models(
-    warehouse: Warehouse, raw: RawLogs, documents: DataFrame, rules: CurationRules = DEFAULT_RULES
-) -> None:
-    """Make the models equal to a full rebuild, given the observation `documents` that they do not hold yet.
+def update_models(warehouse: Warehouse, since: Progress, rules: CurationRules = DEFAULT_RULES) -> None:
+    """Make the models equal to a full rebuild again, from what has been ingested `since` they last were.
 
-    Faults are filed by `ingested_at`, so documents of one instant must be given together. Whatever is
-    written is tested before the next table is touched. The two station tables come from one list per
-    day and are simply rebuilt.
+    Whatever is written is tested before the next table is touched. The two station tables come from
+    one list per day and are simply rebuilt.
     """
     specs = (STG_OBSERVATIONS, FACT_HOURLY, FACT_ENRICHED, FACT_DAILY, FACT_LATEST)
     curated, hourly, enriched, daily, latest = map(warehouse.table, specs)
 
-    days = _merge_documents(warehouse, documents, rules)
+    days = _merge_documents(warehouse, _new_documents(warehouse.table(_RAW_LOG), since.log_version), rules)
     _check(curated, days)
-    rebuild(warehouse, raw, select_models([DIM_STATION.name], with_upstream=True), rules)
+    rebuild(warehouse, stored_raw_logs(warehouse), select_models([DIM_STATION.name], with_upstream=True), rules)
     dimension = warehouse.table(DIM_STATION).read()
 
     hourly.replace_days(hourly_facts(curated.read(days)), days, grouped_by_day=True)
     _check(hourly, days)
 
-    # A new name or position shows in all of a station's facts, however old they are.
-    relisted = _relisted_stations(latest.read(), dimension)
-    affected = {*days, *days_of(daily.read().join(relisted, "station_id", "left_semi"))}
+    # A new name or position shows in all of a station's facts, however old they are. Those that a
+    # stopped cycle has written may carry a listing that has since been withdrawn.
+    shown = latest.read()
+    relisted = daily.read().join(_relisted_stations(shown, dimension), "station_id", "left_semi")
+    affected = {*days, *days_of(relisted), *days_of(enriched.read(written_after=since.enriched_version))}
     enriched.replace_days(enriched_facts(hourly.read(affected), dimension), affected, grouped_by_day=True)
     _check(enriched, affected)
 
@@ -102,8 +108,8 @@ def update_models(
     _check(daily, days)
 
     # Written last, because it also records the names and positions that the facts have been given.
-    candidates = recent.unionByName(latest.read().select(*recent.columns))
-    latest.replace(latest_facts(enriched_facts(candidates, dimension)))
+    newest = latest_facts(recent.unionByName(shown.select(*recent.columns)))
+    latest.replace(enriched_facts(newest, dimension).select(*shown.columns))
     _check(latest)
 
 
@@ -124,6 +130,13 @@ def ingest_then_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(FACT_DAILY).read()
 
 
+def _new_documents(log: Table, version: int) -> DataFrame:
+    """What the log has gained since `version`, with older documents of the same instants: faults are filed by those."""
+    added = log.read(written_after=version)
+    instants = added.select("ingested_at").distinct()
+    return materialize(log.read(days_of(added)).join(instants, "ingested_at", "left_semi"))
+
+
 def _merge_documents(warehouse: Warehouse, documents: DataFrame, rules: CurationRules) -> list[datetime.date]:
     """Merge documents into the curated table and its quarantine. Returns the dates written."""
     faults = warehouse.table(OBSERVATION_FAULTS)

@@ -57,13 +57,28 @@ def test_streamed_cycles_reach_the_same_tables_despite_a_stop(spark, warehouse,
         assert_same(warehouse.table(spec).read(), run_sql(statement(name), extended_data))
 
 
-def test_old_dates_are_rewritten_only_for_stations_that_were_renamed_or_withdrawn(spark, warehouse):
-    def cycle(hour, station_by_day, names):
+@pytest.fixture
+def cycle(spark, warehouse):
+    """Runs an incremental cycle on one reading for each of some days and on a list of station names."""
+
+    def run(hour, station_by_day, names):
         observations = {f"{on(day)}T00:00": {station: {}} for day, station in station_by_day.items()}
         stations = [feature(station, name) for station, name in names.items()]
         responses = [response(2 * hour, at(9, hour), observations), response(2 * hour + 1, at(9, hour), stations)]
         run_cycle(warehouse, frame(spark, FEED_RESPONSES.schema, responses), incremental=True)
 
+    return run
+
+
+def test_a_rename_that_is_undone_after_a_stop_leaves_no_trace(warehouse, cycle):
+    cycle(1, {1: 1}, {1: "Right"})
+    with stopped_while_writing(FACT_DAILY):
+        cycle(2, {}, {1: "Wrong"})
+    cycle(3, {}, {1: "Right"})
+    assert rows_of(warehouse.table(FACT_ENRICHED).read().select("station_name")) == [("Right",)]
+
+
+def test_old_dates_are_rewritten_only_for_stations_that_were_renamed_or_withdrawn(warehouse, cycle):
     def untouched_days(spec):
         return [int(folder[-2:]) for folder in warehouse.table(spec).folders() if "/write=1-" in folder]
 
