@@ -1,0 +1,23 @@
+"""Joins that stay even when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most that an operator broadcasts of a table that grows with the corpus, after measuring it.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Each of `rows` with the other columns of its key's one row in `table`, or with nulls if there is none.
+
+    The rows of a key are dealt to as many salts as there are partitions, by a hash of `spread_by`. A row of
+    `table` is copied only to the salts that ask for it, so rare keys cost nothing extra.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
