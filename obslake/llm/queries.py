@@ -2,32 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import mixing, packing, quality_rules, token_counts
+from obslake.llm.main_text import extract_main_text
+from obslake.llm.mixing import mix_sources, repeating_weights
+from obslake.llm.neighbours import nearest_neighbours
+from obslake.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, pack
+from obslake.llm.quality_ranking import classify_quality
+from obslake.llm.quality_rules import assess
+from obslake.llm.simhash import find_near_duplicates
+from obslake.llm.surrogates import replacement_report
 from obslake.llm.tables import read_table
+from obslake.llm.token_counts import count_tokens
+from obslake.llm.warc import page_index, read_archives, write_archives
+from obslake.session import new_scratch_folder
+
+SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
+SURROGATE_KEY_SETTING = "spark.obslake.surrogates.secret"
+
 
-SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret for surrogates. Without one, a public key is used, which is fit for trials only."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    warnings.warn(f"Set {SURROGATE_KEY_SETTING}: with the public key, anyone can test guesses at the originals.")
+    return "public key for trials"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from ordinary prose, and whether the quality rules keep it."""
-    return quality_rules.assess(read_table(spark, data_dir, "documents"))
+    return assess(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages in the shared folder, reads the archives back, and tells what they hold for each page."""
+    folder = new_scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return page_index(read_archives(spark, folder))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, the sources weighing 5, 2, 1, 5, ..."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).ledger()
+    return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).ledger()
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
-    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_LENGTH)
+    counts = count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id of its group of near copies."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and what was put in."""
+    return replacement_report(read_table(spark, data_dir, "documents"), surrogate_key(spark))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without the labels of the third of them that is `held_out`."""
+    training_labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    scored = classify_quality(read_table(spark, data_dir, "documents"), training_labels)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "strength")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0)).rows
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
