@@ -137,48 +137,50 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     """
     if not len(sizes):
         return []
-    basis = _greedy_configurations(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis.T)
-    amounts = (inverse @ demands).clip(min=0)
+    # The start is greedy: fill a sequence largest size first, and repeat that until one of its sizes runs out.
+    basis, available = _Basis(demands), list(range(len(sizes)))
+    while available:
+        configuration, room = np.zeros(len(sizes)), capacity
+        for index in available:
+            configuration[index], room = divmod(room, sizes[index])
+        available.remove(basis.take_in(configuration))
+
     lower_bound = sizes @ demands / capacity
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        candidates = _most_valuable_fillings(sizes, prices, capacity)
-        lower_bound = max(lower_bound, amounts.sum() / max(1, (candidates @ prices).max()))
-        if amounts.sum() - lower_bound <= max(0.5, _OPTIMALITY_GAP * lower_bound):
+        candidates = _most_valuable_fillings(sizes, basis.prices, capacity)
+        lower_bound = max(lower_bound, basis.amounts.sum() / max(1, (candidates @ basis.prices).max()))
+        if basis.amounts.sum() - lower_bound <= max(0.5, _OPTIMALITY_GAP * lower_bound):
             break
         for _ in range(len(sizes)):
-            gains = candidates @ prices - 1
-            entering = gains.argmax()
-            if gains[entering] <= _TOLERANCE:
+            values = np.einsum("ij,j->i", candidates, basis.prices)
+            if values.max() <= 1 + _TOLERANCE:
                 break
-            used = np.flatnonzero(candidates[entering])
-            direction = inverse[:, used] @ candidates[entering, used]
-            shrinking = np.flatnonzero(direction > _TOLERANCE)
-            leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
-            row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
-            inverse[changed] -= np.outer(direction[changed], row)
-            amounts = (amounts - amount * direction).clip(min=0)
-            prices -= gains[entering] * row
-            basis[leaving], inverse[leaving], amounts[leaving] = candidates[entering], row, amount
-    copies = np.floor(amounts + _TOLERANCE).astype(np.int64).tolist()
-    return [(configuration, count) for configuration, count in zip(basis, copies, strict=True) if count]
-
-
-def _greedy_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """A basis to start from: fill a sequence largest size first, and repeat that until one of its sizes runs out."""
-    basis = np.zeros((len(sizes), len(sizes)), np.int64)
-    left, available = demands.copy(), list(range(len(sizes)))
-    for configuration in basis:
-        room = capacity
-        for index in available:
-            configuration[index], room = divmod(room, sizes[index])
+            basis.take_in(candidates[values.argmax()])
+    copies = np.floor(basis.amounts + _TOLERANCE).astype(np.int64).tolist()
+    return [(configuration, count) for configuration, count in zip(basis.configurations, copies, strict=True) if count]
+
+
+class _Basis:
+    """As many `configurations` as sizes, the `amounts` of them that meet the demands, and each size's dual price."""
+
+    def __init__(self, demands: np.ndarray) -> None:
+        self.configurations = np.eye(len(demands), dtype=np.int64)
+        self.amounts, self.prices = demands, np.ones(len(demands))
+        self._inverse = np.eye(len(demands))
+
+    def take_in(self, configuration: np.ndarray) -> int:
+        """One simplex step. Returns the place of the configuration that had to leave."""
         used = np.flatnonzero(configuration)
-        exhausted = used[(left[used] / configuration[used]).argmin()]
-        left -= left[exhausted] / configuration[exhausted] * configuration
-        available.remove(exhausted)
-    return basis
+        direction = self._inverse[:, used] @ configuration[used]
+        shrinking = np.flatnonzero(direction > _TOLERANCE)
+        leaving = shrinking[(self.amounts[shrinking] / direction[shrinking]).argmin()]
+        row, amount = self._inverse[leaving] / direction[leaving], self.amounts[leaving] / direction[leaving]
+        changed = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
+        self._inverse[changed] -= np.outer(direction[changed], row)
+        self.amounts = (self.amounts - amount * direction).clip(min=0)
+        self.prices -= (direction.sum() - 1) * row
+        self.configurations[leaving], self._inverse[leaving], self.amounts[leaving] = configuration, row, amount
+        return leaving
 
 
 def _most_valuable_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
