@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obslake.functions.json_limits import within_parser_limits
+
 OBJECT, ARRAY = "{", "["
 _JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _ANYTHING_BUT_A_NUMBER = rf"(?s)\A(?!{_JSON_NUMBER}\z).*"
@@ -38,7 +40,15 @@ def seal_is_intact(sealed: Column, text: Column) -> Column:
 
 def is_readable(text: Column) -> Column:
     """Whether `text` is exactly one strict JSON value with no key twice in any object. Never null."""
-    return seal_is_intact(parse_sealed(text), text)
+    # A text that Spark could parse is asked about as the shortest JSON, which saves parsing it a second time.
+    doubtful = F.when(seal_is_intact(parse_sealed(text), text), "0").otherwise(text)
+    return within_parser_limits(doubtful).isNotNull()
+
+
+def array_length(text: Column) -> Column:
+    """The number of elements in the text of a readable JSON array."""
+    length = F.json_array_length(text)
+    return F.coalesce(length, F.json_array_length(within_parser_limits(F.when(length.isNull(), text))))
 
 
 def has_shape(text: Column, shape: Column | str) -> Column:

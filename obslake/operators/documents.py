@@ -1,10 +1,11 @@
-"""Parsing JSON documents once and unnesting them into rows."""
+"""Parsing JSON documents and unnesting them into rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obslake.functions.json_limits import within_parser_limits
 from obslake.functions.json_values import document_fault, parse_sealed, seal_is_intact
 
 
@@ -26,14 +27,22 @@ def parse_documents(rows: DataFrame, text_column: str, shape: str) -> DataFrame:
     """Parse the JSON text in `text_column`, adding the VARIANT `document` and the string `fault`.
 
     Exactly one of the two is null: an unreadable or wrongly shaped text has a fault and no document.
+    A valid text beyond the parser's limits is read as `within_parser_limits` rewrites it. One that is too
+    large for a VARIANT even then fails the job, because calling it unreadable would lose its readings.
     The document comes out of a generator, so later filters cannot make Spark parse the text again.
     """
-    text, sealed = F.col(text_column), F.col("_sealed")
-    parsed = rows.withColumn("_sealed", parse_sealed(text))
+    text, sealed, rewritten = F.col(text_column), F.col("_sealed"), F.col("_rewritten")
+    parsed = rows.withColumn("_sealed", parse_sealed(text)).withColumn(
+        "_rewritten", within_parser_limits(F.when(sealed.isNull(), text))
+    )
+    too_large = F.raise_error(F.format_string("A valid document of %d bytes is too large to parse", F.octet_length(text)))
+    content = F.when(seal_is_intact(sealed, text), sealed).when(
+        rewritten.isNotNull(), F.coalesce(parse_sealed(rewritten), too_large)
+    )
     return (
-        explode_json(parsed, F.when(seal_is_intact(sealed, text), sealed), pos="_part", value="_content")
+        explode_json(parsed, content, pos="_part", value="_content")
         .where(F.coalesce("_part", F.lit(0)) == 0)
         .withColumn("fault", document_fault(text, shape, readable=F.col("_content").isNotNull()))
         .withColumn("document", F.when(F.col("fault").isNull(), F.col("_content")))
-        .drop("_sealed", "_part", "_content")
+        .drop("_sealed", "_rewritten", "_part", "_content")
     )

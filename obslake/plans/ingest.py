@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import two_digit_hour
-from obslake.functions.json_values import ARRAY, OBJECT, document_fault
+from obslake.functions.json_values import ARRAY, OBJECT, array_length, document_fault
 from obslake.operators.parallelism import spread
 from obslake.plans.models import RawLogs
 from obslake.session import cached
@@ -102,8 +102,9 @@ def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed station lists into an empty raw log; return it with each list's size and length."""
+    payload = F.col("payload")
     return _ingest_into_empty_log(spark, data_dir, "stations").withColumns(
-        {"n_stations": F.json_array_length("payload").cast("bigint"), "n_chars": F.length("payload").cast("bigint")}
+        {"n_stations": array_length(payload).cast("bigint"), "n_chars": F.length(payload).cast("bigint")}
     )
 
 

@@ -7,11 +7,14 @@ import random
 import re
 from collections import Counter
 
+from obslake.audits.documents import ingest_metrics, observation_faults
+from obslake.functions.json_limits import rewrite_within_limits
 from obslake.functions.weather import MEASURE_FIELDS, MEASURES, WIND_CODE
+from obslake.plans import ingest, publish
 from obslake.plans.unpack import observation_entries
 from obslake.sources.inputs import OBSERVATIONS_RAW
 from tests.compare import rows_of
-from tests.rows import at, frame, observation_document
+from tests.rows import at, frame, observation_document, station_list, write_inputs
 
 SOUND = (
     '{"2024-03-01T10:00": {"12": {"temperatura": 1.5, "idDireccVento": 3, "a": 1, "b": [0]}, "13": null}, '
@@ -84,3 +87,36 @@ def test_exactly_the_valid_entries_of_damaged_documents_are_unpacked(spark):
     misread = {row[0] for row in (found - expected) + (expected - found)}
     assert [text for ingested_at, _, _, text in documents if ingested_at in misread] == []
     assert len(texts) / 10 < len({row[0] for row in expected}) < len(texts) * 0.9
+
+
+def test_the_second_reading_accepts_just_what_python_does():
+    chance = random.Random(22)
+    for text in (damage(SOUND, chance) for _ in range(10_000)):
+        assert parse(rewrite_within_limits(text) or "") == parse(text), text
+
+
+def test_valid_documents_beyond_the_parsers_limits_keep_every_reading(spark, tmp_path):
+    members = [
+        f'"{"k" * 50_001}": 1, "{"k" * 50_002}": 2',
+        f'"note": "{"s" * 21_000_000}"',
+        f'"humidade": 70.{"0" * 1100}',
+        f'"deep": {"[" * 100_000}{"]" * 100_000}',
+        f'"deep": {"[" * 1001}{{"a": 1, "a": 2}}{"]" * 1001}',
+        f'"pressao": {"9" * 1100}',
+    ]
+    valid = [0, 1, 2, 3, 5]
+    texts = [f'{{"2024-03-01T0{n}:00": {{"1": {{"temperatura": {n}}}, "2": {{{odd}}}}}}}' for n, odd in enumerate(members)]
+    listing = f'[{{"properties": {{"idEstacao": 1, {members[0]}}}}}, {{{members[3]}}}]'
+    data = write_inputs(
+        tmp_path,
+        observations_raw=[observation_document(at(2, n), text) for n, text in enumerate(texts)],
+        stations_raw=[station_list(at(2), listing)],
+        feed_responses=[(n, "observations", at(2), 200, text) for n, text in enumerate(texts)],
+    )
+    assert [row.fetch_id for row in ingest.ingest_observations(spark, data).select("fetch_id").sort("fetch_id").collect()] == valid
+    curated = publish.curate_observations(spark, data).select("station_id", "hour_of_day", "temperatura", "humidade")
+    assert rows_of(curated) == [(1, n, n, None) for n in valid] + [(2, n, None, 70 if n == 2 else None) for n in valid]
+    faults = observation_faults(spark, data).select("ingested_at", "reason")
+    assert rows_of(faults) == [(at(2, 4), "unreadable"), (at(2, 5), "bad_number")]
+    assert rows_of(publish.curate_stations(spark, data).select("station_id")) == [(1,)]
+    assert rows_of(ingest_metrics(spark, data).where("feed = 'stations'").select("n_unusable", "n_stations")) == [(0, 2)]
