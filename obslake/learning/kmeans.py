@@ -1,101 +1,50 @@
-"""K-means that reliably finds a near-best clustering in a few passes over the data.
-
-One run from a random start often ends in a poor local optimum, and many runs over all points are
-slow. So the points are first summed into a grid with a bounded number of cells. The many starts are
-tried on that summary, and only the best is then refined on the points themselves.
-"""
+"""K-means that reliably finds a near-best clustering: one run often ends in a poor local optimum, so several are made."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The cell widths to choose from, in standard deviations. At 0 every distinct point is a cell.
-_CELL_WIDTHS = (0.0, *(2.0**power for power in range(-12, 21)))
-_STARTS = 48
+from obslake.session import cached
+
+# A spread below this share of a column's level is rounding noise.
+_NOISE = 1e-12
+_FITS_AT_ONCE = 8
 
 
 def standardised(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """The columns scaled to mean 0 and variance 1 over `rows`. A constant column becomes 0."""
+    """The columns scaled to mean 0 and variance 1 over `rows`. One that is constant but for rounding becomes 0."""
     moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
     return [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        (F.col(name) - mean) / spread if spread and spread > _NOISE * abs(mean) else F.lit(0.0)
         for name, (mean, spread) in zip(columns, moments, strict=True)
     ]
 
 
-def cluster_number(rows: DataFrame, axes: Sequence[Column], count: int, max_cells: int = 4096, seed: int = 0) -> Column:
-    """Fit `count` clusters to the standardised `axes` of `rows`; return the expression for a row's cluster.
+def cluster_number(rows: DataFrame, axes: Sequence[Column], count: int, starts: int = 16) -> Column:
+    """Fit `count` clusters to the `axes` of all `rows`; return the expression for a row's cluster.
 
-    `rows` are read several times and should be materialized. There are fewer clusters only if there
-    are fewer distinct points.
+    The cheapest fit of `starts` seeds wins. There are fewer clusters only if there are fewer distinct points.
     """
-    width = _finest_width(rows, axes, max_cells)
-    cells, weights = _means_by(rows, axes, _cell(axes, F.lit(width)))
-    if len(cells) == 0:
+    point = F.array(*axes)
+    if not rows.agg(F.min(point) < F.max(point)).first()[0]:
         return F.lit(0)
-    random = np.random.default_rng(seed)
-    starts = (_settle(cells, weights, _spread_out(cells, weights, count, random)) for _ in range(_STARTS))
-    centres = min(starts, key=lambda tried: weights @ _squared_distances(cells, tried).min(axis=1))
-    centres = np.array(sorted(centres.tolist()))
-    while width > 0:
-        moved, _ = _means_by(rows, axes, _nearest(axes, centres))
-        if moved.shape != centres.shape or np.abs(moved - centres).max() < 1e-2:
-            break
-        centres = moved
-    return _nearest(axes, centres)
-
-
-def _cell(axes: Sequence[Column], width: Column) -> Column:
-    return F.array(*(F.when(width > 0, F.rint(axis / width)).otherwise(axis) for axis in axes))
-
-
-def _finest_width(rows: DataFrame, axes: Sequence[Column], max_cells: int) -> float:
-    sizes = (
-        rows.withColumn("_width", F.explode(F.lit(list(_CELL_WIDTHS))))
-        .groupBy("_width")
-        .agg(F.approx_count_distinct(F.xxhash64(_cell(axes, F.col("_width")))).alias("n_cells"))
-    )
-    return sizes.where(F.col("n_cells") <= max_cells).agg(F.zeroifnull(F.min("_width"))).first()[0]
 
+    with cached(rows.select(array_to_vector(point).alias("features"))) as points:
 
-def _means_by(rows: DataFrame, axes: Sequence[Column], group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of rows of each of a bounded number of groups, in group order."""
-    groups = sorted(rows.groupBy(group.alias("_group")).agg(F.array(*map(F.avg, axes)), F.count("*")).collect())
-    return np.array([mean for _, mean, _ in groups]), np.array([size for _, _, size in groups], dtype=float)
+        @inheritable_thread_target(rows.sparkSession)
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=count, seed=seed, initSteps=count, tol=1e-2).fit(points)
 
+        with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+            best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
 
-def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum((axis - value) ** 2 for axis, value in zip(axes, centre, strict=True)) for centre in centres.tolist())
-    )
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    distances = F.array(*(sum((axis - value) ** 2 for axis, value in zip(axes, centre)) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen, chances = [], weights
-    while len(chosen) < count and chances.sum() > 0:
-        chosen.append(random.choice(len(points), p=chances / chances.sum()))
-        chances = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps, for as long as they lower the cost and leave no cluster empty."""
-    distances = _squared_distances(points, centres)
-    while True:
-        shares = np.eye(len(centres))[distances.argmin(axis=1)] * weights[:, None]
-        moved = shares.T @ points / shares.sum(axis=0)[:, None]
-        after = _squared_distances(points, moved)
-        is_cheaper = weights @ after.min(axis=1) < weights @ distances.min(axis=1)
-        if not is_cheaper or len(set(after.argmin(axis=1))) < len(moved):
-            return centres
-        centres, distances = moved, after

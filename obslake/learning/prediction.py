@@ -30,6 +30,7 @@ FORECAST_HOURS = 3
 # Temperature differences are capped here, so that spikes cannot steer a fit or a forecast.
 _MAX_DIFFERENCE = 10
 _STANDARD_PRESSURE = 1013.25
+_WET_HOURS_AROUND = 2
 _TYPICAL_HUMIDITY = 70.0
 
 
@@ -104,7 +105,8 @@ def estimate_humidity(warehouse: Warehouse, station_hours: DataFrame, score_from
     """
     temperature, hour_no = plausible("temperatura"), F.col("hour_no")
     wet = (F.col("prec_acumulada") > 0).cast("int")
-    is_earlier = hour_no < hour_number(timestamp(score_from))
+    first_scored = hour_number(timestamp(score_from))
+    is_earlier = hour_no < first_scored
 
     def earlier_mean(value: Column) -> Column:
         return F.avg(F.when(is_earlier, value)).over(Window.partitionBy("station_id"))
@@ -113,7 +115,7 @@ def estimate_humidity(warehouse: Warehouse, station_hours: DataFrame, score_from
         "above_day": _capped(temperature - _over_hours(F.avg, temperature, -23, 0)),
         "above_usual": _capped(temperature - earlier_mean(temperature)),
         "wet_now": wet,
-        "wet_around": _over_hours(F.avg, wet, -2, 2),
+        "wet_around": _over_hours(F.avg, wet, -_WET_HOURS_AROUND, _WET_HOURS_AROUND),
         "sunlight": clamp(F.col("radiacao") / 1000, 0, 5),
         "pressure": plausible("pressao") - earlier_mean(plausible("pressao")),
     }
@@ -121,8 +123,10 @@ def estimate_humidity(warehouse: Warehouse, station_hours: DataFrame, score_from
     examples = _with_features(known, ["humidade", "usual"], features)
 
     table = warehouse.table(HUMIDITY_MODEL)
-    training = examples.withColumn("excess", plausible("humidade") - F.col("usual"))
-    fit_least_squares(training.where(is_earlier & F.isnotnull("excess")), list(features), "excess").store(table)
+    # The last earlier hours are left out, because their features look ahead into the scored period.
+    training = examples.where(hour_no + _WET_HOURS_AROUND < first_scored)
+    training = training.withColumn("excess", plausible("humidade") - F.col("usual"))
+    fit_least_squares(training.where(F.isnotnull("excess")), list(features), "excess").store(table)
     network_mean = examples.where(is_earlier).agg(F.avg(plausible("humidade"))).scalar()
     estimate = F.coalesce("usual", network_mean, F.lit(_TYPICAL_HUMIDITY)) + LinearModel.load(table).prediction()
     scored = examples.where(~is_earlier).select("station_id", "ts_hour", "humidade", estimate.alias("estimate"))

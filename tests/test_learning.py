@@ -16,7 +16,7 @@ from obslake.learning.prediction import SCORE_FROM
 from obslake.plans.typed_logs import read_station_hours
 from obslake.spatial import breaks
 from obslake.sql_statements import statement
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import at, frame, on, reading, write_inputs
 
 HOURS = f"WITH hours AS ({statement('station_hours')})"
@@ -94,6 +94,16 @@ def test_later_hours_change_neither_the_stored_model_nor_a_forecast(spark, wareh
     assert weights and LinearModel.load(warehouse.table(model)).weights == pytest.approx(weights)
 
 
+def test_the_humidity_model_is_the_same_if_later_rows_change_or_go(spark, warehouse, small_data):
+    def weights(rows):
+        prediction.estimate_humidity(warehouse, rows, SCORE_FROM)
+        return LinearModel.load(warehouse.table(prediction.HUMIDITY_MODEL)).weights
+
+    hours, is_earlier = read_station_hours(spark, small_data), F.col("dt") < SCORE_FROM
+    soaked = hours.withColumn("prec_acumulada", F.when(is_earlier, F.col("prec_acumulada")).otherwise(9.0))
+    assert [weights(soaked), weights(hours.where(is_earlier))] == [pytest.approx(weights(hours))] * 2
+
+
 def test_the_humidity_estimate_uses_no_recent_humidity(spark, warehouse, small_data):
     hours = read_station_hours(spark, small_data)
     blanked = hours.withColumn("humidade", F.when(F.col("dt") < SCORE_FROM, F.col("humidade")))
@@ -122,9 +132,9 @@ def clustering_cost(points, labels):
     return sum(scaled[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
 
 
-def cluster(spark, points, **options):
+def cluster(spark, points):
     rows = frame(spark, "x double, y double", points.tolist())
-    labels = rows.select(cluster_number(rows, standardised(rows, "xy"), 4, **options))
+    labels = rows.select(cluster_number(rows, standardised(rows, "xy"), 4))
     return np.array([row[0] for row in labels.collect()])
 
 
@@ -134,10 +144,20 @@ def test_clusters_are_as_good_as_the_best_of_all_assignments(spark):
     assert clustering_cost(points, cluster(spark, points)) == pytest.approx(best)
 
 
-def test_clusters_of_more_points_than_cells_find_even_a_tiny_far_group(spark):
+def test_clusters_of_many_points_find_even_a_tiny_far_group(spark):
     truth = np.repeat(range(4), [1500, 1000, 500, 5])
     points = np.array([(0, 0), (8, 0), (0, 8), (60, 60)])[truth] + np.random.default_rng(2).normal(size=(len(truth), 2))
-    assert clustering_cost(points, cluster(spark, points, max_cells=40)) <= 1.01 * clustering_cost(points, truth)
+    assert clustering_cost(points, cluster(spark, points)) <= 1.01 * clustering_cost(points, truth)
+
+
+def test_a_trait_that_is_constant_but_for_rounding_splits_no_cluster(spark, tmp_path):
+    readings = [
+        reading(station, at(1, hour), temperatura=10.0 * (station % 4), humidade=70.1)
+        for station in range(24)
+        for hour in range(3 + 5 * station)
+    ]
+    stations = profiles.station_climate_clusters(spark, write_inputs(tmp_path, reading_log=readings))
+    assert rows_of(stations.select("temp_avg", "cluster").distinct()) == [(0, 0), (10, 1), (20, 2), (30, 3)]
 
 
 def test_climate_traits_are_exact_and_all_four_types_occur(spark, odd_data):
