@@ -44,3 +44,15 @@ def left_lookup(
     if grouped_by:
         shuffled = shuffled.hint("rebalance", *grouped_by)
     return in_place.unionByName(shuffled).select(*columns)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join of `rows` with a `table` that has few rows per key, which broadcasts nothing.
+
+    The rows of a key are dealt to as many salts as there are partitions, by a hash of `spread_by`. A row of
+    `table` is copied only to the salts that ask for it, so rare keys cost nothing extra.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

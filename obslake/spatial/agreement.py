@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +12,8 @@ from obslake.functions.numbers import clamp
 from obslake.operators.parallelism import spread
 from obslake.plans.typed_logs import read_station_hours, read_station_positions
 from obslake.session import materialize
-from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, find_neighbourhoods
+from obslake.spatial.neighbourhoods import NEARBY_KM, as_points, counts_and_totals, find_neighbourhoods
 
-_AREA_HOUR = ["area", "hour_no"]
 # For screening, departures are capped here, so that one wild value cannot make all its neighbours suspects.
 _SCREEN_CAP = 50.0
 _SCREEN_SLACK = 1e-3
@@ -28,65 +28,35 @@ def disagreeing_hours(
 ) -> DataFrame:
     """Hours whose departure from the station's mean is more than `tolerance` from the neighbours' median.
 
-    Sums over each neighbourhood first clear most hours for certain. The exact median is then found
-    for the remaining suspects, from one sort per area and hour that all its suspects share.
+    A median is never more than one standard deviation from the mean, so sums over the neighbours clear
+    most hours for certain. The exact median is found for the remaining suspects.
     """
-    neighbourhoods = find_neighbourhoods(as_points(positions), radius_km)
+
+    def medians_of_outliers(own: np.ndarray, values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        capped = values.clip(-_SCREEN_CAP, _SCREEN_CAP)
+        counts, totals = counts_and_totals(capped, near)
+        mean, mean_square = totals / counts.clip(min=1), near @ np.nan_to_num(capped**2) / counts.clip(min=1)
+        deviation = np.sqrt(np.abs(mean_square - mean**2)) + _SCREEN_SLACK
+        may_be_cold = mean + deviation >= np.minimum(own + tolerance, _SCREEN_CAP)
+        may_be_warm = mean - deviation <= np.maximum(own - tolerance, -_SCREEN_CAP)
+        medians = np.full(own.shape, np.nan)
+        for station, hour in np.argwhere((counts >= min_neighbours) & (may_be_cold | may_be_warm)):
+            medians[station, hour] = np.nanmedian(values[near[station], hour])
+        return counts, np.where(np.abs(own - medians) > tolerance, medians, np.nan)
+
     own_mean = F.avg("temperatura").over(Window.partitionBy("station_id"))
-    departures = materialize(
-        station_hours.where(F.isnotnull("temperatura")).select(
-            "station_id", "hour_no", "temperatura", (F.col("temperatura") - own_mean).alias("departure")
-        )
+    departures = station_hours.where(F.isnotnull("temperatura")).select(
+        "station_id", "hour_no", "temperatura", (F.col("temperatura") - own_mean).alias("departure")
     )
-    suspects = materialize(_suspects(departures, neighbourhoods, tolerance, min_neighbours))
+    added = "n_neighbours long, neighbour_median double"
     return (
-        _with_neighbour_median(suspects, departures, neighbourhoods)
-        .where(F.abs(F.col("departure") - F.col("neighbour_median")) > tolerance)
+        find_neighbourhoods(as_points(positions), radius_km)
+        .summarise(departures, F.col("hour_no"), F.col("departure"), medians_of_outliers, added)
         .withColumn("ts_hour", hour_start(F.col("hour_no")))
         .select("station_id", "ts_hour", "temperatura", "departure", "n_neighbours", "neighbour_median")
     )
 
 
-def _suspects(departures: DataFrame, neighbourhoods: Neighbourhoods, tolerance: float, minimum: int) -> DataFrame:
-    """The hours that may disagree. A median is never more than one standard deviation from the mean."""
-    departure, n_neighbours = F.col("departure"), F.col("n_neighbours")
-    capped = clamp(departure, -_SCREEN_CAP, _SCREEN_CAP)
-    sums = neighbourhoods.combine(departures, ["hour_no"], {"n": F.lit(1), "total": capped, "squares": capped**2})
-    mean = F.try_divide(F.col("total") - capped, n_neighbours)
-    spread = F.sqrt(F.abs(F.try_divide(F.col("squares") - capped**2, n_neighbours) - mean**2)) + _SCREEN_SLACK
-    may_be_cold = mean + spread >= F.least(departure + tolerance, F.lit(_SCREEN_CAP))
-    may_be_warm = mean - spread <= F.greatest(departure - tolerance, F.lit(-_SCREEN_CAP))
-    return (
-        neighbourhoods.locate(departures)
-        .join(sums, _AREA_HOUR)
-        .withColumn("n_neighbours", F.col("n") - 1)
-        .where((n_neighbours >= minimum) & (may_be_cold | may_be_warm))
-        .select(*departures.columns, "area", n_neighbours)
-    )
-
-
-def _with_neighbour_median(suspects: DataFrame, departures: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Add the median of the area's departures without the suspect's own.
-
-    Taking one value out of a sorted list moves every value that is not below it up by one place.
-    """
-    ascending = Window.partitionBy(*_AREA_HOUR).orderBy("departure")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = (
-        neighbourhoods.rows_in(suspects.select(*_AREA_HOUR).distinct(), departures, by=["hour_no"])
-        .select(
-            *_AREA_HOUR,
-            F.col("departure").alias("at_place"),
-            F.lead("departure").over(ascending).alias("after_place"),
-            (2 * F.row_number().over(ascending) - F.count("*").over(whole)).alias("off_centre"),
-        )
-        .where(F.abs("off_centre") <= 1)
-    )
-    without_own = F.when(F.col("at_place") < F.col("departure"), F.col("at_place")).otherwise(F.col("after_place"))
-    median = F.avg(without_own).alias("neighbour_median")
-    return suspects.join(middle, _AREA_HOUR).groupBy(*suspects.columns).agg(median)
-
-
 def pair_correlations(
     station_hours: DataFrame, positions: DataFrame, radius_km: float = NEARBY_KM, min_hours: int = 24
 ) -> DataFrame:
@@ -96,16 +66,12 @@ def pair_correlations(
     values, which makes the joins 24 times shorter; the hours reappear only inside the aggregation.
     """
     points = as_points(positions)
-    neighbourhoods = find_neighbourhoods(points, radius_km)
-    centres = neighbourhoods.locate(points).withColumnsRenamed({"station_id": "station_a", "point": "centre"})
     pairs = (
-        neighbourhoods.rows_in(centres, points)
-        .where(F.col("station_a") < F.col("station_id"))
-        .select(
-            "station_a",
-            F.col("station_id").alias("station_b"),
-            great_circle_km(F.col("centre"), F.col("point")).alias("distance_km"),
-        )
+        find_neighbourhoods(points, radius_km)
+        .pairs()
+        .join(points.toDF("station_a", "a"), "station_a")
+        .join(points.toDF("station_b", "b"), "station_b")
+        .select("station_a", "station_b", great_circle_km(F.col("a"), F.col("b")).alias("distance_km"))
     )
     day = F.array(*(F.max(F.when(F.col("slot") == slot, F.col("temperatura"))) for slot in range(24)))
     known = station_hours.where(F.isnotnull("temperatura")).withColumn("slot", hour_of_day(F.col("hour_no")))

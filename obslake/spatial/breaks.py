@@ -6,6 +6,7 @@ difference between a station's daily mean and theirs.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from obslake.operators.sequences import best_split
 from obslake.plans.typed_logs import read_station_hours, read_station_positions
 from obslake.series.climate import full_day_means
 from obslake.session import materialize
-from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, find_neighbourhoods
+from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, counts_and_totals, find_neighbourhoods
 
 # A step is a station's own if it is this many times what its neighbours' steps could cause together.
 _ECHO_MARGIN = 3.0
@@ -95,11 +96,16 @@ def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
 
 def _with_neighbour_mean(days: DataFrame, neighbourhoods: Neighbourhoods, value: Column) -> DataFrame:
     """Add the number of other nearby stations that have the same date, and their mean `value`."""
-    sums = neighbourhoods.combine(days, ["dt"], {"n": F.lit(1), "total": value})
-    n_neighbours = F.col("n") - 1
-    mean = F.try_divide(F.col("total") - value, n_neighbours)
-    compared = neighbourhoods.locate(days).join(sums, ["area", "dt"])
-    return compared.select(*days.columns, n_neighbours.alias("n_neighbours"), mean.alias("neighbour_mean"))
+    compared = neighbourhoods.summarise(days, F.unix_date("dt"), value, _count_and_total, "n_neighbours long, total double")
+    return compared.withColumn("neighbour_mean", F.try_divide("total", "n_neighbours")).drop("total")
+
+
+def _count_and_total(_own: np.ndarray, values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return counts_and_totals(values, near)
+
+
+def _greatest(_own: np.ndarray, values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray]:
+    return (np.where(near[:, :, None], values, -np.inf).max(axis=1),)
 
 
 def _without_station_offsets(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
@@ -145,12 +151,11 @@ def _significant_steps(series: DataFrame, min_shift: float, min_t_value: float,
 
 def _without_echoes(steps: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
     """The `station_id` and `break_dt` of the steps that are surely a station's own. The strongest always is."""
-    explained, size = F.col("explained"), F.abs("shift")
-    around = neighbourhoods.combine(steps, [], sums={"total_size": size}, maxima={"strongest": explained})
-    echo = (F.col("total_size") - size) / F.col("usual_neighbours")
+    explained, size, always = F.col("explained"), F.abs("shift"), F.lit(0)
+    around = neighbourhoods.summarise(steps, always, size, _count_and_total, "n_steps long, others_size double")
+    echo = F.col("others_size") / F.col("usual_neighbours")
     return (
-        neighbourhoods.locate(steps)
-        .join(around, "area")
-        .where((explained == F.col("strongest")) | (size > _ECHO_MARGIN * echo))
+        neighbourhoods.summarise(around, always, explained, _greatest, "strongest_other double")
+        .where((explained >= F.col("strongest_other")) | (size > _ECHO_MARGIN * echo))
         .select("station_id", F.col("dt").alias("break_dt"))
     )

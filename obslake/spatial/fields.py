@@ -74,17 +74,19 @@ def connected_rain(station_hours: DataFrame, positions: DataFrame, radius_km: fl
     hour_no, rain = F.col("hour_no"), F.col("prec_acumulada")
     was_wet = F.lag(hour_no).over(Window.partitionBy("station_id").orderBy(hour_no)).eqNullSafe(hour_no - 1)
     wet = station_hours.where(rain > 0).select("station_id", hour_no, rain, was_wet.alias("was_wet"))
-    wet = materialize(neighbourhoods.locate(wet))
+    wet = materialize(wet.join(neighbourhoods.stations, "station_id"))
 
     start = F.max(F.when(~F.col("continues"), hour_no)).over(Window.partitionBy("clique").orderBy(hour_no))
-    stretches = (
+    stretches = materialize(
         wet.groupBy("clique", hour_no)
         .agg(F.bool_or("was_wet").alias("continues"))
         .select("clique", hour_no, F.struct(start.alias("start"), "clique").alias("stretch"))
     )
-    wet = materialize(wet.join(stretches, ["clique", "hour_no"]))
+    edges = neighbourhoods.links(wet, hour_no).toDF("hour_no", "clique_a", "clique_b")
+    for end in ("a", "b"):
+        edges = edges.join(stretches.toDF(f"clique_{end}", "hour_no", end), [f"clique_{end}", "hour_no"])
     per_station = (
-        with_component(wet, "stretch", neighbourhoods.links(wet, "stretch", by=["hour_no"]))
+        wet.join(with_component(stretches, "stretch", edges), ["clique", "hour_no"])
         .groupBy("component", "station_id")
         .agg(
             F.min(hour_no).alias("first"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.functions import geo
 from obslake.operators.components import with_component
 from obslake.operators.latest import top_per_key
+from obslake.operators.lookup import salted_lookup
 from obslake.plans.typed_logs import read_station_positions
 from obslake.session import materialize
 from obslake.spatial.neighbourhoods import as_points, find_neighbourhoods
@@ -21,51 +24,68 @@ _TIE_MARGIN_KM = 3e-6
 def nearest_neighbours(positions: DataFrame, count: int = 5) -> DataFrame:
     """Each station's `count` nearest others at any distance, exactly. Lower ids win ties to the millimetre.
 
-    The smallest cube around a station that holds enough others bounds how far its neighbours can be.
-    The station then searches only the cubes of that size around it: small ones where the network is
-    dense and large ones where it is sparse.
+    The smallest cube around a spot that holds enough stations bounds how far its neighbours can be.
+    The spot then searches only the cubes of that size around it: small ones where the network is
+    dense and large ones where it is sparse. Stations on one spot share one search.
     """
     points, point, edge = as_points(positions), F.col("point"), F.pow(F.lit(2.0), "level")
-
-    def in_every_level(rows: DataFrame) -> DataFrame:
-        levels = rows.withColumn("level", F.explode(F.lit(list(_LEVELS))))
-        # Spark's size estimate ignores the explosion, so the hint keeps it from broadcasting the result.
-        return levels.withColumn("cube", geo.cube_of(point, edge)).hint("merge")
-
     # Of the stations on one spot, only the lowest ids can ever be among anyone's nearest.
-    eligible = in_every_level(top_per_key(points, ["point"], [F.asc("station_id")], count + 1, "on_spot"))
-    full_cubes = (
-        eligible.groupBy("level", "cube")
-        .agg(F.count("*").alias("size"), geo.bounding_box(point).alias("box"))
-        .where((F.col("size") > count) | (F.col("level") == _LEVELS[-1]))
+    eligible = (
+        top_per_key(points, ["point"], [F.asc("station_id")], count + 1, "on_spot")
+        .withColumn("level", F.explode(F.lit(list(_LEVELS))))
+        .withColumn("cube", geo.cube_of(point, edge))
     )
-    searches = (
-        in_every_level(points)
-        .join(full_cubes, ["level", "cube"])
-        .groupBy("station_id", "point")
-        .agg((F.min(geo.farthest_in_box(point, F.col("box"))) + _TIE_MARGIN_KM).alias("reach"))
+    searches = materialize(
+        _reaches(eligible, count)
         .withColumn("level", F.least(F.ceil(F.log2("reach")).cast("int"), F.lit(_LEVELS[-1])))
         .withColumn("cube", F.explode(geo.cubes_around(point, F.col("reach"), edge)))
     )
     others = eligible.select("level", "cube", F.col("station_id").alias("neighbour_id"), point.alias("other"))
     candidates = (
-        searches.join(others, ["level", "cube"])
-        .where(F.col("station_id") != F.col("neighbour_id"))
+        salted_lookup(others, searches, ["level", "cube"], ["neighbour_id"])
         .where(geo.straight_km(point, F.col("other")) <= F.col("reach"))
-        .select("station_id", "neighbour_id", geo.great_circle_km(point, F.col("other")).alias("distance_km"))
+        .select("point", "neighbour_id", geo.great_circle_km(point, F.col("other")).alias("distance_km"))
     )
     order = [F.round("distance_km", _MILLIMETRE_DIGITS), F.col("neighbour_id")]
-    nearest = top_per_key(candidates, ["station_id"], order, count, "place")
+    of_spots = top_per_key(candidates, ["point"], order, count + 1, "place")
+    of_stations = salted_lookup(points, of_spots, ["point"], ["station_id"]).where("station_id != neighbour_id")
+    nearest = top_per_key(of_stations, ["station_id"], order, count, "place")
     return nearest.select("station_id", "place", "neighbour_id", "distance_km")
 
 
+def _reaches(eligible: DataFrame, count: int) -> DataFrame:
+    """Each `point` with a `reach` that holds more than `count` stations, or all.
+
+    Only the stations of a cube that is too empty are passed up to the cube around it. So however many a
+    coarse cube holds, at most `count` from each of its eight parts are ever joined with it.
+    """
+    point, level = F.col("point"), F.col("level")
+    full_cubes = (
+        eligible.groupBy("level", "cube")
+        .agg(F.count("*").alias("size"), geo.bounding_box(point).alias("box"))
+        .where((F.col("size") > count) | (level == _LEVELS[-1]))
+    )
+    resolved = (
+        top_per_key(eligible, ["level", "cube"], [F.asc("station_id")], count + 1, "in_cube")
+        .withColumn("known", F.count("*").over(Window.partitionBy("level", "cube")))
+        .where((F.col("known") <= count) & (F.col("on_spot") == 1))
+        .select(point, (level + 1).alias("level"), geo.cube_of(F.col("cube"), 2).alias("cube"))
+        .join(full_cubes.hint("merge"), ["level", "cube"])
+        .select(point, geo.farthest_in_box(point, F.col("box")).alias("reach"))
+    )
+    # A spot that was never passed up has enough stations in its finest cube.
+    finest_diagonal = F.lit(math.sqrt(3) * 2.0 ** _LEVELS[0])
+    spots = eligible.where((level == _LEVELS[0]) & (F.col("on_spot") == 1)).select(point)
+    return spots.join(resolved, "point", "left").withColumn("reach", F.coalesce("reach", finest_diagonal) + _TIE_MARGIN_KM)
+
+
 def linked_groups(positions: DataFrame, link_km: float = 10.0) -> DataFrame:
     """Each station's group, named by its lowest id: all that it reaches in steps of at most `link_km`."""
     neighbourhoods = find_neighbourhoods(as_points(positions), link_km)
     stations = neighbourhoods.stations
-    labelled = materialize(with_component(stations, "clique", neighbourhoods.links(stations, "clique")))
+    labelled = materialize(with_component(stations, "clique", neighbourhoods.links(stations, slot=F.lit(0))))
     groups = labelled.groupBy("component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(groups, "component").select("station_id", "group_id", "group_size")
+    return salted_lookup(labelled, groups, ["component"], ["station_id"]).select("station_id", "group_id", "group_size")
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,76 +1,145 @@
-"""Which stations lie within a radius of which, held without listing the pairs.
+"""Working with the stations within a radius of each station, without shuffling their pairs.
 
-Where many stations stand close together, their pairs are far too many to list. A neighbourhood is
-therefore described as a few disjoint *blocks*. A block is a cube whose stations are all within the
-radius, or a single station from a cube that the circle cuts. Cut cubes are subdivided for as long as
-they are crowded. Stations whose blocks are the same share one *area*. Sums, ranks and links are then
-worked out per block and per area, and a dense site costs about as much as its number of stations.
+Space is cut into cubes several radii wide, and a crowded cube's stations into parts. Such a *tile* is sent the
+rows of its own stations and of the halo around it, for a stretch of time that is the shorter the more crowded
+the place. The arithmetic among neighbours then happens inside the task, so shuffles grow with the rows.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions import geo
-from obslake.session import materialize
+from obslake.operators.lookup import salted_lookup
+from obslake.session import materialize, share_package
 
 # Stations this close are taken to have the same weather.
 NEARBY_KM = 30.0
 
-# A block is named by its level of subdivision and its lowest station id.
-_BLOCK = ["level", "block"]
-_SINGLE_STATION = -1
-_SUBDIVISION = 4
-# Boxes this near the circle are left to the exact distance, and cubes this small are not subdivided.
+_CUBE_RADII = 4
+# A tile's stretch of time is chosen to hold at most this many rows, and at most this many slots.
+_PATCH_ROWS, _PATCH_SLOTS = 2**19, 512
+# Distances are worked out for this many pairs at a time.
+_PAIRS_AT_ONCE = 2**21
 _MARGIN_KM = 1e-6
+_CLIQUE_BITS = 21
+
+Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+"""From own values (station by slot), all values, and who is near whom (own station by station) to own figures."""
+
+
+class _Patch:
+    """One tile's rows over a stretch of time, as a matrix of stations by slots in which NaN is no row."""
+
+    def __init__(self, rows: pa.Table, reach: float) -> None:
+        self.rows, self._reach = rows, reach
+        self.station_ids, first, station = np.unique(rows["station_id"], return_index=True, return_inverse=True)
+        self.slots, slot = np.unique(rows["_slot"], return_inverse=True)
+        self.row_numbers = np.full((len(first), len(self.slots)), -1)
+        self.row_numbers[station, slot] = np.arange(rows.num_rows)
+        self.values = np.where(self.row_numbers >= 0, rows["_value"].to_numpy()[self.row_numbers], np.nan)
+        self.cliques = rows["_clique"].to_numpy()[first]
+        self._own = np.flatnonzero(rows["_is_own"].to_numpy()[first])
+        points = np.column_stack([rows[f"_{axis}"].to_numpy()[first] for axis in geo.AXES])
+        self._points = points - points[0]
+
+    def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The tile's own stations, a few at a time, each with a mask of the other stations within reach."""
+        squares = (self._points**2).sum(axis=1)
+        for own in np.array_split(self._own, len(self._own) * len(squares) // _PAIRS_AT_ONCE + 1):
+            near = squares - 2 * self._points[own] @ self._points.T <= (self._reach**2 - squares[own])[:, None]
+            near[np.arange(len(own)), own] = False
+            yield own, near
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """The stations within a radius of each station, itself included.
+    """The other stations within a radius of each station.
+
+    stations: `station_id` and its `clique`, whose stations are all neighbours of each other.
+    placements: one row per station and tile that needs its rows.
 
-    stations: `station_id`, its `area`, and its `clique`, whose stations are all neighbours of each other.
-    cover: the blocks of each `area`.
-    members: the `station_id`s of each block.
+    The methods take `rows` with a `station_id`, at most one for each whole-numbered `slot` of time. Rows of
+    stations without a position are dropped.
     """
 
     stations: DataFrame
-    cover: DataFrame
-    members: DataFrame
+    placements: DataFrame
+    reach: float
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `area` and `clique`. Rows of stations without a position are dropped."""
-        return rows.join(self.stations, "station_id")
+    def summarise(self, rows: DataFrame, slot: Column, value: Column, summary: Summary, added: str) -> DataFrame:
+        """`rows` with the columns `added`, which `summary` works out from the neighbours' `value`s of the same slot.
 
-    def combine(
-        self, rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
+        A row goes if its last figure is NaN.
+        """
+        columns, names = rows.columns, [field.split()[0] for field in added.split(",")]
+
+        def annotate(patch: _Patch) -> Iterator[pa.Table]:
+            for own, near in patch.neighbours():
+                figures = summary(patch.values[own], patch.values, near)
+                wanted = (patch.row_numbers[own] >= 0) & ~np.isnan(figures[-1])
+                given = patch.rows.select(columns).take(patch.row_numbers[own][wanted])
+                yield pa.table([*given.columns, *(figure[wanted] for figure in figures)], [*columns, *names])
+
+        return self._per_patch(rows, slot, value, annotate, f"{rows.schema.toNullable().toDDL()}, {added}")
+
+    def links(self, rows: DataFrame, slot: Column) -> DataFrame:
+        """Each `slot` with the cliques `a` and `b` that have neighbouring rows in it, and not the rows' own pairs."""
+
+        def touching(patch: _Patch) -> Iterator[pa.Table]:
+            present, found = patch.row_numbers >= 0, [np.empty((0, 3), np.int64)]
+            for own, near in patch.neighbours():
+                for clique in np.unique(patch.cliques[near.any(axis=0)]):
+                    inside, lower = patch.cliques == clique, patch.cliques[own] < clique
+                    reached = near[np.ix_(lower, inside)] @ present[inside].astype(np.float32) > 0
+                    station, when = np.nonzero(reached & present[own[lower]])
+                    edges = [patch.slots[when], patch.cliques[own[lower][station]], np.full(len(when), clique)]
+                    found.append(np.unique(np.column_stack(edges), axis=0))
+            yield pa.table(list(np.unique(np.vstack(found), axis=0).T), ["slot", "a", "b"])
+
+        slots = rows.select("station_id", slot.alias("slot"))
+        return self._per_patch(slots, F.col("slot"), F.lit(0), touching, "slot long, a long, b long")
+
+    def pairs(self) -> DataFrame:
+        """Every two neighbours once, the lower id as `station_a` and the higher as `station_b`."""
+
+        def listed(patch: _Patch) -> Iterator[pa.Table]:
+            ids = patch.station_ids
+            for own, near in patch.neighbours():
+                a, b = np.nonzero(near & (ids[own, None] < ids))
+                yield pa.table({"station_a": ids[own[a]], "station_b": ids[b]})
+
+        return self._per_patch(self.stations, F.lit(0), F.lit(0), listed, "station_a long, station_b long")
+
+    def _per_patch(
+        self, rows: DataFrame, slot: Column, value: Column, work: Callable[[_Patch], Iterator[pa.Table]], schema: str
     ) -> DataFrame:
-        """Per `area` and `by`, the sum of each of `sums` and the greatest of each of `maxima` over the area's rows."""
-        maxima = maxima or {}
-        combined = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
-        in_blocks = rows.withColumns({**sums, **maxima}).join(self.members, "station_id")
-        per_block = in_blocks.groupBy(*_BLOCK, *by).agg(*combined)
-        return per_block.join(self.cover, _BLOCK).groupBy("area", *by).agg(*combined)
-
-    def rows_in(self, wanted: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Join each row of `wanted` to the `rows` of all stations in its `area` that agree with it in `by`."""
-        return wanted.join(self.cover, "area").join(rows.join(self.members, "station_id"), [*_BLOCK, *by]).drop(*_BLOCK)
+        share_package(rows.sparkSession)
+        reach = self.reach
+
+        def run(table: pa.Table) -> pa.Table:
+            return pa.concat_tables(work(_Patch(table, reach)))
+
+        return (
+            rows.withColumns({"_slot": slot.cast("long"), "_value": value.cast("double")})
+            .join(self.placements, "station_id")
+            .withColumn("_stretch", F.floor(F.col("_slot") / F.col("_slots")))
+            .groupBy("_cube", "_part", "_stretch")
+            .applyInArrow(run, schema)
+        )
 
-    def links(self, located: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-        """The pairs `a`, `b` of labels of neighbouring rows that agree in `by`.
 
-        Rows of one clique that agree in `by` must carry the same `label`, which keeps the pairs few.
-        """
-        own = located.select("area", *by, F.col(label).alias("a")).distinct()
-        others = located.join(self.members, "station_id").select(*_BLOCK, *by, F.col(label).alias("b")).distinct()
-        return own.join(self.cover, "area").join(others, [*_BLOCK, *by]).select("a", "b")
+def counts_and_totals(values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many neighbours have a value in each slot, and the sum of those values."""
+    weights, present = near.astype(float), ~np.isnan(values)
+    return (weights @ present).astype(np.int64), weights @ np.nan_to_num(values)
 
 
 def as_points(positions: DataFrame) -> DataFrame:
@@ -79,70 +148,36 @@ def as_points(positions: DataFrame) -> DataFrame:
     return materialize(positions.select("station_id", point.alias("point")))
 
 
-def find_neighbourhoods(points: DataFrame, radius_km: float, crowd: int = 64) -> Neighbourhoods:
-    """The exact neighbourhoods of `as_points`. A cut cube with more than `crowd` stations is subdivided."""
-    reach = geo.chord_km(radius_km)
-    # The diagonal of a top-level cube is within reach, which makes its stations a clique.
-    top_edge = (reach - 2 * _MARGIN_KM) / math.sqrt(3)
-    nearby, n_levels = _nearby_cubes(points, reach, top_edge, crowd)
+def find_neighbourhoods(points: DataFrame, radius_km: float, crowd: int = 4096) -> Neighbourhoods:
+    """The exact neighbourhoods of `as_points`. A cube is split into a tile for every `crowd` of its stations."""
+    point, reach = F.col("point"), geo.chord_km(radius_km)
+    # The diagonal of a cube of this edge is within reach, which makes its stations a clique.
+    clique_edge = (reach - _MARGIN_KM) / math.sqrt(3)
+    if clique_edge * 2**_CLIQUE_BITS <= 2 * geo.EARTH_RADIUS_KM:
+        raise ValueError(f"A radius of {radius_km} km is too small.")
+    cell = geo.cube_of(point, clique_edge)
+    clique = sum(F.shiftleft(cell[axis], _CLIQUE_BITS * place) for place, axis in enumerate(geo.AXES))
 
-    edge = top_edge / F.pow(F.lit(_SUBDIVISION), "level")
-    residents = points.withColumn("level", F.explode(F.lit(list(range(n_levels))))).select(
-        "level",
-        geo.cube_of(F.col("point"), edge).alias("cube"),
-        F.col("station_id").alias("resident"),
-        F.col("point").alias("resident_point"),
+    edge = _CUBE_RADII * reach
+    around = points.withColumn("_cube", F.explode(geo.cubes_around(point, reach + _MARGIN_KM, edge))).withColumn(
+        "inside", F.col("_cube") == geo.cube_of(point, edge)
     )
-    whole = nearby.where("is_inside")
-    singles = (
-        nearby.where(~F.col("is_inside"))
-        .join(residents, ["level", "cube"])
-        .where(geo.great_circle_km(F.col("point"), F.col("resident_point")) <= radius_km)
-        .withColumns({"level": F.lit(_SINGLE_STATION), "block": F.col("resident")})
-        .select(*whole.columns)
+    cubes = around.groupBy("_cube").agg(
+        F.ceil(F.count_if("inside") / crowd).alias("parts"),
+        F.least(F.ceil(_PATCH_ROWS / F.count("*")), F.lit(_PATCH_SLOTS)).alias("_slots"),
     )
-    is_own_cube = (F.col("level") == 0) & (F.col("cube") == geo.cube_of(F.col("point"), top_edge))
-    described = materialize(
-        whole.unionByName(singles)
-        .groupBy("station_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*_BLOCK))).alias("blocks"),
-            F.max(F.when(is_own_cube, F.col("block"))).alias("clique"),
+    placements = (
+        salted_lookup(around, cubes, ["_cube"], ["station_id"])
+        .where(F.col("parts") > 0)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            "station_id",
+            "_cube",
+            "_part",
+            "_slots",
+            (F.col("inside") & (F.pmod(F.xxhash64("station_id"), "parts") == F.col("_part"))).alias("_is_own"),
+            clique.alias("_clique"),
+            *(point[axis].alias(f"_{axis}") for axis in geo.AXES),
         )
     )
-    areas = described.groupBy("blocks").agg(F.min("station_id").alias("area"))
-    stations = materialize(described.join(areas, "blocks"))
-    cover = stations.where(F.col("station_id") == F.col("area")).select("area", F.inline("blocks"))
-
-    in_cubes = whole.select(*_BLOCK, "cube").distinct().join(residents, ["level", "cube"]).select(*_BLOCK, "resident")
-    alone = cover.where(F.col("level") == _SINGLE_STATION).select(*_BLOCK, F.col("block").alias("resident")).distinct()
-    members = materialize(in_cubes.unionByName(alone).withColumnRenamed("resident", "station_id"))
-    return Neighbourhoods(stations.drop("blocks"), cover, members)
-
-
-def _nearby_cubes(points: DataFrame, reach: float, top_edge: float, crowd: int) -> tuple[DataFrame, int]:
-    """Pair each station with the cubes that are `is_inside` its reach or cut by it; also count the levels used."""
-    point, box = F.col("point"), F.col("box")
-    parents = geo.cubes_around(point, reach + _MARGIN_KM, top_edge * _SUBDIVISION)
-    searching = points.withColumn("parent", F.explode(parents))
-    found = []
-    for level in itertools.count():
-        edge = top_edge / _SUBDIVISION**level
-        cubes = (
-            points.groupBy(geo.cube_of(point, edge).alias("cube"))
-            .agg(F.min("station_id").alias("block"), F.count("*").alias("size"), geo.bounding_box(point).alias("box"))
-            .withColumn("parent", geo.cube_of(F.col("cube"), _SUBDIVISION))
-        )
-        is_inside = geo.farthest_in_box(point, box) <= reach - _MARGIN_KM
-        pairs = materialize(
-            searching.join(cubes, "parent")
-            .where(geo.nearest_in_box(point, box) <= reach + _MARGIN_KM)
-            .withColumns({"level": F.lit(level), "is_inside": is_inside})
-            .withColumn("subdivide", ~F.col("is_inside") & (F.col("size") > crowd) & F.lit(edge > _MARGIN_KM))
-            .select("station_id", "point", "cube", *_BLOCK, "is_inside", "subdivide")
-        )
-        found.append(pairs.where(~F.col("subdivide")))
-        searching = pairs.where("subdivide").select("station_id", "point", F.col("cube").alias("parent"))
-        if searching.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, found), len(found)
+    return Neighbourhoods(points.select("station_id", clique.alias("clique")), materialize(placements), reach)

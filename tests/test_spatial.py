@@ -48,19 +48,28 @@ def test_crowds_give_the_same_result_as_brute_force(spark, crowded_data, job, na
     assert_same(job(spark, crowded_data), run_sql(statement(name), crowded_data))
 
 
-def test_subdivided_blocks_hold_every_neighbour_exactly_once(spark, crowded_data):
+def test_split_tiles_hold_every_neighbour_exactly_once(spark, crowded_data):
     points = as_points(read_station_positions(spark, crowded_data))
-    neighbourhoods = find_neighbourhoods(points, 30.0, crowd=4)
-    centres = neighbourhoods.stations.withColumnRenamed("station_id", "neighbour_id")
-    pairs = neighbourhoods.rows_in(centres, points).where("station_id != neighbour_id")
+    pairs = find_neighbourhoods(points, 30.0, crowd=4).pairs().toDF("station_id", "neighbour_id")
     expected = f"SELECT station_id, neighbour_id FROM ({statement('station_distances')}) WHERE distance_km <= 30"
-    assert_same(pairs.select("station_id", "neighbour_id"), run_sql(expected, crowded_data))
+    assert_same(pairs.union(pairs.select("neighbour_id", "station_id")), run_sql(expected, crowded_data))
 
 
-def test_a_dense_site_is_described_without_its_pairs(spark):
-    site = spark.range(20_000).select(F.col("id"), 10 + F.rand(1) / 20, 45 + F.rand(2) / 20)
-    neighbourhoods = find_neighbourhoods(as_points(site.toDF("station_id", "longitude", "latitude")), 30.0)
-    assert neighbourhoods.cover.count() <= 8 and neighbourhoods.members.count() == 20_000
+def site(spark, n_stations, degrees):
+    stations = spark.range(n_stations).select("id", 10 + F.rand(1) * degrees * 1.4, 45 + F.rand(2) * degrees)
+    return as_points(stations.toDF("station_id", "longitude", "latitude"))
+
+
+def test_a_dense_site_is_linked_without_its_pairs(spark):
+    neighbourhoods = find_neighbourhoods(site(spark, 20_000, 0.05), 30.0)
+    assert neighbourhoods.links(neighbourhoods.stations, F.lit(0)).distinct().count() <= math.comb(8, 2)
+    own = neighbourhoods.placements.where("_is_own").groupBy("_cube", "_part").count().collect()
+    assert sum(tile["count"] for tile in own) == 20_000 and max(tile["count"] for tile in own) < 4500
+
+
+def test_the_rows_shuffled_for_a_60_km_site_grow_with_its_stations(spark):
+    small, large = (find_neighbourhoods(site(spark, size, 0.54), 30.0).placements.count() for size in (1000, 4000))
+    assert large <= 4.2 * small <= 4.2 * 8 * 1000
 
 
 def test_planted_breaks_are_found_and_removed_and_sound_stations_left_alone(spark, tmp_path):
