@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import hour_number, hour_start, parse_iso_time, two_digit_hour
-from obslake.functions.json_values import ARRAY, OBJECT, document_fault, json_type
+from obslake.functions.json_values import ARRAY, OBJECT, array_length, document_fault, json_type
 from obslake.functions.weather import MEASURE_FIELDS
 from obslake.operators.documents import explode_json, parse_documents
 from obslake.operators.parallelism import spread
@@ -27,7 +27,7 @@ def ingest_volume(observations: DataFrame, stations: DataFrame) -> DataFrame:
         return spread(raw).select(F.lit(feed).alias("feed"), "dt", hour.alias("hour"), payload, is_usable)
 
     lists = sized(stations, "stations", ARRAY, two_digit_hour(F.col("ingested_at"))).withColumn(
-        "n_listed", F.when(F.col("is_usable"), F.json_array_length(payload)).otherwise(0)
+        "n_listed", F.when(F.col("is_usable"), array_length(payload)).otherwise(0)
     )
     return (
         sized(observations, "observations", OBJECT, F.col("hour"))
@@ -148,7 +148,7 @@ def observation_faults(spark: SparkSession, data_dir: str, strict: bool = False)
     """Quarantine and list every fault in the raw observations. With `strict`, any fault is an error."""
     table = Warehouse.scratch(spark).table(OBSERVATION_FAULTS)
     quarantine(table, list_faults(unpack_log(OBSERVATIONS_RAW.read(spark, data_dir))), strict)
-    return table.read()
+    return table.read().drop("dt")
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

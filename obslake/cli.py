@@ -12,19 +12,21 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.operators.checks import DataQualityError
 from obslake.plans.compaction import compact
-from obslake.plans.curated import CurationRules
+from obslake.plans.curated import OBSERVATION_FAULTS, CurationRules
 from obslake.plans.cycle import run_cycle
 from obslake.plans.export import export_features
 from obslake.plans.incremental import backfill_hourly, merge_observations, refresh_daily_since
 from obslake.plans.ingest import DESTINATIONS, FEEDS, adopt_raw_logs, ingest, stored_raw_logs
 from obslake.plans.models import FACT_LATEST, MODEL_NAMES, MODELS, RawLogs, raw_logs_in, select_models
+from obslake.plans.published import as_inputs
 from obslake.plans.rebuild import check_models, rebuild
-from obslake.reports import REPORTS
+from obslake.reports import DELIVERY_AUDITS, REPORTS
 from obslake.session import build_session
 from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, READING_LOG, STATIONS_RAW, read_landed_files
 from obslake.sources.warehouse import TableSpec, Warehouse
@@ -41,6 +43,7 @@ STREAMS = {
     "dimension": (documents.start_station_dimension, STATIONS_RAW),
     "current": (documents.start_current_conditions, OBSERVATIONS_RAW),
     "daily": (readings.start_daily_summaries, READING_LOG),
+    "volume": (readings.start_delivery_volume, READING_LOG),
     "silences": (readings.start_silence_alerts, READING_LOG),
     "final": (readings.start_final_readings, READING_LOG),
 }
@@ -59,8 +62,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), args.warehouse, args.catalog)
+    warehouse.lay_out(args.buckets)
     try:
-        args.job(Warehouse(SparkSession.getActiveSession() or build_session(), args.warehouse, args.catalog), args)
+        args.job(warehouse, args)
     except DataQualityError as error:
         _log.error("%s", error)
         return CHECK_FAILED
@@ -95,7 +100,8 @@ def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Upsert recently ingested documents into the curated observations."""
-    merge_observations(warehouse, _raw_logs(warehouse, args)("observations").where(F.col("dt") >= args.since))
+    recent = _raw_logs(warehouse, args)("observations").where(F.col("dt") >= args.since)
+    merge_observations(warehouse, recent, _rules(args))
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -105,7 +111,7 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a range of dates in the hourly facts from the raw log."""
-    backfill_hourly(warehouse, _raw_logs(warehouse, args)("observations"), args.first, args.last)
+    backfill_hourly(warehouse, _raw_logs(warehouse, args)("observations"), args.first, args.last, _rules(args))
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -115,7 +121,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _tidy(warehouse: Warehouse, _args: argparse.Namespace) -> None:
     """Merge the small files of the raw logs, and print the folders that logs and models no longer use."""
-    for table in map(warehouse.table, (*DESTINATIONS.values(), *(model.table for model in MODELS))):
+    for table in map(warehouse.table, (*DESTINATIONS.values(), OBSERVATION_FAULTS, *(model.table for model in MODELS))):
         table.consolidate()
         for folder in table.unused_folders():
             print(folder)
@@ -129,16 +135,25 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
     start, source = STREAMS[args.name]
-    start(warehouse, source.stream(warehouse.spark, args.data), args.every).awaitTermination()
+    options = {"rules": _rules(args)} if "rules" in inspect.signature(start).parameters else {}
+    try:
+        start(warehouse, source.stream(warehouse.spark, args.data), args.every, **options).awaitTermination()
+    except StreamingQueryException as error:
+        # An error in a batch comes back from the JVM only as text.
+        _, failed_check, message = str(error).partition(f"{DataQualityError.__name__}: ")
+        if failed_check:
+            raise DataQualityError(message.partition("\n")[0]) from error
+        raise
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Publish audits or analyses of a data folder, each as a table of its name."""
+    """Publish audits or analyses of the warehouse or a data folder, each as a table of its name."""
     for name in args.names:
         report = REPORTS[name]
         taken = _REPORT_DATES.keys() & inspect.signature(report).parameters.keys()
         dates = {option: getattr(args, option) for option in taken if getattr(args, option)}
-        warehouse.table(TableSpec(name, args.layer)).replace(report(warehouse.spark, args.data, **dates))
+        data = args.data or as_inputs(warehouse, every_delivery=report in DELIVERY_AUDITS)
+        warehouse.table(TableSpec(name, args.layer)).replace(report(warehouse.spark, data, **dates))
 
 
 def _responses(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -160,8 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     target, data, landed, raw, rules, models = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--warehouse", required=True, help="the folder that holds the published tables")
     target.add_argument("--catalog", action="store_true", help="also register what is published as <layer>.<table>")
-    data.add_argument("--data", required=True, help="the folder that holds the input tables")
-    raw.add_argument("--data", help="read the raw logs from this data folder and not from the warehouse")
+    target.add_argument("--buckets", type=int, help="for a new warehouse: the buckets that a day's stations go into")
+    data.add_argument("--data", required=True, help="the folder of the input tables, or catalog:<database>.")
+    raw.add_argument("--data", help="read from this data folder, or catalog:<database>., and not from the warehouse")
     source = landed.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="the folder that holds feed_responses.parquet")
     for feed in FEEDS:
@@ -190,18 +206,18 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, models)
     command = add(_cycle, landed, rules)
     command.add_argument("--incremental", action="store_true", help="rewrite only the dates that the responses affect")
-    add(_merge, raw).add_argument("--since", help="the first ingest date to merge", **date)
+    add(_merge, raw, rules).add_argument("--since", help="the first ingest date to merge", **date)
     add(_refresh, data).add_argument("--since", help="the first ingest date to apply", **date)
-    command = add(_backfill, raw)
+    command = add(_backfill, raw, rules)
     command.add_argument("--first", help="the first observation date to replace", **date)
     command.add_argument("--last", help="the last observation date to replace", **date)
     add(_compact, raw)
     add(_tidy)
     add(_export)
-    command = add(_stream, data)
+    command = add(_stream, data, rules)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
-    command = add(_report, data)
+    command = add(_report, raw)
     command.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command.add_argument("--layer", help="the layer to publish in; analytics by default")
     for option, purpose in _REPORT_DATES.items():

@@ -81,11 +81,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(19,6)")).cast("bigint")
 
 
-def as_instant(ts: Column) -> Column:
-    """The wall-clock time as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_seconds((ts - timestamp(EPOCH)).cast("decimal(19,6)"))
-
-
 def as_wall_clock(instant: Column) -> Column:
     """The UTC wall-clock time of a zoned timestamp."""
     return timestamp(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

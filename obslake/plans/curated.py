@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,15 +13,15 @@ from obslake.functions.json_values import ARRAY, document_fault
 from obslake.functions.weather import MEASURES
 from obslake.operators.checks import DataQualityError
 from obslake.operators.latest import latest_per_key
-from obslake.plans.unpack import is_entry, list_faults, station_elements, unpack_log, with_curated_columns
+from obslake.plans.unpack import is_entry, is_faulty, list_faults, station_elements, unpack_log, with_curated_columns
 from obslake.session import cached
-from obslake.sources.warehouse import Table, TableSpec, Warehouse
+from obslake.sources.warehouse import Table, TableSpec, Warehouse, days_of
 
 READING_KEY = ("station_id", "observation_ts")
 
-STG_OBSERVATIONS = TableSpec("stg_observations", "curated", by_day=True, clustered_by=READING_KEY)
+STG_OBSERVATIONS = TableSpec("stg_observations", "curated", by_day=True, clustered_by=READING_KEY, by_station=True)
 STG_STATIONS = TableSpec("stg_stations", "curated")
-OBSERVATION_FAULTS = TableSpec("observation_faults", "quarantine")
+OBSERVATION_FAULTS = TableSpec("observation_faults", "quarantine", by_day=True)
 UNUSABLE_STATION_LISTS = TableSpec("station_lists", "quarantine")
 
 # The measures only break ties between documents of one instant, so that every run picks the same row.
@@ -57,15 +59,31 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["station_id"], ["observation_ts", *ENTRY_VERSION])
 
 
-def curate_unpacked(unpacked: DataFrame, rules: CurationRules) -> DataFrame:
-    """The curated rows of documents that `unpack_log` has unpacked."""
-    entries = unpacked.where(is_entry(rules.keep_null_entries, rules.keep_bad_station_keys))
-    return with_curated_columns(newest_entries(entries))
+@contextmanager
+def curating(unpacked: DataFrame, rules: CurationRules) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The curated rows and the faults of what `unpack_log` has unpacked, from one pass over the documents.
+
+    Versions are reduced before the shuffle, with the few faults riding along, and only that result is kept.
+    """
+    as_entry, as_fault = is_entry(rules.keep_null_entries, rules.keep_bad_station_keys), is_faulty()
+    roles = F.when(as_entry & as_fault, F.lit([False, True])).when(as_entry | as_fault, F.array(as_fault))
+    # Equal faults are counted per input partition, so that a much repeated one is not written out by a single task.
+    fault = F.struct("ingested_at", "fault", "time_key", "station_key", "bad_fields", F.spark_partition_id())
+    reduced = (
+        unpacked.withColumn("is_report", F.explode(roles))
+        .withColumn("report", F.when(F.col("is_report"), fault))
+        .groupBy(*READING_KEY, "report")
+        .agg(F.max(F.struct(*ENTRY_VERSION)).alias("newest"), F.count("*").alias("copies"))
+    )
+    with cached(reduced):
+        readings = reduced.where(F.isnull("report")).select(*READING_KEY, "newest.*")
+        reports = reduced.where(F.isnotnull("report")).select("report.*", F.explode(F.sequence(F.lit(1), "copies")))
+        yield with_curated_columns(readings), list_faults(reports)
 
 
 def curated_observations(raw: DataFrame, keep_null_entries: bool = False) -> DataFrame:
     """The newest typed entry of each station and time in a raw log. The missing marker stays."""
-    return curate_unpacked(unpack_log(raw), CurationRules(keep_null_entries=keep_null_entries))
+    return with_curated_columns(newest_entries(unpack_log(raw).where(is_entry(keep_null_entries))))
 
 
 def newest_list_per_day(raw: DataFrame) -> DataFrame:
@@ -96,16 +114,32 @@ def quarantine(table: Table, rejected: DataFrame, strict: bool) -> None:
         raise DataQualityError(f"{count} faults in the raw log; see {table.path}")
 
 
+def add_faults(warehouse: Warehouse, faults: DataFrame, strict: bool) -> None:
+    """Add to the quarantine those `faults` that it lacks, so that jobs which see the same documents list them once.
+
+    Nothing stored is rewritten. In strict mode any fault then raises `DataQualityError`.
+    """
+    table, days = warehouse.table(OBSERVATION_FAULTS), days_of(faults)
+    if days:
+        table.append(faults.exceptAll(table.read(days)) if table.exists() else faults)
+    if days and strict:
+        raise DataQualityError(f"{faults.count()} faults in the raw log; see {table.path}")
+
+
+def unusable_lists(lists: DataFrame) -> DataFrame:
+    """The station lists that are no readable array, each with its `reason`."""
+    return lists.withColumn("reason", document_fault(F.col("payload"), ARRAY)).dropna(subset=["reason"])
+
+
 def publish_observations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:
-    """Replace the curated observations and their quarantine, parsing every document once."""
-    with cached(unpack_log(raw, rules.accept_offsets)) as unpacked:
-        quarantine(warehouse.table(OBSERVATION_FAULTS), list_faults(unpacked), rules.strict)
-        warehouse.table(STG_OBSERVATIONS).replace(curate_unpacked(unpacked, rules))
+    """Replace the curated observations and their quarantine, reading every document once."""
+    with curating(unpack_log(raw, rules.accept_offsets), rules) as (readings, faults):
+        quarantine(warehouse.table(OBSERVATION_FAULTS), faults, rules.strict)
+        warehouse.table(STG_OBSERVATIONS).replace(readings)
 
 
 def publish_stations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> None:
     """Replace the curated stations, and quarantine each day's newest list if it is unusable."""
     with cached(newest_list_per_day(raw)) as lists:
-        unusable = lists.withColumn("reason", document_fault(F.col("payload"), ARRAY)).dropna(subset=["reason"])
-        quarantine(warehouse.table(UNUSABLE_STATION_LISTS), unusable, rules.strict)
+        quarantine(warehouse.table(UNUSABLE_STATION_LISTS), unusable_lists(lists), rules.strict)
         warehouse.table(STG_STATIONS).replace(stations_of(lists))

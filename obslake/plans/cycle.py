@@ -1,31 +1,36 @@
 """The hourly cycle: ingest what has landed, then bring all seven tables up to date.
 
 A full rebuild reads all history, which a large network cannot afford every hour. The incremental
-cycle gives the same tables from the new documents and the dates that they mention.
+cycle gives the same tables from the new documents, and the dates and station buckets that they mention.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.operators.checks import require
+from obslake.operators.merge import merge_rows
 from obslake.plans.curated import (
     DEFAULT_RULES,
-    ENTRY_VERSION,
-    OBSERVATION_FAULTS,
-    READING_KEY,
     STG_OBSERVATIONS,
+    STG_STATIONS,
+    UNUSABLE_STATION_LISTS,
     CurationRules,
-    curate_unpacked,
+    newest_list_per_day,
     quarantine,
+    unusable_lists,
 )
-from obslake.plans.delivery import STATION_ATTRIBUTES, daily_facts, enriched_facts, hourly_facts, latest_facts
-from obslake.plans.incremental import upsert_days
+from obslake.plans.delivery import (
+    STATION_ATTRIBUTES,
+    daily_facts,
+    enriched_facts,
+    hourly_facts,
+    latest_facts,
+    station_dimension,
+)
+from obslake.plans.incremental import merge_documents, relist_stations
 from obslake.plans.ingest import DESTINATIONS, adopt_raw_logs, ingest, stored_raw_logs
 from obslake.plans.models import (
     DIM_STATION,
@@ -34,23 +39,23 @@ from obslake.plans.models import (
     FACT_HOURLY,
     FACT_LATEST,
     raw_logs_in,
-    select_models,
+    require_checks,
 )
 from obslake.plans.rebuild import rebuild
-from obslake.plans.unpack import list_faults, unpack_log
-from obslake.session import cached, materialize
+from obslake.session import materialize
 from obslake.sources.inputs import FEED_RESPONSES
-from obslake.sources.warehouse import Table, Warehouse, days_of
+from obslake.sources.warehouse import Days, Table, Warehouse, days_of
 
-_RAW_LOG = DESTINATIONS["observations"]
+_RAW_LOG, _STATION_LOG = DESTINATIONS["observations"], DESTINATIONS["stations"]
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The versions that the raw observation log and the enriched facts had when a cycle last succeeded."""
+    """The versions that the two raw logs and the enriched facts had when a cycle last succeeded."""
 
     log_version: int
     enriched_version: int
+    station_log_version: int = 0
 
 
 def run_cycle(
@@ -74,42 +79,42 @@ def apply_raw_logs(warehouse: Warehouse, rules: CurationRules = DEFAULT_RULES, i
         update_models(warehouse, Progress(**last["progress"]), rules)
     else:
         rebuild(warehouse, stored_raw_logs(warehouse), rules=rules)
-    progress = Progress(warehouse.table(_RAW_LOG).version(), warehouse.table(FACT_ENRICHED).version())
+    progress = Progress(*(warehouse.table(spec).version() for spec in (_RAW_LOG, FACT_ENRICHED, _STATION_LOG)))
     record.add_note(f"{n_cycles + 1}.json", {"progress": asdict(progress), "rules": asdict(rules)})
 
 
 def update_models(warehouse: Warehouse, since: Progress, rules: CurationRules = DEFAULT_RULES) -> None:
     """Make the models equal to a full rebuild again, from what has been ingested `since` they last were.
 
-    Whatever is written is tested before the next table is touched. The two station tables come from
-    one list per day and are simply rebuilt.
+    Whatever is written is tested before the next table is touched.
     """
     specs = (STG_OBSERVATIONS, FACT_HOURLY, FACT_ENRICHED, FACT_DAILY, FACT_LATEST)
     curated, hourly, enriched, daily, latest = map(warehouse.table, specs)
 
-    days = _merge_documents(warehouse, _new_documents(warehouse.table(_RAW_LOG), since.log_version), rules)
-    _check(curated, days)
-    rebuild(warehouse, stored_raw_logs(warehouse), select_models([DIM_STATION.name], with_upstream=True), rules)
+    parts = merge_documents(warehouse, _new_documents(warehouse.table(_RAW_LOG), since.log_version), rules)
+    _update_stations(warehouse, since.station_log_version, rules)
     dimension = warehouse.table(DIM_STATION).read()
 
-    hourly.replace_days(hourly_facts(curated.read(days)), days, grouped_by_day=True)
-    _check(hourly, days)
+    hourly.replace_days(hourly_facts(curated.read(parts)), parts, grouped_by_day=True)
+    _check(hourly, parts)
 
     # A new name or position shows in all of a station's facts, however old they are. Those that a
     # stopped cycle has written may carry a listing that has since been withdrawn.
     shown = latest.read()
-    relisted = daily.read().join(_relisted_stations(shown, dimension), "station_id", "left_semi")
-    affected = {*days, *days_of(relisted), *days_of(enriched.read(written_after=since.enriched_version))}
+    affected = {*parts, *enriched.parts_of(enriched.read(written_after=since.enriched_version))}
+    if not (relisted := _relisted_stations(shown, dimension)).isEmpty():
+        affected.update(daily.parts_with(relisted))
     enriched.replace_days(enriched_facts(hourly.read(affected), dimension), affected, grouped_by_day=True)
     _check(enriched, affected)
 
-    recent = hourly.read(days)
-    daily.replace_days(daily_facts(recent), days)
-    _check(daily, days)
+    recent = hourly.read(parts)
+    daily.replace_days(daily_facts(recent), parts)
+    _check(daily, parts)
 
+    # A tie in time and ingest has already been settled in the recent facts, so they are the side that wins it.
+    newest = merge_rows(recent, shown.select(*recent.columns), ["station_id"], ["ts_hour", "ingested_at"])
     # Written last, because it also records the names and positions that the facts have been given.
-    newest = latest_facts(recent.unionByName(shown.select(*recent.columns)))
-    latest.replace(enriched_facts(newest, dimension).select(*shown.columns))
+    latest.replace(latest_facts(enriched_facts(newest, dimension)).select(*shown.columns))
     _check(latest)
 
 
@@ -131,20 +136,28 @@ def ingest_then_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_documents(log: Table, version: int) -> DataFrame:
-    """What the log has gained since `version`, with older documents of the same instants: faults are filed by those."""
+    """What the log has gained since `version`, with older documents of the same instants, so that faults add up."""
     added = log.read(written_after=version)
     instants = added.select("ingested_at").distinct()
     return materialize(log.read(days_of(added)).join(instants, "ingested_at", "left_semi"))
 
 
-def _merge_documents(warehouse: Warehouse, documents: DataFrame, rules: CurationRules) -> list[datetime.date]:
-    """Merge documents into the curated table and its quarantine. Returns the dates written."""
-    faults = warehouse.table(OBSERVATION_FAULTS)
-    other_faults = faults.read().join(documents.select("ingested_at").distinct(), "ingested_at", "left_anti")
-    with cached(unpack_log(documents, rules.accept_offsets)) as unpacked:
-        quarantine(faults, other_faults.unionByName(list_faults(unpacked)), rules.strict)
-        readings = curate_unpacked(unpacked, rules)
-        return upsert_days(warehouse.table(STG_OBSERVATIONS), readings, READING_KEY, ENTRY_VERSION)
+def _update_stations(warehouse: Warehouse, version: int, rules: CurationRules) -> None:
+    """Apply the days whose station lists have changed since the log's `version`, if there are any."""
+    specs = (_STATION_LOG, UNUSABLE_STATION_LISTS, STG_STATIONS, DIM_STATION)
+    log, refused, stations, dimension = map(warehouse.table, specs)
+    if not (days := days_of(log.read(written_after=version))):
+        return
+
+    def lists_of(some_days: Days | None) -> DataFrame:
+        return newest_list_per_day(log.read(some_days))
+
+    of_other_days = refused.read().where(~F.col("dt").isin(days))
+    quarantine(refused, of_other_days.unionByName(unusable_lists(lists_of(days))), rules.strict)
+    relist_stations(stations, lists_of, days)
+    _check(stations)
+    dimension.replace(station_dimension(stations.read()))
+    _check(dimension)
 
 
 def _relisted_stations(latest: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -154,6 +167,5 @@ def _relisted_stations(latest: DataFrame, dimension: DataFrame) -> DataFrame:
     return latest.join(listed, "station_id", "left").where(has_changed).select("station_id")
 
 
-def _check(table: Table, days: Collection[datetime.date] | None = None) -> None:
-    [model] = select_models([table.spec.name])
-    require(table.read(days), model.checks, table.spec.name)
+def _check(table: Table, days: Days | None = None) -> None:
+    require_checks(table.spec, table.read(days))

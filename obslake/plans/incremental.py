@@ -1,7 +1,7 @@
 """Keeping stored tables up to date without rebuilding them: upserts, refreshes and backfills.
 
-Each job rewrites only the dates it touches and publishes them in one step. Running it again, after
-success or after a stop, gives the same table.
+Each job checks what it is about to add, rewrites only the dates and station buckets that it touches, and
+publishes them in one step. Running it again, after success or after a stop, gives the same table.
 """
 
 from __future__ import annotations
@@ -14,11 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import timestamp
-from obslake.operators.checks import require
+from obslake.operators.checks import NotNull, require
+from obslake.operators.latest import latest_per_key
+from obslake.operators.lookup import size_in_memory
 from obslake.operators.merge import label_changes, merge_rows
-from obslake.plans.curated import READING_KEY, STG_OBSERVATIONS, curated_observations, curated_stations, newest_entries
+from obslake.plans.curated import (
+    DEFAULT_RULES,
+    ENTRY_VERSION,
+    READING_KEY,
+    STG_OBSERVATIONS,
+    CurationRules,
+    add_faults,
+    curated_stations,
+    curating,
+    newest_entries,
+    stations_of,
+)
 from obslake.plans.delivery import STATION_ATTRIBUTES, daily_facts, hourly_facts
-from obslake.plans.models import FACT_DAILY, FACT_HOURLY, ONE_ROW_PER_STATION
+from obslake.plans.models import FACT_DAILY, FACT_HOURLY, ONE_ROW_PER_STATION, require_checks
 from obslake.plans.typed_logs import (
     current_readings,
     last_listings,
@@ -26,10 +39,10 @@ from obslake.plans.typed_logs import (
     observed_on,
     with_observation_date,
 )
-from obslake.plans.unpack import observation_entries
+from obslake.plans.unpack import observation_entries, unpack_log
 from obslake.session import cached, materialize
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG, STATIONS_RAW
-from obslake.sources.warehouse import Table, TableSpec, Warehouse, days_of
+from obslake.sources.warehouse import Days, Table, TableSpec, Warehouse, days_of
 
 MERGED_DIMENSION = TableSpec("dim_station_merged", "delivery")
 
@@ -39,6 +52,7 @@ INCREMENT_START = datetime.datetime(2024, 3, 22)
 
 _LISTING_VERSION = ("valid_from_dt", "ingested_at")
 _STATION_DAY = ["dt", "station_id"]
+_MAX_BROADCAST_KEY_BYTES = 32 * 2**20
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
@@ -46,27 +60,79 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
     table.replace(merge_rows(table.read(), rows, keys, version) if table.exists() else rows)
 
 
-def upsert_days(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[datetime.date]:
-    """As `upsert`, for a table stored by day in which a key never changes its day. Returns the days written."""
-    with cached(rows):
-        days = days_of(rows)
-        table.replace_days(merge_rows(table.read(days), rows, keys, version) if table.exists() else rows, days)
-    return days
+def upsert_days(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Days:
+    """As `upsert`, for a table stored by day in which a key never changes its day. Returns the parts written.
+
+    `rows` are read several times and should be cached. If their keys measure little enough to broadcast, only
+    the stored rows with those keys are shuffled and ranked, and the others are just copied.
+    """
+    parts = table.parts_of(rows)
+    stored = table.read(parts) if table.exists() else rows.limit(0)
+    if size_in_memory(rows.select(*keys)) > _MAX_BROADCAST_KEY_BYTES:
+        table.replace_days(merge_rows(stored, rows, keys, version), parts)
+        return parts
+    offered, is_offered = F.broadcast(rows.select(F.struct(*keys).alias("_key"))), F.struct(*keys) == F.col("_key")
+    merged = table.grouped(merge_rows(stored.join(offered, is_offered, "left_semi"), rows, keys, version))
+    table.replace_days(stored.join(offered, is_offered, "left_anti").unionByName(merged), parts, grouped_by_day=True)
+    return parts
+
+
+def merge_documents(
+    warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES, version: Sequence[str] = ENTRY_VERSION
+) -> Days:
+    """Quarantine the faults of raw documents, check their readings and upsert those. Returns the parts written."""
+    with curating(unpack_log(raw, rules.accept_offsets), rules) as (readings, faults):
+        add_faults(warehouse, faults, rules.strict)
+        require_keys(readings, READING_KEY, STG_OBSERVATIONS)
+        return upsert_days(warehouse.table(STG_OBSERVATIONS), readings, READING_KEY, version)
+
 
+def require_keys(rows: DataFrame, keys: Sequence[str], table: TableSpec) -> None:
+    """Raise `DataQualityError` if any of the rows that are meant for `table` has a null among its `keys`."""
+    require(rows, [NotNull(key) for key in keys], table.name)
 
-def merge_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+
+def merge_observations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
     """Upsert raw documents into the curated observations; a reading gives way only to a later ingest.
 
     Returns the stored table with the `action` that this merge took on each row.
     """
-    table, source = warehouse.table(STG_OBSERVATIONS), curated_observations(raw)
-    before = table.read() if table.exists() else source.limit(0)
-    is_touched = F.col("dt").isin(upsert_days(table, source, READING_KEY, ["ingested_at"]))
-    after = table.read()
-    touched = label_changes(before.where(is_touched), after.where(is_touched), READING_KEY, ["ingested_at"])
+    table = warehouse.table(STG_OBSERVATIONS)
+    version, before = table.version(), table.read() if table.exists() else None
+    merge_documents(warehouse, raw, rules, ["ingested_at"])
+    after, is_touched = table.read(), F.col("dt").isin(days_of(table.read(written_after=version)))
+    earlier = after.limit(0) if before is None else before.where(is_touched)
+    touched = label_changes(earlier, after.where(is_touched), READING_KEY, ["ingested_at"])
     return touched.unionByName(after.where(~is_touched).withColumn("action", F.lit("kept")))
 
 
+def relist_stations(
+    stations: Table, lists_of: Callable[[Days | None], DataFrame], days: Sequence[datetime.date]
+) -> None:
+    """Bring the curated stations in line with the lists of `days`, which may have replaced earlier ones.
+
+    `lists_of` gives the newest list of some days, or of all. A replacement is newer than what it replaces.
+    So only a station whose row came from a replaced list, and that has nothing as new in the lists of `days`,
+    sends the job back to the other days.
+    """
+    with cached(stations_of(lists_of(days))) as listed:
+        if not stations.exists():
+            stations.replace(listed)
+            return
+        stored, is_relisted = stations.read(), F.col("dt").isin(list(days))
+        version = F.struct("ingested_at", "dt")
+        withdrawn = (
+            stored.where(is_relisted)
+            .join(listed.select("station_id", version.alias("relisted")), "station_id", "left")
+            .where(F.isnull("relisted") | (F.col("relisted") < version))
+        )
+        candidates = stored.where(~is_relisted).unionByName(listed)
+        if not withdrawn.isEmpty():
+            older = stations_of(lists_of(None).where(~is_relisted))
+            candidates = candidates.unionByName(older.join(withdrawn, "station_id", "left_semi"))
+        stations.replace(latest_per_key(candidates, ["station_id"], ["ingested_at", "dt"]))
+
+
 def merge_stations(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Upsert one listing per station into the merged dimension and check it. Older listings never win.
 
@@ -90,11 +156,12 @@ def refresh_daily(
     """
     table = warehouse.table(FACT_DAILY)
     touched = materialize(with_observation_date(increment).select(*_STATION_DAY).distinct())
-    days = days_of(touched)
-    rows = daily_facts(current_readings(deliveries_on(days).join(touched, _STATION_DAY, "left_semi")))
+    require_checks(FACT_DAILY, touched)
+    parts = table.parts_of(touched)
+    rows = daily_facts(current_readings(deliveries_on(days_of(touched)).join(touched, _STATION_DAY, "left_semi")))
     if table.exists():
-        rows = rows.unionByName(table.read(days).join(touched, _STATION_DAY, "left_anti"))
-    table.replace_days(rows, days)
+        rows = rows.unionByName(table.read(parts).join(touched, _STATION_DAY, "left_anti"))
+    table.replace_days(rows, parts)
     return touched
 
 
@@ -119,9 +186,19 @@ def hourly_facts_between(raw: DataFrame, first: datetime.date, last: datetime.da
     return hourly_facts(newest_entries(observation_entries(raw).where(F.col("dt").between(first, last))))
 
 
-def backfill_hourly(warehouse: Warehouse, raw: DataFrame, first: datetime.date, last: datetime.date) -> None:
-    """Replace the hourly facts from `first` through `last` from the raw log. Rows that it lacks disappear."""
-    warehouse.table(FACT_HOURLY).replace_days(hourly_facts_between(raw, first, last), days_from(first, last))
+def backfill_hourly(
+    warehouse: Warehouse, raw: DataFrame, first: datetime.date, last: datetime.date, rules: CurationRules = DEFAULT_RULES
+) -> None:
+    """Replace the hourly facts from `first` through `last` from the raw log. Rows that it lacks disappear.
+
+    The faults that may concern those dates are quarantined.
+    """
+    days, observed = days_from(first, last), F.col("observation_ts").cast("date")
+    unpacked = unpack_log(raw, rules.accept_offsets).where(observed.isNull() | observed.between(first, last))
+    with curating(unpacked, rules) as (readings, faults):
+        add_faults(warehouse, faults, rules.strict)
+        require_checks(FACT_HOURLY, hourly_facts(readings))
+        warehouse.table(FACT_HOURLY).replace_days(hourly_facts(readings), days)
 
 
 def merge_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:

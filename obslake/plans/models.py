@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.operators.checks import Check, NotNull, Unique
+from obslake.operators.checks import Check, NotNull, Unique, require
 from obslake.plans import delivery
 from obslake.plans.curated import (
     STG_OBSERVATIONS,
@@ -22,9 +22,9 @@ from obslake.sources.inputs import OBSERVATIONS_RAW, STATIONS_RAW
 from obslake.sources.warehouse import TableSpec, Warehouse
 
 DIM_STATION = TableSpec("dim_station", "delivery")
-FACT_HOURLY = TableSpec("fact_observation_hourly", "delivery", by_day=True)
-FACT_ENRICHED = TableSpec("fact_observation_enriched", "delivery", by_day=True)
-FACT_DAILY = TableSpec("fact_station_daily", "delivery", by_day=True)
+FACT_HOURLY = TableSpec("fact_observation_hourly", "delivery", by_day=True, by_station=True)
+FACT_ENRICHED = TableSpec("fact_observation_enriched", "delivery", by_day=True, by_station=True)
+FACT_DAILY = TableSpec("fact_station_daily", "delivery", by_day=True, by_station=True)
 FACT_LATEST = TableSpec("fact_station_latest", "delivery")
 
 RawLogs = Callable[[str], DataFrame]
@@ -96,6 +96,12 @@ def select_models(names: Collection[str], with_upstream: bool = False) -> list[M
     return [model for model in MODELS if model.table.name in wanted]
 
 
+def require_checks(table: TableSpec, rows: DataFrame) -> None:
+    """Raise `DataQualityError` unless `rows`, some or all of a model's, pass its checks."""
+    [model] = select_models([table.name])
+    require(rows, model.checks, table.name)
+
+
 def derive_model(table: TableSpec, raw: RawLogs) -> DataFrame:
     """A model's rows as one lazy plan over the raw logs, for callers that need no stored tables."""
     [model] = select_models([table.name])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,28 +80,36 @@ def rebuild(
 ) -> list[Outcome]:
     """Replace the tables of `models` in order, each from its written upstream tables.
 
+    The curated models read no other, so they are built side by side.
     A failed check keeps the model's table, stores its failing rows, leaves all later models
     untouched and raises `RebuildBlocked`. Calling again with the same `run_id` resumes: a model
     that was built and checked is skipped, unless it or one of its inputs has been written since.
     """
     record = _RunRecord(warehouse, run_id or uuid.uuid4().hex)
-    outcomes: list[Outcome] = []
-    for model in models:
+
+    @inheritable_thread_target(warehouse.spark)
+    def build(model: Model) -> Outcome:
         if earlier := record.finished_by(model):
             _log.info("%s was finished by attempt %d", model.table.name, earlier)
-            outcomes.append(Outcome(model, earlier))
-            continue
+            return Outcome(model, earlier)
         model.build(warehouse, raw, rules)
         written = warehouse.table(model.table).read()
-        failures = run_checks(written, model.checks)
-        outcomes.append(Outcome(model, record.attempt, failures))
-        if failures:
+        if failures := run_checks(written, model.checks):
             warehouse.table(failing_rows_table(model)).replace(failing_rows(written, model.checks))
-            skipped = [Outcome(later) for later in models[len(outcomes) :]]
-            raise RebuildBlocked(describe_failures(model.table.name, failures), outcomes + skipped)
-        record.mark_finished(model)
-        _log.info("%s built, %d checks passed", model.table.name, len(model.checks))
-    return outcomes
+        else:
+            record.mark_finished(model)
+            _log.info("%s built, %d checks passed", model.table.name, len(model.checks))
+        return Outcome(model, record.attempt, failures)
+
+    outcomes = {model.table: Outcome(model) for model in models}
+    independent = [model for model in models if not model.upstream]
+    with ThreadPoolExecutor() as pool:
+        for together in (independent, *([model] for model in models if model.upstream)):
+            outcomes |= {outcome.model.table: outcome for outcome in pool.map(build, together)}
+            failed = [describe_failures(table.name, result.failures) for table, result in outcomes.items() if result.failures]
+            if failed:
+                raise RebuildBlocked("; ".join(failed), list(outcomes.values()))
+    return list(outcomes.values())
 
 
 def check_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None:

@@ -75,7 +75,8 @@ def _type_documents(documents: DataFrame) -> DataFrame:
 
     Nearly all documents are `is_regular`: objects, bare numbers and nulls exactly where they belong.
     `from_json` reads those several times faster than VARIANT lookups do, but it gives up on anything
-    else, so the rest are converted value by value.
+    else, so the rest are converted value by value. It also lets repeated keys through, which is why every
+    document is first parsed as a VARIANT too.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "refused"}
     wrapped = F.when(F.col("fault").isNull(), F.concat(F.lit('{"times":'), "payload", F.lit("}")))
@@ -116,15 +117,21 @@ def is_entry(keep_null_entries: bool = False, keep_bad_station_keys: bool = Fals
     return (has_station & (has_entry | F.lit(keep_null_entries))) | (has_entry & F.lit(keep_bad_station_keys))
 
 
+def is_faulty() -> Column:
+    """Whether anything is wrong with an unpacked row. A reading with an unusable measure is both."""
+    return F.isnotnull("fault") | (F.col("bad_fields") != "")
+
+
 def list_faults(unpacked: DataFrame) -> DataFrame:
-    """One row per fault in unpacked documents, with its reason and the path to it as spelled."""
+    """One row per fault in unpacked documents, with its reason, the path to it as spelled, and the ingest date."""
     fault, bad_fields = F.col("fault"), F.col("bad_fields")
-    return unpacked.where(fault.isNotNull() | (bad_fields != "")).select(
+    return unpacked.where(is_faulty()).select(
         "ingested_at",
         F.coalesce(fault, F.lit("bad_number")).alias("reason"),
         "time_key",
         "station_key",
         F.explode_outer(F.when(fault.isNull(), F.split(bad_fields, ","))).alias("field"),
+        F.col("ingested_at").cast("date").alias("dt"),
     )
 
 

@@ -70,3 +70,17 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         faults.sensor_fault_scores,
     )
 }
+
+# These are about what was delivered when, so the newest version of each reading is not enough for them.
+DELIVERY_AUDITS = frozenset(
+    {
+        keys.not_null_audit,
+        keys.unique_key_audit,
+        deliveries.reading_revisions,
+        deliveries.arrival_delays,
+        deliveries.clock_faults,
+        history.replay_latest_by_day,
+        monitoring.approx_distinct_deliveries,
+        monitoring.approx_heavy_stations,
+    }
+)

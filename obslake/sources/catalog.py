@@ -10,16 +10,23 @@ from pyspark.sql.types import StructType
 
 
 def register_view(
-    spark: SparkSession, database: str, name: str, path: str, schema: StructType, by_day: bool, folders: Sequence[str]
+    spark: SparkSession,
+    database: str,
+    name: str,
+    path: str,
+    schema: StructType,
+    partitioned_by: Sequence[str],
+    folders: Sequence[str],
 ) -> None:
     """Point the view `database.name` at those `folders` under `path` that hold a table's current rows.
 
     The view filters the partitions of an external table over all writes. Replacing it is a single
     step, so a reader sees the old rows or the new ones, and filters on `dt` still skip whole folders.
     """
-    columns = schema.toNullable().toDDL()
+    columns = schema.toNullable().toDDL() + (", bucket INT" if "bucket" in partitioned_by else "")
     files = f"{_quoted(database)}.{_quoted(f'{name}_files_{zlib.crc32((path + columns).encode()):08x}')}"
-    partitions, folder = ("write, dt", "'write=', write, '/dt=', dt") if by_day else ("write", "'write=', write")
+    partitions = ", ".join(["write", *partitioned_by])
+    folder = ", ".join(["'write=', write", *(f"'/{column}=', {column}" for column in partitioned_by)])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({columns}, write STRING) "

@@ -26,8 +26,9 @@ class Folder:
         return len(self._matches(pattern))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+        """The sorted names, relative to this folder, of the entries that match a glob pattern."""
+        paths = (status.getPath().toString().split("/") for status in self._matches(pattern))
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
 
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The content of a note, or None if there is none of that name."""

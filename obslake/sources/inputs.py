@@ -9,27 +9,36 @@ from pyspark.sql import functions as F
 
 from obslake.functions.clock import as_wall_clock
 
+# In place of a data folder, `catalog:weather.` names the tables `weather.<name>`, and `catalog:` those called `<name>`.
+CATALOG = "catalog:"
 _STREAM_BYTES_PER_CORE = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class Input:
-    """A Parquet file or folder `<name>.parquet` in a data folder."""
+    """A Parquet file or folder `<name>.parquet` in a data folder, or a table of that name; see `CATALOG`."""
 
     name: str
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""
+        if data_dir.startswith(CATALOG):
+            return self._declared(spark.read.table(data_dir.removeprefix(CATALOG) + self.name))
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches sized to the cluster."""
+        if data_dir.startswith(CATALOG):
+            return self._declared(spark.readStream.table(data_dir.removeprefix(CATALOG) + self.name))
         batch_bytes = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).cast(kind) for name, kind in map(str.split, self.schema.split(","))))
+
 
 FEED_RESPONSES = Input(
     "feed_responses", "fetch_id bigint, feed string, fetched_at timestamp_ntz, http_status int, body string"

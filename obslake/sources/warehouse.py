@@ -31,6 +31,10 @@ from obslake.sources.folder import Folder
 
 DEFAULT_LAYER = "analytics"
 
+_LAYOUT_NOTE = "_layout.json"
+# Unless told otherwise, a new warehouse gets a station bucket for every so many cores, up to a limit.
+_CORES_PER_BUCKET, _MAX_DEFAULT_BUCKETS = 16, 64
+
 
 def layer_name(layer: str | None) -> str:
     """The layer exactly as given, without surrounding spaces, or the default layer."""
@@ -48,6 +52,7 @@ class TableSpec:
 
     A day that needs several files is split by ranges of the columns `clustered_by`. Aggregates on
     those columns then shrink their rows before they shuffle, and filters on them skip files.
+    With `by_station`, a day has a folder for each of the warehouse's station buckets.
     """
 
     name: str
@@ -55,6 +60,17 @@ class TableSpec:
     by_day: bool = False
     clustered_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    by_station: bool = False
+
+
+class DayBucket(NamedTuple):
+    """The part of a day that one bucket of stations holds. It may be given wherever a table takes a day."""
+
+    dt: datetime.date
+    bucket: int
+
+
+Days = Collection[datetime.date | DayBucket]
 
 
 class Batch(NamedTuple):
@@ -67,8 +83,11 @@ class Batch(NamedTuple):
 class Table:
     """One published table."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, in_catalog: bool = False) -> None:
-        self.spark, self.path, self.spec = spark, path, spec
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, in_catalog: bool = False, buckets: int = 1
+    ) -> None:
+        self.spark, self.path, self.spec, self._buckets = spark, path, spec, buckets
+        self._partitioned_by = ["dt", "bucket"] if buckets > 1 else ["dt"] if spec.by_day else []
         self._in_catalog = in_catalog and spec.file_format == "parquet"
         self._notes = Folder(spark, f"{path}/_published")
 
@@ -88,16 +107,33 @@ class Table:
         """The paths of replaced and unfinished writes, which may go once no job is using the table."""
         stored = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("write=*")]
         current = set(self.folders())
-        for write in {path.rpartition("/")[0] for path in current if self.spec.by_day}:
+        for write in {path.rpartition("/dt=")[0] for path in current if self.spec.by_day}:
             stored.remove(write)
-            stored += [f"{write}/{day}" for day in Folder(self.spark, write).names("dt=*")]
+            stored += [f"{write}/{day}" for day in self._partitions_in(write)]
         return sorted(set(stored) - current)
 
-    def read(self, days: Collection[datetime.date] | None = None, written_after: int = 0) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> Days:
+        """The days, or where they have buckets only the `DayBucket`s, in which this table would keep `rows`."""
+        if self._buckets == 1:
+            return days_of(rows)
+        return [DayBucket(*row) for row in self._with_bucket(rows).select("dt", "bucket").distinct().collect()]
+
+    def parts_with(self, stations: DataFrame) -> Days:
+        """The parts that hold rows of any of `stations`. Only those stations' buckets are read."""
+        stored = self._scan()
+        if self._buckets > 1 and "bucket" in stored.columns:
+            buckets = [row.bucket for row in self._with_bucket(stations).select("bucket").distinct().collect()]
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return self.parts_of(stored.join(stations, "station_id", "left_semi"))
+
+    def read(self, days: Days | None = None, written_after: int = 0) -> DataFrame:
         """The current rows, or only those of `days` or those `written_after` a version.
 
         Later writes do not change the result.
         """
+        return self._scan(days, written_after).drop(*self._partitioned_by[1:])
+
+    def _scan(self, days: Days | None = None, written_after: int = 0) -> DataFrame:
         note = self._note(self.version())
         if note["schema"] is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
@@ -108,43 +144,58 @@ class Table:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.format(self.spec.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{name}" for name in folders]).select(*schema.names)
+        stored = reader.load([f"{self.path}/{name}" for name in folders])
+        return stored.select(*schema.names, *self._partitioned_by[1:])
 
     def replace(self, rows: DataFrame, *, grouped_by_day: bool = False) -> None:
         """Make `rows` the table's whole content.
 
         `grouped_by_day` saves a shuffle for rows that come straight from a log or a table stored by day.
         """
-        self._publish(rows if grouped_by_day else self._grouped(rows), keep=lambda folder: False)
+        self._publish(rows if grouped_by_day else self.grouped(rows), keep=lambda folder: False)
 
-    def replace_days(self, rows: DataFrame, days: Collection[datetime.date], *, grouped_by_day: bool = False) -> None:
+    def replace_days(self, rows: DataFrame, days: Days, *, grouped_by_day: bool = False) -> None:
         """Make `rows`, which must all belong to `days`, the content of those days. Others stay unwritten."""
         is_replaced = self._holds_any(days)
-        grouped = rows if grouped_by_day else self._grouped(rows)
+        grouped = rows if grouped_by_day else self.grouped(rows)
         self._publish(grouped, keep=lambda folder: not is_replaced(folder), expect=is_replaced)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` to the table, unless they are those of a `batch` that it has already taken."""
         if batch is None or self._note(self.version())["batches"].get(batch.stream, -1) < batch.number:
-            self._publish(self._grouped(rows), keep=lambda folder: True, batch=batch)
+            self._publish(self.grouped(rows), keep=lambda folder: True, batch=batch)
 
     def consolidate(self, max_folders: int = 1) -> None:
         """Rewrite the days that appends have scattered over more than `max_folders`, merging their small files."""
         counts = Counter(folder.rpartition("/dt=")[2] for folder in self.folders())
-        if days := [datetime.date.fromisoformat(day) for day, count in counts.items() if count > max_folders]:
+        scattered = {part.partition("/")[0] for part, count in counts.items() if count > max_folders}
+        if days := [datetime.date.fromisoformat(day) for day in scattered]:
             self.replace_days(self.read(days), days)
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """`rows` dealt to tasks so that writing them gives few files."""
         if self.spec.clustered_by:
-            return rows.repartitionByRange("dt", *self.spec.clustered_by)
-        # Rebalancing gives few files per day, and unlike repartitioning it splits a large day.
-        return rows.hint("rebalance", "dt") if self.spec.by_day else rows
-
-    def _holds_any(self, days: Collection[datetime.date]) -> Callable[[str], bool]:
+            dealt = self._with_bucket(rows).repartitionByRange(*self._partitioned_by, *self.spec.clustered_by)
+        elif self.spec.by_day:
+            # Rebalancing gives few files per day, and unlike repartitioning it splits a large day.
+            dealt = self._with_bucket(rows).hint("rebalance", *self._partitioned_by)
+        else:
+            return rows
+        return dealt.select(*rows.columns)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self._buckets == 1:
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col("station_id").cast("bigint")), self._buckets).cast("int"))
+
+    def _holds_any(self, days: Days) -> Callable[[str], bool]:
         if not self.spec.by_day:
             raise ValueError(f"{self.spec.name} is not stored by day")
-        names = {f"dt={day.isoformat()}" for day in days}
-        return lambda folder: folder.rpartition("/")[2] in names
+        names = {f"dt={day.dt}/bucket={day.bucket}" if isinstance(day, DayBucket) else f"dt={day}" for day in days}
+        return lambda folder: not names.isdisjoint({folder.partition("/")[2], folder.split("/")[1]})
+
+    def _partitions_in(self, path: str) -> list[str]:
+        return Folder(self.spark, path).names("/".join(f"{column}=*" for column in self._partitioned_by))
 
     def _note(self, version: int) -> dict[str, Any]:
         if version == 0:
@@ -155,12 +206,12 @@ class Table:
         return note
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
-        path, writer = f"{self.path}/{name}", rows.write.format(self.spec.file_format)
+        path, writer = f"{self.path}/{name}", self._with_bucket(rows).write.format(self.spec.file_format)
         if not self.spec.by_day:
             writer.save(path)
             return [name]
-        writer.partitionBy("dt").save(path)
-        return [f"{name}/{day}" for day in Folder(self.spark, path).names("dt=*")]
+        writer.partitionBy(*self._partitioned_by).save(path)
+        return [f"{name}/{day}" for day in self._partitions_in(path)]
 
     def _publish(
         self,
@@ -182,7 +233,8 @@ class Table:
         self._notes.add_note(f"{version + 1}.json", note)
         if self._in_catalog:
             database, path = layer_name(self.spec.layer), Folder(self.spark, self.path).full_path()
-            register_view(self.spark, database, self.spec.name, path, rows.schema, self.spec.by_day, note["folders"])
+            layout = (rows.schema, self._partitioned_by, note["folders"])
+            register_view(self.spark, database, self.spec.name, path, *layout)
 
 
 @dataclass(frozen=True)
@@ -199,7 +251,25 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, new_scratch_folder(spark, "warehouse"))
+        warehouse.lay_out()
+        return warehouse
+
+    def lay_out(self, station_buckets: int | None = None) -> None:
+        """Fix into how many buckets a new warehouse splits a day's stations, so that an update rewrites only some.
+
+        The default follows the size of the cluster. A warehouse that is in use keeps its number.
+        """
+        root = Folder(self.spark, self.root)
+        if not root.count("*"):
+            default = min(self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, _MAX_DEFAULT_BUCKETS)
+            root.add_note(_LAYOUT_NOTE, {"station_buckets": max(station_buckets or default, 1)})
+        elif station_buckets not in (None, self.station_buckets()):
+            raise ValueError(f"{self.root} already has {self.station_buckets()} station buckets")
+
+    def station_buckets(self) -> int:
+        """The number that `lay_out` fixed, or 1."""
+        return (Folder(self.spark, self.root).read_note(_LAYOUT_NOTE) or {}).get("station_buckets", 1)
 
     def path(self, spec: TableSpec) -> str:
         """Where a table lies."""
@@ -207,7 +277,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, published or not."""
-        return Table(self.spark, self.path(spec), spec, self.in_catalog)
+        buckets = self.station_buckets() if spec.by_station else 1
+        return Table(self.spark, self.path(spec), spec, self.in_catalog, buckets)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress and state."""

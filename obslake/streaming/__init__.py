@@ -2,5 +2,6 @@
 
 Every `start_*` function takes a warehouse and a streaming DataFrame and returns the running query.
 By default it works off what has arrived and stops; with `every="1 minute"` it keeps going. Progress
-is kept in the warehouse, so starting it again resumes without losing or doubling rows.
+is kept in the warehouse, so starting it again resumes without losing or doubling rows. No stream's
+tables depend on the order of the files or on how a backlog is cut into batches.
 """

@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obslake.operators.checks import require
-from obslake.operators.latest import latest_per_key
 from obslake.plans.curated import (
+    DEFAULT_RULES,
     ENTRY_VERSION,
     READING_KEY,
     STATION_LIST_VERSION,
     STG_OBSERVATIONS,
     STG_STATIONS,
-    curated_observations,
+    CurationRules,
+    add_faults,
+    curating,
+    latest_entries,
     newest_list_per_day,
-    stations_of,
 )
 from obslake.plans.cycle import run_cycle
 from obslake.plans.delivery import enriched_facts, hourly_facts, latest_facts, station_dimension
-from obslake.plans.incremental import upsert, upsert_days
+from obslake.plans.incremental import merge_documents, relist_stations, require_keys, upsert, upsert_days
 from obslake.plans.ingest import DESTINATIONS, ingest
-from obslake.plans.models import DIM_STATION, FACT_LATEST, ONE_ROW_PER_STATION, derive_model, raw_logs_in
-from obslake.plans.unpack import observation_entries, with_curated_columns
+from obslake.plans.models import DIM_STATION, FACT_LATEST, derive_model, raw_logs_in, require_checks
+from obslake.plans.unpack import is_entry, list_faults, unpack_log, with_curated_columns
 from obslake.session import cached
 from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, STATIONS_RAW
 from obslake.sources.warehouse import Batch, Table, TableSpec, Warehouse
-from obslake.streaming.running import read_appended, start_appending, start_batches
+from obslake.streaming.running import start_batches
 
 OBSERVATION_VERSIONS = TableSpec("observation_versions", "curated")
+LATEST_ENTRIES = TableSpec("latest_entries", "curated")
 SURVIVING_STATION_LISTS = TableSpec("station_lists", "curated", by_day=True)
 
 
@@ -42,28 +42,41 @@ def start_ingest(warehouse: Warehouse, responses: DataFrame, every: str | None =
     return start_batches(warehouse, "ingest", responses, lambda rows, _batch: ingest(warehouse, rows), every)
 
 
-def start_cycles(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_cycles(
+    warehouse: Warehouse, responses: DataFrame, every: str | None = None, rules: CurationRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Run an incremental cycle for each batch of landed responses, which keeps the logs and all models current."""
 
     def apply(rows: DataFrame, _batch: Batch) -> None:
-        run_cycle(warehouse, rows, incremental=True)
+        run_cycle(warehouse, rows, rules, incremental=True)
 
     return start_batches(warehouse, "cycle", responses, apply, every)
 
 
-def start_unpacking(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_unpacking(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, rules: CurationRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Append every entry of every arriving document as a typed row. Nothing is deduplicated or too late."""
-    return start_appending(warehouse, OBSERVATION_VERSIONS, observation_entries(raw), every)
 
+    def append(documents: DataFrame, batch: Batch) -> None:
+        with cached(unpack_log(documents, rules.accept_offsets)) as unpacked:
+            add_faults(warehouse, list_faults(unpacked), rules.strict)
+            entries = unpacked.where(is_entry(rules.keep_null_entries, rules.keep_bad_station_keys))
+            warehouse.table(OBSERVATION_VERSIONS).append(with_curated_columns(entries), batch)
 
-def start_curating(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert arriving documents into the curated observations, rewriting only the dates they mention.
+    return start_batches(warehouse, OBSERVATION_VERSIONS.name, raw, append, every)
+
+
+def start_curating(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, rules: CurationRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Upsert arriving documents into the curated observations, rewriting only the parts they mention.
 
     A correction may be of any age, so the table itself is the state and no watermark cuts one off.
     """
 
     def merge(documents: DataFrame, _batch: Batch) -> None:
-        upsert_days(warehouse.table(STG_OBSERVATIONS), curated_observations(documents), READING_KEY, ENTRY_VERSION)
+        merge_documents(warehouse, documents, rules)
 
     return start_batches(warehouse, STG_OBSERVATIONS.name, raw, merge, every)
 
@@ -73,56 +86,50 @@ def start_station_dimension(warehouse: Warehouse, raw: DataFrame, every: str | N
     lists, stations, dimension = map(warehouse.table, (SURVIVING_STATION_LISTS, STG_STATIONS, DIM_STATION))
 
     def apply(documents: DataFrame, _batch: Batch) -> None:
-        days = upsert_days(lists, newest_list_per_day(documents), ["dt"], STATION_LIST_VERSION)
-        _relist_stations(stations, lists, days)
+        with cached(newest_list_per_day(documents)) as newest:
+            require_checks(STG_STATIONS, newest)
+            days = upsert_days(lists, newest, ["dt"], STATION_LIST_VERSION)
+        relist_stations(stations, lists.read, days)
         dimension.replace(station_dimension(stations.read()))
-        require(dimension.read(), ONE_ROW_PER_STATION, DIM_STATION.name)
+        require_checks(DIM_STATION, dimension.read())
 
     return start_batches(warehouse, DIM_STATION.name, raw, apply, every)
 
 
-def _relist_stations(stations: Table, lists: Table, days: Sequence[datetime.date]) -> None:
-    """Bring the curated stations in line with the lists of `days`, which may have replaced earlier ones.
-
-    A replacement is newer than what it replaces. So only a station whose row came from a replaced
-    list, and that has nothing as new in the lists of `days`, sends the job back to the other days.
-    """
-    with cached(stations_of(lists.read(days))) as listed:
-        if not stations.exists():
-            stations.replace(listed)
-            return
-        stored, is_relisted = stations.read(), F.col("dt").isin(list(days))
-        version = F.struct("ingested_at", "dt")
-        withdrawn = (
-            stored.where(is_relisted)
-            .join(listed.select("station_id", version.alias("relisted")), "station_id", "left")
-            .where(F.isnull("relisted") | (F.col("relisted") < version))
-        )
-        candidates = stored.where(~is_relisted).unionByName(listed)
-        if not withdrawn.isEmpty():
-            older = stations_of(lists.read().where(~is_relisted))
-            candidates = candidates.unionByName(older.join(withdrawn, "station_id", "left_semi"))
-        stations.replace(latest_per_key(candidates, ["station_id"], ["ingested_at", "dt"]))
-
-
-def start_current_conditions(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_current_conditions(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, rules: CurationRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Keep each station's latest observation, enriched from the published dimension, in its table.
 
-    Spark's state holds one entry per station, as sent, because ties are settled before the missing
-    marker becomes null. Each batch upserts only the stations that it mentions.
+    The state is one entry per station, as sent, because ties are settled before the missing marker
+    becomes null. A row that a rebuild has published gives way only to what would win in a rebuild.
     """
-    latest = (
-        observation_entries(raw)
-        .groupBy("station_id")
-        .agg(F.max(F.struct("observation_ts", *ENTRY_VERSION)).alias("latest"))
-        .select("station_id", "latest.*")
-    )
-
-    def publish(changed: DataFrame, _batch: Batch) -> None:
-        enriched = enriched_facts(hourly_facts(with_curated_columns(changed)), warehouse.table(DIM_STATION).read())
-        upsert(warehouse.table(FACT_LATEST), latest_facts(enriched), ["station_id"])
+    sent, curated, latest = map(warehouse.table, (LATEST_ENTRIES, STG_OBSERVATIONS, FACT_LATEST))
 
-    return start_batches(warehouse, FACT_LATEST.name, latest, publish, every)
+    def apply(documents: DataFrame, _batch: Batch) -> None:
+        with curating(unpack_log(documents, rules.accept_offsets), rules) as (readings, faults):
+            add_faults(warehouse, faults, rules.strict)
+            require_keys(readings, READING_KEY, FACT_LATEST)
+            upsert(sent, latest_entries(readings), ["station_id"], ["observation_ts", *ENTRY_VERSION])
+        entries = _not_outranked(sent.read(), latest.read(), curated) if latest.exists() else sent.read()
+        enriched = enriched_facts(hourly_facts(entries), warehouse.table(DIM_STATION).read())
+        upsert(latest, latest_facts(enriched), ["station_id"])
+        require_checks(FACT_LATEST, latest.read())
+
+    return start_batches(warehouse, FACT_LATEST.name, raw, apply, every)
+
+
+def _not_outranked(entries: DataFrame, shown: DataFrame, curated: Table) -> DataFrame:
+    """The entries that may replace their station's `shown` row. A tie is settled against the curated entry."""
+    version, rival = F.struct(F.col("observation_ts").alias("ts_hour"), "ingested_at"), F.col("rival")
+    rivals = shown.select("station_id", F.struct("ts_hour", "ingested_at").alias("rival"))
+    compared = entries.join(rivals, "station_id", "left")
+    contenders = compared.where(rival.isNull() | (version >= rival)).drop("rival")
+    if not curated.exists():
+        return contenders
+    tied = compared.where(version == rival)
+    stored = curated.read(curated.parts_of(tied)).join(tied, list(READING_KEY), "left_semi")
+    return latest_entries(contenders.unionByName(stored))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +146,7 @@ def stream_unpack_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into an append-only table of typed readings with all their versions."""
     warehouse = Warehouse.scratch(spark)
     start_unpacking(warehouse, OBSERVATIONS_RAW.stream(spark, data_dir)).awaitTermination()
-    return read_appended(warehouse, OBSERVATION_VERSIONS)
+    return warehouse.table(OBSERVATION_VERSIONS).read()
 
 
 def stream_curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,69 +5,74 @@ Time in these jobs is `ingested_at`, never the wall clock, so a replay of histor
 
 from __future__ import annotations
 
+import datetime
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obslake.functions.clock import as_instant, as_wall_clock, hour_number, hours, seconds_between, timestamp
-from obslake.plans.incremental import refresh_daily, upsert
+from obslake.functions.clock import hour_number, hour_start, hours, seconds_between, timestamp
+from obslake.plans.curated import READING_KEY, STG_OBSERVATIONS, newest_entries
+from obslake.plans.incremental import refresh_daily, require_keys, upsert, upsert_days
 from obslake.plans.models import FACT_DAILY
 from obslake.plans.typed_logs import last_deliveries, with_observation_date
 from obslake.session import cached
 from obslake.sources.inputs import READING_LOG
-from obslake.sources.warehouse import Batch, TableSpec, Warehouse
-from obslake.streaming.running import advance_clock, replay_in_order, start_batches
+from obslake.sources.warehouse import Batch, Days, TableSpec, Warehouse, days_of
+from obslake.streaming.running import advance_clock, start_batches
 
 DELIVERED_READINGS = TableSpec("reading_deliveries", "curated", by_day=True)
 OPEN_READINGS = TableSpec("open_readings", "curated")
-FINAL_READINGS = TableSpec("final_readings", "curated")
+FINAL_READINGS = TableSpec("final_readings", "curated", by_day=True, by_station=True)
 LATE_READINGS = TableSpec("late_readings", "quarantine")
 DELIVERY_VOLUME = TableSpec("delivery_volume")
 LAST_HEARD = TableSpec("last_heard", "alerts")
 OPEN_SILENCES = TableSpec("open_silences", "alerts")
-CLOSED_SILENCES = TableSpec("closed_silences", "alerts")
+CLOSED_SILENCES = TableSpec("closed_silences", "alerts", by_day=True)
 
 SILENCE_HOURS = 3
 CORRECTION_HOURS = 24
 # Every batch reads the days it touches, so their small appends are merged from time to time.
 _MAX_FOLDERS_PER_DAY = 32
+_DELIVERY_KEY = (*READING_KEY, "ingested_at")
+
+_log = logging.getLogger(__name__)
 
 
 def start_daily_summaries(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the daily table current, with a correction of any age replacing the earlier value.
 
     A running minimum cannot give a value back. So deliveries are filed by observation date, and each
-    batch summarises the station-days it touches afresh.
+    batch summarises the station-days it touches afresh, together with any curated readings of those days.
     """
-    deliveries = warehouse.table(DELIVERED_READINGS)
+    deliveries, curated = map(warehouse.table, (DELIVERED_READINGS, STG_OBSERVATIONS))
+
+    def known_on(days: Days) -> DataFrame:
+        delivered = deliveries.read(days)
+        if not curated.exists():
+            return delivered
+        return newest_entries(delivered.unionByName(curated.read(days).select(*delivered.columns)))
 
     def apply(increment: DataFrame, batch: Batch) -> None:
+        require_keys(increment, _DELIVERY_KEY, FACT_DAILY)
         deliveries.append(with_observation_date(increment), batch)
         deliveries.consolidate(_MAX_FOLDERS_PER_DAY)
-        refresh_daily(warehouse, increment, deliveries.read)
+        refresh_daily(warehouse, increment, known_on)
 
     return start_batches(warehouse, FACT_DAILY.name, readings, apply, every)
 
 
-def start_delivery_volume(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = None, disorder: str = "1 day"
-) -> StreamingQuery:
+def start_delivery_volume(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep a row per ingest hour: its deliveries, those past their correction period and those dated in the future.
 
-    Spark forgets an hour once the stream has moved on by `disorder`, and no longer counts rows for it.
+    Spark's state is one row per hour, so it needs no watermark and counts a row however late it is handed over.
     """
     arrived, observed = F.col("ingested_at"), F.col("observation_ts")
-    figures = {
-        "n_rows": F.count("*"),
-        "n_late": F.count_if(arrived > observed + hours(CORRECTION_HOURS)),
-        "n_future": F.count_if(arrived < observed),
-    }
-    volume = (
-        readings.withColumn("instant", as_instant(arrived))
-        .withWatermark("instant", disorder)
-        .groupBy(F.window("instant", "1 hour"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select(as_wall_clock(F.col("window.start")).alias("ingest_hour"), *figures)
+    volume = readings.groupBy(hour_start(hour_number(arrived)).alias("ingest_hour")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(arrived > observed + hours(CORRECTION_HOURS)).alias("n_late"),
+        F.count_if(arrived < observed).alias("n_future"),
     )
 
     def publish(changed: DataFrame, _batch: Batch) -> None:
@@ -79,40 +84,54 @@ def start_delivery_volume(
 def start_silence_alerts(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Open an alert once a station has been silent for more than three hours; close it when data resumes.
 
-    The only state is when each station was last heard. Batches should come in the order of `ingested_at`;
-    a row from before that time neither raises nor withdraws an alert.
+    The state is when each station was first and last heard. Closed alerts are filed under the date they ended.
+    A contact that is handed over out of order shortens, splits or withdraws the alert it falls into, so a
+    batch reads only the alerts that ended on or after the date of its earliest row.
     """
     last_heard, open_silences, closed_silences = map(warehouse.table, (LAST_HEARD, OPEN_SILENCES, CLOSED_SILENCES))
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        heard = rows.select("station_id", "ingested_at", F.lit(None).cast("timestamp_ntz").alias("settled_until"))
+    def apply(rows: DataFrame, _batch: Batch) -> None:
+        require_keys(rows, ["station_id", "ingested_at"], LAST_HEARD)
+        heard, revised_days = rows.select("station_id", "ingested_at", F.lit(0).alias("step")), []
         if last_heard.exists():
-            heard = heard.unionByName(last_heard.read().withColumn("settled_until", F.col("ingested_at")))
+            earliest = rows.agg(F.min("ingested_at").cast("date")).first()[0] or datetime.date.max
+            revisable = closed_silences.read().where(F.col("dt") >= earliest)
+            revised_days = days_of(revisable)
+            heard = heard.union(_ends(revisable, "resumed_at")).union(_ends(last_heard.read(), "first_heard"))
         with cached(_pauses(heard)) as pauses:
             ongoing = pauses.where(F.isnull("resumed_at"))
-            closed_silences.append(_alerts(pauses, until=F.col("resumed_at")), batch)
+            closed = _alerts(pauses, until=F.col("resumed_at")).withColumn("dt", F.col("resumed_at").cast("date"))
+            closed_silences.replace_days(closed, {*revised_days, *days_of(closed)})
             open_silences.replace(_alerts(ongoing, until=ongoing.agg(F.max("last_heard")).scalar()))
             # Written last: until then, a repeated batch still starts from the same state.
-            last_heard.replace(ongoing.select("station_id", F.col("last_heard").alias("ingested_at")))
+            last_heard.replace(ongoing.select("station_id", "first_heard", "last_heard"))
 
     return start_batches(warehouse, "silence_alerts", readings, apply, every)
 
 
+def _ends(known: DataFrame, resumed_at: str) -> DataFrame:
+    """Earlier contacts after which nothing was heard, with `step` 1, and those before which nothing was, with -1."""
+    return known.select("station_id", F.stack(F.lit(2), "last_heard", F.lit(1), resumed_at, F.lit(-1)))
+
+
 def _pauses(heard: DataFrame) -> DataFrame:
-    """Each station's long pauses and its last contact. Only an hour's first and last contact can border one."""
+    """Each station's long pauses and its last contact. Only an hour's first and last contact can border one.
+
+    While the sum of the steps so far is negative, the station is already known to have been heard often enough.
+    """
     in_order = Window.partitionBy("station_id").orderBy("hour_no")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_settled = F.col("last_heard") < F.max("settled_until").over(whole)
     return (
         heard.groupBy("station_id", hour_number(F.col("ingested_at")).alias("hour_no"))
-        .agg(
-            F.min("ingested_at").alias("first_heard"),
-            F.max("ingested_at").alias("last_heard"),
-            F.max("settled_until").alias("settled_until"),
+        .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last_heard"), F.sum("step").alias("step"))
+        .withColumns(
+            {
+                "resumed_at": F.lead("first").over(in_order),
+                "first_heard": F.min("first").over(in_order),
+                "was_silent": F.sum("step").over(in_order) >= 0,
+            }
         )
-        .withColumns({"resumed_at": F.lead("first_heard").over(in_order), "is_settled": is_settled.eqNullSafe(True)})
-        .where(~F.col("is_settled") & (F.isnull("resumed_at") | _is_long(until=F.col("resumed_at"))))
-        .select("station_id", "last_heard", "resumed_at")
+        .where(F.col("was_silent") & (F.isnull("resumed_at") | _is_long(until=F.col("resumed_at"))))
+        .select("station_id", "first_heard", "last_heard", "resumed_at")
     )
 
 
@@ -121,14 +140,16 @@ def _is_long(until: Column) -> Column:
 
 
 def _alerts(pauses: DataFrame, until: Column) -> DataFrame:
-    return pauses.where(_is_long(until)).withColumn("silent_seconds", seconds_between(F.col("last_heard"), until))
+    silent_seconds = seconds_between(F.col("last_heard"), until).alias("silent_seconds")
+    return pauses.where(_is_long(until)).select("station_id", "last_heard", "resumed_at", silent_seconds)
 
 
 def start_final_readings(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each reading once, in its last on-time version, as soon as its correction period has passed.
 
-    Later deliveries go to a table of their own. Batches should come in the order of `ingested_at`;
-    a row that is handed over only after its reading was closed counts as late too.
+    Rows ingested later than that go to a table of their own. In a stream that follows `ingested_at`, the final
+    table is only ever appended to. An on-time row that is handed over after its reading was closed, as in a
+    backlog of unordered files, is merged into it with a warning, so that it ends up the same either way.
 
     The only state is the table of readings whose period is still running. A watermark lags one batch
     behind and would pass every reading of a backlog through the state store, at several times the cost.
@@ -137,13 +158,19 @@ def start_final_readings(warehouse: Warehouse, readings: DataFrame, every: str |
     deadline = F.col("observation_ts") + hours(CORRECTION_HOURS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        require_keys(rows, _DELIVERY_KEY, FINAL_READINGS)
         before, now = map(timestamp, advance_clock(warehouse, rows, batch))
-        is_late = deadline < F.greatest("ingested_at", before)
+        is_late = deadline < F.col("ingested_at")
         on_time = rows.where(~is_late)
         if still_open.exists():
             on_time = on_time.unionByName(still_open.read())
         late.append(rows.where(is_late), batch)
-        final.append(last_deliveries(on_time.where(deadline < now)), batch)
+        due = with_observation_date(last_deliveries(on_time.where(deadline < now)))
+        final.append(due.where(deadline >= before), batch)
+        if not on_time.where(deadline < before).isEmpty():
+            _log.warning("Batch %d is out of order and revises final readings", batch.number)
+            with cached(due.where(deadline < before)) as overdue:
+                upsert_days(final, overdue, READING_KEY, ["ingested_at"])
         # Written last: until then, a repeated batch still starts from the same state.
         still_open.replace(last_deliveries(on_time.where(deadline >= now)))
 
@@ -158,29 +185,36 @@ def stream_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the reading log into the hourly count of its deliveries, which shows floods, lulls and catch-ups."""
+    """Stream the reading log into the hourly count of its deliveries, which shows floods, lulls and catch-ups."""
     warehouse = Warehouse.scratch(spark)
-    for readings in replay_in_order(READING_LOG.read(spark, data_dir).select("observation_ts", "ingested_at")):
-        start_delivery_volume(warehouse, readings).awaitTermination()
+    start_delivery_volume(warehouse, READING_LOG.stream(spark, data_dir)).awaitTermination()
     return warehouse.table(DELIVERY_VOLUME).read()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the reading log through the silence watch; return its closed and its still open alerts."""
+    """Stream the reading log through the silence watch; return its closed and its still open alerts."""
     warehouse = Warehouse.scratch(spark)
-    for readings in replay_in_order(READING_LOG.read(spark, data_dir).select("station_id", "ingested_at")):
-        start_silence_alerts(warehouse, readings).awaitTermination()
-    return warehouse.table(CLOSED_SILENCES).read().unionByName(warehouse.table(OPEN_SILENCES).read())
+    start_silence_alerts(warehouse, READING_LOG.stream(spark, data_dir)).awaitTermination()
+    return all_silences(warehouse)
 
 
 def stream_final_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the reading log into `final` readings and `late` rows. Those open at its end count as final."""
+    """Stream the reading log into `final` readings and `late` rows. Those open at its end count as final."""
     warehouse = Warehouse.scratch(spark)
-    for readings in replay_in_order(READING_LOG.read(spark, data_dir)):
-        start_final_readings(warehouse, readings).awaitTermination()
+    start_final_readings(warehouse, READING_LOG.stream(spark, data_dir)).awaitTermination()
+    return routed_readings(warehouse)
+
+
+def all_silences(warehouse: Warehouse) -> DataFrame:
+    """The closed and the open alerts of `start_silence_alerts`."""
+    return warehouse.table(CLOSED_SILENCES).read().drop("dt").unionByName(warehouse.table(OPEN_SILENCES).read())
+
+
+def routed_readings(warehouse: Warehouse) -> DataFrame:
+    """What `start_final_readings` has seen, with the `route` `final` or `late`. Open readings count as final."""
 
     def routed(spec: TableSpec, route: str) -> DataFrame:
-        return warehouse.table(spec).read().select(F.lit(route).alias("route"), "*")
+        return warehouse.table(spec).read().drop("dt").select(F.lit(route).alias("route"), "*")
 
     final = routed(FINAL_READINGS, "final").unionByName(routed(OPEN_READINGS, "final"))
     return final.unionByName(routed(LATE_READINGS, "late"))

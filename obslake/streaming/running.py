@@ -1,21 +1,16 @@
-"""Starting streams, and feeding them a stored log in the order in which it arrived."""
+"""Starting streams, and keeping a stream's own time."""
 
 from __future__ import annotations
 
 import datetime
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from obslake.functions.clock import hour_number
-from obslake.session import new_scratch_folder
 from obslake.sources.folder import Folder
-from obslake.sources.warehouse import Batch, TableSpec, Warehouse
-
-_REPLAY_ROWS_PER_CORE = 2_000_000
+from obslake.sources.warehouse import Batch, Warehouse
 
 
 def start_batches(
@@ -23,18 +18,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch's new or changed rows. It must be harmless to repeat for a batch."""
     writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Batch(name, number)))
-    return _start(writer.outputMode("update"), warehouse, name, every)
-
-
-def start_appending(warehouse: Warehouse, table: TableSpec, rows: DataFrame, every: str | None) -> StreamingQuery:
-    """Append `rows` through Spark's own Parquet sink, which takes each exactly once; see `read_appended`."""
-    writer = rows.writeStream.format("parquet").option("path", warehouse.path(table))
-    return _start(writer, warehouse, table.name, every)
-
-
-def read_appended(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """The rows that `start_appending` has committed."""
-    return warehouse.spark.read.parquet(warehouse.path(table))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.outputMode("update").option("checkpointLocation", warehouse.checkpoint_path(name)).start()
 
 
 def advance_clock(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> tuple[datetime.datetime, datetime.datetime]:
@@ -53,32 +38,3 @@ def advance_clock(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> tuple[
         after = max(before, rows.agg(F.max("ingested_at")).first()[0] or before)
         notes.add_note(f"{batch.number}.json", {"time": after.isoformat()})
     return before, after
-
-
-def replay_in_order(log: DataFrame, min_slices: int = 2) -> Iterator[DataFrame]:
-    """Deliver a stored log in slices of rising `ingested_at`, yielding the same stream after each.
-
-    This is how a job that depends on arrival order is brought up to date from history, whose files
-    may be in any order. The caller runs its stream to the end before it asks for the next slice.
-    Slices span equally many hours, are sized to the cluster, and are all cut in one pass over the log.
-    """
-    spark, cores = log.sparkSession, log.sparkSession.sparkContext.defaultParallelism
-    path, hour_no = new_scratch_folder(spark, "replay"), hour_number(F.col("ingested_at"))
-    n_rows, first, last = log.agg(F.count("*"), F.min(hour_no), F.max(hour_no)).first()
-    if n_rows:
-        n_slices = max(min_slices, math.ceil(n_rows / (_REPLAY_ROWS_PER_CORE * cores)))
-        sliced = log.withColumn("slice", F.floor((hour_no - first) * n_slices / (last - first + 1)))
-        rows_per_file = math.ceil(n_rows / n_slices / cores)
-        sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="slice")
-    else:
-        log.write.parquet(f"{path}/slice=0")
-
-    folder = Folder(spark, path)
-    for number in sorted(int(name.removeprefix("slice=")) for name in folder.names("slice=*")):
-        folder.rename(f"slice={number}", f"delivered-{number}")
-        yield spark.readStream.schema(log.schema).parquet(f"{path}/delivered-*")
-
-
-def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.checkpoint_path(name)).start()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from obslake.plans.curated import OBSERVATION_FAULTS, STG_OBSERVATIONS, STG_STATIONS, CurationRules
 from obslake.plans.cycle import apply_raw_logs, ingest_then_rebuild, ingest_then_update, run_cycle
@@ -48,13 +49,15 @@ def test_a_cycle_equals_a_rebuild_from_the_extended_logs(spark, odd_data, extend
 
 
 def test_streamed_cycles_reach_the_same_tables_despite_a_stop(spark, warehouse, odd_data, extended_data):
+    warehouse.lay_out(station_buckets=3)
     adopt_raw_logs(warehouse, raw_logs_in(spark, odd_data))
     apply_raw_logs(warehouse)
     with stopped_while_writing(FACT_ENRICHED):
         start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
     start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
     for spec, name in TABLES.items():
-        assert_same(warehouse.table(spec).read(), run_sql(statement(name), extended_data))
+        stored = warehouse.table(spec).read()
+        assert_same(stored.drop("dt") if spec == OBSERVATION_FAULTS else stored, run_sql(statement(name), extended_data))
 
 
 @pytest.fixture
@@ -91,6 +94,31 @@ def test_old_dates_are_rewritten_only_for_stations_that_were_renamed_or_withdraw
         assert rows_of(warehouse.table(spec).read().select("dt", "station_id", "station_name")) == expected
 
 
+def test_a_late_reading_or_a_rename_leaves_other_buckets_and_older_faults_unwritten(spark, warehouse):
+    def rewritten_by(*responses):
+        tables = list(map(warehouse.table, (STG_OBSERVATIONS, FACT_HOURLY, FACT_ENRICHED, FACT_DAILY)))
+        versions = [table.version() for table in tables]
+        run_cycle(warehouse, frame(spark, FEED_RESPONSES.schema, responses), incremental=True)
+        written = (table.read(written_after=version) for table, version in zip(tables, versions, strict=True))
+        return [rows_of(rows.select(F.day("dt"), "station_id")) for rows in written]
+
+    warehouse.lay_out(station_buckets=64)
+    history = {f"{on(day)}T00:00": {"1": {}, "2": {}, "3": {}, "x": {}} for day in (1, 2)}
+    rewritten_by(response(1, at(3), history), response(2, at(3), [feature(1), feature(2)]))
+    older_faults = warehouse.table(OBSERVATION_FAULTS).folders()
+
+    assert rewritten_by(response(3, at(3, 5), {f"{on(1)}T00:00": {"1": {}, "y": {}}})) == [[(1, 1)]] * 4
+    assert warehouse.table(OBSERVATION_FAULTS).folders()[:-1] == older_faults and warehouse.table(DIM_STATION).version() == 1
+    assert rewritten_by(response(4, at(4), [feature(2, "Renamed")])) == [[], [], [(1, 2), (2, 2)], []]
+
+
+def test_a_second_document_of_the_same_instant_can_win_the_current_conditions(spark, warehouse):
+    for fetch_id, temperature in enumerate([1, 3, 2]):
+        landed = [response(fetch_id, at(2), {"2024-03-01T00:00": {"1": {"temperatura": temperature}}})]
+        run_cycle(warehouse, frame(spark, FEED_RESPONSES.schema, landed), incremental=True)
+    assert rows_of(warehouse.table(FACT_LATEST).read().select("temperatura")) == [(3,)]
+
+
 def test_a_cycle_finds_out_for_itself_what_is_left_to_do(spark, warehouse):
     def land(number, entry):
         document = {f"{on(number)}T00:00": {"1": entry}}

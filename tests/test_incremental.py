@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from obslake.operators.checks import DataQualityError
+from obslake.plans import incremental
 from obslake.plans.compaction import ARCHIVED_LOG, COMPACTED_LOG, compact
-from obslake.plans.curated import STG_OBSERVATIONS, curated_observations
+from obslake.plans.curated import OBSERVATION_FAULTS, STG_OBSERVATIONS, CurationRules, curated_observations
 from obslake.plans.delivery import hourly_facts
 from obslake.plans.export import export_features
 from obslake.plans.incremental import backfill_hourly, merge_observations, merge_stations, refresh_daily
@@ -29,7 +31,9 @@ def raw(spark):
     return frame(spark, OBSERVATIONS_RAW.schema, [older, newer])
 
 
-def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, warehouse, raw):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, warehouse, raw, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(incremental, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
     table = warehouse.table(STG_OBSERVATIONS)
     table.replace(newest_readings(frame(spark, READING_LOG.schema, HISTORY)))
     start, first_day = table.read(), table.folders()[0]
@@ -46,6 +50,20 @@ def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, wareho
     assert_same(merge_observations(warehouse, raw), merged.withColumn("action", F.lit("kept")))
 
 
+@pytest.mark.parametrize(
+    ("rules", "message"),
+    [(CurationRules(keep_bad_station_keys=True), r"not_null\(station_id\)"), (CurationRules(strict=True), "1 faults")],
+)
+def test_a_null_key_or_a_fault_in_strict_mode_stops_a_merge_and_a_backfill(spark, warehouse, rules, message):
+    raw = frame(spark, OBSERVATIONS_RAW.schema, [observation_document(at(4), {"2024-03-02T00:00": {"1": {}, "x": {}}})])
+    with pytest.raises(DataQualityError, match=message):
+        merge_observations(warehouse, raw, rules)
+    with pytest.raises(DataQualityError, match=message):
+        backfill_hourly(warehouse, raw, on(1), on(2), rules)
+    assert not warehouse.table(STG_OBSERVATIONS).exists() and not warehouse.table(FACT_HOURLY).exists()
+    assert rows_of(warehouse.table(OBSERVATION_FAULTS).read().select("reason")) == [("bad_station_key",)]
+
+
 def test_an_older_listing_never_overwrites_a_newer_one(spark, warehouse):
     def merge(*listings):
         rows = [(station, name, 0.0, 0.0, on(day), at(load)) for station, name, day, load in listings]

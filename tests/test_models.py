@@ -78,7 +78,7 @@ def test_faults_are_quarantined_from_the_outside_in(warehouse, documents):
 
     publish_observations(warehouse, raw)
     assert rows_of(warehouse.table(STG_OBSERVATIONS).read().select("station_id", "pressao")) == [(7, 1000.0)]
-    assert rows_of(warehouse.table(OBSERVATION_FAULTS).read().drop("ingested_at")) == [
+    assert rows_of(warehouse.table(OBSERVATION_FAULTS).read().drop("ingested_at", "dt")) == [
         ("bad_number", EVENING, "7", "humidade"),
         ("bad_number", EVENING, "7", "idDireccVento"),
         ("bad_station_key", EVENING, "x", None),

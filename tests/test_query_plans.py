@@ -1,15 +1,17 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from obslake.audits import deliveries, documents, keys, positions, sensors
 from obslake.operators.lookup import left_lookup
-from obslake.plans import history, publish
+from obslake.plans import curated, history, publish
 from obslake.plans.typed_logs import observed_on
 from obslake.series import climate, hourly
-from obslake.sources.inputs import READING_LOG, STATION_LOG
+from obslake.session import cached
+from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG
 from obslake.spatial import fields, layout
 from tests.rows import on
 
@@ -52,17 +54,34 @@ def plan(spark, capsys):
     ],
 )
 def test_no_cross_join_forced_broadcast_python_or_global_window(spark, small_data, plan, job):
-    text = plan(job(spark, small_data))
+    # The one Python function that is allowed sees only the JSON texts that Spark's own parser has refused.
+    text = plan(job(spark, small_data)).replace("ArrowEvalPython [second_json_reading", "")
     assert not re.search("CartesianProduct|NestedLoop|BroadcastExchange|EvalPython", text)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", text)
 
 
-def test_curation_parses_a_document_once_and_drops_old_versions_before_the_shuffle(spark, small_data, plan):
+def test_curation_validates_and_types_a_document_once_and_drops_old_versions_before_the_shuffle(spark, small_data, plan):
     text = plan(publish.curate_with_null_entries(spark, small_data))
-    assert text.count("parseJson") == text.count("from_json") == text.count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r"parseJson.{0,20}concat\(\[, payload", text)) == 1
+    assert text.count("from_json") == text.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", text)
 
 
+def test_publishing_reads_the_documents_once_and_keeps_only_reduced_entries(spark, warehouse, small_data, plan):
+    def explain_and_cache(rows):
+        plans.append(plan(rows))
+        sizes.append(rows.count())
+        return cached(rows)
+
+    plans, sizes = [], []
+    with mock.patch.object(curated, "cached", explain_and_cache):
+        curated.publish_observations(warehouse, OBSERVATIONS_RAW.read(spark, small_data))
+    [text], [size] = plans, sizes
+    assert text.count("FileScan") == text.count("from_json") == text.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max", text)
+    assert size <= sum(warehouse.table(spec).read().count() for spec in (curated.STG_OBSERVATIONS, curated.OBSERVATION_FAULTS))
+
+
 def test_a_series_reads_only_its_measures_and_is_hourly_before_a_station_is_sorted(spark, small_data, plan):
     text = plan(hourly.rain_spells(spark, small_data))
     [columns] = re.findall("ReadSchema: struct<(.*)>", text)

@@ -7,16 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from obslake.plans.curated import STG_OBSERVATIONS, STG_STATIONS
+from obslake.plans.curated import OBSERVATION_FAULTS, STG_OBSERVATIONS, STG_STATIONS
 from obslake.plans.ingest import DESTINATIONS
 from obslake.plans.models import DIM_STATION, FACT_DAILY, FACT_LATEST, derive_model, raw_logs_in
+from obslake.plans.rebuild import rebuild
 from obslake.sources.inputs import FEED_RESPONSES, OBSERVATIONS_RAW, READING_LOG, STATIONS_RAW
 from obslake.sql_statements import statement
 from obslake.streaming import documents, readings
-from obslake.streaming.running import read_appended
 from tests.compare import assert_same, rows_of, run_sql
 from tests.odd_network import odd_tables
-from tests.rows import arrow_table, at, feature, reading, station_list
+from tests.rows import arrow_table, at, feature, observation_document, on, reading, station_list, write_inputs
 from tests.stops import stopped_while_writing
 
 
@@ -68,7 +68,7 @@ def test_a_batch_that_is_unpacked_again_is_not_appended_again(warehouse, deliver
     deliver_shuffled(OBSERVATIONS_RAW, documents.start_unpacking)
     forget_last_commit(warehouse, documents.OBSERVATION_VERSIONS.name)
     deliver(OBSERVATIONS_RAW, [], documents.start_unpacking)
-    assert_same(read_appended(warehouse, documents.OBSERVATION_VERSIONS), run_sql(statement("typed_entries"), odd_data))
+    assert_same(warehouse.table(documents.OBSERVATION_VERSIONS).read(), run_sql(statement("typed_entries"), odd_data))
 
 
 def test_the_curated_table_does_not_depend_on_arrival_order(warehouse, deliver_shuffled, odd_data):
@@ -112,13 +112,16 @@ def test_an_alert_is_open_during_the_silence_and_closed_once(warehouse, deliver)
     def hear(*contacts, stop_at=None):
         rows = [reading(station, at(1), at(1, hour)) for station, hour in contacts]
         deliver(READING_LOG, rows, readings.start_silence_alerts, stop_at=stop_at)
-        return [rows_of(warehouse.table(spec).read()) for spec in (readings.OPEN_SILENCES, readings.CLOSED_SILENCES)]
+        tables = map(warehouse.table, (readings.OPEN_SILENCES, readings.CLOSED_SILENCES))
+        return [rows_of(table.read().drop("dt")) for table in tables]
 
     assert hear((1, 0), (2, 3)) == [[], []]
     assert hear((2, 4)) == [[(1, at(1), None, 4 * 3600)], []]
     assert hear((1, 5), (1, 5), stop_at=readings.LAST_HEARD) == [[], [(1, at(1), at(1, 5), 5 * 3600)]]
     out_of_order = (2, 0.5)
     assert hear(out_of_order) == [[], [(1, at(1), at(1, 5), 5 * 3600)]]
+    assert hear((1, 1), stop_at=readings.LAST_HEARD) == [[], [(1, at(1, 1), at(1, 5), 4 * 3600)]]
+    assert hear((1, 3), (1, -4)) == [[], [(1, at(1, -4), at(1), 4 * 3600)]]
 
 
 def test_a_reading_is_held_only_until_its_correction_period_ends(warehouse, deliver):
@@ -135,5 +138,58 @@ def test_a_reading_is_held_only_until_its_correction_period_ends(warehouse, deli
     assert send(version(1, 1, 86_400, 2.0)) == [[2, 7, 8], [], []]
     assert send(*[version(1, 1, 86_401, 3.0)] * 2, stop_at=readings.OPEN_READINGS) == [[7, 8], [2], [3, 3]]
     forget_last_commit(warehouse, readings.FINAL_READINGS.name)
-    out_of_order = version(1, 1, 120, 4.0)
-    assert send(out_of_order) == [[7, 8], [2], [3, 3, 4]]
+    on_time_but_out_of_order = version(1, 1, 120, 4.0), version(4, 1, 120, 5.0)
+    assert send(*on_time_but_out_of_order) == [[7, 8], [2, 5], [3, 3]]
+
+
+@pytest.mark.parametrize(
+    ("start", "result", "name"),
+    [
+        (readings.start_final_readings, readings.routed_readings, "final_and_late_readings"),
+        (readings.start_silence_alerts, readings.all_silences, "long_silences"),
+        (readings.start_delivery_volume, lambda house: house.table(readings.DELIVERY_VOLUME).read(), "hourly_deliveries"),
+    ],
+)
+def test_a_backlog_of_interleaved_files_in_several_batches_gives_the_rows_of_one(
+    spark, warehouse, tmp_path, odd_data, start, result, name
+):
+    rows = odd_tables()[READING_LOG.name]
+    random.Random(6).shuffle(rows)
+    for part in range(3):
+        pq.write_table(arrow_table(READING_LOG.schema, rows[part::3]), tmp_path / f"{part}.parquet")
+    backlog = spark.readStream.schema(READING_LOG.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/*.parquet")
+    query = start(warehouse, backlog)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_same(result(warehouse), run_sql(statement(name), odd_data))
+
+
+def test_streaming_into_a_rebuilt_warehouse_gives_what_another_rebuild_would(spark, warehouse, deliver, tmp_path):
+    def sent(ingest_hour, hour, station, temperature):
+        return observation_document(at(1, ingest_hour), {f"{on(1)}T{hour:02}:00": {station: {"temperatura": temperature}}})
+
+    history = [sent(12, 11, 1, 10), sent(13, 12, 1, 20), sent(13, 12, 2, -99), sent(13, 12, 3, -99), sent(13, 12, 4, 1)]
+    # A late older hour, a tie that the stored marker wins and one that it loses, and a newer hour.
+    later = [(14, 3, 1, 5.0), (13, 12, 2, -100.0), (13, 12, 3, 7.0), (14, 13, 4, 2.0)]
+    lists = [station_list(at(1), [feature(1)])]
+    rebuild(warehouse, raw_logs_in(spark, write_inputs(tmp_path / "before", observations_raw=history, stations_raw=lists)))
+    deliver(OBSERVATIONS_RAW, [sent(*row) for row in later], documents.start_current_conditions)
+    typed = [reading(station, at(1, hour), at(1, ingest), temperatura=value) for ingest, hour, station, value in later]
+    deliver(READING_LOG, typed, readings.start_daily_summaries)
+
+    whole = write_inputs(tmp_path / "after", observations_raw=history + [sent(*row) for row in later], stations_raw=lists)
+    assert_same(warehouse.table(FACT_LATEST).read(), run_sql(statement("latest_facts"), whole))
+    assert_same(warehouse.table(FACT_DAILY).read(), run_sql(statement("daily_facts"), whole))
+
+
+def test_a_streamed_fault_reaches_the_quarantine_once(warehouse, deliver):
+    broken = observation_document(at(2), {"2024-03-01T00:00": {"1": {"pressao": "high"}}})
+    deliver(OBSERVATIONS_RAW, [broken], documents.start_curating, stop_at=STG_OBSERVATIONS)
+    deliver(OBSERVATIONS_RAW, [], documents.start_unpacking)
+    assert rows_of(warehouse.table(OBSERVATION_FAULTS).read().select("reason", "field")) == [("bad_number", "pressao")]
+
+
+def test_a_null_key_stops_a_stream_before_it_writes(warehouse, deliver):
+    with pytest.raises(Exception, match=r"failed not_null\(station_id\)"):
+        deliver(READING_LOG, [reading(None, at(1))], readings.start_daily_summaries)
+    assert not warehouse.table(FACT_DAILY).exists()
