@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.llm.batches import Batches, in_slices, map_batches
-from obslake.llm.joins import MAX_BROADCAST_BYTES
 from obslake.llm.neighbour_lists import PROPOSALS, decode, empty_lists, improved, proposals, score_to_beat
+from obslake.llm.tables import MAX_BROADCAST_BYTES
 from obslake.operators.lookup import left_lookup
 
 # A search starts from the nearest few of a fixed sample of nodes, and from the query's own node if there is one.

@@ -16,9 +16,9 @@ from xxhash import xxh64_intdigest
 from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.columns import utf8
 from obslake.llm.hamming_links import link_fingerprints
-from obslake.llm.joins import MAX_BROADCAST_BYTES, salted_lookup
+from obslake.llm.tables import MAX_BROADCAST_BYTES
 from obslake.operators.components import with_component
-from obslake.operators.lookup import left_lookup
+from obslake.operators.lookup import left_lookup, salted_lookup
 from obslake.session import materialize
 
 SHINGLE_WORDS = 3

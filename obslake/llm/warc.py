@@ -28,9 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.columns import utf8
-from obslake.llm.joins import MAX_BROADCAST_BYTES, salted_lookup
+from obslake.llm.tables import MAX_BROADCAST_BYTES
 from obslake.llm.warc_format import FileRange, encode_record
-from obslake.operators.lookup import left_lookup
+from obslake.operators.lookup import left_lookup, salted_lookup
 from obslake.session import materialize
 from obslake.sources.folder import Folder
 
