@@ -22,6 +22,7 @@ from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.graph_search import search_graph
 from obslake.llm.neighbour_lists import encode
 from obslake.llm.nn_descent import build_graph
+from obslake.operators.latest import top_per_key
 from obslake.operators.lookup import salted_lookup
 from obslake.session import materialize
 
@@ -96,6 +97,7 @@ class GraphIndex:
     def build(
         cls, vectors: DataFrame, dimensions: int, k: int, degree: int = 24, min_gain: float = 0.15, max_passes: int = 20
     ) -> GraphIndex:
+        """Indexes all `vectors`. `build_graph` explains the last three settings."""
         # Among equal vectors, only the smallest ids can ever be an answer. One more allows for a query's own.
         place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
         firsts = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
@@ -104,9 +106,10 @@ class GraphIndex:
         return cls(members, nodes, build_graph(nodes, dimensions, degree, min_gain, max_passes), dimensions, k)
 
     def search(self, queries: DataFrame, beam: int) -> DataFrame:
-        """The ranked neighbours of `usable_vectors`, by a greedy search that keeps `beam` nodes for each."""
+        """The ranked neighbours of `usable_vectors`, by a greedy search that keeps `beam` more nodes than `k`."""
         distinct = materialize(queries.select("node", "vector").dropDuplicates(["node"]))
-        beams = search_graph(self.graph, self.nodes, _quantised(distinct, self.dimensions), self.dimensions, beam + self.k)
+        codes = _quantised(distinct, self.dimensions)
+        beams = search_graph(self.graph, self.nodes, codes, self.dimensions, beam + self.k)
         candidates = beams.join(distinct, "node").select(
             F.col("node").alias("query"), F.col("vector").alias("query_vector"), F.explode("near.id").alias("node")
         )
@@ -115,35 +118,34 @@ class GraphIndex:
             .dropna(subset="vec_id")
             .select(F.col("query").alias("node"), "vec_id", _cosine("query_vector", "vector").alias("score"))
         )
-        answers = _ranked(scored, "node", self.k + 1).drop("rank")
-        per_query = (
-            salted_lookup(queries.select(F.col("vec_id").alias("query_id"), "node").distinct(), answers, ["node"], ["query_id"])
-            .where(F.col("query_id") != F.col("vec_id"))
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-        )
-        return _ranked(per_query, "query_id", self.k).select("query_id", "rank", "vec_id", "score")
+        askers = queries.select(F.col("vec_id").alias("query_id"), "node").distinct()
+        answers = salted_lookup(askers, _ranked(scored, "node", self.k + 1), ["node"], ["query_id"])
+        return _best_per_query(answers.where(F.col("query_id") != F.col("vec_id")), self.k)
 
     def recall(self, queries: DataFrame, found: DataFrame, max_queries: int) -> float:
         """The share of their true neighbours that was `found` for a sample of `queries`, by one exact scan."""
-        sample = queries.orderBy(F.xxhash64("vec_id"), "node").limit(max_queries).toArrow()
+        distinct = queries.dropDuplicates(["vec_id", "node"])
+        sample = distinct.orderBy(F.xxhash64("vec_id"), "node").limit(max_queries).toArrow()
         query_ids, directions = sample["vec_id"].to_numpy(), _unit(_matrix(sample["vector"], self.dimensions))
         dimensions, k = self.dimensions, self.k
 
         def scan(batches: Batches) -> Batches:
-            best = np.full((len(query_ids), k), -np.inf)
-            for batch in in_slices(batches):
+            best, best_ids = np.full((len(query_ids), k), -np.inf), np.zeros((len(query_ids), k), np.int64)
+            for batch in in_slices(batches, 2**20):
+                ids = np.broadcast_to(batch["vec_id"].to_numpy(), (len(query_ids), batch.num_rows))
                 scores = directions @ _unit(_matrix(batch["vector"], dimensions)).T
-                scores[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
-                best = np.partition(np.hstack([best, scores]), -k)[:, -k:]
-            asked, _ = kept = np.nonzero(np.isfinite(best))
-            yield pa.record_batch({"query_id": query_ids[asked], "score": best[kept]})
-
-        exact = map_batches(self.members, scan, "query_id long, score double").withColumn("vec_id", F.lit(0))
-        bars = _ranked(exact, "query_id", k).groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("due"))
+                scores[ids == query_ids[:, None]] = -np.inf
+                scores, ids = np.hstack([best, scores]), np.hstack([best_ids, ids])
+                top = np.argpartition(scores, -k)[:, -k:]
+                best, best_ids = np.take_along_axis(scores, top, axis=1), np.take_along_axis(ids, top, axis=1)
+            kept = np.nonzero(np.isfinite(best))
+            yield pa.record_batch({"query_id": query_ids[kept[0]], "vec_id": best_ids[kept], "score": best[kept]})
+
+        exact = _best_per_query(map_batches(self.members, scan, "query_id long, vec_id long, score double"), k)
+        bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("due"))
         hits = F.count_if(F.col("score") >= F.col("bar") - _ROUNDING).alias("hits")
         per_query = bars.join(found, "query_id", "left").groupBy("query_id", "due").agg(hits)
-        hit, due = per_query.agg(F.sum("hits"), F.sum("due")).first()
+        hit, due = per_query.agg(F.sum(F.least("hits", "due")), F.sum("due")).first()
         return hit / due if due else 1.0
 
 
@@ -170,7 +172,8 @@ def _quantised(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
@@ -187,5 +190,9 @@ def _cosine(first: str, second: str) -> Column:
 
 
 def _ranked(scored: DataFrame, query: str, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), "vec_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top_per_key(scored, [query], [F.desc("score"), F.asc("vec_id")], k, "rank")
+
+
+def _best_per_query(scored: DataFrame, k: int) -> DataFrame:
+    once = scored.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _ranked(once, "query_id", k).select("query_id", "rank", "vec_id", "score")
