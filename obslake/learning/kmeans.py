@@ -1,4 +1,4 @@
-"""K-means that reliably finds a near-best clustering: one run often ends in a poor local optimum, so several are made."""
+"""K-means that reliably comes near the best clustering: one run often ends poorly, so several are made."""
 
 from __future__ import annotations
 

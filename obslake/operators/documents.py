@@ -35,7 +35,7 @@ def parse_documents(rows: DataFrame, text_column: str, shape: str) -> DataFrame:
     parsed = rows.withColumn("_sealed", parse_sealed(text)).withColumn(
         "_rewritten", within_parser_limits(F.when(sealed.isNull(), text))
     )
-    too_large = F.raise_error(F.format_string("A valid document of %d bytes is too large to parse", F.octet_length(text)))
+    too_large = F.raise_error(F.format_string("Valid JSON of %d bytes is too large to parse", F.octet_length(text)))
     content = F.when(seal_is_intact(sealed, text), sealed).when(
         rewritten.isNotNull(), F.coalesce(parse_sealed(rewritten), too_large)
     )

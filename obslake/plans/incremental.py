@@ -187,7 +187,11 @@ def hourly_facts_between(raw: DataFrame, first: datetime.date, last: datetime.da
 
 
 def backfill_hourly(
-    warehouse: Warehouse, raw: DataFrame, first: datetime.date, last: datetime.date, rules: CurationRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    raw: DataFrame,
+    first: datetime.date,
+    last: datetime.date,
+    rules: CurationRules = DEFAULT_RULES,
 ) -> None:
     """Replace the hourly facts from `first` through `last` from the raw log. Rows that it lacks disappear.
 

@@ -106,9 +106,9 @@ def rebuild(
     with ThreadPoolExecutor() as pool:
         for together in (independent, *([model] for model in models if model.upstream)):
             outcomes |= {outcome.model.table: outcome for outcome in pool.map(build, together)}
-            failed = [describe_failures(table.name, result.failures) for table, result in outcomes.items() if result.failures]
-            if failed:
-                raise RebuildBlocked("; ".join(failed), list(outcomes.values()))
+            if failed := [outcome for outcome in outcomes.values() if outcome.failures]:
+                reasons = (describe_failures(outcome.model.table.name, outcome.failures) for outcome in failed)
+                raise RebuildBlocked("; ".join(reasons), list(outcomes.values()))
     return list(outcomes.values())
 
 

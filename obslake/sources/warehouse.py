@@ -186,7 +186,8 @@ class Table:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if self._buckets == 1:
             return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col("station_id").cast("bigint")), self._buckets).cast("int"))
+        station = F.col("station_id").cast("bigint")
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(station), self._buckets).cast("int"))
 
     def _holds_any(self, days: Days) -> Callable[[str], bool]:
         if not self.spec.by_day:

@@ -96,7 +96,8 @@ def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
 
 def _with_neighbour_mean(days: DataFrame, neighbourhoods: Neighbourhoods, value: Column) -> DataFrame:
     """Add the number of other nearby stations that have the same date, and their mean `value`."""
-    compared = neighbourhoods.summarise(days, F.unix_date("dt"), value, _count_and_total, "n_neighbours long, total double")
+    added = "n_neighbours long, total double"
+    compared = neighbourhoods.summarise(days, F.unix_date("dt"), value, _count_and_total, added)
     return compared.withColumn("neighbour_mean", F.try_divide("total", "n_neighbours")).drop("total")
 
 

@@ -76,7 +76,8 @@ def _reaches(eligible: DataFrame, count: int) -> DataFrame:
     # A spot that was never passed up has enough stations in its finest cube.
     finest_diagonal = F.lit(math.sqrt(3) * 2.0 ** _LEVELS[0])
     spots = eligible.where((level == _LEVELS[0]) & (F.col("on_spot") == 1)).select(point)
-    return spots.join(resolved, "point", "left").withColumn("reach", F.coalesce("reach", finest_diagonal) + _TIE_MARGIN_KM)
+    reach = F.coalesce("reach", finest_diagonal) + _TIE_MARGIN_KM
+    return spots.join(resolved, "point", "left").withColumn("reach", reach)
 
 
 def linked_groups(positions: DataFrame, link_km: float = 10.0) -> DataFrame:

@@ -56,8 +56,8 @@ def test_streamed_cycles_reach_the_same_tables_despite_a_stop(spark, warehouse,
         start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
     start_cycles(warehouse, FEED_RESPONSES.stream(spark, odd_data)).awaitTermination()
     for spec, name in TABLES.items():
-        stored = warehouse.table(spec).read()
-        assert_same(stored.drop("dt") if spec == OBSERVATION_FAULTS else stored, run_sql(statement(name), extended_data))
+        stored, expected = warehouse.table(spec).read(), run_sql(statement(name), extended_data)
+        assert_same(stored.drop("dt") if spec == OBSERVATION_FAULTS else stored, expected)
 
 
 @pytest.fixture
@@ -108,7 +108,8 @@ def test_a_late_reading_or_a_rename_leaves_other_buckets_and_older_faults_unwrit
     older_faults = warehouse.table(OBSERVATION_FAULTS).folders()
 
     assert rewritten_by(response(3, at(3, 5), {f"{on(1)}T00:00": {"1": {}, "y": {}}})) == [[(1, 1)]] * 4
-    assert warehouse.table(OBSERVATION_FAULTS).folders()[:-1] == older_faults and warehouse.table(DIM_STATION).version() == 1
+    assert warehouse.table(OBSERVATION_FAULTS).folders()[:-1] == older_faults
+    assert warehouse.table(DIM_STATION).version() == 1
     assert rewritten_by(response(4, at(4), [feature(2, "Renamed")])) == [[], [], [(1, 2), (2, 2)], []]
 
 

@@ -105,7 +105,8 @@ def test_valid_documents_beyond_the_parsers_limits_keep_every_reading(spark, tmp
         f'"pressao": {"9" * 1100}',
     ]
     valid = [0, 1, 2, 3, 5]
-    texts = [f'{{"2024-03-01T0{n}:00": {{"1": {{"temperatura": {n}}}, "2": {{{odd}}}}}}}' for n, odd in enumerate(members)]
+    template = '{"2024-03-01T0%d:00": {"1": {"temperatura": %d}, "2": {%s}}}'
+    texts = [template % (n, n, member) for n, member in enumerate(members)]
     listing = f'[{{"properties": {{"idEstacao": 1, {members[0]}}}}}, {{{members[3]}}}]'
     data = write_inputs(
         tmp_path,
@@ -113,10 +114,11 @@ def test_valid_documents_beyond_the_parsers_limits_keep_every_reading(spark, tmp
         stations_raw=[station_list(at(2), listing)],
         feed_responses=[(n, "observations", at(2), 200, text) for n, text in enumerate(texts)],
     )
-    assert [row.fetch_id for row in ingest.ingest_observations(spark, data).select("fetch_id").sort("fetch_id").collect()] == valid
+    assert rows_of(ingest.ingest_observations(spark, data).select("fetch_id")) == list(zip(valid))
     curated = publish.curate_observations(spark, data).select("station_id", "hour_of_day", "temperatura", "humidade")
     assert rows_of(curated) == [(1, n, n, None) for n in valid] + [(2, n, None, 70 if n == 2 else None) for n in valid]
     faults = observation_faults(spark, data).select("ingested_at", "reason")
     assert rows_of(faults) == [(at(2, 4), "unreadable"), (at(2, 5), "bad_number")]
     assert rows_of(publish.curate_stations(spark, data).select("station_id")) == [(1,)]
-    assert rows_of(ingest_metrics(spark, data).where("feed = 'stations'").select("n_unusable", "n_stations")) == [(0, 2)]
+    lists = ingest_metrics(spark, data).where("feed = 'stations'")
+    assert rows_of(lists.select("n_unusable", "n_stations")) == [(0, 2)]

@@ -60,7 +60,7 @@ def test_no_cross_join_forced_broadcast_python_or_global_window(spark, small_dat
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", text)
 
 
-def test_curation_validates_and_types_a_document_once_and_drops_old_versions_before_the_shuffle(spark, small_data, plan):
+def test_curation_reads_a_document_once_and_drops_old_versions_before_the_shuffle(spark, small_data, plan):
     text = plan(publish.curate_with_null_entries(spark, small_data))
     assert len(re.findall(r"parseJson.{0,20}concat\(\[, payload", text)) == 1
     assert text.count("from_json") == text.count("Exchange hashpartitioning") == 1
@@ -79,7 +79,8 @@ def test_publishing_reads_the_documents_once_and_keeps_only_reduced_entries(spar
     [text], [size] = plans, sizes
     assert text.count("FileScan") == text.count("from_json") == text.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max", text)
-    assert size <= sum(warehouse.table(spec).read().count() for spec in (curated.STG_OBSERVATIONS, curated.OBSERVATION_FAULTS))
+    tables = map(warehouse.table, (curated.STG_OBSERVATIONS, curated.OBSERVATION_FAULTS))
+    assert size <= sum(table.read().count() for table in tables)
 
 
 def test_a_series_reads_only_its_measures_and_is_hourly_before_a_station_is_sorted(spark, small_data, plan):

@@ -147,7 +147,7 @@ def test_a_reading_is_held_only_until_its_correction_period_ends(warehouse, deli
     [
         (readings.start_final_readings, readings.routed_readings, "final_and_late_readings"),
         (readings.start_silence_alerts, readings.all_silences, "long_silences"),
-        (readings.start_delivery_volume, lambda house: house.table(readings.DELIVERY_VOLUME).read(), "hourly_deliveries"),
+        (readings.start_delivery_volume, lambda w: w.table(readings.DELIVERY_VOLUME).read(), "hourly_deliveries"),
     ],
 )
 def test_a_backlog_of_interleaved_files_in_several_batches_gives_the_rows_of_one(
@@ -157,8 +157,8 @@ def test_a_backlog_of_interleaved_files_in_several_batches_gives_the_rows_of_one
     random.Random(6).shuffle(rows)
     for part in range(3):
         pq.write_table(arrow_table(READING_LOG.schema, rows[part::3]), tmp_path / f"{part}.parquet")
-    backlog = spark.readStream.schema(READING_LOG.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/*.parquet")
-    query = start(warehouse, backlog)
+    file_by_file = spark.readStream.schema(READING_LOG.schema).option("maxFilesPerTrigger", 1)
+    query = start(warehouse, file_by_file.parquet(f"{tmp_path}/*.parquet"))
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert_same(result(warehouse), run_sql(statement(name), odd_data))
@@ -166,18 +166,21 @@ def test_a_backlog_of_interleaved_files_in_several_batches_gives_the_rows_of_one
 
 def test_streaming_into_a_rebuilt_warehouse_gives_what_another_rebuild_would(spark, warehouse, deliver, tmp_path):
     def sent(ingest_hour, hour, station, temperature):
-        return observation_document(at(1, ingest_hour), {f"{on(1)}T{hour:02}:00": {station: {"temperatura": temperature}}})
+        entries = {station: {"temperatura": temperature}}
+        return observation_document(at(1, ingest_hour), {f"{on(1)}T{hour:02}:00": entries})
 
     history = [sent(12, 11, 1, 10), sent(13, 12, 1, 20), sent(13, 12, 2, -99), sent(13, 12, 3, -99), sent(13, 12, 4, 1)]
     # A late older hour, a tie that the stored marker wins and one that it loses, and a newer hour.
     later = [(14, 3, 1, 5.0), (13, 12, 2, -100.0), (13, 12, 3, 7.0), (14, 13, 4, 2.0)]
     lists = [station_list(at(1), [feature(1)])]
-    rebuild(warehouse, raw_logs_in(spark, write_inputs(tmp_path / "before", observations_raw=history, stations_raw=lists)))
+    before = write_inputs(tmp_path / "before", observations_raw=history, stations_raw=lists)
+    rebuild(warehouse, raw_logs_in(spark, before))
     deliver(OBSERVATIONS_RAW, [sent(*row) for row in later], documents.start_current_conditions)
     typed = [reading(station, at(1, hour), at(1, ingest), temperatura=value) for ingest, hour, station, value in later]
     deliver(READING_LOG, typed, readings.start_daily_summaries)
 
-    whole = write_inputs(tmp_path / "after", observations_raw=history + [sent(*row) for row in later], stations_raw=lists)
+    history += [sent(*row) for row in later]
+    whole = write_inputs(tmp_path / "after", observations_raw=history, stations_raw=lists)
     assert_same(warehouse.table(FACT_LATEST).read(), run_sql(statement("latest_facts"), whole))
     assert_same(warehouse.table(FACT_DAILY).read(), run_sql(statement("daily_facts"), whole))
 
