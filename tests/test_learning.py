@@ -202,6 +202,31 @@ def test_planted_sensor_faults_are_the_only_suspects(spark, tmp_path):
     ]
 
 
+def test_changing_weather_raises_few_false_alarms_and_hides_no_fault(spark, tmp_path):
+    chance, n_stations, n_days = random.Random(15), 8, 60
+    planted = {(0, 10): {"temperatura": 9.9}, (1, 30): {"intensidade_vento_km": 1.0}, (2, 50): {"pressao": 900.0}}
+    readings, warmth, pressure, wind, cloud = [], 0.0, 0.0, 0.0, 0.0
+    for hour in range(24 * n_days):
+        # Fronts pass every few days: about 5 degrees, 10 hPa and 3 m/s either way, from clear skies to rain.
+        warmth, pressure, wind, cloud = (0.98 * x + chance.gauss(0, 0.2) for x in (warmth, pressure, wind, cloud))
+        sun = math.sin((hour - 6) * math.pi / 12) / (1 + math.exp(2 * cloud))
+        for station in range(n_stations):
+            speed = abs(4 + 3 * wind + chance.gauss(0, 1))
+            measures = {
+                "temperatura": round(10 + station + 5 * warmth + 7 * sun + chance.gauss(0, 0.4), 1),
+                "humidade": min(100.0, 75 + 10 * cloud - 25 * sun + chance.gauss(0, 2)),
+                "pressao": 1010 + 10 * pressure,
+                "radiacao": max(0.0, 2500 * sun),
+                "prec_acumulada": max(0.0, 3 * (cloud - 1) + chance.gauss(0, 0.3)),
+                "intensidade_vento": speed,
+                "intensidade_vento_km": 3.6 * speed,
+            }
+            readings.append(reading(station, at(1, hour), **measures | planted.get((station, hour // 24 + 1), {})))
+    scores = faults.sensor_fault_scores(spark, write_inputs(tmp_path, reading_log=readings))
+    suspects = {(row.station_id, (row.dt - on(0)).days) for row in scores.where("is_suspect").collect()}
+    assert planted.keys() <= suspects and len(suspects - planted.keys()) <= 0.02 * n_stations * n_days
+
+
 @pytest.mark.parametrize(
     ("job", "figure", "min_hours"),
     [(faults.sensor_fault_scores, "score", 0), (breaks.homogenise_temperature_series, "temp_homogenised", 20)],
