@@ -119,11 +119,12 @@ def element_fates(raw: DataFrame) -> DataFrame:
     The `fate` is `superseded_document`, `no_id`, `superseded_element`, or `current` for the elements
     that make up the curated table.
     """
-    list_key = ["dt", "ingested_at", "payload"]
-    newest_lists = materialize(newest_list_per_day(raw))
-    superseded = station_elements(raw.select(*list_key).distinct().join(newest_lists, list_key, "left_anti"))
+    digest, list_key = F.sha2("payload", 256).alias("digest"), ["dt", "ingested_at", "digest"]
+    newest_lists = materialize(newest_list_per_day(raw).select("*", digest))
+    distinct_lists = raw.select("dt", "ingested_at", "payload", digest).dropDuplicates(list_key)
+    superseded = station_elements(distinct_lists.join(newest_lists, list_key, "left_anti"))
 
-    contenders = station_elements(newest_lists)
+    contenders = materialize(station_elements(newest_lists))
     winners = newest_elements(contenders).select("dt", "element_pos", F.lit("current").alias("fate"))
     lost = F.when(F.isnull("station_id"), "no_id").otherwise("superseded_element")
     return (
