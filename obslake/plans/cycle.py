@@ -6,7 +6,7 @@ cycle gives the same tables from the new documents, and the dates and station bu
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class Progress:
 
     log_version: int
     enriched_version: int
-    station_log_version: int = 0
+    station_log_version: int
 
 
 def run_cycle(
@@ -70,12 +70,12 @@ def apply_raw_logs(warehouse: Warehouse, rules: CurationRules = DEFAULT_RULES, i
     """Rebuild all models from the stored raw logs or, if `incremental`, update them from what is new there.
 
     Each success notes its `Progress`, so whatever a stopped run left undone counts as new for the next.
-    Without such a note, or if the rules have changed since, the rebuild is a full one.
+    Without a complete note, or if the rules have changed since, the rebuild is a full one.
     """
     record = warehouse.run_folder("cycles")
     n_cycles = record.count("*.json")
     last = record.read_note(f"{n_cycles}.json")
-    if incremental and last and last["rules"] == asdict(rules):
+    if incremental and last and last["rules"] == asdict(rules) and len(last["progress"]) == len(fields(Progress)):
         update_models(warehouse, Progress(**last["progress"]), rules)
     else:
         rebuild(warehouse, stored_raw_logs(warehouse), rules=rules)

@@ -33,7 +33,7 @@ CLOSED_SILENCES = TableSpec("closed_silences", "alerts", by_day=True)
 
 SILENCE_HOURS = 3
 CORRECTION_HOURS = 24
-# Every batch reads the days it touches, so their small appends are merged from time to time.
+# Every batch appends a little to the days it touches, so their folders are merged from time to time.
 _MAX_FOLDERS_PER_DAY = 32
 _DELIVERY_KEY = (*READING_KEY, "ingested_at")
 
@@ -167,6 +167,7 @@ def start_final_readings(warehouse: Warehouse, readings: DataFrame, every: str |
         late.append(rows.where(is_late), batch)
         due = with_observation_date(last_deliveries(on_time.where(deadline < now)))
         final.append(due.where(deadline >= before), batch)
+        final.consolidate(_MAX_FOLDERS_PER_DAY)
         if not on_time.where(deadline < before).isEmpty():
             _log.warning("Batch %d is out of order and revises final readings", batch.number)
             with cached(due.where(deadline < before)) as overdue:
