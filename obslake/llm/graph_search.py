@@ -1,8 +1,8 @@
 """Greedy search of a neighbour graph for many queries at once.
 
 Each query keeps a beam of the nearest nodes found so far. A hop joins the beams' fresh nodes with the graph and
-scores their neighbours, and the search ends when no beam improves. Queries travel with their requests, so their
-number is not bounded by any one machine.
+scores their neighbours, and the search ends when the beams have settled. Queries travel with their requests, so
+their number is not bounded by any one machine.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from obslake.operators.lookup import left_lookup
 # A search starts from the nearest few of a fixed sample of nodes, and from the query's own node if there is one.
 _ENTRY_SAMPLE, _ENTRIES = 1024, 8
 _REQUEST_OVERHEAD_BYTES = 64
+# The beams have settled once a hop replaces no more than this share of their entries.
+_SETTLED_SHARE = 0.02
 
 
 def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensions: int, beam: int) -> DataFrame:
@@ -34,7 +36,8 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensi
             yield proposals(batch["query"].to_numpy()[asking[better]], neighbours[better], scores[better], beam)
 
     beams, fresh = improved(empty_lists(queries), _entry_points(nodes, queries, dimensions), beam)
-    while fresh:
+    settled = _SETTLED_SHARE * beam * queries.count()
+    while True:
         unexplored = F.explode(F.filter("near", lambda entry: entry["fresh"])["id"])
         requests = beams.select(F.col("node").alias("query"), "code", score_to_beat(beam), unexplored.alias("node"))
         if fresh * (dimensions + _REQUEST_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES:
@@ -42,7 +45,8 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensi
         else:
             answers = left_lookup(requests, graph, "node", max_broadcast_bytes=MAX_BROADCAST_BYTES).dropna(subset="codes")
         beams, fresh = improved(beams, map_batches(answers, score_neighbours, PROPOSALS), beam)
-    return beams
+        if fresh <= settled:
+            return beams
 
 
 def _entry_points(nodes: DataFrame, queries: DataFrame, dimensions: int) -> DataFrame:

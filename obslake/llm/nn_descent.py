@@ -28,33 +28,35 @@ def build_graph(nodes: DataFrame, dimensions: int, degree: int, min_gain: float,
     Every node keeps its `degree` nearest. Passes stop when one replaces less than `min_gain` of all entries, or
     after `max_passes`.
     """
-    size = nodes.count()
-    groups = F.array(
-        *(F.pmod(F.xxhash64(F.lit(n), "node"), F.lit(size // _FIRST_GROUP_SIZE + 1)) * _FIRST_GROUPS + n for n in range(_FIRST_GROUPS))
-    )
-    lists = empty_lists(nodes)
-    members = lists.select(
-        F.explode(groups).alias("pivot"), F.col("node").alias("id"), "code", score_to_beat(degree), F.lit(True).alias("fresh")
-    )
-    lists, newcomers = improved(lists, _introductions(members.repartition("pivot"), dimensions, degree), degree)
-    bridges = lists.withColumn("near", F.slice("near", degree - _BRIDGES + 1, _BRIDGES))
+    size, lists = nodes.count(), empty_lists(nodes)
+    n_groups = size // _FIRST_GROUP_SIZE + 1
+    groups = F.array(*(F.pmod(F.xxhash64(F.lit(n), "node"), n_groups) + n * n_groups for n in range(_FIRST_GROUPS)))
+    members = lists.select(F.col("node").alias("id"), "code", score_to_beat(degree), F.explode(groups).alias("pivot"))
+    strangers = members.withColumn("fresh", F.lit(True)).repartition("pivot")
+    lists, newcomers = improved(lists, _introductions(strangers, dimensions, degree), degree)
+    farthest = F.slice("near", degree - _BRIDGES + 1, _BRIDGES)
+    # A score above any cosine keeps a bridge in its circle.
+    bridges = lists.withColumn("near", F.transform(farthest, lambda entry: entry.withField("score", F.lit(2.0))))
     for _ in range(max_passes):
         if newcomers <= min_gain * size * degree:
             break
-        lists, newcomers = improved(lists, _introductions(_circles(lists, degree), dimensions, degree), degree)
+        lists, newcomers = improved(lists, _introductions(_circles(lists, lists, degree), dimensions, degree), degree)
 
-    edges = _circles(lists, degree).union(_circles(bridges, _BRIDGES))
+    edges = _circles(lists, lists.union(bridges), degree)
     around = edges.groupBy(F.col("pivot").alias("node")).agg(F.collect_list(F.struct("id", "code")).alias("around"))
     codes = F.aggregate("around.code", F.lit(b""), lambda joined, code: F.concat(joined, code))
     return materialize(around.select("node", F.col("around.id").alias("neighbours"), codes.alias("codes")))
 
 
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """One row per `pivot` and member of its circle. A circle holds the nearest `2 * degree`, so hubs stay small."""
+def _circles(lists: DataFrame, outgoing: DataFrame, degree: int) -> DataFrame:
+    """One row per `pivot` and member of its circle: the nodes whose `lists` hold it, and those of its `outgoing`.
+
+    A circle holds the nearest `2 * degree` of them, so a hub's is no larger than any other.
+    """
     own = lists.select(F.col("node").alias("id"), "code", score_to_beat(degree), "near")
     listing = own.withColumn("entry", F.explode("near")).withColumn("pivot", F.col("entry.id")).drop("near")
     listed = (
-        lists.select(F.col("node").alias("pivot"), F.explode("near").alias("entry"))
+        outgoing.select(F.col("node").alias("pivot"), F.explode("near").alias("entry"))
         .join(own.withColumn("near", F.col("near.id")), F.col("entry.id") == F.col("id"))
         .where(~F.array_contains("near", F.col("pivot")))
         .drop("near")
