@@ -30,4 +30,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into the filters and lambdas that use it, and a lambda would then
     rebuild a whole array for each of its elements. It does not look through a generator, so one is put between.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.withColumn("_computed", computed).select("*", F.inline(F.array("_computed"))).drop("_computed")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def keep_passing(documents: DataFrame, rules: Rules | None = None) -> DataFrame:
 
 
 def fit_profiles(trusted: DataFrame, languages: list[str], common_words: int = 22) -> dict[str, LanguageProfile]:
-    """Profiles for `languages`, counted over all the `trusted` documents of each `lang`. Those without words get none."""
+    """Profiles counted over all the `trusted` documents of each `lang`, for those of `languages` that have words."""
     texts = trusted.where(F.col("lang").isin(languages)).select("lang", or_empty("text").alias("text"))
     counted = _with_character_counts(with_computed(texts, words=words("text")))
     per_language = Window.partitionBy("lang")
@@ -123,11 +124,11 @@ def _judged(documents: DataFrame, carried: Column, rules: Rules) -> DataFrame:
         n_words=F.size("words"),
         n_symbols=F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")),
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        common=F.filter(F.transform("words", _bare), lambda word: word.isin(vocabulary)),
+        common=F.sort_array(F.filter(F.transform("words", _bare), lambda word: word.isin(vocabulary))),
     )
     rows = _with_repeat_words(rows.drop("text", "lines", "marks")).drop("words")
-    rows = with_computed(rows, word_counts=_counts_by_value(F.col("common"))).drop("common")
-    rows = with_computed(rows, nearest=F.when(n_words > 0, _nearest_profile(rules.profiles)))
+    rows = _with_shares(rows, vocabulary).drop("common")
+    rows = with_computed(rows, nearest=F.when(n_words > 0, _nearest_profile(rules.profiles, vocabulary)))
 
     repeats_too_much = F.col("n_repeat_words").cast("long") * 100 > n_words.cast("long") * rules.max_repeat_percent
     like_prose = rules.characters.allows(F.col("nearest.character_distance"), F.col("n_chars")) & (
@@ -145,14 +146,15 @@ def _bare(word: Column) -> Column:
 def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add `n_chars`, `word_chars`, `character_counts` by class, and the `marks`: all but spaces and small letters.
 
-    Those two classes are most of a text. One pass removes them, and the others are counted in what is left.
+    Those two classes are most of a text. They are removed first, their ASCII members by a faster pattern, and
+    the others are counted in what is left.
     """
     space, lower, *rarer = CHARACTER_CLASSES.values()
     rows = with_computed(
         rows,
         n_chars=F.length("text"),
         word_chars=F.length(F.array_join("words", "")),
-        marks=F.regexp_replace("text", f"[{lower}{space}]+", ""),
+        marks=F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), f"[{lower}{space}]+", ""),
     )
     left = [F.col("n_chars"), F.col("word_chars"), F.length("marks")]
     left += [F.length(F.regexp_replace("marks", f"[{''.join(rarer[: n + 1])}]+", "")) for n in range(len(rarer))]
@@ -170,16 +172,17 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     def window(start: Column) -> list[Column]:
         return [F.get("words", start + step) for step in range(3)]
 
-    def packed(start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("long"), _POSITION_BITS) + start
+    # The last two windows are cut short, so they equal no other.
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, *window(start)[1:]).cast("long"), _POSITION_BITS) + start
 
     def with_equal_neighbour(values: str, key: Callable[[Column], Column]) -> Column:
-        return F.filter(
-            values, lambda value, i: (key(value) == key(F.get(values, i - 1))) | (key(value) == key(F.get(values, i + 1)))
-        )
+        def is_repeated(value: Column, index: Column) -> Column:
+            return (key(value) == key(F.get(values, index - 1))) | (key(value) == key(F.get(values, index + 1)))
+
+        return F.filter(values, is_repeated)
 
-    starts = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3))
-    rows = with_computed(rows, hashed=F.sort_array(F.transform(starts, packed)))
+    rows = with_computed(rows, hashed=F.sort_array(F.transform("words", packed)))
     suspects = F.transform(
         with_equal_neighbour("hashed", lambda value: F.shiftright(value, _POSITION_BITS)),
         lambda value: value.bitwiseAND(2**_POSITION_BITS - 1).cast("int"),
@@ -190,58 +193,60 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     rows = with_computed(rows, spelled=F.sort_array(spelled))
     repeated = with_equal_neighbour("spelled", lambda value: value["window"])
     covered = F.flatten(F.transform(repeated, lambda value: F.sequence(value["start"], value["start"] + 2)))
-    return with_computed(rows, n_repeat_words=F.zeroifnull(F.array_size(F.array_distinct(covered))))
+    return with_computed(rows, n_repeat_words=F.size(F.array_distinct(covered)))
 
 
-def _counts_by_value(values: Column) -> Column:
-    """A map from each value to its count, for an array with few distinct values."""
-    return F.map_from_entries(
-        F.transform(
-            F.array_distinct(values), lambda value: F.struct(value, F.size(values) - F.size(F.array_remove(values, value)))
-        )
+def _with_shares(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add `class_shares`, and the `word_shares` of the sorted `common` words, with their `slots` in `vocabulary`."""
+    present = F.array_distinct("common")
+    starts = F.transform(present, lambda word: F.array_position("common", word) - 1)
+    slots = F.transform(present, lambda word: F.array_position(F.lit(vocabulary), word).cast("int") - 1)
+    rows = with_computed(rows, slots=slots, bounds=F.array_append(starts, F.size("common").cast("long")))
+    counts = F.transform("slots", lambda _, index: F.get("bounds", index + 1) - F.get("bounds", index))
+    return with_computed(
+        rows,
+        word_shares=F.transform(counts, lambda count: count / F.col("n_words")),
+        class_shares=F.transform("character_counts", lambda count: F.try_divide(count, "n_chars")),
     )
 
 
-def _nearest_profile(profiles: Mapping[str, LanguageProfile]) -> Column:
-    """The `language` with the least sum of `character_distance` and `word_distance`, and those two."""
+def _nearest_profile(profiles: Mapping[str, LanguageProfile], vocabulary: list[str]) -> Column:
+    """The `language` with the least sum of `character_distance` and `word_distance`, and those two.
 
-    def distances(profile: Column) -> Column:
-        class_shares = F.transform("character_counts", lambda count: count / F.col("n_chars"))
-        word_shares = F.transform(
-            profile["vocabulary"], lambda word: F.zeroifnull(F.try_element_at("word_counts", word)) / F.col("n_words")
-        )
-        return F.struct(
-            profile["language"].alias("language"),
-            _jensen_shannon(class_shares, profile["characters"]).alias("character_distance"),
-            _jensen_shannon(_with_rest(word_shares), _with_rest(profile["words"])).alias("word_distance"),
-        )
+    The word histogram has a bin for each common word of the language, and one for all others.
+    """
 
-    literals = [
-        F.struct(
+    def distances(language: str, profile: LanguageProfile) -> Column:
+        classes = F.lit([profile.characters[name] / 100 for name in CHARACTER_CLASSES])
+        shares = [profile.words.get(word, 0) / 100 for word in vocabulary]
+        expected = F.transform("slots", lambda slot: F.get(F.lit(shares), slot))
+        binned = F.zip_with("word_shares", expected, lambda found, usual: F.when(usual > 0, found).otherwise(0.0))
+        observed = F.array_append("word_shares", _rest(binned))
+        return F.struct(
             F.lit(language).alias("language"),
-            F.lit([profile.characters[name] / 100 for name in CHARACTER_CLASSES]).alias("characters"),
-            F.lit(list(profile.words)).alias("vocabulary"),
-            F.lit([percent / 100 for percent in profile.words.values()]).alias("words"),
+            _jensen_shannon(F.col("class_shares"), classes).alias("character_distance"),
+            _jensen_shannon(observed, F.array_append(expected, 1 - sum(shares))).alias("word_distance"),
         )
-        for language, profile in profiles.items()
-    ]
-    ranked = F.transform(
-        F.transform(F.array(*literals), distances),
-        lambda found: F.struct((found["character_distance"] + found["word_distance"]).alias("sum"), found.alias("found")),
-    )
-    return F.array_min(ranked)["found"]
 
+    def ranked(found: Column) -> Column:
+        return F.struct((found["character_distance"] + found["word_distance"]).alias("sum"), found.alias("found"))
 
-def _with_rest(shares: Column) -> Column:
-    """The shares, and then what they leave of the whole."""
-    return F.array_append(shares, F.greatest(F.aggregate(shares, F.lit(1.0), lambda rest, share: rest - share), F.lit(0.0)))
+    return F.array_min(F.transform(F.array(*starmap(distances, profiles.items())), ranked))["found"]
 
 
 def _jensen_shannon(first: Column, second: Column) -> Column:
-    """The Jensen-Shannon distance between two arrays of shares, in base 2."""
+    """The Jensen-Shannon distance between two arrays of shares, in base 2.
+
+    The divergence is written as 1 less an overlap, to which only the bins that both fill contribute. So the
+    arrays may leave out the bins in which either is empty.
+    """
+
+    def overlap(p: Column, q: Column) -> Column:
+        return F.when((q > 0) & (p > 0), (p * F.log2(1 + q / p) + q * F.log2(1 + p / q)) / 2).otherwise(0.0)
+
+    return F.sqrt(_rest(F.zip_with(first, second, overlap)))
 
-    def term(share: Column, other: Column) -> Column:
-        return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
 
-    terms = F.zip_with(first, second, lambda p, q: (term(p, q) + term(q, p)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, value: total + value), F.lit(0.0)))
+def _rest(shares: Column) -> Column:
+    """What the shares leave of 1."""
+    return F.greatest(F.aggregate(shares, F.lit(1.0), lambda rest, share: rest - share), F.lit(0.0))

@@ -50,7 +50,7 @@ def test_the_distances_are_jensen_shannon_distances(spark):
         return math.sqrt(sum(x * math.log2(2 * x / (p + q)) for p, q in pairs for x in (p, q) if x) / 2)
 
     english = PROFILES["en"]
-    [row] = assess(documents(spark, [(1, "The cat, (the) hat of É! 42 #")]), Rules(profiles={"en": english})).collect()
+    [row] = assess(documents(spark, [(1, "The cat, (the) und of É! 42 #")]), Rules(profiles={"en": english})).collect()
     characters = Counter(space=7, lower=13, upper=2, stop=1, digit=2, emphasis=1, quote=2, symbol=1)
     with_rest = {**english.words, "": 100 - sum(english.words.values())}
     assert row.language == "en"
@@ -60,6 +60,7 @@ def test_the_distances_are_jensen_shannon_distances(spark):
 
 def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     clean = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, GERMAN, "fr"), (4, prose(4, 900, "es"), None)]
+    clean += [(13, f"{prose(6, 400)}\n{prose(7, 400, 'fr')}", "en")]
     words = prose(5, 300).split()
     junk = [
         (5, prose(5).upper(), "en"),
@@ -71,7 +72,7 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     ]
     unprofiled = [(11, junk[3][1], "fi"), (12, "liian lyhyt", "fi")]
     rows = with_clashing_columns(documents(spark, clean + junk + unprofiled))
-    assert_same(keep_passing(rows), rows.where("doc_id in (1, 2, 3, 4, 11)"))
+    assert_same(keep_passing(rows), rows.where("doc_id in (1, 2, 3, 4, 11, 13)"))
     assert [row[1] for row in rows_of(assess(rows).select("doc_id", "language"))[:4]] == ["en", "de", "de", "es"]
 
 
@@ -85,7 +86,8 @@ def test_a_profile_can_be_fitted_for_another_language(spark):
     trusted = documents(spark, [(1, "Ja on ja.", "fi"), (2, "ja on se", "fi"), (3, None, "et"), (4, "other", None)])
     [(lang, profile)] = fit_profiles(trusted, ["fi", "et"], common_words=2).items()
     assert lang == "fi" and profile.words == pytest.approx({"ja": 50, "on": 100 / 3})
-    assert profile.characters["space"] == pytest.approx(400 / 17) and sum(profile.characters.values()) == pytest.approx(100)
+    assert profile.characters["space"] == pytest.approx(400 / 17)
+    assert sum(profile.characters.values()) == pytest.approx(100)
 
 
 def test_no_documents_give_no_verdicts(spark):
