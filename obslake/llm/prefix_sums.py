@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES_PER_PARTITION = 4
-
 
 def with_total_before(rows: DataFrame, group: str, key: str, amount: Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add `before`, the sum of `amount` over the rows of the same `group` that come earlier by `key` and `ties`.
@@ -18,7 +16,7 @@ def with_total_before(rows: DataFrame, group: str, key: str, amount: Column, tie
     `ties` together must tell the rows of a group apart.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("_range", F.shiftright(key, 64 - (partitions * _RANGES_PER_PARTITION).bit_length()))
+    ranged = rows.withColumn("_range", F.shiftright(key, 64 - partitions.bit_length()))
 
     def sum_of_earlier(value: Column, within: list[str], order: list[str]) -> Column:
         so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
