@@ -128,8 +128,8 @@ def _ipv4(value: Column, seed: Column) -> Column:
     """Four valid octets, each with as many digits as the original's."""
 
     def octet(original: Column, index: Column) -> Column:
-        least, choices = (F.get(F.lit(by_length), F.length(original) - 1) for by_length in ([0, 10, 100], [10, 90, 156]))
-        return (least + _below(choices, seed, index)).cast("string")
+        least, end = (F.get(F.lit([0, 10, 100, 256]), F.length(original) + step) for step in (-1, 0))
+        return (least + _below(end - least, seed, index)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 

@@ -30,7 +30,8 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensi
     def score_neighbours(batches: Batches) -> Batches:
         for batch in in_slices(batches):
             asking = pc.list_parent_indices(batch["neighbours"]).to_numpy()
-            scores = np.einsum("ij,ij->i", decode(batch["code"], dimensions)[asking], decode(batch["codes"], dimensions))
+            queried, offered = decode(batch["code"], dimensions)[asking], decode(batch["codes"], dimensions)
+            scores = np.einsum("ij,ij->i", queried, offered)
             better = scores > batch["to_beat"].to_numpy()[asking]
             neighbours = pc.list_flatten(batch["neighbours"]).to_numpy()
             yield proposals(batch["query"].to_numpy()[asking[better]], neighbours[better], scores[better], beam)
@@ -43,7 +44,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensi
         if fresh * (dimensions + _REQUEST_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES:
             answers = graph.join(F.broadcast(requests), "node")
         else:
-            answers = left_lookup(requests, graph, "node", max_broadcast_bytes=MAX_BROADCAST_BYTES).dropna(subset="codes")
+            answers = left_lookup(requests, graph, "node", max_broadcast_bytes=MAX_BROADCAST_BYTES).dropna()
         beams, fresh = improved(beams, map_batches(answers, score_neighbours, PROPOSALS), beam)
         if fresh <= settled:
             return beams

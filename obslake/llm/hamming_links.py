@@ -95,7 +95,8 @@ def _build_trees(shards: Batches) -> Batches:
     for batch in in_slices(shards):
         forest = Forest.build(_flat(batch["values"]), pc.list_value_length(batch["values"]).to_numpy())
         bounds = np.append(0, np.cumsum(forest.sizes))
-        values, edges = (pa.ListArray.from_arrays(bounds, part.view(np.int64)) for part in (forest.values, forest.edges))
+        values = pa.ListArray.from_arrays(bounds, forest.values.view(np.int64))
+        edges = pa.ListArray.from_arrays(bounds, forest.edges.view(np.int64))
         yield pa.record_batch({"shard": batch["shard"], "values": values, "edges": edges})
 
 

@@ -26,7 +26,7 @@ class LanguageProfile:
     words: Mapping[str, float]
 
 
-# Round percentages for edited prose in the Latin script. German writes its nouns with capitals.
+# Rough percentages for edited prose in the Latin script. German writes its nouns with capitals.
 _LATIN_PROSE = {
     "space": 16.5, "lower": 77.5, "upper": 2.5, "stop": 2.3, "digit": 0.5, "emphasis": 0.1, "quote": 0.5, "symbol": 0.1,
 }

@@ -91,5 +91,6 @@ def _best(nodes: np.ndarray, entries: Entries, width: int) -> pa.Array:
     order = np.argsort(owners[first] * 4.0 - scores[first], kind="stable")
     counts = np.bincount(owners[first], minlength=len(nodes))
     order = order[positions_in_groups(counts) < width]
-    kept = pa.StructArray.from_arrays([ids[first[order]], scores[first[order]], all_fresh[order]], ["id", "score", "fresh"])
+    columns = [ids[first[order]], scores[first[order]], all_fresh[order]]
+    kept = pa.StructArray.from_arrays(columns, ["id", "score", "fresh"])
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts.clip(max=width))), kept)

@@ -83,10 +83,12 @@ def _introductions(members: DataFrame, dimensions: int, degree: int) -> DataFram
             np.copyto(scores, -np.inf, where=~taken[:, None, :])
 
             bars = np.where(taken, to_beat.to_numpy()[seated], np.inf)
+            # The first groups are far larger than a list, and only each member's best there are worth proposing.
             if len(seats) > 2 * degree:
                 bars = np.maximum(bars, np.nextafter(np.partition(scores, -degree)[:, :, -degree], -np.inf))
             is_fresh = fresh.to_numpy(zero_copy_only=False)[seated]
-            circle, member, other = np.nonzero((scores > bars[:, :, None]) & (is_fresh[:, :, None] | is_fresh[:, None, :]))
+            unacquainted = is_fresh[:, :, None] | is_fresh[:, None, :]
+            circle, member, other = np.nonzero(unacquainted & (scores > bars[:, :, None]))
             ids = ids.to_numpy()[seated]
             yield proposals(ids[circle, member], ids[circle, other], scores[circle, member, other], degree)
 

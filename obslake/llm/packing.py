@@ -113,7 +113,7 @@ def pack(
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: `sequence_id`, `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence: `sequence_id`, `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
     return sequences.select(

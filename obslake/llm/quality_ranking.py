@@ -102,10 +102,12 @@ def fit_preferences(pairs: DataFrame, penalty: float = 1e-4) -> np.ndarray:
     differences = materialize(pairs.select(difference.alias("difference")))
     if differences.isEmpty():
         return np.zeros(FEATURES)
-    # Without an intercept, a pair has the same loss whichever way round it is told, so all are told as wins.
-    wins = differences.select(array_to_vector(F.col("difference")).alias("features"), F.lit(1.0).alias("label"))
+    # Without an intercept, a pair has the same loss whichever way round it is told. The learner expects both ways.
+    as_win = F.hash("difference") % 2 == 0
+    told = F.when(as_win, F.col("difference")).otherwise(F.transform("difference", lambda value: -value))
+    games = differences.select(array_to_vector(told).alias("features"), as_win.cast("double").alias("label"))
     learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, maxIter=50, tol=1e-4)
-    return learner.fit(wins.coalesce(pairs.sparkSession.sparkContext.defaultParallelism)).coefficients.toArray()
+    return learner.fit(games.coalesce(pairs.sparkSession.sparkContext.defaultParallelism)).coefficients.toArray()
 
 
 def with_features(rows: DataFrame) -> DataFrame:

@@ -90,4 +90,4 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

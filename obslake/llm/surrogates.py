@@ -69,7 +69,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for attempt in count():
         if waiting.isEmpty():
             break
-        seed = F.sha2(F.concat(F.lit(key), F.sha2(F.concat_ws("|", F.lit(f"{key}|{attempt}"), "kind", "identity"), 256)), 256)
+        inner = F.sha2(F.concat_ws("|", F.lit(f"{key}|{attempt}"), "kind", "identity"), 256)
+        seed = F.sha2(F.concat(F.lit(key), inner), 256)
         drawn = _by_kind(lambda kind: kind.draw(F.col("identity"), F.col("seed")))
         extension = (pick(string.digits, F.col("seed"), -2 - n) for n in range(attempt + 1 - _DRAWS_IN_FORMAT))
         draws = with_computed(with_computed(waiting, seed=seed), surrogate=F.concat(drawn, *extension))
@@ -96,9 +97,8 @@ def _rewritten(documents: DataFrame, key: str) -> DataFrame:
     # In descending order, a double name is tried before its first half.
     found = with_computed(rows.where(is_personal), names=F.sort_array(names, asc=False))
     pattern = F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_PATTERNED), "names"), F.lit(f"){_END}"))
-    found = materialize(
-        found.withColumns({"mentions": F.regexp_extract_all("row.text", pattern, 0), "number": F.monotonically_increasing_id()})
-    )
+    found = found.withColumn("mentions", F.regexp_extract_all("row.text", pattern, 0))
+    found = materialize(found.withColumn("number", F.monotonically_increasing_id()))
 
     mention = F.col("mention")
     # An assigned secret is known by what stands before it, so it is the one kind that its own text does not show.
@@ -118,7 +118,8 @@ def _rewritten(documents: DataFrame, key: str) -> DataFrame:
         .groupBy("number")
         .agg(F.sort_array(F.collect_list("edit"))["new"].alias("replacements"))
     )
-    pieces = F.zip_with(F.split("row.text", pattern), "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new))
+    gaps = F.split("row.text", pattern)
+    pieces = F.zip_with(gaps, "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new))
     changed = found.join(replacements, "number", "left").select(
         F.col("row").withField("text", F.array_join(pieces, "")).alias("row"), "replacements"
     )

@@ -51,7 +51,7 @@ _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A path of block elements, each with its class, from the root of a page. Its text nodes add up their counts here."""
+    """A path of block elements, each with its class, from the root of a page, and the counts of the text on it."""
 
     parent: TagPath | None = None
     tag: str = "body"

@@ -14,7 +14,8 @@ FEATURES = STATISTICS + WORD_BUCKETS
 
 # Classes of ASCII bytes. Two more hold the remaining ASCII bytes and those of all other characters.
 _ASCII_CLASSES = (
-    string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".", ",;:", "!?", "\"'()-", "#*$%&", "|<>",
+    *(string.ascii_lowercase, string.ascii_uppercase, string.digits),
+    *(" \t", "\r\n", ".", ",;:", "!?", "\"'()-", "#*$%&", "|<>"),
 )
 _BYTE_CLASSES = np.array(
     [

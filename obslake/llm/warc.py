@@ -38,6 +38,7 @@ SPLIT_BYTES = 4 * 2**20
 _TASK_BYTES = 64 * 2**20
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 _CANDIDATES = pa.schema({"path": pa.string(), "offset": pa.int64(), "successor": pa.int64(), "exit": pa.int64()})
 _RECORDS = pa.schema(
@@ -130,10 +131,8 @@ def page_index(records: DataFrame) -> DataFrame:
     Size and digest are computed from the payload as it was read, for a revisit from that of its response, whose
     page id is `refers_to`. All three are null for a revisit whose response is not among `records`.
     """
-    size, digest = F.length("payload").cast("long").alias("payload_bytes"), _base32(F.sha1("payload"))
-    index = materialize(
-        records.select("page_id", size, digest.alias("payload_digest"), "record_type", "refers_to", "record_id", "offset")
-    )
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": _base32(F.sha1("payload"))}
+    index = materialize(records.withColumns(measures).drop("payload", "fields", "url", "path"))
     responses = index.where(F.col("record_type") == "response")
     originals = responses.select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), "payload_bytes", "payload_digest"
@@ -177,9 +176,9 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(page['sha1'])).decode()}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = _HTTP_HEADER % len(page["payload"])
     if page["original_id"] in (None, page["id"]):
-        return encode_record(fields, http.encode() + page["payload"], compress)
+        return encode_record(fields, http + page["payload"], compress)
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
@@ -187,7 +186,7 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
         "WARC-Refers-To-Target-URI": quote(page["original_url"], safe=string.punctuation),
         "WARC-Refers-To-Date": date,
     }
-    return encode_record(fields | revisit, http.encode(), compress)
+    return encode_record(fields | revisit, http, compress)
 
 
 def _find_candidates(splits: Batches) -> Batches:

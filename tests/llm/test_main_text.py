@@ -43,14 +43,15 @@ def test_exactly_the_article_is_found(layout):
     ("markup", "text"),
     [
         ("<p> a \n\t b&nbsp;c </p><p></p><P>d<BR>e", "a b c\nd\ne"),
-        ("<p>un<b>break</i>able <a href='x>y'>link</a> 1 < 2 &amp;lt; &#233;&#x1F600;&copy", "unbreakable link 1 < 2 &lt; é😀©"),
+        ("<p>un<b>break</i>able <a href='x>y'>link</a>", "unbreakable link"),
+        ("1 < 2 &amp;lt; &#233;&#x1F600;&copy", "1 < 2 &lt; é😀©"),
         ('<title>t</title><script>"</p><p>x"</script ><style>p{}</style><!-- <p>c --><p>kept<script>cut', "kept"),
         ('<p>a <span class="ad">b <span>c</span> d</span> e<svg><text>f</text></svg><svg/> g', "a e g"),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
         (f"<nav>Home</nav>{MENU}<footer>Bye.</footer>", ""),
         ('<div class="x">Same.</div><div class="y">Same.</div>', "Same.\nSame."),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_references_and_hidden_parts(markup, text):
     assert main_text(markup) == text
@@ -63,7 +64,8 @@ def test_deep_and_broken_markup_neither_fails_nor_takes_quadratic_time():
     chance = random.Random(11)
     pieces = re.findall(r"<[^>]*>|\w+|.", LAYOUTS["long furniture around and inside the article"] + "<>&'\"=/")
     for _ in range(500):
-        assert all(line == " ".join(line.split()) for line in main_text("".join(chance.choices(pieces, k=200))).split("\n"))
+        lines = main_text("".join(chance.choices(pieces, k=200))).split("\n")
+        assert all(line == " ".join(line.split()) for line in lines)
 
 
 def test_every_odd_row_gets_its_text(spark):
@@ -78,7 +80,9 @@ def test_every_odd_row_gets_its_text(spark):
 def test_the_sample_pages_give_their_articles(spark, medium_data):
     def article(page):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        return "\n".join(" ".join(text.split()) for text in texts if text.strip())
 
-    expected = sorted((row.page_id, article(row.html)) for row in spark.read.parquet(f"{medium_data}/pages.parquet").collect())
+    pages = spark.read.parquet(f"{medium_data}/pages.parquet").collect()
+    expected = sorted((row.page_id, article(row.html)) for row in pages)
     assert rows_of(page_texts(spark, medium_data).select("page_id", "text")) == expected

@@ -62,7 +62,8 @@ def test_odd_rows_of_one_source_are_all_taken_once(spark):
 
 
 def test_repeated_rows_on_the_cut_share_its_words_and_unweighted_sources_go(spark):
-    rows = documents(spark, [(1, " a  b\nc d ", None, "x")] * 2 + [(2, "", None, "empty"), (3, "e f", None, "unweighted")])
+    repeated = [(1, " a  b\nc d ", None, "x")] * 2
+    rows = documents(spark, [*repeated, (2, "", None, "empty"), (3, "e f", None, "unweighted")])
     mix = mix_sources(rows, {"x": 1, "empty": 1}, total_share=0.5)
     assert rows_of(mix.ledger().select("doc_id", "target", "taken")) == [(1, 5, 2), (1, 5, 2), (2, 0, 0), (3, 0, 0)]
     assert rows_of(mix.documents().select("text")) == [(" a  b",)] * 2

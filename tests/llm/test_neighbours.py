@@ -63,7 +63,8 @@ def test_recall_is_high_and_measured_truly_with_requests_too_many_to_broadcast(s
 
 def test_queries_need_not_be_in_the_index(spark, skewed):
     *_, index = skewed
-    strangers = usable_vectors(embeddings(spark, enumerate(np.random.default_rng(14).normal(size=(40, 24)).tolist(), -40)))
+    vectors = np.random.default_rng(14).normal(size=(40, 24))
+    strangers = usable_vectors(embeddings(spark, enumerate(vectors.tolist(), -40)))
     assert index.recall(strangers, index.search(strangers, beam=48), 1000) >= 0.9
 
 

@@ -40,7 +40,8 @@ def test_any_histogram_gets_a_valid_plan_and_small_pieces_get_exactly_best_fit()
     chance = random.Random(2)
     for _ in range(300):
         capacity = chance.randint(1, 60)
-        lengths = chance.choices([chance.randint(1, capacity) for _ in range(chance.randint(1, 12))], k=chance.randint(0, 90))
+        sizes = [chance.randint(1, capacity) for _ in range(chance.randint(1, 12))]
+        lengths = chance.choices(sizes, k=chance.randint(0, 90))
         planned_sequences(lengths, capacity, chance.randint(1, 20), chance.random() / 2)
         rooms = []
         for length in sorted(lengths, reverse=True):
@@ -82,7 +83,8 @@ def test_odd_documents_come_back_whole_from_the_sequences(spark):
 
 
 def test_thousands_of_equal_rows_each_get_their_own_place(spark):
-    placed = pack(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 3)] * 3000).repartition(4), capacity=10)
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 3)] * 3000)
+    placed = pack(pieces.repartition(4), capacity=10)
     assert count_sequences(rows_of(placed.select("sequence_id", "offset", "length")), 10) == 1000
 
 
@@ -98,4 +100,5 @@ def test_the_sample_corpus_is_packed_tightly_with_the_right_checksums(spark, sma
     ids = {doc_id: np.array([*found, 2], "<u4") for doc_id, found in zip(texts, library_ids(list(texts.values())))}
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in rows)
     assert sum(row.length for row in rows) == (total := sum(map(len, ids.values())))
-    assert count_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 1024) <= math.ceil(total / 1024 * 1.03)
+    places = [(row.sequence_id, row.offset, row.length) for row in rows]
+    assert count_sequences(places, 1024) <= math.ceil(total / 1024 * 1.03)

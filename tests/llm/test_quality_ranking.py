@@ -35,7 +35,8 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, medi
     labels.join(scores, "doc_id").select("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "text")
     texts.write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (dict(rows.select("doc_id", "score").collect()) for rows in (scores, quality_scores(spark, str(tmp_path))))
+    again = quality_scores(spark, str(tmp_path))
+    before, after = (dict(rows.select("doc_id", "score").collect()) for rows in (scores, again))
     assert after == pytest.approx(before, abs=1e-6)
 
 

@@ -19,7 +19,8 @@ def clustered_values(seed, n_clusters, size):
     """Distinct signed 64-bit values, each a few bits from one of several centres."""
     chance, values = random.Random(seed), set()
     for centre in [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(n_clusters - 2))]:
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(size)}
+        flips = (chance.sample(range(64), chance.randint(0, 5)) for _ in range(size))
+        values |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     return np.array(sorted(values), np.uint64).view(np.int64)
 
 
@@ -88,15 +89,17 @@ def test_documents_are_grouped_as_by_all_pairs_and_one_of_each_group_stays(spark
     assert len(set(group.values())) < len(group) - 5
 
     def first_id(value):
-        ids = [doc_id for (doc_id, _), other in zip(texts, values) if group[other] == group[value] and doc_id is not None]
-        return min(ids, default=None)
+        ids = {doc_id for (doc_id, _), other in zip(texts, values) if group[other] == group[value]}
+        return min(ids - {None}, default=None)
 
     rows = with_clashing_columns(documents(spark, texts))
     expected = [(doc_id, f"{value % 2**64:016x}", first_id(value)) for (doc_id, _), value in zip(texts, values)]
-    assert_same(find_near_duplicates(rows), frame(spark, "doc_id bigint, fingerprint string, component_id bigint", expected))
+    schema = "doc_id bigint, fingerprint string, component_id bigint"
+    assert_same(find_near_duplicates(rows), frame(spark, schema, expected))
     firsts = {row for row, value in zip(texts, values) if row[0] == first_id(value)}
     assert_same(drop_near_duplicates(rows), with_clashing_columns(documents(spark, firsts)))
 
 
 def test_no_documents_give_no_groups(spark):
-    assert rows_of(find_near_duplicates(documents(spark, []))) == rows_of(drop_near_duplicates(documents(spark, []))) == []
+    nothing = documents(spark, [])
+    assert rows_of(find_near_duplicates(nothing)) == rows_of(drop_near_duplicates(nothing)) == []

@@ -42,7 +42,8 @@ def test_random_texts_get_the_librarys_pre_tokens_and_ids():
     chance = random.Random(1)
     texts = ["".join(chance.choices(PIECES, k=chance.randint(0, 9))) for _ in range(20_000)]
     encoder, as_bytes = Encoder(Path(tokenizer_path()).read_text()), pa.array(texts).cast(pa.binary())
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_texts(as_bytes).to_pylist()] == library_ids(texts)
+    encoded = encoder.encode_texts(as_bytes).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == library_ids(texts)
 
     split = Tokenizer.from_file(tokenizer_path()).pre_tokenizer.pre_tokenize_str
     expected = [1 if "<|endoftext|>" in text else len(split(text)) for text in texts]

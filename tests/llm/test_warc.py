@@ -20,8 +20,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(name, payload, length=None):
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n {name}\r\nContent-Length: {length or len(payload)}\r\n"
-    return header.encode() + b"\r\n" + payload + b"\r\n\r\n"
+    fields = f"warc-type: resource\r\nWARC-Record-ID:\r\n {name}\r\nContent-Length: {length or len(payload)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + payload + b"\r\n\r\n"
 
 
 def records_by_sql(data):
@@ -46,7 +46,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, compress):
     rows += [(4, "u", "😀\0")] * 2 + [(5, "u", prose(1, 300_000)), (None, "u", forged), (2, "u", forged)]
     folder = f"{tmp_path}/with space"
     pages = with_clashing_columns(frame(spark, PAGES, rows).repartition(2))
-    assert sum(row.records for row in write_archives(pages, folder, min_revisit_bytes=1, compress=compress).collect()) == 8
+    archives = write_archives(pages, folder, min_revisit_bytes=1, compress=compress)
+    assert sum(row.records for row in archives.collect()) == 8
     found = read_archives(spark, folder, split_bytes=2**20).select("page_id", "url", "record_type", "payload")
     assert Counter(rows_of(found)) == {
         (1, "http://a.example/", "response", forged.encode()): 1,
@@ -69,7 +70,7 @@ def test_records_inside_payloads_are_rejected_wherever_the_splits_fall(spark, tm
     for name, wrap in (("a.warc", bytes), ("b.warc.gz", lambda data: gzip.compress(data, 0))):
         inner = wrap(record("inner", b"nested"))
         # Without its last four bytes, a plain forgery ends exactly where the true record around it does.
-        decoys = [b"WARC/1.0\r\n", b"\x1f\x8b\x08", inner, inner * 9, inner[:-4], record("long", b"", 300), b"text" * 40]
+        decoys = [b"WARC/1.0\r\n", b"\x1f\x8b\x08", inner, inner * 9, inner[:-4], record("long", b"", 300), b"t" * 160]
         archive = b""
         for number in range(12):
             payload = b"".join(chance.choices(decoys, k=number % 5)) + decoys[number % 7]
