@@ -67,13 +67,16 @@ def upsert_days(table: Table, rows: DataFrame, keys: Sequence[str], version: Seq
     the stored rows with those keys are shuffled and ranked, and the others are just copied.
     """
     parts = table.parts_of(rows)
-    stored = table.read(parts) if table.exists() else rows.limit(0)
-    if size_in_memory(rows.select(*keys)) > _MAX_BROADCAST_KEY_BYTES:
-        table.replace_days(merge_rows(stored, rows, keys, version), parts)
-        return parts
-    offered, is_offered = F.broadcast(rows.select(F.struct(*keys).alias("_key"))), F.struct(*keys) == F.col("_key")
-    merged = table.grouped(merge_rows(stored.join(offered, is_offered, "left_semi"), rows, keys, version))
-    table.replace_days(stored.join(offered, is_offered, "left_anti").unionByName(merged), parts, grouped_by_day=True)
+    if not table.exists():
+        table.replace(rows)
+    elif size_in_memory(rows.select(*keys)) > _MAX_BROADCAST_KEY_BYTES:
+        table.replace_days(merge_rows(table.read(parts), rows, keys, version), parts)
+    else:
+        stored, offered = table.read(parts), F.broadcast(rows.select(F.struct(*keys).alias("_key")))
+        is_offered = F.struct(*keys) == F.col("_key")
+        merged = table.grouped(merge_rows(stored.join(offered, is_offered, "left_semi"), rows, keys, version))
+        copied = stored.join(offered, is_offered, "left_anti")
+        table.replace_days(copied.unionByName(merged), parts, grouped_by_day=True)
     return parts
 
 
