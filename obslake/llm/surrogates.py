@@ -89,13 +89,13 @@ def _rewritten(documents: DataFrame, key: str) -> DataFrame:
     """Each document as the struct `row`, with its text rewritten, and its `replacements`."""
     if not key:
         raise ValueError("Surrogates need a secret key.")
-    rows = documents.select(F.struct("*").alias("row"))
     is_personal = or_empty("row.text").rlike(f"{_START}(?:{_PATTERNED}|{_PERSON}){_END}")
+    rows = with_computed(documents.select(F.struct("*").alias("row")), is_personal=is_personal)
 
     full_names = F.array_join(F.regexp_extract_all("row.text", F.lit(f"{_START}{_PERSON}{_END}"), 1), " ")
     names = F.array_distinct(F.regexp_extract_all(full_names, F.lit(NAME.pattern), 0))
     # In descending order, a double name is tried before its first half.
-    found = with_computed(rows.where(is_personal), names=F.sort_array(names, asc=False))
+    found = with_computed(rows.where("is_personal"), names=F.sort_array(names, asc=False))
     pattern = F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_PATTERNED), "names"), F.lit(f"){_END}"))
     found = found.withColumn("mentions", F.regexp_extract_all("row.text", pattern, 0))
     found = materialize(found.withColumn("number", F.monotonically_increasing_id()))
@@ -123,7 +123,8 @@ def _rewritten(documents: DataFrame, key: str) -> DataFrame:
     changed = found.join(replacements, "number", "left").select(
         F.col("row").withField("text", F.array_join(pieces, "")).alias("row"), "replacements"
     )
-    return rows.where(~is_personal).withColumn("replacements", F.array().cast(_REPLACEMENTS)).union(changed)
+    unchanged = rows.where(~F.col("is_personal")).select("row", F.array().cast(_REPLACEMENTS).alias("replacements"))
+    return unchanged.union(changed)
 
 
 def _by_kind(value: Callable[[Kind], Column]) -> Column:
