@@ -101,8 +101,8 @@ def _clip_packed(bins: DataFrame, keys: list[str], limit: float) -> DataFrame:
 
 def _clip_in_passes(bins: DataFrame, keys: list[str], limit: float) -> DataFrame:
     value, n, summary = F.col("value"), F.col("n"), F.col("summary")
-    settled = []
-    while not (bins := materialize(bins)).isEmpty():
+    settled, bins = [], materialize(bins)
+    while not bins.isEmpty():
         means = bins.groupBy(*keys).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
         squares = F.sum(n * (value - F.col("mean")) ** 2)
         summaries = materialize(
@@ -112,5 +112,6 @@ def _clip_in_passes(bins: DataFrame, keys: list[str], limit: float) -> DataFrame
         )
         settled.append(summaries.where(_is_settled(summary, limit)).select(*keys, "summary.*"))
         unsettled = summaries.where(~_is_settled(summary, limit))
-        bins = bins.join(unsettled, keys).where(_is_inlier(value, summary, limit)).drop("summary")
+        inliers = bins.join(unsettled, keys).where(_is_inlier(value, summary, limit)).drop("summary")
+        bins = materialize(inliers, replacing=bins)
     return reduce(DataFrame.unionByName, settled)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.session import materialize
+from obslake.session import materialize, release
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
@@ -22,9 +22,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, chunk_edges: in
     within each `chunk_edges` consecutive edges. No node's neighbours are ever gathered in one place.
     """
     merges: list[DataFrame] = []
-    while not (edges := materialize(_in_order(edges))).isEmpty():
+    edges = materialize(_in_order(edges))
+    while not edges.isEmpty():
         merges.append(materialize(_merges(edges, seed=len(merges), chunk_edges=chunk_edges)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges = materialize(_in_order(contracted), replacing=edges)
+    release(edges)
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:

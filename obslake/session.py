@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# The folder that `materialize` made for each of its results. No other path is ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,16 +76,34 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/obslake-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage and outlives executors.
 
     They are written as Parquet, so later joins are planned on their real size. A checkpoint would keep
     Spark's estimate instead, which every join multiplies until, in a loop, planning itself stalls.
+
+    Once they are safe, the earlier result `replacing` is released, so that a loop keeps one copy of its state.
     """
     spark = rows.sparkSession
     path = new_scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[stored] = path
+    if replacing is not None:
+        release(replacing)
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files of `results` of `materialize`. Neither they nor what is derived from them can be read again.
+
+    Any other DataFrame is left alone, even one that reads the same files.
+    """
+    for result in results:
+        if folder := _OWN_FOLDERS.pop(result, None):
+            spark = result.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

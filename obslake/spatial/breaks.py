@@ -15,7 +15,7 @@ from obslake.operators.latest import top_per_key
 from obslake.operators.sequences import best_split
 from obslake.plans.typed_logs import read_station_hours, read_station_positions
 from obslake.series.climate import full_day_means
-from obslake.session import materialize
+from obslake.session import materialize, release
 from obslake.spatial.neighbourhoods import NEARBY_KM, Neighbourhoods, as_points, counts_and_totals, find_neighbourhoods
 
 # A step is a station's own if it is this many times what its neighbours' steps could cause together.
@@ -57,18 +57,19 @@ def homogenise(
     """
     neighbourhoods = find_neighbourhoods(as_points(positions), NEARBY_KM)
     days = materialize(full_day_means(station_hours.withColumn("temperatura", plausible("temperatura"))))
-    series = materialize(_without_station_offsets(days, neighbourhoods))
-    series = series.withColumns({"segment": F.lit(0), "adjustment": F.lit(0.0)})
+    unadjusted = {"segment": F.lit(0), "adjustment": F.lit(0.0)}
+    series = materialize(_without_station_offsets(days, neighbourhoods).withColumns(unadjusted))
     while True:
-        series = materialize(_level_segments(series, neighbourhoods))
+        series = materialize(_level_segments(series, neighbourhoods), replacing=series)
         steps = materialize(_significant_steps(series, min_shift, min_t_value, min_segment_days))
         if steps.isEmpty():
             break
         segment = F.col("segment") + F.zeroifnull((F.col("dt") >= F.col("break_dt")).cast("int"))
         breaks = materialize(_without_echoes(steps, neighbourhoods))
-        series = series.join(breaks, "station_id", "left").withColumn("segment", segment).drop("break_dt")
+        split = series.join(breaks, "station_id", "left").withColumn("segment", segment).drop("break_dt")
         # The new segments get their levels first, so that the next comparison no longer hears their echo.
-        series = materialize(_with_adjustment(series))
+        series = materialize(_with_adjustment(split), replacing=series)
+        release(steps, breaks)
 
     previous_segment = F.lag("segment", default=0).over(Window.partitionBy("station_id").orderBy("dt"))
     return (
