@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.operators.lookup import split_lookup
 from obslake.session import materialize, release
 
 
@@ -25,7 +26,9 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, chunk_edges: in
     edges = materialize(_in_order(edges))
     while not edges.isEmpty():
         merges.append(materialize(_merges(edges, seed=len(merges), chunk_edges=chunk_edges)))
-        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        # The hash keeps a hub's edges apart after their other ends have got one label.
+        hashed = edges.withColumn("edge", F.xxhash64("a", "b"))
+        contracted = _relabel(_relabel(hashed, "a", merges[-1]), "b", merges[-1])
         edges = materialize(_in_order(contracted), replacing=edges)
     release(edges)
 
@@ -81,5 +84,6 @@ def _merges(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.select(F.col("merged").alias(column), F.col("into").alias("_label")), column, "left")
+    labels = merges.select(F.col("merged").alias(column), F.col("into").alias("_label"))
+    joined = split_lookup(rows, labels, column, spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 128 * 2**20
 # At most the inverse of this share of the facts can be busy keys, which bounds their broadcast.
 _BUSY_SHARE = 1e-3
+_MAX_SPLIT_KEYS = 10_000
 _BYTES_PER_VALUE = 16
 
 
@@ -56,3 +57,21 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def split_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], rows_per_part: int = 10_000
+) -> DataFrame:
+    """As `salted_lookup`, for many keys that are each asked for several times: only the busy ones are split.
+
+    A key is dealt to a part for every `rows_per_part` of its rows, and its rows of `table` are copied to each.
+    Only the numbers of parts of the `_MAX_SPLIT_KEYS` busiest keys are broadcast. Any other key has too small
+    a share of the rows to matter, and is joined whole.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+    busy = F.broadcast(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), key).limit(_MAX_SPLIT_KEYS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(partitions))
+    dealt = rows.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), parts))
+    copies = table.join(busy, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copies.drop("_parts"), [key, "_part"], "left").drop("_part")

@@ -13,7 +13,7 @@ from obslake.operators.clipping import sigma_clip
 from obslake.operators.components import with_component
 from obslake.operators.documents import explode_json
 from obslake.operators.latest import latest_per_key
-from obslake.operators.lookup import left_lookup, size_in_memory
+from obslake.operators.lookup import left_lookup, size_in_memory, split_lookup
 from obslake.operators.merge import label_changes, merge_rows
 from obslake.operators.ranks import exact_percentiles
 from obslake.operators.sequences import best_split, join_as_of, with_adjacent, with_previous, with_run_start
@@ -155,3 +155,22 @@ def test_components_follow_long_chains_and_hubs(spark, chunk_edges):
     labelled = with_component(rows, "node", frame(spark, "a bigint, b bigint", edges), chunk_edges)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in found) == sorted([*map(sorted, (chain, star, ring)), *([node] for node in alone)])
+
+
+def test_a_split_lookup_gives_a_plain_join_and_deals_a_busy_key_to_several_tasks(spark):
+    number = F.col("id")
+    rows = spark.range(90_000).withColumn("key", F.when(number % 3 == 0, -1).when(number > 1, number % 50))
+    table = spark.range(-1, 40).select(number.alias("key"), (number * 2).alias("value"))
+    joined = split_lookup(rows, table, "key", ["id"], rows_per_part=5000)
+    assert rows_of(joined.select("id", "key", "value")) == rows_of(
+        rows.join(table, "key", "left").select("id", "key", "value")
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        placed = joined.withColumn("task", F.spark_partition_id())
+        assert placed.where("key = -1 and value = -2").select("task").distinct().count() > 1
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
