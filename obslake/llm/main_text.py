@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.columns import utf8
-from obslake.llm.tag_paths import HEADINGS, Page, TagPath
+from obslake.llm.tag_paths import HEADINGS, Element, Page, TagPath
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
@@ -32,6 +32,8 @@ _LEAVING, _ENTERING = 0.2, 0.6
 _HEADING_BONUS = 3.0
 # The weight of text outside `article` and `main`, on a page that has text inside them.
 _OUTSIDE_WEIGHT = 0.1
+# The share of a page's prose that makes an element around the title its article, and that overrules a furniture mark.
+_REGION_SHARE, _OVERRULING_SHARE = 1 / 3, 1 / 2
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -58,6 +60,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 def main_text(html: str, threshold: float = 0.3) -> str:
     """The blocks of one page that lie on its content paths."""
     page = Page(html)
+    if (region := _titled_region(page)) and not _is_marked(page, region):
+        page = Page(html, main_at=region.position)
     scores = _path_scores(page)
     cut = threshold * max(scores.values())
     # White space counts on every path, because it separates the words around it.
@@ -66,6 +70,43 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     return "\n".join(" ".join(words) for words in blocks if words)
 
 
+def _titled_region(page: Page) -> Element | None:
+    """The nearest element around the page's titles that is an article or holds much of its prose, if any does.
+
+    Without telling markup, a comment or a sidebar can lie on the very path of the article's paragraphs. Reading
+    this region as `main` gives them separate paths.
+    """
+    declared = [title for title in page.titles if not title.path.is_furniture]
+    if not (titles := declared or page.titles):
+        return None
+    lengths = (
+        0 if in_link or path.tag in HEADINGS or (declared and path.is_furniture) else len(text.strip())
+        for path, _, in_link, text in page.nodes
+    )
+    prose_before = [0, *accumulate(lengths)]
+    enough = prose_before[-1] * (_REGION_SHARE if declared else _OVERRULING_SHARE)
+    region = titles[0]
+    while region := region.parent:
+        end = len(page.nodes) if region.end_node is None else region.end_node
+        if end > titles[-1].first_node and _may_hold_an_article(region):
+            needed = 0 if declared and region.tag in ("article", "main") else enough
+            if prose_before[end] - prose_before[region.first_node] > needed:
+                return region
+    return None
+
+
+def _may_hold_an_article(element: Element) -> bool:
+    return element.tag in ("article", "main") or (element.tag in ("div", "td") and not element.path.in_article)
+
+
+def _is_marked(page: Page, region: Element) -> bool:
+    """Whether the markup already sets just this region apart, so that the page need not be read again."""
+    outside = page.nodes[: region.first_node] + ([] if region.end_node is None else page.nodes[region.end_node :])
+    rivals = (node.path for node in outside if not node.path.is_furniture and not node.text.isspace())
+    is_declared = region.tag in ("article", "main") and not region.path.is_furniture
+    return is_declared and not any(path.in_article or path.in_main for path in rivals)
+
+
 def _path_scores(page: Page) -> dict[TagPath, float]:
     """Aggregates text and punctuation per path, smooths both ratios, and fuses them by their geometric mean."""
     for path, block, in_link, text in page.nodes:

@@ -74,20 +74,33 @@ class TextNode(NamedTuple):
     text: str
 
 
-class _Open(NamedTuple):
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, the `position` of its start tag, and the range of the page's text nodes that it holds."""
+
     tag: str
     path: TagPath
-    nearest_block: str
+    nearest_block: str = ""
+    parent: Element | None = None
+    position: int | None = None
+    first_node: int = 0
+    end_node: int | None = None
 
 
 class Page:
-    """A page's `nodes` in order, and its `paths`, parents first. The time is linear in its length at any depth."""
+    """A page's `nodes` in order, its `paths`, parents first, and its `titles`, the `h1` elements.
+
+    If `main_at` is given, the element at that position is read as the page's only `main`. The time is linear in
+    the page's length at any depth.
+    """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, main_at: int | None = None) -> None:
         self.nodes: list[TextNode] = []
         self.paths = [TagPath()]
+        self.titles: list[Element] = []
+        self._main_at = main_at
         self._children: dict[tuple, TagPath] = {}
-        self._stack = [_Open("", self.paths[0], "")]
+        self._stack = [Element("", self.paths[0])]
         self._open: Counter[str] = Counter()
         self._block = 0
 
@@ -102,7 +115,7 @@ class Page:
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
             elif tag:
-                self._start(tag, attributes)
+                self._start(tag, attributes, markup.start())
         self._add_text(html[position:])
 
     def _add_text(self, text: str) -> None:
@@ -112,7 +125,7 @@ class Page:
         if text:
             self.nodes.append(TextNode(self._stack[-1].path, self._block, self._open["a"] > 0, text))
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, position: int) -> None:
         is_block = tag in _BLOCKS
         self._block += is_block or tag in ("br", "hr")
         if tag in _VOID or (not is_block and tag != "a" and attributes.endswith("/")):
@@ -122,28 +135,37 @@ class Page:
         while is_block and ((ended := self._stack[-1].nearest_block) == "p" or ended in _IMPLIED_ENDS.get(tag, ())):
             self._end(ended)
 
-        _, path, nearest_block = self._stack[-1]
+        parent = self._stack[-1]
+        path = parent.path
         label, is_furniture, is_header = _described(tag, attributes)
         if is_block or is_furniture:
-            # A header inside the article holds its title. Some pages put everything, `main` too, inside a form.
+            is_main = tag == "main" if self._main_at is None else position == self._main_at
+            # A header inside the article holds its title, and an article inside it is a comment or a teaser.
             is_furniture |= is_header and not (path.in_article or path.in_main)
-            is_furniture |= path.is_furniture and tag != "main"
-            path = self._child(path, tag, label, is_furniture)
+            is_furniture |= path.is_furniture or (tag == "article" and path.in_article)
+            # Some pages put everything, `main` too, inside a form.
+            path = self._child(path, tag, label, is_furniture and not is_main, is_main)
         elif tag != "a" and not self._open[tag]:
             return
-        self._stack.append(_Open(tag, path, tag if is_block else nearest_block))
+        element = Element(tag, path, tag if is_block else parent.nearest_block, parent, position, len(self.nodes))
+        self._stack.append(element)
         self._open[tag] += 1
+        if tag == "h1":
+            self.titles.append(element)
 
     def _end(self, tag: str) -> None:
         self._block += tag in _BLOCKS
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
-            self._open[self._stack.pop().tag] -= 1
+            element = self._stack.pop()
+            element.end_node = len(self.nodes)
+            self._open[element.tag] -= 1
 
-    def _child(self, parent: TagPath, tag: str, label: str, is_furniture: bool) -> TagPath:
-        key = (parent, tag, label, is_furniture)
+    def _child(self, parent: TagPath, tag: str, label: str, is_furniture: bool, is_main: bool) -> TagPath:
+        key = (parent, tag, label, is_furniture, is_main)
         if key not in self._children:
-            in_article, in_main = parent.in_article or tag == "article", parent.in_main or tag == "main"
+            in_main = parent.in_main or is_main
+            in_article = parent.in_article or (tag == "article" and (in_main or self._main_at is None))
             self._children[key] = TagPath(parent, tag, is_furniture, in_article, in_main)
             self.paths.append(self._children[key])
         return self._children[key]

@@ -31,6 +31,20 @@ LAYOUTS = {
         f"</article><aside><p>{OTHER}</aside></div><div>{OTHER}</div><footer>{OTHER}</footer>"
     ),
     "a page inside a form": f"<form><nav>{MENU}</nav><main><h1>Title</h1>{STORY}</main></form>",
+    "a page inside a form, without main": f"<form><div>{MENU}</div><div><h1>Title</h1>{STORY}</div>Sign in.</form>",
+    "a sidebar on the path of the paragraphs": f"<div><h1>Title</h1>{STORY}</div><div><p>{OTHER}</div>",
+    "unlabelled comments longer than the article": (
+        f'<div class="a"><div class="b"><div class="c"><h1>Title</h1></div><div class="d">{STORY}</div></div>'
+        f'<div class="e">{f"<div><b>A reader</b><p>{OTHER}</div>" * 2}</div></div>'
+    ),
+    "comments beside the article in main": (
+        f"<main><article><h1>Title</h1>{STORY}</article><section>{f'<article><p>{OTHER}</article>' * 9}</section>"
+    ),
+    "comments as articles inside the article": f"<article><h1>Title</h1>{STORY}{f'<article>{OTHER}</article>' * 3}",
+    "a wrapper named after its sidebar": (
+        f'<div class="sidebar-right"><div class="post comments-open"><h1>Title</h1>{STORY}</div>'
+        f'<div class="sidebar"><p>{OTHER}</div></div>'
+    ),
 }
 
 
@@ -50,8 +64,10 @@ def test_exactly_the_article_is_found(layout):
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
         (f"<nav>Home</nav>{MENU}<footer>Bye.</footer>", ""),
         ('<div class="x">Same.</div><div class="y">Same.</div>', "Same.\nSame."),
+        (f"<section><h1>A</h1><p>{FIRST}</section><section><h2>B</h2><p>{SECOND}", f"A\n{FIRST}\nB\n{SECOND}"),
+        (f"<div><h1>A</h1><p>{FIRST}</div><div><h1>B</h1><p>{SECOND}</div>", f"A\n{FIRST}\nB\n{SECOND}"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_blocks_references_and_hidden_parts(markup, text):
     assert main_text(markup) == text
