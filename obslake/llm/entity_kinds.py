@@ -14,6 +14,15 @@ from obslake.llm.person_names import GENDERED_ENDINGS, LETTERS
 _HEX_DIGITS = "0123456789abcdef"
 _SEPARATOR = r"[ ./()-]"
 
+# The words for kinds of street, by language, and the particles that join them to a name.
+_STREET_WORDS = {
+    "de": "allee|gasse|platz|strasse|straße|weg",
+    "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
+    "es": "Avenida|Calle|Paseo|Plaza",
+    "fr": "allée|avenue|boulevard|impasse|rue",
+}
+_PARTICLES = "de|del|des|du|la"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -142,6 +151,21 @@ def _secret(value: Column, seed: Column) -> Column:
     )
 
 
+def _street_address(value: Column, seed: Column) -> Column:
+    """Another house number and street name, on the same kind of street."""
+    kept = "|".join([*_STREET_WORDS.values(), _PARTICLES]).lower().split("|")
+
+    def replace(part: Column, index: Column) -> Column:
+        own_seed = F.concat(seed, index.cast("string"))
+        drawn = F.when(part.rlike(r"^\d"), _number(part, own_seed)).otherwise(_pronounceable(part, own_seed))
+        return F.when(part.isin(kept), part).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(value, f"(?<= )|(?=(?:{_STREET_WORDS['de']})? )"), replace), "")
+
+
+_CAPITALISED = r"\p{Lu}\p{Ll}{1,40}+"
+_STREET_NAME = rf" (?:(?:{_PARTICLES}) ){{0,2}}{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+_HOUSE_NUMBER = r"\d{1,5}+(?![ .,/-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = r"\p{XDigit}{1,4}+"
 # The beginnings by which well-known services mark their keys.
@@ -174,9 +198,18 @@ PATTERNED_KINDS = (
         prefix=r"\+[17]|\+\d\d|1(?=[ .-])",
         separated=True,
     ),
+    Kind(
+        "street_address",
+        rf"(?=\d)(?<!\d[.,:]){_HOUSE_NUMBER}(?: (?:{_CAPITALISED} ){{1,3}}(?:{_STREET_WORDS['en']})"
+        rf"|,? (?:{_STREET_WORDS['fr']}){_STREET_NAME})"
+        rf"|(?=\p{{Lu}})(?:{_CAPITALISED}(?= \d)(?<={_STREET_WORDS['de']})"
+        rf"|(?:{_STREET_WORDS['es']}){_STREET_NAME},?) {_HOUSE_NUMBER}",
+        _street_address,
+    ),
     Kind(
         "secret",
         rf"(?=[\w+/.-]{{8}})(?:\p{{XDigit}}{{32,}}+|(?:{_KEY_PREFIXES})(?=[\w-]{{0,40}}\d)[\w-]{{16,}}+"
+        r"|(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\r\n]++(?=-----END)"
         rf"|{_ASSIGNED}(?=[\w+/.-]{{0,40}}\d)[\w+/-]++(?:\.[\w+/-]++){{0,2}})",
         _secret,
         prefix=rf"(?:{_KEY_PREFIXES})(?=.{{16}})",

@@ -36,9 +36,10 @@ _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Every row of `documents`, with all its columns, and with surrogates for the personal data in `text`.
 
-    Found are e-mail, IP and hardware addresses, phone, card, bank account and social security numbers, secrets,
-    and names that follow a title or begin with a common given name. A word of such a name is replaced wherever
-    it stands capitalised in that document. Surrogates keep layout, capitals, script, check digits and gender.
+    Found are e-mail, street, IP and hardware addresses, phone, card, bank account and social security numbers,
+    secrets and private keys, and names that follow a title or begin with a common given name. A word of such a
+    name is replaced wherever it stands capitalised in that document. Surrogates keep layout, capitals, script,
+    check digits and gender.
 
     They are chosen by a hash with the secret `key`, so the same corpus and key give the same result. The key is
     part of the query plan: keep event logs private. No surrogate equals a value found in the corpus, except that
