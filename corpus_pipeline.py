@@ -57,10 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to a data folder's documents. Each result is written to the shared folder and read again."""
+    """Applies the stages to a data folder's documents. Each result is written to the shared folder and read again.
+
+    It then takes the place of the result before it, so the folder does not fill with a copy of the corpus per stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
 
 
