@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -56,6 +58,19 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stage_result_is_removed_once_the_next_is_stored_and_the_input_stays(spark, tmp_path, monkeypatch):
+    documents(spark, ODD_ROWS[:4]).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    files_read = []
+
+    def note_input(spark, docs, sf_dir):
+        files_read.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noting", note_input)] * 3)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 4
+    assert [file.exists() for file in files_read] == [True, False, False]
+
+
 @pytest.mark.parametrize(
     ("table", "operator", "absent"),
     [
