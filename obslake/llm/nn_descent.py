@@ -2,7 +2,7 @@
 
 A neighbour of a neighbour is likely a neighbour. Each pass therefore joins every node with its circle, the nodes
 that it lists and that list it, and introduces the members of a circle to each other. A pass shuffles a fixed
-number of quantised vectors per node, and nothing is broadcast.
+number of quantised vectors per node, and the entries that point to a hub are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.neighbour_lists import PROPOSALS, decode, empty_lists, improved, proposals, score_to_beat
+from obslake.operators.lookup import split_lookup
 from obslake.session import materialize
 
 # At the start every node meets the others of this many random groups of about this size.
@@ -54,14 +55,10 @@ def _circles(lists: DataFrame, outgoing: DataFrame, degree: int) -> DataFrame:
     A circle holds the nearest `2 * degree` of them, so a hub's is no larger than any other.
     """
     own = lists.select(F.col("node").alias("id"), "code", score_to_beat(degree), "near")
-    listing = own.withColumn("entry", F.explode("near")).withColumn("pivot", F.col("entry.id")).drop("near")
-    listed = (
-        outgoing.select(F.col("node").alias("pivot"), F.explode("near").alias("entry"))
-        .join(own.withColumn("near", F.col("near.id")), F.col("entry.id") == F.col("id"))
-        .where(~F.array_contains("near", F.col("pivot")))
-        .drop("near")
-    )
-    members = listing.unionByName(listed).select("pivot", "id", "code", "to_beat", "entry.score", "entry.fresh")
+    listing = own.select("id", "code", "to_beat", F.inline("near").alias("pivot", "score", "fresh"))
+    entries = outgoing.select(F.col("node").alias("pivot"), F.inline("near"))
+    listed = split_lookup(entries, own.withColumn("near", F.col("near.id")), "id", spread_by=["pivot"])
+    members = listing.unionByName(listed.where(~F.array_contains("near", F.col("pivot"))).drop("near"))
     nearest_first = Window.partitionBy("pivot").orderBy(F.desc("score"), "id")
     return members.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= 2 * degree)
 
