@@ -52,7 +52,8 @@ def proposals(nodes: np.ndarray, ids: np.ndarray, scores: np.ndarray, width: int
 def improved(lists: DataFrame, proposed: DataFrame, width: int) -> tuple[DataFrame, int]:
     """The lists with the best `width` of their entries and the `proposed`, and how many entries are newcomers.
 
-    Only the newcomers are fresh afterwards. The result is stored, so it outlives executors and has no lineage.
+    Only the newcomers are fresh afterwards. The result is stored, so it outlives executors and has no lineage,
+    and it takes the place of `lists` in the shared folder.
     """
 
     def merge(batches: Batches) -> Batches:
@@ -68,7 +69,7 @@ def improved(lists: DataFrame, proposed: DataFrame, width: int) -> tuple[DataFra
         .groupBy("node")
         .agg(F.flatten(F.collect_list("near")).alias("near"), F.first("code", ignorenulls=True).alias("code"))
     )
-    merged = materialize(map_batches(gathered, merge, f"{PROPOSALS}, code binary"))
+    merged = materialize(map_batches(gathered, merge, f"{PROPOSALS}, code binary"), replacing=lists)
     return merged, merged.select(F.explode("near.fresh").alias("fresh")).where("fresh").count()
 
 

@@ -37,16 +37,18 @@ def build_graph(nodes: DataFrame, dimensions: int, degree: int, min_gain: float,
     lists, newcomers = improved(lists, _introductions(strangers, dimensions, degree), degree)
     farthest = F.slice("near", degree - _BRIDGES + 1, _BRIDGES)
     # A score above any cosine keeps a bridge in its circle.
-    bridges = lists.withColumn("near", F.transform(farthest, lambda entry: entry.withField("score", F.lit(2.0))))
+    favoured = F.transform(farthest, lambda entry: entry.withField("score", F.lit(2.0)))
+    bridges = materialize(lists.select("node", favoured.alias("near")))
     for _ in range(max_passes):
         if newcomers <= min_gain * size * degree:
             break
         lists, newcomers = improved(lists, _introductions(_circles(lists, lists, degree), dimensions, degree), degree)
 
-    edges = _circles(lists, lists.union(bridges), degree)
+    edges = _circles(lists, lists.select("node", "near").union(bridges), degree)
     around = edges.groupBy(F.col("pivot").alias("node")).agg(F.collect_list(F.struct("id", "code")).alias("around"))
     codes = F.aggregate("around.code", F.lit(b""), lambda joined, code: F.concat(joined, code))
-    return materialize(around.select("node", F.col("around.id").alias("neighbours"), codes.alias("codes")))
+    graph = around.select("node", F.col("around.id").alias("neighbours"), codes.alias("codes"))
+    return materialize(graph, replacing=lists)
 
 
 def _circles(lists: DataFrame, outgoing: DataFrame, degree: int) -> DataFrame:
