@@ -24,8 +24,16 @@ _REQUEST_OVERHEAD_BYTES = 64
 _SETTLED_SHARE = 0.02
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensions: int, beam: int) -> DataFrame:
-    """For each of `queries` (`node`, `code`), the list `near` of the `beam` nearest nodes that the search finds."""
+def starting_beams(nodes: DataFrame, queries: DataFrame, dimensions: int) -> DataFrame:
+    """For each of `queries` (`node`, `code`), the list `near` of the nodes at which its search enters the graph."""
+    return improved(empty_lists(queries), _entry_points(nodes, queries, dimensions), _ENTRIES + 1)[0]
+
+
+def search_graph(graph: DataFrame, beams: DataFrame, dimensions: int, beam: int) -> DataFrame:
+    """`beams` with the `beam` nearest nodes that a search from all their entries finds.
+
+    They are `starting_beams`, or the result of a narrower search, whose way to each query is then not gone again.
+    """
 
     def score_neighbours(batches: Batches) -> Batches:
         for batch in in_slices(batches):
@@ -36,8 +44,9 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dimensi
             neighbours = pc.list_flatten(batch["neighbours"]).to_numpy()
             yield proposals(batch["query"].to_numpy()[asking[better]], neighbours[better], scores[better], beam)
 
-    beams, fresh = improved(empty_lists(queries), _entry_points(nodes, queries, dimensions), beam)
-    settled = _SETTLED_SHARE * beam * queries.count()
+    queries, fresh = beams.agg(F.count("*"), F.zeroifnull(F.sum(F.size("near")))).first()
+    beams = beams.withColumn("near", F.transform("near", lambda entry: entry.withField("fresh", F.lit(True))))
+    settled = _SETTLED_SHARE * beam * queries
     while True:
         unexplored = F.explode(F.filter("near", lambda entry: entry["fresh"])["id"])
         requests = beams.select(F.col("node").alias("query"), "code", score_to_beat(beam), unexplored.alias("node"))

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.llm.batches import Batches, in_slices, map_batches
-from obslake.llm.graph_search import search_graph
+from obslake.llm.graph_search import search_graph, starting_beams
 from obslake.llm.neighbour_lists import encode
 from obslake.llm.nn_descent import build_graph
 from obslake.operators.latest import top_per_key
 from obslake.operators.lookup import salted_lookup
-from obslake.session import materialize
+from obslake.session import materialize, release
 
 # Cosines that differ by less than this are a tie when recall is measured.
 _ROUNDING = 1e-12
@@ -62,15 +62,15 @@ def nearest_neighbours(
     dimensions = vectors.union(questions).agg(F.max(F.size("vector"))).first()[0] or 1
     with _releasing_shuffles(embeddings.sparkSession):
         index = GraphIndex.build(vectors, dimensions, k)
-        while True:
-            found = materialize(index.search(questions, beam))
+        for width, answers in index.widening_searches(questions, beam):
+            found = materialize(answers)
             recall = index.recall(questions, found, recall_queries)
-            if recall >= min_recall or 2 * beam > max_beam:
+            if recall >= min_recall or 2 * width > max_beam:
                 break
-            beam *= 2
+            release(found)
     if recall < min_recall:
-        warnings.warn(f"Recall is only {recall:.3f} with a beam of {beam}.", stacklevel=2)
-    return Neighbours(found, recall, beam)
+        warnings.warn(f"Recall is only {recall:.3f} with a beam of {width}.", stacklevel=2)
+    return Neighbours(found, recall, width)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -107,10 +107,19 @@ class GraphIndex:
 
     def search(self, queries: DataFrame, beam: int) -> DataFrame:
         """The ranked neighbours of `usable_vectors`, by a greedy search that keeps `beam` more nodes than `k`."""
+        return next(self.widening_searches(queries, beam))[1]
+
+    def widening_searches(self, queries: DataFrame, beam: int) -> Iterator[tuple[int, DataFrame]]:
+        """`beam`, twice that and so on, each with what `search` finds. Each search goes on from the one before."""
         distinct = materialize(queries.select("node", "vector").dropDuplicates(["node"]))
-        codes = _quantised(distinct, self.dimensions)
-        beams = search_graph(self.graph, self.nodes, codes, self.dimensions, beam + self.k)
-        candidates = beams.join(distinct, "node").select(
+        beams = starting_beams(self.nodes, _quantised(distinct, self.dimensions), self.dimensions)
+        while True:
+            beams = search_graph(self.graph, beams, self.dimensions, beam + self.k)
+            yield beam, self._answers(queries, beams.join(distinct, "node"))
+            beam *= 2
+
+    def _answers(self, queries: DataFrame, beams: DataFrame) -> DataFrame:
+        candidates = beams.select(
             F.col("node").alias("query"), F.col("vector").alias("query_vector"), F.explode("near.id").alias("node")
         )
         scored = (

@@ -1,6 +1,7 @@
 """Graph search against brute force."""
 
 import math
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -68,6 +69,15 @@ def test_queries_need_not_be_in_the_index(spark, skewed):
     assert index.recall(strangers, index.search(strangers, beam=48), 1000) >= 0.9
 
 
+def test_a_wider_search_goes_on_from_the_narrower_and_finds_more(spark, skewed):
+    *_, index = skewed
+    vectors = np.random.default_rng(15).normal(size=(40, 24))
+    strangers = usable_vectors(embeddings(spark, enumerate(vectors.tolist(), -40)))
+    searches = islice(index.widening_searches(strangers, 8), 2)
+    recalls = {beam: index.recall(strangers, found, 1000) for beam, found in searches}
+    assert recalls[8] < recalls[16] and recalls[16] >= 0.9
+
+
 def test_the_sample_embeddings_reach_the_promised_recall(spark, small_data):
     rows = spark.read.parquet(f"{small_data}/embeddings.parquet").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
