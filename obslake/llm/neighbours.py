@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph, searched greedily, with its recall measured.
 
 Equal vectors are one node of the graph and one query. The graph is built and searched on quantised vectors, and
-what a search finds is then ranked by the exact cosine of the originals.
+what a search finds is then ranked by the exact cosine of the originals. Where the widest search finds too little,
+an exact scan answers every query.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +23,19 @@ from obslake.llm.batches import Batches, in_slices, map_batches
 from obslake.llm.graph_search import search_graph, starting_beams
 from obslake.llm.neighbour_lists import encode
 from obslake.llm.nn_descent import build_graph
+from obslake.llm.tables import MAX_BROADCAST_BYTES
 from obslake.operators.latest import top_per_key
 from obslake.operators.lookup import salted_lookup
 from obslake.session import materialize, release
 
-# Cosines that differ by less than this are a tie when recall is measured.
+# Cosines that differ by less than this may differ by rounding alone.
 _ROUNDING = 1e-12
+# An exact scan scores about so many pairs of a query and a row at a time.
+_PAIRS_AT_ONCE = 2**19
 
 
 class Neighbours(NamedTuple):
-    """What a search found, the share of the true neighbours that this was on a sample, and the beam that it took."""
+    """What a search found, the share of the true neighbours that this was on a sample, and its widest beam."""
 
     rows: DataFrame
     recall: float
@@ -51,7 +55,8 @@ def nearest_neighbours(
 
     Both tables have `vec_id` and `embedding`. Every row is indexed and every query is searched. Recall is measured
     against brute force on at most `recall_queries` of them, and the beam is doubled until it reaches `min_recall`.
-    If `max_beam` does not suffice, a warning says so.
+    If `max_beam` does not suffice, every query is compared with every row instead. The recall is then 1, at a cost
+    that grows with queries times rows.
 
     A query never finds its own id, ties go to the smaller id, and with fewer than `k` candidates all are returned.
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
@@ -65,12 +70,12 @@ def nearest_neighbours(
         for width, answers in index.widening_searches(questions, beam):
             found = materialize(answers)
             recall = index.recall(questions, found, recall_queries)
-            if recall >= min_recall or 2 * width > max_beam:
-                break
+            if recall >= min_recall:
+                return Neighbours(found, recall, width)
             release(found)
-    if recall < min_recall:
-        warnings.warn(f"Recall is only {recall:.3f} with a beam of {width}.", stacklevel=2)
-    return Neighbours(found, recall, width)
+            if 2 * width > max_beam:
+                break
+        return Neighbours(index.exact_search(questions), 1.0, width)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -131,26 +136,45 @@ class GraphIndex:
         answers = salted_lookup(askers, _ranked(scored, "node", self.k + 1), ["node"], ["query_id"])
         return _best_per_query(answers.where(F.col("query_id") != F.col("vec_id")), self.k)
 
-    def recall(self, queries: DataFrame, found: DataFrame, max_queries: int) -> float:
-        """The share of their true neighbours that was `found` for a sample of `queries`, by one exact scan."""
-        distinct = queries.dropDuplicates(["vec_id", "node"])
-        sample = distinct.orderBy(F.xxhash64("vec_id"), "node").limit(max_queries).toArrow()
-        query_ids, directions = sample["vec_id"].to_numpy(), _unit(_matrix(sample["vector"], self.dimensions))
+    def exact_search(self, queries: DataFrame) -> DataFrame:
+        """The true ranked neighbours of all `queries`, by one scan for each block of them that can be broadcast."""
+        distinct = materialize(queries.dropDuplicates(["vec_id", "node"]))
+        bytes_per_query = 8 * (self.dimensions + 2 * self.k)
+        n_blocks = distinct.count() * bytes_per_query // MAX_BROADCAST_BYTES + 1
+        block = F.pmod(F.xxhash64("vec_id", "node"), n_blocks)
+        parts = [materialize(self._scan(distinct.where(block == number).toArrow())) for number in range(n_blocks)]
+        found = materialize(_best_per_query(reduce(DataFrame.union, parts), self.k))
+        release(distinct, *parts)
+        return found
+
+    def _scan(self, queries: pa.Table) -> DataFrame:
+        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], self.dimensions)
         dimensions, k = self.dimensions, self.k
 
         def scan(batches: Batches) -> Batches:
             best, best_ids = np.full((len(query_ids), k), -np.inf), np.zeros((len(query_ids), k), np.int64)
+            directions = _unit(asked)
             for batch in in_slices(batches, 2**20):
-                ids = np.broadcast_to(batch["vec_id"].to_numpy(), (len(query_ids), batch.num_rows))
-                scores = directions @ _unit(_matrix(batch["vector"], dimensions)).T
-                scores[ids == query_ids[:, None]] = -np.inf
-                scores, ids = np.hstack([best, scores]), np.hstack([best_ids, ids])
-                top = np.argpartition(scores, -k)[:, -k:]
-                best, best_ids = np.take_along_axis(scores, top, axis=1), np.take_along_axis(ids, top, axis=1)
+                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimensions)
+                offered, step = _unit(vectors).T, _PAIRS_AT_ONCE // len(ids) + 1
+                for start in range(0, len(query_ids), step):
+                    some = slice(start, start + step)
+                    scores = directions[some] @ offered
+                    scores[(ids == query_ids[some, None]) | ~np.isfinite(scores)] = -np.inf
+                    gaining = np.flatnonzero(scores.max(axis=1) > best[some, -1] - _ROUNDING)
+                    rows = start + gaining
+                    scores = _rescored_leaders(scores[gaining], ids, asked[rows], vectors, k)
+                    all_ids = np.hstack([best_ids[rows], np.broadcast_to(ids, scores.shape)])
+                    best[rows], best_ids[rows] = _leaders(np.hstack([best[rows], scores]), all_ids, k)
             kept = np.nonzero(np.isfinite(best))
             yield pa.record_batch({"query_id": query_ids[kept[0]], "vec_id": best_ids[kept], "score": best[kept]})
 
-        exact = _best_per_query(map_batches(self.members, scan, "query_id long, vec_id long, score double"), k)
+        return _best_per_query(map_batches(self.members, scan, "query_id long, vec_id long, score double"), k)
+
+    def recall(self, queries: DataFrame, found: DataFrame, max_queries: int) -> float:
+        """The share of their true neighbours that was `found` for a sample of `queries`, by one exact scan."""
+        distinct = queries.dropDuplicates(["vec_id", "node"])
+        exact = self._scan(distinct.orderBy(F.xxhash64("vec_id"), "node").limit(max_queries).toArrow())
         bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("due"))
         hits = F.count_if(F.col("score") >= F.col("bar") - _ROUNDING).alias("hits")
         per_query = bars.join(found, "query_id", "left").groupBy("query_id", "due").agg(hits)
@@ -190,6 +214,31 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _leaders(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and ids of each row's `k` best distinct ids, ties going to the smaller. Empty places score -inf."""
+    left, best, best_ids = scores.copy(), [], []
+    for _ in range(k):
+        best.append(left.max(axis=1, keepdims=True))
+        best_ids.append(np.where(left == best[-1], ids, np.iinfo(np.int64).max).min(axis=1, keepdims=True))
+        left[ids == best_ids[-1]] = -np.inf
+    return np.hstack(best), np.hstack(best_ids)
+
+
+def _rescored_leaders(rough: np.ndarray, ids: np.ndarray, asked: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The cosines of the pairs whose `rough` score may be among their row's `_leaders`, and -inf for the others.
+
+    A matrix product rounds by position, which would break ties at random. These are summed in the order of `_cosine`.
+    """
+    rows, columns = np.nonzero(rough > _leaders(rough, ids, k)[0][:, -1:] - _ROUNDING)
+    sums = np.zeros((3, len(rows)))
+    for dimension in range(vectors.shape[1]):
+        first, second = asked[rows, dimension], vectors[columns, dimension]
+        sums += first * second, first * first, second * second
+    scores = np.full_like(rough, -np.inf)
+    scores[rows, columns] = sums[0] / (np.sqrt(sums[1]) * np.sqrt(sums[2]))
+    return scores
+
+
 def _cosine(first: str, second: str) -> Column:
     def dot(left: str, right: str) -> Column:
         products = F.zip_with(left, right, lambda a, b: F.coalesce(a * b, F.lit(0.0)))

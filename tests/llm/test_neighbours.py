@@ -1,13 +1,13 @@
 """Graph search against brute force."""
 
 import math
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from obslake.llm import graph_search
+from obslake.llm import graph_search, neighbours
 from obslake.llm.neighbours import GraphIndex, nearest_neighbours, usable_vectors
 from obslake.llm.queries import nearest_vectors
 from tests.compare import rows_of
@@ -78,6 +78,41 @@ def test_a_wider_search_goes_on_from_the_narrower_and_finds_more(spark, skewed):
     assert recalls[8] < recalls[16] and recalls[16] >= 0.9
 
 
+def test_an_exact_scan_answers_every_query_when_the_widest_beam_finds_too_little(spark):
+    vectors = np.random.default_rng(16).normal(size=(3000, 64)).astype(np.float32)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(
+        table.where("vec_id >= 60"), table.where("vec_id < 60"), beam=1, max_beam=1, recall_queries=16
+    )
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    nearest = 60 + np.argsort(-np.einsum("ik,jk->ij", unit[:60], unit[60:]))[:, :5]
+    expected = {(query, place + 1, vec_id) for (query, place), vec_id in np.ndenumerate(nearest)}
+    assert found.recall == 1 and rows_of(found.rows.drop("score")) == sorted(expected)
+
+
+def test_an_exact_scan_in_blocks_settles_ties_and_counts_an_id_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_BYTES", 8_000)
+    chance = np.random.default_rng(17)
+    rows = list(zip(chance.integers(60, size=200).tolist(), chance.integers(1, 5, (200, 3)).astype(float).tolist()))
+    rows += [(7, [1.0, 1.0, 1 + step / 64]) for step in range(10)] + [(70, [-1.0])]
+
+    def dot(first, second):
+        return sum(a * b for a, b in zip(first, second))
+
+    scores = {query: {} for query, _ in rows}
+    for (query, a), (vec_id, b) in product(rows, rows):
+        if query != vec_id:
+            cosine = dot(a, b) / (math.sqrt(dot(a, a)) * math.sqrt(dot(b, b)))
+            scores[query][vec_id] = max(cosine, scores[query].get(vec_id, -math.inf))
+    expected = [
+        (query, rank, *pair)
+        for query, own in sorted(scores.items())
+        for rank, pair in enumerate(sorted(own.items(), key=lambda pair: (-pair[1], pair[0]))[:5], 1)
+    ]
+    usable = usable_vectors(embeddings(spark, rows))
+    assert sorted(map(tuple, GraphIndex.build(usable, 3, 5).exact_search(usable).collect())) == expected
+
+
 def test_the_sample_embeddings_reach_the_promised_recall(spark, small_data):
     rows = spark.read.parquet(f"{small_data}/embeddings.parquet").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
