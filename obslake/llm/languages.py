@@ -17,6 +17,15 @@ CHARACTER_CLASSES = {
     "symbol": r"\S",
 }
 
+# Labels that name no particular language, and groups of labels that name the same one.
+UNDETERMINED = {"", "und", "mul", "zxx", "un", "unk", "unknown", "xx", "none", "null", "n/a"}
+ALIASES = (
+    {"de", "deu", "ger", "german"},
+    {"en", "eng", "english"},
+    {"es", "spa", "spanish"},
+    {"fr", "fra", "fre", "french"},
+)
+
 
 @dataclass(frozen=True)
 class LanguageProfile:

@@ -6,6 +6,7 @@ the Jensen-Shannon distance. It is all built-in column functions on single rows:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import starmap
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.llm.columns import or_empty, with_computed, words
-from obslake.llm.languages import CHARACTER_CLASSES, PROFILES, LanguageProfile
+from obslake.llm.languages import ALIASES, CHARACTER_CLASSES, PROFILES, UNDETERMINED, LanguageProfile
 
 # What is stripped from the ends of a word before it is looked up among the common words.
 _CLINGING_PUNCTUATION = ".,;:!?¡¿\"'()«»„“”"
 _POSITION_BITS = 32
+# The language in a label such as `en-US`, `de_AT.UTF-8` or `fr,en`.
+_PRIMARY_SUBTAG = r"^\s*([^\s_.,;-]*)"
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,9 @@ def assess(documents: DataFrame, rules: Rules | None = None) -> DataFrame:
     column may be absent. A document whose `lang` has no profile is held to the base rules only. A null or empty
     text has no words and no language, and fails them. Rows are judged one by one, so repeated rows and null ids
     stay as they are. Other columns are ignored.
+
+    `lang` is read without its case, surrounding white space, script and region, so `EN`, `en-US` and `eng_Latn` all
+    mean `en`. An empty label, or one like `und` that names no language, counts as null.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return _judged(documents, F.struct("doc_id"), rules or Rules()).select(
@@ -113,8 +119,7 @@ def fit_profiles(trusted: DataFrame, languages: list[str], common_words: int = 2
 
 def _judged(documents: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     text, n_words = F.col("text"), F.col("n_words")
-    declared = F.col("lang") if "lang" in documents.columns else F.lit(None)
-    unprofiled = F.coalesce(~declared.isin(list(rules.profiles)), F.lit(False))
+    unprofiled = _is_unprofiled(F.col("lang"), rules.profiles) if "lang" in documents.columns else F.lit(False)
     vocabulary = sorted({word for profile in rules.profiles.values() for word in profile.words})
 
     rows = documents.select(carried.alias("row"), or_empty("text").alias("text"), unprofiled.alias("unprofiled"))
@@ -139,6 +144,14 @@ def _judged(documents: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     )
 
 
+def _is_unprofiled(lang: Column, profiles: Mapping[str, LanguageProfile]) -> Column:
+    """Whether the label names a language, and one that none of `profiles` is for."""
+    profiled = {re.match(_PRIMARY_SUBTAG, name.lower())[1] for name in profiles}
+    profiled = profiled.union(*(names for names in ALIASES if profiled & names))
+    declared = F.regexp_extract(F.lower(or_empty(lang)), _PRIMARY_SUBTAG, 1)
+    return ~declared.isin(sorted(profiled | UNDETERMINED))
+
+
 def _bare(word: Column) -> Column:
     return F.lower(F.btrim(word, F.lit(_CLINGING_PUNCTUATION)))
 

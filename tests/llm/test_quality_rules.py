@@ -76,6 +76,22 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     assert [row[1] for row in rows_of(assess(rows).select("doc_id", "language"))[:4]] == ["en", "de", "de", "es"]
 
 
+def test_junk_goes_however_a_profiled_or_undetermined_language_is_spelled(spark):
+    judged = ["en-US", "EN", " en ", "de_AT.UTF-8", "eng_Latn", "French", "und", "UND-Latn", "unknown", "", " ", None]
+    unprofiled = ["fi", "FI-fi", "enm"]
+    # The junk is made up for the test.
+    texts = [ENGLISH, ENGLISH.upper(), ENGLISH.replace(" ", "### ")]
+    rows = documents(spark, [(n, text, lang) for n, text in enumerate(texts) for lang in judged + unprofiled])
+    expected = [(0, lang) for lang in judged] + [(n, lang) for n in range(3) for lang in unprofiled]
+    assert set(rows_of(keep_passing(rows).select("doc_id", "lang"))) == set(expected)
+
+
+def test_a_profile_named_with_a_region_counts_for_its_language(spark):
+    rows = documents(spark, [(n, ENGLISH.upper(), lang) for n, lang in enumerate(["en-GB", "en", "de"])])
+    verdicts = assess(rows, Rules(profiles={"en-GB": PROFILES["en"]}))
+    assert rows_of(verdicts.select("doc_id", "kept")) == [(0, False), (1, False), (2, True)]
+
+
 def test_a_text_too_short_to_judge_is_not_rejected_by_its_distances(spark):
     rules = Rules(min_words=1, common_words=DistanceLimit(0.3, 0, 50))
     rows = documents(spark, [(1, "OK!"), (2, " ".join(f"OK{number}!" for number in range(49)))]).drop("lang")
