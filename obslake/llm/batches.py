@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from obslake.session import share_package
 
 Batches = Iterable[pa.RecordBatch]
 
+_SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function of this package, which workers then also find in a checkout that is not installed."""
@@ -20,7 +24,23 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def in_slices(batches: Batches, max_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def sending_slices(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs inside send Python about one slice at a time, unless the session has a batch size of its own.
+
+    The JVM holds a batch twice outside its heap and the worker once more, however little of it is worked on at once.
+    """
+    is_open = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    if is_open:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
+def in_slices(batches: Batches, max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `max_bytes`. A larger row is a batch of its own."""
     for batch in batches:
         if batch.num_rows > 1 and batch.nbytes > max_bytes:

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.batches import Batches, bytes_and_bounds, cut_bytes, in_slices, map_batches, positions_in_groups
+from obslake.llm.batches import (
+    Batches,
+    bytes_and_bounds,
+    cut_bytes,
+    in_slices,
+    map_batches,
+    positions_in_groups,
+    sending_slices,
+)
 from obslake.llm.columns import utf8
 from obslake.llm.packing_plan import Run, plan_packing
 from obslake.llm.prefix_sums import with_total_before
@@ -80,14 +88,14 @@ def pack(
     length that is null or not from 1 to `capacity` raises ValueError.
     """
     # The stored row number tells repeated rows apart in the same way in every attempt of a task.
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("long"),
-            F.xxhash64(*keys).alias("key"),
-            F.monotonically_increasing_id().alias("number"),
-        )
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.col("length").cast("long"),
+        F.xxhash64(*keys).alias("key"),
+        F.monotonically_increasing_id().alias("number"),
     )
+    with sending_slices(pieces.sparkSession):
+        stored = materialize(numbered)
     length = F.col("length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

@@ -27,8 +27,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 MAX_FILE_BYTES = 128 * 2**20
 
-# A worker remembers this many pre-tokens, of up to this many bytes.
-_CACHE_ENTRIES, _CACHE_KEY_BYTES = 2**19, 64
+# A worker remembers pre-tokens of up to this many bytes, in this many bytes in all.
+_CACHE_KEY_BYTES, _CACHE_BYTES = 64, 20 * 2**20
+_ENCODED = pa.schema({"pre_token": pa.large_binary(), "ids": pa.large_binary()})
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # What a byte-level tokenizer joins to an apostrophe.
@@ -81,7 +82,7 @@ class Encoder:
         )
         self._specials = [token["content"].encode() for token in settings["added_tokens"]]
         self._class_of = cache(self._ask_class)
-        self._remembered = lru_cache(_CACHE_ENTRIES)(self._encode)
+        self._remembered = pa.record_batch([[], []], schema=_ENCODED)
 
     def split(self, texts: pa.Array) -> PreTokens:
         """The pre-tokens of UTF-8 `texts`."""
@@ -98,10 +99,19 @@ class Encoder:
         return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
     def encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
-        """Each pre-token's ids as little-endian unsigned 32-bit numbers, from the worker's cache where possible."""
-        values = pre_tokens.to_numpy(zero_copy_only=False)
-        ids = [self._remembered(value) if len(value) <= _CACHE_KEY_BYTES else self._encode(value) for value in values]
-        return pa.array(ids, pa.large_binary())
+        """Each pre-token's ids as little-endian unsigned 32-bit numbers, from the worker's cache where possible.
+
+        The cache is a pair of Arrow columns, the last used first. Python objects would take several times the memory.
+        """
+        asked = pre_tokens.cast(pa.large_binary())
+        is_asked = pc.is_in(self._remembered["pre_token"], asked)
+        known = self._remembered.filter(is_asked)
+        new = asked.filter(pc.invert(pc.is_in(asked, known["pre_token"])))
+        ids = [self._encode(value) for value in new.to_numpy(zero_copy_only=False)]
+        used = pa.concat_batches([known, pa.record_batch([new, ids], schema=_ENCODED)])
+        self._remembered = self._remembered.filter(pc.invert(is_asked))
+        self._remember(used.filter(pc.less_equal(pc.binary_length(used["pre_token"]), _CACHE_KEY_BYTES)))
+        return used["ids"].take(pc.index_in(asked, used["pre_token"]))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -109,6 +119,12 @@ class Encoder:
         data, bounds = bytes_and_bounds(self.encode_pre_tokens(split.distinct).take(split.indices))
         return cut_bytes(data, bounds[split.bounds])
 
+    def _remember(self, used: pa.RecordBatch) -> None:
+        kept = pa.Table.from_batches([used, self._remembered])
+        while kept.nbytes > _CACHE_BYTES:
+            kept = kept.slice(0, kept.num_rows * _CACHE_BYTES // kept.nbytes)
+        self._remembered = pa.record_batch([column.combine_chunks() for column in kept.columns], schema=_ENCODED)
+
     def _encode(self, pre_token: bytes) -> bytes:
         if self._is_byte_level and not any(special in pre_token for special in self._specials):
             tokens = self._tokenizer.model.tokenize(pre_token.decode("latin-1").translate(_SPELLING))

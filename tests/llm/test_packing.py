@@ -6,7 +6,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from obslake.llm.packing import assemble, cut_into_pieces, pack
 from obslake.llm.packing_plan import plan_packing
@@ -102,3 +104,19 @@ def test_the_sample_corpus_is_packed_tightly_with_the_right_checksums(spark, sma
     assert sum(row.length for row in rows) == (total := sum(map(len, ids.values())))
     places = [(row.sequence_id, row.offset, row.length) for row in rows]
     assert count_sequences(places, 1024) <= math.ceil(total / 1024 * 1.03)
+
+
+@pytest.mark.parametrize(("chosen", "most_rows"), [(None, 50), ("1m", 15)])
+def test_texts_reach_python_in_small_batches_and_the_session_stays_as_it_was(spark, request, chosen, most_rows):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["id"][:1], "length": [batch.num_rows]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    if chosen:
+        spark.conf.set(setting, chosen)
+    texts = spark.range(300, numPartitions=1).withColumn("text", F.repeat(F.lit("word "), 20_000))
+    placed = pack(texts.mapInArrow(batch_sizes, "doc_id long, length long"), keys=["doc_id"]).collect()
+    assert sum(row.length for row in placed) == 300 and max(row.length for row in placed) <= most_rows
+    assert spark.conf.get(setting, None) == chosen

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from obslake.llm import tokenizer
 from obslake.llm.queries import document_tokens
 from obslake.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from obslake.llm.tokenizer import DEFAULT_FILE, Encoder
@@ -50,6 +52,28 @@ def test_random_texts_get_the_librarys_pre_tokens_and_ids():
     assert np.diff(encoder.split(as_bytes).bounds).tolist() == expected
 
 
+def test_remembered_pre_tokens_are_not_kept_as_python_objects():
+    encoder = Encoder(Path(tokenizer_path()).read_text())
+    pre_tokens = pa.array([f" {number}".encode() for number in range(50_000)])
+    encoder.encode_pre_tokens(pre_tokens[:10])
+    objects = sys.getallocatedblocks()
+    encoder.encode_pre_tokens(pre_tokens)
+    assert sys.getallocatedblocks() - objects < 1000
+
+
+def test_a_full_cache_forgets_the_longest_unused_pre_tokens_and_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CACHE_BYTES", 1000)
+    encoder, encoded = Encoder(Path(tokenizer_path()).read_text()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda pre_token: encoded.append(pre_token) or encode(pre_token))
+    for first in (*range(0, 100, 10), 0):
+        words = [" the", " the", *(f" {number}" for number in range(first, first + 10)), " of", "x" * 65]
+        ids = encoder.encode_pre_tokens(pa.array(words).cast(pa.binary())).to_pylist()
+        assert [np.frombuffer(each, "<u4").tolist() for each in ids] == library_ids(words)
+    assert [encoded.count(pre_token) for pre_token in (b" of", b" 0", b"x" * 65)] == [1, 2, 11]
+    assert len(encoder.encode_pre_tokens(pa.array([], pa.binary()))) == 0
+
+
 def test_the_table_finds_exactly_its_own_keys():
     keys = [f"{number}".encode() for number in range(5000)] + [b"\0", b"\0\0", b"k" * 23]
     lengths = np.arange(len(keys)) % 20 + 1
