@@ -82,11 +82,13 @@ def connected_rain(station_hours: DataFrame, positions: DataFrame, radius_km: fl
         .agg(F.bool_or("was_wet").alias("continues"))
         .select("clique", hour_no, F.struct(start.alias("start"), "clique").alias("stretch"))
     )
+    # Runs of hours compress so well that Spark would broadcast millions of these rows, or of `wet`, to every task.
     edges = neighbourhoods.links(wet, hour_no).toDF("hour_no", "clique_a", "clique_b")
     for end in ("a", "b"):
-        edges = edges.join(stretches.toDF(f"clique_{end}", "hour_no", end), [f"clique_{end}", "hour_no"])
+        nodes = stretches.toDF(f"clique_{end}", "hour_no", end)
+        edges = edges.join(nodes.hint("merge"), [f"clique_{end}", "hour_no"])
     per_station = (
-        wet.join(with_component(stretches, "stretch", edges), ["clique", "hour_no"])
+        wet.join(with_component(stretches, "stretch", edges).hint("merge"), ["clique", "hour_no"])
         .groupBy("component", "station_id")
         .agg(
             F.min(hour_no).alias("first"),

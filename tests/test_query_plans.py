@@ -101,3 +101,12 @@ def test_facts_are_shuffled_only_if_the_dimension_is_too_large_to_broadcast(spar
 def test_the_dates_of_a_refresh_reach_the_scan(spark, small_data, plan):
     text = plan(observed_on(READING_LOG.read(spark, small_data), [on(20), on(22)]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observation_ts,2024-03-20.*LessThan.*2024-03-22T23", text)
+
+
+def test_wet_hours_are_not_broadcast_however_little_they_take_on_disk(spark, small_data, plan):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    with mock.patch.object(fields, "with_component", wraps=fields.with_component) as labelling:
+        systems = fields.rain_systems(spark, small_data)
+    _, _, edges = labelling.call_args.args
+    joins = re.findall(r"(\w+Join) \[clique\w*#\d+L, hour_no#", plan(edges) + plan(systems))
+    assert joins == ["SortMergeJoin"] * 3
