@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obslake.functions.clock import hours
+from obslake.functions.clock import hour_start, hours
 from obslake.functions.weather import KMH_PER_MS, MEASURES, PLAUSIBLE_RANGES
 from obslake.operators.sequences import with_adjacent, with_run_start
 from obslake.plans.curated import READING_KEY
@@ -49,18 +49,21 @@ def _findings(offending: Mapping[str, Column]) -> Column:
 
 
 def constant_runs(station_hours: DataFrame, measure: str = "temperatura", min_hours: int = 6) -> DataFrame:
-    """Runs of at least `min_hours` consecutive hours in which a measure is exactly the same."""
+    """Runs of at least `min_hours` consecutive hours in which a measure is exactly the same.
+
+    Nearly every hour is a run of its own, so the runs are not grouped. Each is read off its last row instead.
+    """
+    start = F.col("run_start")
+    goes_on = F.lead(start).over(Window.partitionBy("station_id").orderBy("hour_no")).eqNullSafe(start)
+    n_hours = (F.col("hour_no") - start + 1).cast("long")
     return (
         with_run_start(station_hours.where(F.isnotnull(measure)), ["station_id"], "hour_no", same=[measure])
-        .groupBy("station_id", "run_start")
-        .agg(
-            F.min("ts_hour").alias("first_hour"),
-            F.max("ts_hour").alias("last_hour"),
-            F.count("*").alias("n_hours"),
-            F.min(measure).alias(measure),
-        )
+        .withColumn("n_hours", n_hours)
         .where(F.col("n_hours") >= min_hours)
-        .drop("run_start")
+        .withColumn("goes_on", goes_on)
+        .where(~F.col("goes_on"))
+        .withColumns({"first_hour": hour_start(start), "last_hour": F.col("ts_hour")})
+        .select("station_id", "first_hour", "last_hour", "n_hours", measure)
     )
 
 

@@ -110,3 +110,8 @@ def test_wet_hours_are_not_broadcast_however_little_they_take_on_disk(spark, sma
     _, _, edges = labelling.call_args.args
     joins = re.findall(r"(\w+Join) \[clique\w*#\d+L, hour_no#", plan(edges) + plan(systems))
     assert joins == ["SortMergeJoin"] * 3
+
+
+def test_constant_runs_are_read_off_the_sorted_series_without_being_held(spark, small_data, plan):
+    text = plan(sensors.stuck_sensor_runs(spark, small_data))
+    assert "Aggregate" not in text and text.count("Exchange hashpartitioning") == 2
