@@ -1,7 +1,7 @@
 """The current view of the two typed delivery logs, on which the analyses are built.
 
-Every function here reduces its log inside each input partition before it shuffles, and none groups
-a station's readings together, so neither a very busy station nor a much repeated row overloads a task.
+No function here groups a station's readings together, so a very busy station does not overload a task. Those that
+keep one row of an hour, a day or a station reduce their log inside each input partition before they shuffle.
 """
 
 from __future__ import annotations
@@ -35,11 +35,14 @@ def observed_on(log: DataFrame, days: Collection[datetime.date]) -> DataFrame:
 def last_deliveries(log: DataFrame) -> DataFrame:
     """The last delivery of each station and time, unchanged.
 
-    Rows of one load with the same station and time are copies. Each measure can therefore be chosen
-    on its own, in a hash aggregate from which Spark drops the measures that a job does not use.
+    Rows of one load with the same station and time are copies, so any of them will do.
+
+    The log is shuffled as it is read. A reading has only a few deliveries, so reducing them first would save little
+    and make a task hold its whole input partition, at twenty times the stored size. After the shuffle, tasks are
+    sized by what they receive.
     """
-    measures = (F.max_by(name, "ingested_at").alias(name) for name in MEASURES)
-    return log.groupBy(*READING_KEY).agg(*measures, F.max("ingested_at").alias("ingested_at"))
+    deliveries = log.select(*READING_KEY, *MEASURES, "ingested_at").repartition(*READING_KEY)
+    return latest_per_key(deliveries, READING_KEY, ["ingested_at"])
 
 
 def newest_readings(log: DataFrame) -> DataFrame:
