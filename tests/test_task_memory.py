@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 
+from obslake.audits import sensors
 from obslake.plans.incremental import backfill_date_range
 from obslake.plans.models import FACT_HOURLY
 from obslake.sources.warehouse import Table
@@ -49,3 +50,9 @@ def written(steps_before_shuffle):
 def test_the_history_under_a_backfill(spark, data, written):
     assert rows_of(backfill_date_range(spark, data).select("temperatura")) == [(12.0,), (70.0,)]
     assert written == {FACT_HOURLY: []}
+
+
+def test_implausible_readings(spark, data, steps_before_shuffle):
+    findings = sensors.implausible_readings(spark, data)
+    assert steps_before_shuffle(findings) == []
+    assert rows_of(findings.select("rule", "value")) == [("temperatura", 70.0)]
