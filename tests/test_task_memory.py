@@ -56,3 +56,9 @@ def test_implausible_readings(spark, data, steps_before_shuffle):
     findings = sensors.implausible_readings(spark, data)
     assert steps_before_shuffle(findings) == []
     assert rows_of(findings.select("rule", "value")) == [("temperatura", 70.0)]
+
+
+def test_the_sensor_inventory(spark, data, steps_before_shuffle):
+    inventory = sensors.sensor_inventory(spark, data)
+    assert steps_before_shuffle(inventory) == []
+    assert rows_of(inventory.where("n_values > 0").select("measure", "n_values")) == [("temperatura", 2)]
