@@ -9,6 +9,7 @@ from obslake.audits import sensors
 from obslake.plans.incremental import backfill_date_range
 from obslake.plans.models import FACT_HOURLY
 from obslake.sources.warehouse import Table
+from obslake.streaming.readings import FINAL_READINGS, OPEN_READINGS, stream_final_readings
 from tests.compare import rows_of
 from tests.rows import at, reading, write_inputs
 
@@ -39,7 +40,7 @@ def written(steps_before_shuffle):
     steps, write = {}, Table._write
 
     def note_and_write(table, rows, name):
-        if table.spec == FACT_HOURLY and table.spec not in steps:
+        if table.spec in (FACT_HOURLY, FINAL_READINGS, OPEN_READINGS) and table.spec not in steps:
             steps[table.spec] = steps_before_shuffle(rows)
         return write(table, rows, name)
 
@@ -58,6 +59,12 @@ def test_implausible_readings(spark, data, steps_before_shuffle):
     assert rows_of(findings.select("rule", "value")) == [("temperatura", 70.0)]
 
 
+def test_final_and_open_readings(spark, data, written):
+    routed = stream_final_readings(spark, data)
+    assert rows_of(routed.select("route", "temperatura")) == [("final", 12.0), ("final", 70.0)]
+    assert written == {FINAL_READINGS: [], OPEN_READINGS: []}
+
+
 def test_the_sensor_inventory(spark, data, steps_before_shuffle):
     inventory = sensors.sensor_inventory(spark, data)
     assert steps_before_shuffle(inventory) == []
