@@ -12,16 +12,18 @@ from obslake.functions.weather import KMH_PER_MS, MEASURES, PLAUSIBLE_RANGES
 from obslake.operators.sequences import with_adjacent, with_run_start
 from obslake.plans.curated import READING_KEY
 from obslake.plans.typed_logs import read_current_readings, read_station_hours
+from obslake.sources.inputs import READING_LOG
 
 WIND_UNIT_TOLERANCE_KMH = 0.55
 SPIKE_DEGREES = 8.05
 
 
-def broken_rules(readings: DataFrame) -> DataFrame:
+def broken_rules(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per reading and `rule` that it breaks, with the offending `value`.
 
     A range rule is named after its measure. `wind_units` means that the two wind speeds disagree, and
     `spike` that a temperature lies far above, or far below, both adjacent ones within an hour.
+    `n_rows`, an upper estimate of the number of readings, saves computing them once more to count them.
     """
     wind_gap = F.abs(F.col("intensidade_vento_km") - KMH_PER_MS * F.col("intensidade_vento"))
     offending = {name: F.when(~F.col(name).between(*limits), F.col(name)) for name, limits in PLAUSIBLE_RANGES.items()}
@@ -35,7 +37,7 @@ def broken_rules(readings: DataFrame) -> DataFrame:
     is_spike = ((rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES)) | ((rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES))
     all_findings = F.concat(F.coalesce("findings", F.array()), _findings({"spike": F.when(is_spike, value)}))
     return (
-        with_adjacent(checked, ["station_id", "is_known"], "observation_ts", "temperatura", reach=hours(1))
+        with_adjacent(checked, ["station_id", "is_known"], "observation_ts", "temperatura", hours(1), n_rows)
         .where(is_spike | F.isnotnull("findings"))
         .select(*READING_KEY, F.inline(all_findings))
         .where(F.isnotnull("value"))
@@ -92,7 +94,7 @@ def sensor_states(readings: DataFrame, lapse_hours: int = 24) -> DataFrame:
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that survive the cleaning but cannot be true, one row per reading and broken rule."""
-    return broken_rules(read_current_readings(spark, data_dir))
+    return broken_rules(read_current_readings(spark, data_dir), n_rows=READING_LOG.read(spark, data_dir).count())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
-"""Keeping all cores busy where a few small files hold a great deal of work."""
+"""Sizing tasks: enough of them to keep all cores busy, and none with more rows than it can hold."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+# So many readings are about the 64 MB of shuffle data that Spark advises for a task, and some 300 MB when sorted.
+ROWS_PER_TASK = 2_000_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan's rows to all cores if it has fewer splits than cores. Large scans are left alone.
@@ -16,3 +22,16 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores)
     return rows
+
+
+def sized_shuffle(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Bring each key's rows together, in so many tasks that they get at most `ROWS_PER_TASK` on average.
+
+    Spark merges the small partitions of a shuffle for a window but never splits the large ones, so a task would
+    otherwise sort a fixed share of the input. The rows are counted right away, unless `n_rows` estimates their number.
+    """
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows <= ROWS_PER_TASK * min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(partitions * math.ceil(n_rows / (ROWS_PER_TASK * partitions)), *keys)

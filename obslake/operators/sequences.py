@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obslake.functions.clock import hour_number
 from obslake.operators.latest import top_per_key
+from obslake.operators.parallelism import sized_shuffle
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -28,11 +29,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Seque
     return linked.where(~is_edge).unionByName(edges).drop("_hour", "_next")
 
 
-def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: str, reach: Column) -> DataFrame:
+def with_adjacent(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, reach: Column, n_rows: int | None = None
+) -> DataFrame:
     """Add `previous` and `next`: the `value` of the key's adjacent rows, if they are within the interval `reach`.
 
     `time` must be unique within a key. A key may have any number of rows: each of its days is
     ordered on its own, together with copies of the rows that lie within reach of it.
+    The rows are counted to size the tasks, unless `n_rows` estimates their number.
     """
     ts, in_order = F.col(time), Window.partitionBy(*keys, "_day").orderBy(time)
     first_day, own_day, last_day = (F.unix_date(moment.cast("date")) for moment in (ts - reach, ts, ts + reach))
@@ -41,7 +45,8 @@ def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: str, r
         for name, step in (("previous", F.lag), ("next", F.lead))
     }
     copies = rows.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    return copies.withColumns(adjacent).where(F.col("_day") == own_day).drop("_day")
+    days = sized_shuffle(copies, [*keys, "_day"], n_rows)
+    return days.withColumns(adjacent).where(F.col("_day") == own_day).drop("_day")
 
 
 def with_run_start(rows: DataFrame, keys: Sequence[str], step: str, same: Sequence[str] = ()) -> DataFrame:

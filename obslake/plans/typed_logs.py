@@ -16,6 +16,7 @@ from obslake.functions.clock import falls_on, hour_date, hour_number, hour_start
 from obslake.functions.geo import is_on_globe
 from obslake.functions.weather import MEASURES, measured
 from obslake.operators.latest import latest_per_key
+from obslake.operators.parallelism import sized_shuffle
 from obslake.plans.curated import READING_KEY
 from obslake.plans.delivery import STATION_ATTRIBUTES
 from obslake.plans.unpack import with_curated_columns
@@ -38,10 +39,10 @@ def last_deliveries(log: DataFrame) -> DataFrame:
     Rows of one load with the same station and time are copies, so any of them will do.
 
     The log is shuffled as it is read. A reading has only a few deliveries, so reducing them first would save little
-    and make a task hold its whole input partition, at twenty times the stored size. After the shuffle, tasks are
-    sized by what they receive.
+    and make a task hold its whole input partition, at twenty times the stored size. The log is counted beforehand,
+    so that a longer one is ranked in more tasks and not in larger ones.
     """
-    deliveries = log.select(*READING_KEY, *MEASURES, "ingested_at").repartition(*READING_KEY)
+    deliveries = sized_shuffle(log.select(*READING_KEY, *MEASURES, "ingested_at"), READING_KEY)
     return latest_per_key(deliveries, READING_KEY, ["ingested_at"])
 
 

@@ -6,13 +6,17 @@ from unittest import mock
 import pytest
 
 from obslake.audits import sensors
+from obslake.operators import parallelism
 from obslake.plans.incremental import backfill_date_range
 from obslake.plans.models import FACT_HOURLY
+from obslake.plans.typed_logs import read_current_readings
 from obslake.sources.warehouse import Table
 from obslake.streaming.readings import FINAL_READINGS, OPEN_READINGS, stream_final_readings
 from tests.compare import rows_of
 from tests.rows import at, reading, write_inputs
 
+ROWS_PER_TASK = 40
+
 
 @pytest.fixture
 def data(tmp_path):
@@ -48,6 +52,37 @@ def written(steps_before_shuffle):
         yield steps
 
 
+@pytest.fixture(params=[5, 20])
+def stations(request, monkeypatch):
+    """The stations of a smaller and a larger network, for both of which the session has too few partitions."""
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", ROWS_PER_TASK)
+    return range(request.param)
+
+
+@pytest.fixture
+def long_log(stations):
+    """A day of readings that each come twice, the second time with a spike at noon."""
+    hours = [(station, hour) for station in stations for hour in range(24)]
+    first = [reading(station, at(1, hour), humidade=50.0) for station, hour in hours]
+    return first + [
+        reading(station, at(1, hour), at(1, hour + 2), temperatura=30.0 if hour == 12 else 10.0)
+        for station, hour in hours
+    ]
+
+
+@pytest.fixture
+def tasks_by_station(capsys):
+    """The number of partitions of each shuffle in a plan whose keys begin with the station."""
+
+    def find(rows):
+        capsys.readouterr()
+        rows.explain()
+        counts = re.findall(r"Exchange hashpartitioning\(station_id#.*?, (\d+)\)", capsys.readouterr().out)
+        return list(map(int, counts))
+
+    return find
+
+
 def test_the_history_under_a_backfill(spark, data, written):
     assert rows_of(backfill_date_range(spark, data).select("temperatura")) == [(12.0,), (70.0,)]
     assert written == {FACT_HOURLY: []}
@@ -69,3 +104,14 @@ def test_the_sensor_inventory(spark, data, steps_before_shuffle):
     inventory = sensors.sensor_inventory(spark, data)
     assert steps_before_shuffle(inventory) == []
     assert rows_of(inventory.where("n_values > 0").select("measure", "n_values")) == [("temperatura", 2)]
+
+
+def test_a_longer_log_is_searched_for_spikes_in_more_tasks(spark, tmp_path, stations, long_log, tasks_by_station):
+    data = write_inputs(tmp_path, reading_log=long_log)
+    findings = sensors.implausible_readings(spark, data)
+    assert tasks_by_station(findings) == [len(long_log) // ROWS_PER_TASK] * 2
+    assert sorted(rows_of(findings)) == [(station, at(1, 12), "spike", 30.0) for station in stations]
+
+    without_estimate = sensors.broken_rules(read_current_readings(spark, data))
+    assert min(tasks_by_station(without_estimate)) >= 24 * len(stations) / ROWS_PER_TASK
+    assert rows_of(without_estimate) == rows_of(findings)
