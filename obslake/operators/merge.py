@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.operators.latest import latest_per_key
+from obslake.operators.parallelism import sized_shuffle
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def merge_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str] = (), *, large: bool = False
+) -> DataFrame:
     """One whole row per key of either side. Nothing is deleted.
 
     A source row replaces the target's only if its `version` columns are strictly greater, compared
     in turn with null least. Without version columns it always does.
+
+    A `large` merge counts both sides first and ranks them in as many tasks as they need.
     """
     target_wins_ties = bool(version)
     both = target.withColumn("_wins_ties", F.lit(target_wins_ties)).unionByName(
         source.withColumn("_wins_ties", F.lit(not target_wins_ties))
     )
+    if large:
+        both = sized_shuffle(both, keys)
     return latest_per_key(both, keys, [*version, "_wins_ties"]).drop("_wins_ties")
 
 

@@ -70,7 +70,7 @@ def upsert_days(table: Table, rows: DataFrame, keys: Sequence[str], version: Seq
     if not table.exists():
         table.replace(rows)
     elif size_in_memory(rows.select(*keys)) > _MAX_BROADCAST_KEY_BYTES:
-        table.replace_days(merge_rows(table.read(parts), rows, keys, version), parts)
+        table.replace_days(merge_rows(table.read(parts), rows, keys, version, large=True), parts)
     else:
         stored, offered = table.read(parts), F.broadcast(rows.select(F.struct(*keys).alias("_key")))
         is_offered = F.struct(*keys) == F.col("_key")

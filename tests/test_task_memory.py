@@ -7,13 +7,15 @@ import pytest
 
 from obslake.audits import sensors
 from obslake.operators import parallelism
+from obslake.plans import incremental
 from obslake.plans.incremental import backfill_date_range
 from obslake.plans.models import FACT_HOURLY
 from obslake.plans.typed_logs import read_current_readings
+from obslake.sources.inputs import READING_LOG
 from obslake.sources.warehouse import Table
-from obslake.streaming.readings import FINAL_READINGS, OPEN_READINGS, stream_final_readings
+from obslake.streaming.readings import FINAL_READINGS, OPEN_READINGS, start_final_readings, stream_final_readings
 from tests.compare import rows_of
-from tests.rows import at, reading, write_inputs
+from tests.rows import at, frame, reading, write_inputs
 
 ROWS_PER_TASK = 40
 
@@ -115,3 +117,24 @@ def test_a_longer_log_is_searched_for_spikes_in_more_tasks(spark, tmp_path, stat
     without_estimate = sensors.broken_rules(read_current_readings(spark, data))
     assert min(tasks_by_station(without_estimate)) >= 24 * len(stations) / ROWS_PER_TASK
     assert rows_of(without_estimate) == rows_of(findings)
+
+
+def test_more_readings_are_closed_and_revised_in_more_tasks(
+    spark, warehouse, tmp_path, monkeypatch, long_log, tasks_by_station, steps_before_shuffle
+):
+    plans, write = [], Table._write
+
+    def note_and_write(table, rows, name):
+        if table.spec == FINAL_READINGS and not rows.isEmpty():
+            plans.append((tasks_by_station(rows)[0], steps_before_shuffle(rows)))
+        return write(table, rows, name)
+
+    monkeypatch.setattr(Table, "_write", note_and_write)
+    monkeypatch.setattr(incremental, "_MAX_BROADCAST_KEY_BYTES", 0)
+    first, corrections = long_log[: len(long_log) // 2], long_log[len(long_log) // 2 :]
+    for batch in ([*first, reading(1, at(9))], corrections):
+        frame(spark, READING_LOG.schema, batch).write.mode("append").parquet(f"{tmp_path}/reading_log.parquet")
+        start_final_readings(warehouse, READING_LOG.stream(spark, str(tmp_path))).awaitTermination()
+
+    assert plans == [(len(first) // ROWS_PER_TASK, []), (len(long_log) // ROWS_PER_TASK, [])]
+    assert sorted(rows_of(warehouse.table(FINAL_READINGS).read().drop("dt"))) == corrections
