@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from obslake.audits import sensors
 from obslake.operators import parallelism
@@ -138,3 +139,14 @@ def test_more_readings_are_closed_and_revised_in_more_tasks(
 
     assert plans == [(len(first) // ROWS_PER_TASK, []), (len(long_log) // ROWS_PER_TASK, [])]
     assert sorted(rows_of(warehouse.table(FINAL_READINGS).read().drop("dt"))) == corrections
+
+
+def test_the_inventory_of_a_longer_log_takes_more_tasks(spark, tmp_path, stations, long_log, tasks_by_station):
+    data = write_inputs(tmp_path, reading_log=long_log)
+    inventory = sensors.sensor_inventory(spark, data)
+    assert tasks_by_station(inventory)[-1] == len(long_log) // ROWS_PER_TASK
+    present = inventory.where("n_values > 0").select("station_id", "measure", "n_values")
+    assert sorted(rows_of(present)) == [(station, "temperatura", 24) for station in stations]
+
+    per_task = read_current_readings(spark, data).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) <= ROWS_PER_TASK
