@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import hour_start, hours
-from obslake.functions.weather import KMH_PER_MS, MEASURES, PLAUSIBLE_RANGES
+from obslake.functions.weather import KMH_PER_MS, MEASURES, PLAUSIBLE_RANGES, measured
 from obslake.operators.sequences import with_adjacent, with_run_start
 from obslake.plans.curated import READING_KEY
 from obslake.plans.typed_logs import read_current_readings, read_station_hours
@@ -69,23 +69,27 @@ def constant_runs(station_hours: DataFrame, measure: str = "temperatura", min_ho
     )
 
 
-def sensor_states(readings: DataFrame, lapse_hours: int = 24) -> DataFrame:
+def sensor_states(
+    readings: DataFrame, lapse_hours: int = 24, has_value: Callable[[str], Column] = F.isnotnull
+) -> DataFrame:
     """Per station and measure: its values, their share of the readings, their first and last time, and a `state`.
 
     A sensor is `absent` without any value, `lapsed` if the station went on reporting for more than
     `lapse_hours` after its last value, and otherwise `active`.
+    `has_value` tells whether a reading has a value of the named measure.
     """
 
     def summary(name: str) -> Column:
-        measured_at = F.when(F.isnotnull(name), F.col("observation_ts"))
+        n_values = F.count_if(has_value(name))
+        measured_at = F.when(has_value(name), F.col("observation_ts"))
         has_lapsed = F.max("observation_ts") > F.max(measured_at) + hours(lapse_hours)
         return F.struct(
             F.lit(name).alias("measure"),
-            F.count(name).alias("n_values"),
-            (F.count(name) / F.count("*")).alias("share"),
+            n_values.alias("n_values"),
+            (n_values / F.count("*")).alias("share"),
             F.min(measured_at).alias("first_ts"),
             F.max(measured_at).alias("last_ts"),
-            F.when(F.count(name) == 0, "absent").when(has_lapsed, "lapsed").otherwise("active").alias("state"),
+            F.when(n_values == 0, "absent").when(has_lapsed, "lapsed").otherwise("active").alias("state"),
         )
 
     summaries = readings.groupBy("station_id").agg(F.array(*map(summary, MEASURES)).alias("summaries"))
@@ -103,5 +107,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors each station has and which have fallen silent, neither of which the station lists tell."""
-    return sensor_states(read_current_readings(spark, data_dir))
+    """Which sensors each station has and which have fallen silent, neither of which the station lists tell.
+
+    Only the presence of a value matters, so each measure goes through the shuffle and the sort as one bit.
+    """
+    bits = {name: 1 << place for place, name in enumerate(MEASURES)}
+    present = sum(F.isnotnull(measured(F.col(name))).cast("int") * bit for name, bit in bits.items())
+    readings = read_current_readings(spark, data_dir, present=present)
+    return sensor_states(readings, has_value=lambda name: F.col("present").bitwiseAND(bits[name]) != 0)

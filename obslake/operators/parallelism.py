@@ -29,9 +29,16 @@ def sized_shuffle(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
 
     Spark merges the small partitions of a shuffle for a window but never splits the large ones, so a task would
     otherwise sort a fixed share of the input. The rows are counted right away, unless `n_rows` estimates their number.
+
+    Too many partitions cost memory as well. Above `spark.shuffle.sort.bypassMergeThreshold`, a sending task holds its
+    whole input partition instead of passing it on, so a large shuffle goes above that only if its rows need it.
     """
     spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_rows <= ROWS_PER_TASK * min(partitions, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
-    return rows.repartition(partitions * math.ceil(n_rows / (ROWS_PER_TASK * partitions)), *keys)
+    tasks = partitions * math.ceil(n_rows / (ROWS_PER_TASK * partitions))
+    most_unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if n_rows <= ROWS_PER_TASK * most_unbuffered:
+        tasks = min(tasks, most_unbuffered)
+    return rows.repartition(tasks, *keys)

@@ -7,9 +7,9 @@ keep one row of an hour, a day or a station reduce their log inside each input p
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.clock import falls_on, hour_date, hour_number, hour_start
@@ -33,8 +33,8 @@ def observed_on(log: DataFrame, days: Collection[datetime.date]) -> DataFrame:
     return with_observation_date(log.where(falls_on(F.col("observation_ts"), days)))
 
 
-def last_deliveries(log: DataFrame) -> DataFrame:
-    """The last delivery of each station and time, unchanged.
+def last_deliveries(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The last delivery of each station and time, unchanged. Of columns added to the log, only those in `keep` stay.
 
     Rows of one load with the same station and time are copies, so any of them will do.
 
@@ -42,13 +42,13 @@ def last_deliveries(log: DataFrame) -> DataFrame:
     and make a task hold its whole input partition, at twenty times the stored size. The log is counted beforehand,
     so that a longer one is ranked in more tasks and not in larger ones.
     """
-    deliveries = sized_shuffle(log.select(*READING_KEY, *MEASURES, "ingested_at"), READING_KEY)
+    deliveries = sized_shuffle(log.select(*READING_KEY, *MEASURES, "ingested_at", *keep), READING_KEY)
     return latest_per_key(deliveries, READING_KEY, ["ingested_at"])
 
 
-def newest_readings(log: DataFrame) -> DataFrame:
+def newest_readings(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`last_deliveries` in the curated layout."""
-    return with_curated_columns(last_deliveries(log))
+    return with_curated_columns(last_deliveries(log, keep), keep)
 
 
 def only_measured(readings: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def only_measured(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: measured(F.col(name)) for name in MEASURES})
 
 
-def current_readings(log: DataFrame) -> DataFrame:
+def current_readings(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The last delivery of each station and time, with null for whatever was not measured."""
-    return only_measured(newest_readings(log))
+    return only_measured(newest_readings(log, keep))
 
 
 def station_hours(log: DataFrame) -> DataFrame:
@@ -96,9 +96,13 @@ def read_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_hours(READING_LOG.read(spark, data_dir))
 
 
-def read_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`current_readings` of the reading log in a data folder."""
-    return current_readings(READING_LOG.read(spark, data_dir))
+def read_current_readings(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:
+    """`current_readings` of the reading log in a data folder.
+
+    The `derived` columns are computed from each delivery as it is read, with its missing markers still in place.
+    Measures that a job uses only through them are neither shuffled nor sorted.
+    """
+    return current_readings(READING_LOG.read(spark, data_dir).withColumns(derived), keep=list(derived))
 
 
 def read_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,8 +137,11 @@ def list_faults(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def with_curated_columns(readings: DataFrame) -> DataFrame:
-    """Typed readings in the curated layout. Date and hour are those of the observation, not of the ingest."""
+def with_curated_columns(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed readings in the curated layout, followed by the columns `keep`.
+
+    Date and hour are those of the observation, not of the ingest.
+    """
     return readings.select(
         "station_id",
         F.col("observation_ts").cast("date").alias("dt"),
@@ -144,6 +149,7 @@ def with_curated_columns(readings: DataFrame) -> DataFrame:
         "observation_ts",
         *MEASURES,
         "ingested_at",
+        *keep,
     )
 
 

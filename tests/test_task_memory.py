@@ -1,5 +1,6 @@
 """Jobs on the last delivery of each reading pass the log on as they scan it, without holding an input partition."""
 
+import math
 import re
 from unittest import mock
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.audits import sensors
+from obslake.functions.weather import MEASURES
 from obslake.operators import parallelism
 from obslake.plans import incremental
 from obslake.plans.incremental import backfill_date_range
@@ -15,7 +17,7 @@ from obslake.plans.typed_logs import read_current_readings
 from obslake.sources.inputs import READING_LOG
 from obslake.sources.warehouse import Table
 from obslake.streaming.readings import FINAL_READINGS, OPEN_READINGS, start_final_readings, stream_final_readings
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.rows import at, frame, reading, write_inputs
 
 ROWS_PER_TASK = 40
@@ -86,6 +88,16 @@ def tasks_by_station(capsys):
     return find
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """More shuffle partitions than the 200 that Spark writes without buffering."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "300")
+    yield
+    spark.conf.set(setting, before)
+
+
 def test_the_history_under_a_backfill(spark, data, written):
     assert rows_of(backfill_date_range(spark, data).select("temperatura")) == [(12.0,), (70.0,)]
     assert written == {FACT_HOURLY: []}
@@ -150,3 +162,32 @@ def test_the_inventory_of_a_longer_log_takes_more_tasks(spark, tmp_path, station
 
     per_task = read_current_readings(spark, data).groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in per_task.collect()) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("n_rows", "tasks"), [(200 * ROWS_PER_TASK, 200), (200 * ROWS_PER_TASK + 1, 300)])
+def test_the_scan_is_buffered_only_if_the_log_needs_that_many_tasks(
+    spark, tmp_path, monkeypatch, many_partitions, tasks_by_station, n_rows, tasks
+):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", ROWS_PER_TASK)
+    log = [reading(1, at(1, hour), temperatura=10.0) for hour in range(n_rows)]
+    inventory = sensors.sensor_inventory(spark, write_inputs(tmp_path, reading_log=log))
+    assert tasks_by_station(inventory)[-1] == tasks
+    assert rows_of(inventory.where("n_values > 0").select("measure", "n_values")) == [("temperatura", n_rows)]
+
+
+def test_the_inventory_shuffles_and_sorts_no_measured_values(spark, tmp_path, capsys):
+    log = [reading(station, at(1), **{name: 0}) for station, name in enumerate(MEASURES)]
+    log += [reading(9, at(day), temperatura=5.0, humidade=50.0, pressao=990.0) for day in (1, 3)]
+    log += [reading(9, at(3), at(4), temperatura=-99.0, humidade=math.nan, pressao=math.inf, radiacao=1.0)] * 2
+    data = write_inputs(tmp_path, reading_log=log)
+    inventory = sensors.sensor_inventory(spark, data)
+
+    inventory.explain("formatted")
+    held = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [set(re.findall(r"(\w+)#", columns)) & set(MEASURES) for columns in held] == [set()] * 3
+
+    expected = [(station, name, 1, "active") for station, name in [*enumerate(MEASURES), (9, "radiacao")]]
+    expected += [(9, name, 1, "lapsed") for name in ("temperatura", "humidade", "pressao")]
+    found = inventory.where("n_values > 0").select("station_id", "measure", "n_values", "state")
+    assert rows_of(found) == sorted(expected)
+    assert_same(inventory, sensors.sensor_states(read_current_readings(spark, data)))
