compact_raw_log: reuse the kept documents' keys for all three writes

Symptom: Compaction read and shuffled its own report again for the compacted log and for the archive, and filled each of its caches from two jobs at once.
Evidence: On 58,333 raw documents it read 231,552 rows in 4 file scans and 15 stages; the deduplication and the JSON parsing stage were each started twice.
Fix: Work out the keys of the documents that supply a current reading once, and build the report and both tables from them; copy counts travel with the unpacked rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 732 s, shuffle 3.44 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 12.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 3076 -> 2486 s, shuffle 20.97 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 84.05 -> 57.43 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 854 -> 837 s, shuffle 3.44 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 18.58 -> 12.81 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -25,13 +25,17 @@ def compact(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     compacted log gives the same rows. Returns the stored report, one row per distinct document.
     """
     report = warehouse.table(COMPACTION_REPORT)
-    with cached(_distinct_documents(raw)) as documents:
-        unpacked = unpack_observations(documents.select(*_DOCUMENT_KEY, "payload"))
-        with cached(unpacked.where(is_entry()).select("payload_sha256", *READING_KEY, *ENTRY_VERSION)) as entries:
-            report.replace(_judge(documents, entries))
-        judged = documents.join(report.read().select(*_DOCUMENT_KEY, "keep"), _DOCUMENT_KEY)
-        for spec, belongs in ((COMPACTED_LOG, F.col("keep")), (ARCHIVED_LOG, ~F.col("keep"))):
-            warehouse.table(spec).replace(judged.where(belongs).select(*raw.columns))
+    with (
+        cached(_distinct_documents(raw)) as documents,
+        cached(_contents(documents)) as contents,
+        cached(_current_documents(contents)) as current,
+    ):
+        report.replace(_judge(contents, current))
+        contents.unpersist()
+        # A row without a time or a payload is only reported.
+        complete = documents.dropna(subset=_DOCUMENT_KEY)
+        for spec, how in ((COMPACTED_LOG, "left_semi"), (ARCHIVED_LOG, "left_anti")):
+            warehouse.table(spec).replace(complete.join(current, _DOCUMENT_KEY, how).select(*raw.columns))
     return report.read()
 
 
@@ -49,14 +53,26 @@ def _distinct_documents(raw: DataFrame) -> DataFrame:
     )
 
 
-def _judge(documents: DataFrame, entries: DataFrame) -> DataFrame:
+def _contents(documents: DataFrame) -> DataFrame:
+    """The unpacked rows, of which every document has at least one, with `is_entry` true on the readings."""
+    unpacked = unpack_observations(documents.select(*_DOCUMENT_KEY, "n_copies", "payload"))
+    return unpacked.select("payload_sha256", "n_copies", is_entry().alias("is_entry"), *READING_KEY, *ENTRY_VERSION)
+
+
+def _current_documents(contents: DataFrame) -> DataFrame:
+    """The keys of the documents that supply a current reading, with the number of those, `n_current`."""
     # A rank, not a row number: documents that tie in everything both supply the reading.
     newest_first = Window.partitionBy(*READING_KEY).orderBy(*map(F.desc_nulls_last, ENTRY_VERSION))
-    current = entries.withColumn("place", F.rank().over(newest_first)).where(F.col("place") == 1)
-    tallies = (
-        documents.select(*_DOCUMENT_KEY, "n_copies")
-        .unionByName(entries.select(*_DOCUMENT_KEY, F.lit(1).alias("n_entries")), allowMissingColumns=True)
-        .unionByName(current.select(*_DOCUMENT_KEY, F.lit(1).alias("n_current")), allowMissingColumns=True)
+    ranked = contents.where("is_entry").withColumn("place", F.rank().over(newest_first))
+    return ranked.where(F.col("place") == 1).groupBy(*_DOCUMENT_KEY).agg(F.count("*").alias("n_current"))
+
+
+def _judge(contents: DataFrame, current: DataFrame) -> DataFrame:
+    # Spark fills caches in plan order. With `current` first, no second job starts parsing the same documents.
+    tallies = current.unionByName(contents.select(*_DOCUMENT_KEY, "n_copies", "is_entry"), allowMissingColumns=True)
+    totals = tallies.groupBy(*_DOCUMENT_KEY).agg(
+        F.max("n_copies").alias("n_copies"),
+        F.count_if("is_entry").alias("n_entries"),
+        F.zeroifnull(F.sum("n_current")).alias("n_current"),
     )
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_copies", "n_entries", "n_current"))
-    return tallies.groupBy(*_DOCUMENT_KEY).agg(*totals).withColumn("keep", F.col("n_current") > 0)
+    return totals.withColumn("keep", F.col("n_current") > 0)

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from obslake.plans.incremental import backfill_hourly, merge_observations, merge
 from obslake.plans.models import FACT_DAILY, FACT_HOURLY
 from obslake.plans.typed_logs import newest_readings, with_observation_date
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG
+from obslake.sources.warehouse import Table
 from tests.compare import assert_same, rows_of
 from tests.rows import at, frame, observation_document, on, reading
 from tests.stops import stopped_while_writing
@@ -115,6 +117,35 @@ def test_the_compacted_log_curates_to_the_same_rows_and_no_document_is_lost(spar
     assert not archived.isEmpty()
 
 
+def test_compaction_of_copies_ties_and_documents_without_entries_or_keys(spark, warehouse):
+    def document(day, entries):
+        return observation_document(at(day), {"2024-03-01T00:00": entries})
+
+    warm = {"temperatura": 20}
+    superseded, copied = document(1, {"1": {}}), document(2, {"1": warm, "2": None, "x": warm})
+    tied = document(2, {"1": warm, "3": warm})
+    # The broken payloads are made up for the test.
+    blank = [observation_document(at(day), text) for day, text in ((3, "{}"), (4, "[]"), (5, '{"2024'), (6, ""))]
+    keyless = [(None, *document(7, {"4": warm})[1:]), (at(8), on(8), "00", None)]
+    raw = frame(spark, OBSERVATIONS_RAW.schema, [superseded, copied, copied, tied, *blank, *blank, *keyless])
+
+    report = compact(warehouse, raw).select(F.day("ingested_at"), "n_copies", "n_entries", "n_current", "keep")
+    assert rows_of(report) == [
+        *[(None, 1, 1, 1, True), (1, 1, 1, 0, False), (2, 1, 2, 2, True), (2, 2, 1, 1, True)],
+        *[(day, 2, 0, 0, False) for day in (3, 4, 5, 6)],
+        (8, 1, 0, 0, False),
+    ]
+    assert rows_of(warehouse.table(COMPACTED_LOG).read()) == sorted([copied, tied])
+    assert rows_of(warehouse.table(ARCHIVED_LOG).read()) == [superseded, *blank]
+
+
+def test_compaction_splits_the_log_without_reading_its_report_back(warehouse, raw):
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        compact(warehouse, raw)
+    # The one read is the report that is returned.
+    assert read.call_count == 1
+
+
 def test_an_export_is_one_feature_per_line_and_replaces_the_one_before(spark, warehouse):
     schema = (
         "station_id bigint, station_name string, longitude double, latitude double, ts_hour timestamp_ntz, "
