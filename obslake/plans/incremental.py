@@ -42,7 +42,7 @@ from obslake.plans.typed_logs import (
 from obslake.plans.unpack import observation_entries, unpack_log
 from obslake.session import cached, materialize
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG, STATIONS_RAW
-from obslake.sources.warehouse import Days, Table, TableSpec, Warehouse, days_of
+from obslake.sources.warehouse import Days, Table, TableSpec, Warehouse, dates_in, days_of
 
 MERGED_DIMENSION = TableSpec("dim_station_merged", "delivery")
 
@@ -72,7 +72,9 @@ def upsert_days(table: Table, rows: DataFrame, keys: Sequence[str], version: Seq
     elif size_in_memory(rows.select(*keys)) > _MAX_BROADCAST_KEY_BYTES:
         table.replace_days(merge_rows(table.read(parts), rows, keys, version, large=True), parts)
     else:
-        stored, offered = table.read(parts), F.broadcast(rows.select(F.struct(*keys).alias("_key")))
+        # A key of a day that the table lacks can match no stored row.
+        rivals = rows.where(~F.col("dt").isin(table.missing_days(parts, table.version())))
+        stored, offered = table.read(parts), F.broadcast(rivals.select(F.struct(*keys).alias("_key")))
         is_offered = F.struct(*keys) == F.col("_key")
         merged = table.grouped(merge_rows(stored.join(offered, is_offered, "left_semi"), rows, keys, version))
         copied = stored.join(offered, is_offered, "left_anti")
@@ -98,15 +100,18 @@ def require_keys(rows: DataFrame, keys: Sequence[str], table: TableSpec) -> None
 def merge_observations(warehouse: Warehouse, raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
     """Upsert raw documents into the curated observations; a reading gives way only to a later ingest.
 
-    Returns the stored table with the `action` that this merge took on each row.
+    Returns the stored table with the `action` that this merge took on each row. Only the days that it
+    rewrote are compared with their earlier rows; on a day that it added, every row is inserted.
     """
     table = warehouse.table(STG_OBSERVATIONS)
     version, before = table.version(), table.read() if table.exists() else None
-    merge_documents(warehouse, raw, rules, ["ingested_at"])
-    after, is_touched = table.read(), F.col("dt").isin(days_of(table.read(written_after=version)))
-    earlier = after.limit(0) if before is None else before.where(is_touched)
-    touched = label_changes(earlier, after.where(is_touched), READING_KEY, ["ingested_at"])
-    return touched.unionByName(after.where(~is_touched).withColumn("action", F.lit("kept")))
+    parts = merge_documents(warehouse, raw, rules, ["ingested_at"])
+    on_new_day = F.col("dt").isin(table.missing_days(parts, version))
+    after, is_rewritten = table.read(), F.col("dt").isin(dates_in(parts)) & ~on_new_day
+    earlier = after.limit(0) if before is None else before.where(is_rewritten)
+    compared = label_changes(earlier, after.where(is_rewritten), READING_KEY, ["ingested_at"])
+    others = after.where(~is_rewritten).withColumn("action", F.when(on_new_day, "inserted").otherwise("kept"))
+    return compared.unionByName(others)
 
 
 def relist_stations(

@@ -73,6 +73,11 @@ class DayBucket(NamedTuple):
 Days = Collection[datetime.date | DayBucket]
 
 
+def dates_in(parts: Days) -> list[datetime.date]:
+    """The distinct dates of `parts`, be they whole days or buckets."""
+    return list(dict.fromkeys(part.dt if isinstance(part, DayBucket) else part for part in parts))
+
+
 class Batch(NamedTuple):
     """One micro-batch of a stream. Spark delivers it again if the stream stops while handling it."""
 
@@ -126,6 +131,11 @@ class Table:
             stored = stored.where(F.col("bucket").isin(buckets))
         return self.parts_of(stored.join(stations, "station_id", "left_semi"))
 
+    def missing_days(self, parts: Days, version: int) -> list[datetime.date]:
+        """The dates of `parts` on which a `version` of the table has no rows. Only its note is read."""
+        stored = {folder.split("/")[1] for folder in self._note(version)["folders"]}
+        return [day for day in dates_in(parts) if f"dt={day}" not in stored]
+
     def read(self, days: Days | None = None, written_after: int = 0) -> DataFrame:
         """The current rows, or only those of `days` or those `written_after` a version.
 

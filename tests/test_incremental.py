@@ -17,7 +17,7 @@ from obslake.plans.incremental import backfill_hourly, merge_observations, merge
 from obslake.plans.models import FACT_DAILY, FACT_HOURLY
 from obslake.plans.typed_logs import newest_readings, with_observation_date
 from obslake.sources.inputs import OBSERVATIONS_RAW, READING_LOG, STATION_LOG
-from obslake.sources.warehouse import Table
+from obslake.sources.warehouse import Table, days_of
 from tests.compare import assert_same, rows_of
 from tests.rows import at, frame, observation_document, on, reading
 from tests.stops import stopped_while_writing
@@ -52,6 +52,51 @@ def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, wareho
     assert_same(merge_observations(warehouse, raw), merged.withColumn("action", F.lit("kept")))
 
 
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_merge_broadcasts_and_compares_only_days_with_earlier_rows(spark, warehouse, raw, buckets):
+    warehouse.lay_out(buckets)
+    warehouse.table(STG_OBSERVATIONS).replace(newest_readings(frame(spark, READING_LOG.schema, HISTORY)))
+    with (
+        mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcasting,
+        mock.patch.object(incremental, "label_changes", wraps=incremental.label_changes) as comparing,
+        mock.patch.object(incremental, "days_of", wraps=days_of) as scanning_for_days,
+    ):
+        merged = merge_observations(warehouse, raw)
+    scanning_for_days.assert_not_called()
+    assert rows_of(broadcasting.call_args.args[0].select("_key.*")) == [(1, at(2)), (2, at(2))]
+    assert days_of(comparing.call_args.args[1]) == [on(2)]
+    assert rows_of(merged.select("station_id", F.day("dt"), "action")) == [
+        *[(1, 1, "kept"), (1, 2, "kept")],
+        *[(2, 1, "kept"), (2, 2, "updated"), (2, 3, "inserted")],
+    ]
+
+
+def test_a_merge_of_nothing_or_of_repeated_documents_into_a_table_with_a_null_station(spark, warehouse):
+    def merge(*documents):
+        merged = merge_observations(warehouse, frame(spark, OBSERVATIONS_RAW.schema, documents))
+        return rows_of(merged.select("station_id", F.day("dt"), "action"))
+
+    def document(day):
+        return observation_document(at(6), {f"{on(day)}T00:00": {"1": {}, "2": None}})
+
+    history = [reading(None, at(1)), reading(1, at(1))] * 2
+    warehouse.table(STG_OBSERVATIONS).replace(newest_readings(frame(spark, READING_LOG.schema, history)))
+    unchanged = [(None, 1, "kept"), (1, 1, "kept")]
+    assert merge() == unchanged
+    assert merge(document(2), document(2), (at(6), on(6), "00", None)) == [*unchanged, (1, 2, "inserted")]
+    # On a rewritten day, a null key matches no earlier row.
+    assert merge(document(1), document(1)) == [(None, 1, "inserted"), (1, 1, "updated"), (1, 2, "kept")]
+
+
+def test_an_upsert_refuses_a_row_without_a_day(spark, warehouse):
+    table = warehouse.table(STG_OBSERVATIONS)
+    table.replace(newest_readings(frame(spark, READING_LOG.schema, HISTORY)))
+    rows = newest_readings(frame(spark, READING_LOG.schema, [reading(1, None, at(6)), reading(1, at(3))]))
+    with pytest.raises(ValueError, match="outside the days"):
+        incremental.upsert_days(table, rows, ["station_id", "observation_ts"], ["ingested_at"])
+    assert table.version() == 1
+
+
 @pytest.mark.parametrize(
     ("rules", "message"),
     [(CurationRules(keep_bad_station_keys=True), r"not_null\(station_id\)"), (CurationRules(strict=True), "1 faults")],
